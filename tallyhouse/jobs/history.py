@@ -1,0 +1,35 @@
+"""The jobs that store customer versions, and that complete lines whose customer or product came late."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tallyhouse.feeds import CUSTOMERS, ORDERS, PRODUCTS
+from tallyhouse.plans.history import customer_versions, filled_in, known_by_batch_day, late_arrivals
+from tallyhouse.plans.lines import current_lines
+from tallyhouse.sources.dataset import History
+from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.upsert import upsert_unique
+from tallyhouse.storage.warehouse import CUSTOMER_HISTORY, LINES_AS_LOADED, Warehouse
+
+
+def store_customer_history(history: History, warehouse: Warehouse) -> None:
+    """Rebuild the table of dated customer versions."""
+    warehouse.table(CUSTOMER_HISTORY).replace(customer_versions(history.raw(CUSTOMERS)))
+
+
+def store_lines_as_loaded(history: History, warehouse: Warehouse) -> None:
+    """Store all current lines with the attributes that were known by their own batch day."""
+    lines = known_by_batch_day(current_lines(history.raw(ORDERS)), history.raw(CUSTOMERS), history.raw(PRODUCTS))
+    warehouse.table(LINES_AS_LOADED).replace(lines)
+
+
+def fill_late_attributes(customers: DataFrame, catalog: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Give stored lines the customer or product that they were loaded without, and change nothing else.
+
+    Returns the lines that were completed, with only the values that were filled in.
+    """
+    table = warehouse.table(LINES_AS_LOADED)
+    late = materialize(late_arrivals(table.read(), customers, catalog))
+    upsert_unique(table, filled_in(late), ["batch_day", "row_id"])
+    return late.select("row_id", "batch_day", "late_customer.*", "late_product.*")
