@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import STAMP, Feed
-from tallyhouse.plans.ingest import ACCEPTED, raw_rows, refused_files, unpack
+from tallyhouse.plans.ingest import ACCEPTED, raw_rows, refused_files, unpack, unpack_split
 from tallyhouse.plans.lines import stamped
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_files import Quoting
-from tallyhouse.sources.landing import Landing
+from tallyhouse.sources.landing import Landing, LandingFolder
 from tallyhouse.storage.scratch import cached
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -45,7 +45,10 @@ def ingest(
     raw table is a log of deliveries, so loading the same files again adds their rows again. With
     ``replace_days``, the load takes the place of the batch days that it has rows for, and can be repeated.
     """
-    unpacked = unpack(landing.files(feed), feed, quoting)
+    if feed.extension == "csv" and isinstance(landing, LandingFolder):
+        unpacked = unpack_split(landing.split_files(feed, quoting), feed, quoting)
+    else:
+        unpacked = unpack(landing.files(feed), feed, quoting)
     table = warehouse.bronze(feed)
     store = table.replace_parts if replace_days else table.append
     with cached(stamped(unpacked, run_time) if run_time else unpacked) as load:
@@ -60,6 +63,6 @@ def ingest(
 
 
 def _report(table: str, load: DataFrame) -> IngestReport:
-    counts = load.groupBy("status").agg(F.count("*").alias("files"), F.count("record_number").alias("rows")).collect()
+    counts = load.groupBy("status").agg(F.count("*").alias("files"), F.count_if("is_record").alias("rows")).collect()
     refused = {count.status: count.files for count in counts if count.status != ACCEPTED}
     return IngestReport(table, sum(count.rows for count in counts), refused)

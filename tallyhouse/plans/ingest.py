@@ -11,6 +11,7 @@ from tallyhouse.functions.days import whole_seconds
 from tallyhouse.functions.headers import standard_name
 from tallyhouse.sources import csv_files, json_files, workbooks
 from tallyhouse.sources.csv_files import Quoting
+from tallyhouse.sources.landing import SplitFiles
 
 ACCEPTED = "accepted"
 UNREADABLE = "unreadable"
@@ -37,29 +38,29 @@ def screen(files: DataFrame, feed: Feed, quoting: Quoting = Quoting.DOUBLED) ->
 
 
 def unpack(files: DataFrame, feed: Feed, quoting: Quoting = Quoting.DOUBLED) -> DataFrame:
-    """One row per record of each accepted file, and one row without a ``record_number`` per other file.
+    """One row per record of each accepted file, and one row that is no record for every other file.
 
     Both outcomes of a load come from this one pass; :func:`raw_rows` and :func:`refused_files` part them.
     """
-    positions = F.transform(F.lit(feed.columns), lambda name: F.array_position("names", name).cast("int") - 1)
-    loadable = screen(files, feed, quoting).select(
-        "file_path",
-        "status",
-        whole_seconds("landed_at").alias(STAMP),
-        positions.alias("positions"),
-        F.when(F.col("status") == ACCEPTED, F.col("records")).alias("records"),
-    )
-    records = loadable.select("*", F.posexplode_outer("records").alias("offset", "cells"))
-    values = [
-        _value(feed, name, F.get("cells", F.get("positions", index)), quoting).alias(name)
-        for index, name in enumerate(feed.columns)
-    ]
-    return records.select("file_path", "status", (F.col("offset") + 1).alias("record_number"), *values, STAMP)
+    screened = _with_positions(screen(files, feed, quoting), feed)
+    loadable = F.when(F.col("status") == ACCEPTED, F.col("records"))
+    return _as_table_rows(screened.select("*", F.posexplode_outer(loadable).alias("offset", "cells")), feed, quoting)
+
+
+def unpack_split(files: SplitFiles, feed: Feed, quoting: Quoting) -> DataFrame:
+    """Like :func:`unpack`, for CSV files of any size. The records of the large ones are not numbered."""
+    screened = _with_positions(screen(files.large_headers, feed), feed)
+    verdicts = screened.select("file_path", "landed_at", "status", "positions", F.lit(None).cast("int").alias("offset"))
+    accepted = F.col("status") == ACCEPTED
+    # One short row per large file: less than the file listing, which Spark holds in memory anyway.
+    records = files.large_records.join(F.broadcast(verdicts.where(accepted)), "file_path")
+    large = records.unionByName(verdicts.where(~accepted), allowMissingColumns=True)
+    return unpack(files.small, feed, quoting).unionByName(_as_table_rows(large, feed, quoting))
 
 
 def raw_rows(unpacked: DataFrame) -> DataFrame:
     """The raw table's new rows, each after the ``file_path`` and ``record_number`` that it came from."""
-    return unpacked.where(F.isnotnull("record_number")).drop("status")
+    return unpacked.where("is_record").drop("status", "is_record")
 
 
 def refused_files(unpacked: DataFrame) -> DataFrame:
@@ -67,6 +68,27 @@ def refused_files(unpacked: DataFrame) -> DataFrame:
     return unpacked.where(F.col("status") != ACCEPTED).select("file_path", F.col("status").alias("reason"), STAMP)
 
 
+def _with_positions(screened: DataFrame, feed: Feed) -> DataFrame:
+    """Add where each of the table's columns stands in the file, counted from 0, or -1 if it is missing."""
+    positions = F.transform(F.lit(feed.columns), lambda name: F.array_position("names", name).cast("int") - 1)
+    return screened.withColumn("positions", positions)
+
+
+def _as_table_rows(records: DataFrame, feed: Feed, quoting: Quoting) -> DataFrame:
+    values = [
+        _value(feed, name, F.get("cells", F.get("positions", index)), quoting).alias(name)
+        for index, name in enumerate(feed.columns)
+    ]
+    return records.select(
+        "file_path",
+        "status",
+        F.isnotnull("cells").alias("is_record"),
+        (F.col("offset") + 1).alias("record_number"),
+        *values,
+        whole_seconds("landed_at").alias(STAMP),
+    )
+
+
 def _decode(feed: Feed, quoting: Quoting) -> Column:
     # A file with more headers than the table has columns is refused, so further cells are never needed.
     content, width = F.col("content"), len(feed.columns)

@@ -15,8 +15,7 @@ from tallyhouse.jobs.gold import rebuild_marts, refresh_mart, report
 from tallyhouse.jobs.incremental import refresh_customer_totals
 from tallyhouse.jobs.silver import DEFAULT_BATCH_DAY, full_load
 from tallyhouse.plans.marts import BY_CATEGORY, BY_CUSTOMER, BY_SUB_CATEGORY, BY_YEAR, MARTS, Mart
-from tallyhouse.queries.inputs import catalog, lines, raw
-from tallyhouse.queries.silver import fully_loaded
+from tallyhouse.queries.inputs import catalog, fully_loaded, lines, raw
 from tallyhouse.sources.dataset import Dataset, Earlier
 from tallyhouse.storage.warehouse import PROFIT_BY_YEAR_CUSTOMER, Warehouse
 

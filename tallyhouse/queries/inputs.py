@@ -1,13 +1,20 @@
-"""The DataFrames that most queries start from."""
+"""What most queries start from."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feed
+from tallyhouse.functions.days import closing_time
+from tallyhouse.jobs.silver import DEFAULT_BATCH_DAY, full_load
 from tallyhouse.plans.lines import current_lines
 from tallyhouse.plans.masters import customer_master, product_catalog
 from tallyhouse.sources.dataset import Dataset
+from tallyhouse.storage.warehouse import Warehouse
+
+FOLLOWING_DAY = DEFAULT_BATCH_DAY + timedelta(days=1)
 
 
 def raw(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
@@ -24,3 +31,10 @@ def customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog(spark: SparkSession, folder: str) -> DataFrame:
     return product_catalog(raw(spark, folder, PRODUCTS))
+
+
+def fully_loaded(spark: SparkSession, folder: str) -> Warehouse:
+    """A temporary warehouse whose masters and fact table hold the whole raw history."""
+    warehouse = Warehouse.temporary(spark)
+    full_load(Dataset(spark, folder), warehouse, closing_time(FOLLOWING_DAY))
+    return warehouse

@@ -5,7 +5,7 @@ The daily jobs run for their default batch day, with that day's last second as t
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from tallyhouse.operators.upsert import with_actions
 from tallyhouse.plans.history import known_at_load
 from tallyhouse.plans.lines import enrich
 from tallyhouse.plans.masters import customer_master, product_catalog
-from tallyhouse.queries.inputs import catalog, customers, lines, raw
+from tallyhouse.queries.inputs import FOLLOWING_DAY, catalog, customers, fully_loaded, lines, raw
 from tallyhouse.sources.dataset import Dataset, Earlier
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import (
@@ -32,8 +32,6 @@ from tallyhouse.storage.warehouse import (
     Warehouse,
 )
 
-FOLLOWING_DAY = DEFAULT_BATCH_DAY + timedelta(days=1)
-
 
 def clean_customer_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered customer name beside its cleaned form."""
@@ -137,13 +135,6 @@ def reenrich_late_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     return history.fill_late_attributes(customers(spark, folder), catalog(spark, folder), warehouse)
 
 
-def fully_loaded(spark: SparkSession, folder: str) -> Warehouse:
-    """A temporary warehouse whose masters and fact table hold the whole raw history."""
-    warehouse = Warehouse.temporary(spark)
-    silver.full_load(Dataset(spark, folder), warehouse, closing_time(FOLLOWING_DAY))
-    return warehouse
-
-
 def _after_daily_runs(spark: SparkSession, folder: str, days: list[date]) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     for day in days:

@@ -6,16 +6,21 @@ Landed files are passed around as a DataFrame with one row per file and the colu
 
 from __future__ import annotations
 
-from typing import Protocol
+import re
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import Feed
+from tallyhouse.functions import ColumnOrName
+from tallyhouse.sources.csv_files import Quoting
 from tallyhouse.storage.files import STREAM_OPTIONS, Folder, escape_glob
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
+LARGE_FILE_BYTES = 128 * 2**20
 
 
 class Landing(Protocol):
@@ -24,43 +29,78 @@ class Landing(Protocol):
     def files(self, feed: Feed) -> DataFrame:
         """The files of a feed that have landed so far."""
 
-    def file_stream(self, feed: Feed) -> DataFrame:
-        """The files of a feed as they land."""
+
+class SplitFiles(NamedTuple):
+    """CSV files by size: the small ones whole, and the large ones as their header line and their records."""
+
+    small: DataFrame
+    large_headers: DataFrame
+    large_records: DataFrame
 
 
 class LandingFolder:
     """A folder with the subfolders ``order``, ``customer`` and ``product``.
 
     Files count at any depth if they have their feed's extension. A file landed when it was last
-    modified. Each file is read by one task and may hold up to 2 GB.
+    modified. A file that is read whole, as JSON arrays and workbooks must be, may hold up to 2 GB.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, large_file_bytes: int = LARGE_FILE_BYTES):
         self.spark = spark
-        self.root = Folder(spark, root).uri
+        self.root = Folder(spark, root).uri.removesuffix("/")
+        self.large_file_bytes = large_file_bytes
 
     def files(self, feed: Feed) -> DataFrame:
-        scanned = self.spark.read.load(**self._source(feed))
-        # Spark lists files without bytes but never scans them. They must still be seen, to be refused.
-        listed = self.spark.createDataFrame(pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())}))
-        empty = listed.select(_unescaped("uri").alias("path")).join(scanned.select("path"), "path", "left_anti")
-        return self._as_files(scanned.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True))
+        return self._whole_files(feed, F.lit(True))
 
     def file_stream(self, feed: Feed) -> DataFrame:
-        """Files without bytes do not show in the stream; an audit of :meth:`files` lists them."""
-        return self._as_files(self.spark.readStream.schema(BINARY_FILE).load(**self._source(feed), **STREAM_OPTIONS))
+        """The files as they land. Those without bytes do not show here; an audit of :meth:`files` lists them."""
+        reader = self.spark.readStream.schema(BINARY_FILE).options(**STREAM_OPTIONS)
+        return self._as_files(reader.load(format="binaryFile", **self._location(feed)))
+
+    def split_files(self, feed: Feed, quoting: Quoting) -> SplitFiles:
+        """A CSV feed's files, with the large ones read by many tasks through Spark's own CSV reader.
+
+        That reader also ends a line at a lone carriage return, and skips lines of only white space.
+        """
+        large = F.col("_metadata.file_size") > self.large_file_bytes
+        file_path = self._below_root(_unescaped("_metadata.file_path")).alias("file_path")
+        lines = self.spark.read.load(format="text", **self._location(feed))
+        headers = (
+            lines.where(large & (F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(r"\S"))
+            .select(file_path, F.col("_metadata.file_modification_time").alias("landed_at"), "value")
+            .withColumn("position", F.monotonically_increasing_id())
+            .groupBy("file_path", "landed_at")
+            .agg(F.min_by("value", "position").cast("binary").alias("content"))
+        )
+        positions = [f"field_{position}" for position in range(len(feed.columns))]
+        reader = self.spark.read.schema(", ".join(f"{name} string" for name in positions))
+        fields = reader.load(format="csv", header=True, escape=quoting.value, **self._location(feed))
+        records = fields.where(large).select(file_path, F.array(*positions).alias("cells"))
+        return SplitFiles(self._whole_files(feed, F.col("length") <= self.large_file_bytes), headers, records)
+
+    def _whole_files(self, feed: Feed, wanted: Column) -> DataFrame:
+        scanned = self.spark.read.load(format="binaryFile", **self._location(feed))
+        # Spark lists files without bytes but never scans them. They must still be seen, to be refused.
+        listed = self.spark.createDataFrame(pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())}))
+        paths = listed.select(self._below_root(_unescaped("uri")).alias("file_path"))
+        empty = paths.join(self._as_files(scanned), "file_path", "left_anti").withColumn("content", F.lit(b""))
+        return self._as_files(scanned.where(wanted)).unionByName(empty, allowMissingColumns=True)
 
-    def _source(self, feed: Feed) -> dict[str, str]:
+    def _location(self, feed: Feed) -> dict[str, str]:
         return {
             "path": f"{escape_glob(self.root)}/{feed.folder}",
-            "format": "binaryFile",
             "pathGlobFilter": "*." + "".join(f"[{letter}{letter.upper()}]" for letter in feed.extension),
             "recursiveFileLookup": "true",
         }
 
     def _as_files(self, scanned: DataFrame) -> DataFrame:
-        below_root = F.substr("path", F.lit(len(self.root) + 2))
-        return scanned.select(below_root.alias("file_path"), F.col("modificationTime").alias("landed_at"), "content")
+        landed_at = F.col("modificationTime").alias("landed_at")
+        return scanned.select(self._below_root("path").alias("file_path"), landed_at, "content")
+
+    def _below_root(self, path: ColumnOrName) -> Column:
+        root = re.sub(SCHEME_AND_HOST, "", self.root)
+        return F.substr(F.regexp_replace(path, SCHEME_AND_HOST, ""), F.lit(len(root) + 2))
 
 
 def _unescaped(uri: str) -> Column:

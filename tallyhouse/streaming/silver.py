@@ -60,9 +60,10 @@ def maintain_order_lines(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table = warehouse.table(LIVE_ORDER_LINES)
-        if has_batch(table, batch_id):
-            return
-        rejected = table.marks.get(NULL_KEY_ROWS, 0) + keyless(batch, ORDERS).count()
+        # The ledger takes a replayed batch without harm; only the count must not see it twice.
+        rejected = table.marks.get(NULL_KEY_ROWS, 0)
+        if not has_batch(table, batch_id):
+            rejected += keyless(batch, ORDERS).count()
 
         def update(movements: DataFrame, marks: Marks) -> None:
             lines = enrich(typed(movements.where("sign = 1").drop("sign")), customers, catalog)

@@ -27,6 +27,7 @@ def rows(result) -> list[tuple]:
 
 def run_sql(folder, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
+        connection.sql("SET TimeZone = 'UTC'")
         for feed in FEEDS:
             path = Path(folder) / f"bronze_{feed.name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path

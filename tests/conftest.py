@@ -5,6 +5,9 @@ import pytest
 
 from tallyhouse.session import build_session
 from tallyhouse.storage.warehouse import Warehouse
+from tests.builders import write_dataset
+from tests.odd_files import ODD_FILES
+from tests.odd_rows import odd_rows
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +36,29 @@ def data_root():
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def shop(data_root):
+    """The smallest of the given datasets."""
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_shop(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("odd"), **odd_rows(seed=1), files=ODD_FILES)
+
+
+@pytest.fixture(scope="session")
+def empty_shop(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["shop", "odd_shop", "empty_shop"])
+def any_shop(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def larger_shop(data_root):
+    return str(data_root / "sf0.01")
