@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.days import month_number, month_start
 from tallyhouse.functions.money import from_cents, sum_cents
-from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.ranking import ranked
 
 
@@ -19,7 +18,7 @@ def top_per_year(lines: DataFrame, customers: DataFrame, places: int = 10) -> Da
     totals = lines.groupBy(F.year("order_date").alias("year"), "customer_id").agg(sum_cents("profit").alias("cents"))
     place = F.row_number().over(Window.partitionBy("year").orderBy(F.desc("cents"), "customer_id"))
     leaders = totals.dropna().withColumn("place", place).where(F.col("place") <= places)
-    named = lookup(leaders, customers.select("customer_id", "customer_name"), "customer_id")
+    named = leaders.join(customers.select("customer_id", "customer_name"), "customer_id", "left")
     return named.select("year", "place", "customer_id", "customer_name", from_cents("cents").alias("profit"))
 
 

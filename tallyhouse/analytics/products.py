@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cleaning import NOT_AVAILABLE, or_not_available
-from tallyhouse.functions.money import from_cents, or_zero, sum_money, to_cents
+from tallyhouse.functions.money import from_cents, or_zero, sum_cents, sum_money, to_cents
 from tallyhouse.functions.parsing import is_finite
 from tallyhouse.operators.baskets import frequent_pairs, frequent_sets
 from tallyhouse.operators.lookup import lookup
@@ -32,6 +32,24 @@ def loss_makers(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def discount_margins(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Profit against list value per sub-category and whole percent of discount, showing where a discount stops paying.
+
+    A line counts if it has a profit, a quantity, a finite price and a discount from 0 to 1.
+    """
+    usable = lines.where(F.isnotnull("quantity") & is_finite("price") & F.col("discount").between(0, 1))
+    list_cents = F.when(F.isnotnull("profit"), F.col("quantity") * to_cents("price"))
+    percent = F.rint(F.col("discount") * 100).cast("int")
+    groups = labelled(usable, catalog).groupBy("sub_category", percent.alias("discount_percent"))
+    return groups.agg(
+        F.count("profit").alias("line_count"),
+        F.count_if(F.col("profit") < 0).alias("loss_lines"),
+        from_cents(F.sum(list_cents)).alias("list_value"),
+        sum_money("profit").alias("profit"),
+        F.try_divide(sum_cents("profit"), F.sum(list_cents)).alias("margin"),
+    ).where("line_count > 0")
+
+
 def outlier_lines(lines: DataFrame, spreads: int = 3) -> DataFrame:
     """Lines whose profit lies more than ``spreads`` interquartile ranges outside their product's quartiles."""
     priced = materialize(lines.select("row_id", "product_id", to_cents("profit").alias("cents"))).dropna()

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.cleaning import or_not_available
 from tallyhouse.functions.days import month_number, month_start
 from tallyhouse.functions.money import from_cents, or_zero, sum_cents, sum_money, to_cents
-from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans.lines import labelled
 
 PERCENT_POINTS = (1, 25, 50, 75, 99)
@@ -63,7 +62,7 @@ def estimated_spread(lines: DataFrame, catalog: DataFrame, percent_points: Seque
 def country_trend(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers and profit per country and order year, with the change from the calendar year before."""
     buyers = lines.groupBy(F.year("order_date").alias("year"), "customer_id").agg(sum_cents("profit").alias("cents"))
-    located = lookup(buyers.where(F.isnotnull("year")), customers.select("customer_id", "country"), "customer_id")
+    located = buyers.where(F.isnotnull("year")).join(customers.select("customer_id", "country"), "customer_id", "left")
     yearly = located.groupBy(or_not_available("country").alias("country"), "year").agg(
         F.count("customer_id").alias("customer_count"), F.sum("cents").alias("cents")
     )
@@ -81,8 +80,10 @@ def country_trend(lines: DataFrame, customers: DataFrame) -> DataFrame:
 def monthly_cents(lines: DataFrame, catalog: DataFrame, label: str) -> DataFrame:
     """Profit in ``cents`` per category or sub-category and numbered ``month``, for the months with lines."""
     dated = lines.select("product_id", month_number("order_date").alias("month"), to_cents("profit").alias("cents"))
-    totals = labelled(dated.where(F.isnotnull("month")), catalog).groupBy(label, "month")
-    return totals.agg(or_zero(F.sum("cents")).alias("cents"))
+    groups = labelled(dated, catalog).groupBy(label, "month")
+    totals = groups.agg(F.sum("cents").alias("cents"), F.count("month").alias("dated_lines"))
+    # Spark would push a test of the month itself down to the lines, and parse each date a second time for it.
+    return totals.where("dated_lines > 0").select(label, "month", or_zero("cents").alias("cents"))
 
 
 def running_monthly(lines: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import ORDERS, PRODUCTS, STAMP
 from tallyhouse.functions.cleaning import ascii_lower
 from tallyhouse.functions.days import batch_day
-from tallyhouse.functions.money import from_cents, sum_cents
+from tallyhouse.functions.money import from_cents, or_zero, sum_cents
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans.lines import typed
 from tallyhouse.plans.masters import daily, keyed
@@ -49,6 +49,25 @@ def same_day_losses(raw_orders: DataFrame, raw_customers: DataFrame, raw_product
     )
 
 
+def stale_ids(lines: DataFrame, raw_customers: DataFrame, raw_products: DataFrame) -> DataFrame:
+    """The ids that were missing from their feed's last batch day, with the lines loaded since they last came.
+
+    The masters delete nothing, so these records live on unchanged, and the daily join no longer finds them.
+    """
+    last_days = _deliveries(raw_customers, raw_products).groupBy(*ID).agg(F.max("day").alias("last_delivered"))
+    customers_end, products_end = (raw.agg(batch_day(F.max(STAMP))).scalar() for raw in (raw_customers, raw_products))
+    feed_end = F.when(F.col("column_name") == "customer_id", customers_end).otherwise(products_end)
+    stale = last_days.withColumn("days_absent", F.datediff(feed_end, "last_delivered")).where("days_absent > 0")
+
+    used = _totals_per_id(lines.withColumn("batch_day", batch_day()), "batch_day")
+    since = F.col("batch_day") > F.col("last_delivered")
+    ids = stale.join(used, ID, "left").groupBy(*stale.columns)
+    return ids.agg(
+        or_zero(F.sum(F.when(since, F.col("line_count")))).alias("lines_since"),
+        from_cents(F.sum(F.when(since, F.col("cents")))).alias("profit_since"),
+    )
+
+
 def state_counts(raw_products: DataFrame) -> DataFrame:
     """How many states each product has, which is how often a join on its id repeats a line."""
     states = keyed(raw_products, PRODUCTS).select(*PRODUCTS.key).distinct()

@@ -5,14 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import CUSTOMERS, STAMP
-from tallyhouse.functions.cleaning import (
-    PHONE_LENGTH,
-    clean_customer_name,
-    clean_phone,
-    clean_product_name,
-    phone_digits,
-)
+from tallyhouse.feeds import CUSTOMERS
+from tallyhouse.functions.cleaning import PHONE_LENGTH, clean_customer_name, clean_phone, phone_digits
 from tallyhouse.plans.masters import current, state_order
 
 LETTER = "[A-Za-z]"
@@ -58,29 +52,5 @@ def category_conflicts(product_master: DataFrame) -> DataFrame:
     )
 
 
-def repair_shifted_rows(raw_products: DataFrame) -> DataFrame:
-    """Raw product rows whose quoted name was split at a comma, with the name and state restored if possible.
-
-    Such a name has an unclosed quote, and its rest lies in the following fields. After one split the
-    state has moved to ``unit_price``; after two it has dropped off the end of the row.
-    """
-    name, comma = F.col("product_name"), F.lit(",")
-    with_state = F.concat(name, comma, "state")
-    with_price = F.concat(with_state, comma, "unit_price")
-    one_split, two_splits = _quotes_closed(with_state), _quotes_closed(with_price)
-    return raw_products.where(name.startswith('"') & ~_quotes_closed(name)).select(
-        "product_id",
-        STAMP,
-        name.alias("raw_name"),
-        clean_product_name(F.when(one_split, with_state).when(two_splits, with_price)).alias("product_name"),
-        F.when(one_split, F.col("unit_price")).alias("state"),
-        F.when(one_split, "repaired").when(two_splits, "name_only").otherwise("lost").alias("outcome"),
-    )
-
-
 def _finding(label: str, raw: Column, cleaned: Column, applies: Column) -> Column:
     return F.struct(F.when(applies, label).alias("finding"), raw.alias("raw_value"), cleaned.alias("cleaned_value"))
-
-
-def _quotes_closed(text: Column) -> Column:
-    return F.regexp_count(text, F.lit('"')) % 2 == 0

@@ -9,7 +9,6 @@ from tallyhouse.audits.joins import state_counts
 from tallyhouse.feeds import ORDERS
 from tallyhouse.functions.days import batch_day
 from tallyhouse.functions.money import from_cents, or_zero, to_cents
-from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans.lines import current_lines, typed
 from tallyhouse.plans.masters import daily
 
@@ -23,7 +22,7 @@ def stage_totals(raw_orders: DataFrame, raw_products: DataFrame) -> DataFrame:
     distinct_rows = typed(raw_orders.groupBy(*raw_orders.columns).agg(F.count("*").alias("copies")))
     early = _yearly(distinct_rows.withColumn("has_id", F.isnotnull("row_id").cast("bigint")), "copies", "has_id")
     per_product = _yearly(current_lines(raw_orders), "product_id")
-    late = lookup(per_product, state_counts(raw_products), "product_id")
+    late = per_product.join(state_counts(raw_products), "product_id", "left")
     early_stages = _weighted(early, {"raw": "copies", "keyed": "copies * has_id", "distinct": "has_id"})
     return early_stages.unionByName(_weighted(late, {"latest": "1", "joined": "coalesce(state_count, 1)"}))
 
@@ -53,27 +52,26 @@ def restatements(raw_orders: DataFrame) -> DataFrame:
         )
     )
 
-    # A year is also shown on the days that left it alone. The list of days is bounded by the calendar.
-    days = raw_orders.select(batch_day().alias("day")).distinct().agg(F.collect_list("day")).scalar()
-    years = changes.groupBy("year").agg(F.min("batch_day").alias("first_day")).withColumn("days", days)
-    grid = years.select("year", "first_day", F.explode("days").alias("batch_day")).where("batch_day >= first_day")
-    every_day = lookup(grid, changes, ["batch_day", "year"], null_safe=True)
-    every_day = every_day.fillna(0, ["lines", "new_cents", "corrected_cents"])
-
-    so_far = Window.partitionBy("year").orderBy("batch_day")
-    known = every_day.withColumns(
+    by_day = Window.partitionBy("year").orderBy("batch_day")
+    standings = changes.withColumns(
         {
-            "line_count": F.sum("lines").over(so_far),
-            "profit": from_cents(F.expr("sum(new_cents + corrected_cents)").over(so_far)),
+            "line_count": F.sum("lines").over(by_day),
+            "cents": F.expr("sum(new_cents + corrected_cents)").over(by_day),
+            "next_change": F.lead("batch_day").over(by_day),
         }
     )
-    return known.where("line_count > 0 OR lines < 0").select(
-        "batch_day",
+
+    # A year is also shown on the days that left it alone. The list of days is bounded by the calendar.
+    days = raw_orders.select(batch_day().alias("day")).distinct().agg(F.collect_list("day")).scalar()
+    holds_on = F.expr("filter(days, day -> day >= batch_day AND (next_change IS NULL OR day < next_change))")
+    every_day = standings.withColumn("days", days).withColumn("day", F.explode(holds_on))
+    return every_day.where("line_count > 0 OR (day = batch_day AND lines < 0)").select(
+        F.col("day").alias("batch_day"),
         "year",
         "line_count",
-        "profit",
-        from_cents("new_cents").alias("from_new_lines"),
-        from_cents("corrected_cents").alias("from_corrections"),
+        from_cents("cents").alias("profit"),
+        from_cents(F.expr("if(day = batch_day, new_cents, 0)")).alias("from_new_lines"),
+        from_cents(F.expr("if(day = batch_day, corrected_cents, 0)")).alias("from_corrections"),
     )
 
 

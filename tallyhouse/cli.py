@@ -7,12 +7,13 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS
-from tallyhouse.jobs import bronze, gold, history, silver
+from tallyhouse.jobs import bronze, gold, silver, versions
 from tallyhouse.jobs.backfill import backfill
 from tallyhouse.jobs.end_to_end import landing_to_gold
 from tallyhouse.jobs.identities import store_identities
@@ -41,7 +42,7 @@ OPTIONS = {
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
     "--prefix": {"default": "", "help": "put before the database names in the catalog"},
     "--landing": {"required": True, "help": "folder with the subfolders order, customer and product"},
-    "--data": {"required": True, "help": "folder of Parquet tables"},
+    "--data": {"required": True, "help": "a warehouse, a landing folder, or a folder of Parquet tables"},
     "--raw": {"help": "folder of raw Parquet tables to read in place of the warehouse's own"},
     "--day": {"type": date.fromisoformat, "default": silver.DEFAULT_BATCH_DAY, "help": "batch day (%(default)s)"},
     "--first-day": {"type": date.fromisoformat, "help": "first batch day (the earliest)"},
@@ -50,6 +51,8 @@ OPTIONS = {
     "--mart": {"choices": MART_NAMES, "help": "only this profit table"},
     "--replace-days": {"action": "store_true", "help": "replace the load's batch days instead of appending"},
     "--backslash-quoting": {"action": "store_true", "help": "split CSV lines the way the raw history was split"},
+    "--infer-columns": {"action": "store_true", "help": "give a new raw table all the columns that the files have"},
+    "--keep-digits": {"action": "store_true", "help": "keep the digits in headers instead of replacing them"},
     "--null-safe": {"action": "store_true", "help": "let a null state match a null state"},
     "--whole-masters": {"action": "store_true", "help": "join all master rows, not only those of the run's day"},
     "--interval": {"help": "keep running with this trigger, such as '1 minute', instead of ending when idle"},
@@ -98,6 +101,7 @@ COMMANDS: dict[str, tuple[Callable[[Run], None], tuple[str, ...]]] = {}
 STORED = ("--warehouse", "--prefix")
 FROM_RAW = (*STORED, "--raw")
 DAILY = (*FROM_RAW, "--day", "--run-time")
+LOAD_MODES = ("--replace-days", "--backslash-quoting", "--infer-columns", "--keep-digits")
 
 
 def command(name: str, *options: str) -> Callable:
@@ -116,19 +120,27 @@ def _run(run: Run) -> None:
     landing_to_gold(run.landing, run.warehouse, run.arguments.run_time)
 
 
-@command("ingest", "feed", *STORED, "--landing", "--run-time", "--replace-days", "--backslash-quoting")
+@command("ingest", "feed", *STORED, "--landing", "--run-time", *LOAD_MODES)
 def _ingest(run: Run) -> None:
     """Load one feed's landed files into its raw table."""
+    given = run.arguments
+    feed = replace(FEED_NAMES[given.feed], keep_digits=given.keep_digits)
     bronze.ingest(
         run.landing,
         run.warehouse,
-        FEED_NAMES[run.arguments.feed],
-        run_time=run.arguments.run_time,
-        replace_days=run.arguments.replace_days,
-        quoting=Quoting.BACKSLASH if run.arguments.backslash_quoting else Quoting.DOUBLED,
+        bronze.infer_columns(run.landing, feed) if given.infer_columns else feed,
+        run_time=given.run_time,
+        replace_days=given.replace_days,
+        quoting=Quoting.BACKSLASH if given.backslash_quoting else Quoting.DOUBLED,
     )
 
 
+@command("daily", *DAILY)
+def _daily(run: Run) -> None:
+    """Take one day's raw rows into both masters and then into the fact table."""
+    silver.load_day(run.history, run.warehouse, run.arguments.day, run.arguments.run_time)
+
+
 @command("customers", *DAILY)
 def _customers(run: Run) -> None:
     """Upsert one day's raw customers into the customer master."""
@@ -149,6 +161,12 @@ def _orders(run: Run) -> None:
     silver.load_orders(run.history, run.warehouse, given.day, given.run_time, whole_masters=given.whole_masters)
 
 
+@command("lines", *FROM_RAW, "--day")
+def _lines(run: Run) -> None:
+    """Enrich one day's raw orders from the stored masters and upsert them by line id."""
+    silver.load_lines(run.history, run.warehouse, run.arguments.day)
+
+
 @command("full-load", *FROM_RAW, "--run-time")
 def _full_load(run: Run) -> None:
     """Rebuild both masters and the fact table from the whole raw history."""
@@ -197,7 +215,13 @@ def _quarantine(run: Run) -> None:
 @command("customer-history", *FROM_RAW)
 def _customer_history(run: Run) -> None:
     """Rebuild the dated customer versions."""
-    history.store_customer_history(run.history, run.warehouse)
+    versions.store_customer_history(run.history, run.warehouse)
+
+
+@command("product-history", *FROM_RAW)
+def _product_history(run: Run) -> None:
+    """Rebuild the dated product versions."""
+    versions.store_product_history(run.history, run.warehouse)
 
 
 @command("customer-identities", *FROM_RAW)
@@ -209,13 +233,13 @@ def _customer_identities(run: Run) -> None:
 @command("lines-as-loaded", *FROM_RAW)
 def _lines_as_loaded(run: Run) -> None:
     """Store all order lines with the attributes known by their batch day."""
-    history.store_lines_as_loaded(run.history, run.warehouse)
+    versions.store_lines_as_loaded(run.history, run.warehouse)
 
 
 @command("fill-late", *FROM_RAW, "--output")
 def _fill_late(run: Run) -> None:
     """Fill in those stored lines whose customer or product has arrived since."""
-    run.deliver(history.fill_late_attributes(run.customers, run.catalog, run.warehouse))
+    run.deliver(versions.fill_late_attributes(run.customers, run.catalog, run.warehouse))
 
 
 @command("stream-files", *STORED, "--landing", "--interval")
@@ -267,17 +291,23 @@ def _register(run: Run) -> None:
         table.register()
 
 
-@command("unused-folders", *STORED)
-def _unused_folders(run: Run) -> None:
-    """List the data folders that no table uses any more, for a retention job to remove."""
+@command("compact", *STORED)
+def _compact(run: Run) -> None:
+    """Merge the small files that many appends have left in a table."""
+    run.warehouse.compact()
+
+
+@command("unused-paths", *STORED)
+def _unused_paths(run: Run) -> None:
+    """List the files and folders that no table uses any more, for a retention job to remove."""
     for table in run.warehouse.tables():
-        for folder in table.unused_folders():
-            print(folder)
+        for path in table.unused_paths():
+            print(path)
 
 
 @command("query", "query", "--data", "--output")
 def _query(run: Run) -> None:
-    """Run a named query on a folder of Parquet tables."""
+    """Run a named query, leaving the tables that it reads as they are."""
     run.deliver(all_queries()[run.arguments.query](run.spark, run.arguments.data))
 
 

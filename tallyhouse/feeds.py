@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+# The columns that loading adds: the time of the load and, on streamed rows, where each one came from.
 STAMP = "_processing_date"
+LINEAGE = ("file_path", "record_number")
 
 
 @dataclass(frozen=True, eq=False)
@@ -13,7 +15,8 @@ class Feed:
     """One kind of delivery.
 
     ``key`` identifies a record across deliveries. Its first column is the id, without which a row is
-    rejected; in the other key columns null is an ordinary value.
+    rejected; in the other key columns null is an ordinary value. Digits in headers become underscores
+    like punctuation does, unless ``keep_digits`` is set.
     """
 
     name: str
@@ -21,6 +24,7 @@ class Feed:
     extension: str
     key: tuple[str, ...]
     types: Mapping[str, str]
+    keep_digits: bool = False
 
     @property
     def id_column(self) -> str:
@@ -31,10 +35,19 @@ class Feed:
         """The delivered columns in table order, without the load stamp."""
         return list(self.types)
 
+    @property
+    def attributes(self) -> list[str]:
+        """The delivered columns that are no part of the key."""
+        return [name for name in self.types if name not in self.key]
+
     @property
     def schema(self) -> str:
         """The raw table's schema as DDL."""
-        return ", ".join(f"{name} {kind}" for name, kind in {**self.types, STAMP: "timestamp"}.items())
+        return ", ".join(f"`{name}` {kind}" for name, kind in {**self.types, STAMP: "timestamp"}.items())
+
+    def with_columns(self, types: Mapping[str, str]) -> Feed:
+        """The same feed with further columns after its own."""
+        return replace(self, types={**self.types, **types})
 
 
 ORDERS = Feed(

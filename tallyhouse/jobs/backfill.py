@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import FEEDS, ORDERS, STAMP, Feed
+from tallyhouse.feeds import FEEDS, STAMP, Feed
 from tallyhouse.functions.days import batch_day, closing_time, loaded_before
 from tallyhouse.functions.money import or_zero, sum_money
 from tallyhouse.jobs import silver
@@ -65,8 +65,7 @@ def _replay(history: History, warehouse: Warehouse, day: date) -> None:
     run_together(warehouse.spark, *(partial(job, history, warehouse, day, run_time, marks=marks) for job in due))
 
     if _is_due(warehouse, ORDER_LINES, day):
-        customers, catalog = warehouse.table(CUSTOMERS_MASTER).read(), silver.stored_catalog(warehouse)
-        silver.upsert_lines(history.raw(ORDERS, day), customers, catalog, warehouse, marks=marks)
+        silver.load_lines(history, warehouse, day, marks=marks)
     if _is_due(warehouse, BY_YEAR.table, day):
         warehouse.table(BY_YEAR.table).replace(profit_by(BY_YEAR, warehouse.table(ORDER_LINES).read()), marks)
     warehouse.table(BACKFILLED_DAYS).append(_table_sizes(warehouse, day), marks)

@@ -9,7 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import STAMP, Feed
+from tallyhouse.audits.landing import delivered_columns
+from tallyhouse.feeds import LINEAGE, STAMP, Feed
 from tallyhouse.plans.ingest import ACCEPTED, raw_rows, refused_files, unpack, unpack_split
 from tallyhouse.plans.lines import stamped
 from tallyhouse.session import run_together
@@ -20,6 +21,9 @@ from tallyhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+PLAIN_NAME = r"\A\w+\z"
+MAX_INFERRED_COLUMNS = 1000
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -41,28 +45,45 @@ def ingest(
 ) -> IngestReport:
     """Load a feed's landed files into its raw table, and list the refused ones in the quarantine.
 
+    The first load creates the table with the feed's columns, and later ones check the files against it.
     Rows are stamped with ``run_time`` or, by default, with the time at which their file landed. The
     raw table is a log of deliveries, so loading the same files again adds their rows again. With
     ``replace_days``, the load takes the place of the batch days that it has rows for, and can be repeated.
     """
+    table, feed = warehouse.bronze(feed), warehouse.as_stored(feed)
     if feed.extension == "csv" and isinstance(landing, LandingFolder):
         unpacked = unpack_split(landing.split_files(feed, quoting), feed, quoting)
     else:
         unpacked = unpack(landing.files(feed), feed, quoting)
-    table = warehouse.bronze(feed)
     store = table.replace_parts if replace_days else table.append
     with cached(stamped(unpacked, run_time) if run_time else unpacked) as load:
         report = _report(table.name, load)
         run_together(
             warehouse.spark,
+            lambda: store(raw_rows(load).drop(*LINEAGE)),
             lambda: warehouse.refused_files(feed).append(refused_files(load)),
-            lambda: store(raw_rows(load).select(*feed.columns, STAMP)),
         )
     log.info("%s", report)
     return report
 
 
+def infer_columns(landing: Landing, feed: Feed) -> Feed:
+    """The feed with every further column that its landed files have, for a first load that takes them all.
+
+    The further columns pass through to the masters and the fact table. A header whose standard name
+    is not a plain identifier is left out, so its file is still refused.
+    """
+    name = F.col("column_name")
+    further = delivered_columns(landing.files(feed), feed).where(
+        name.rlike(PLAIN_NAME) & ~name.isin(*feed.columns, *LINEAGE, STAMP)
+    )
+    types = further.orderBy(name).take(MAX_INFERRED_COLUMNS + 1)
+    if len(types) > MAX_INFERRED_COLUMNS:
+        raise ValueError(f"over {MAX_INFERRED_COLUMNS} unknown headers; do some {feed.name} files lack a header row?")
+    return feed.with_columns(dict(types))
+
+
 def _report(table: str, load: DataFrame) -> IngestReport:
-    counts = load.groupBy("status").agg(F.count("*").alias("files"), F.count_if("is_record").alias("rows")).collect()
+    counts = load.groupBy("status").agg(F.count("*").alias("files"), F.count("record").alias("rows")).collect()
     refused = {count.status: count.files for count in counts if count.status != ACCEPTED}
     return IngestReport(table, sum(count.rows for count in counts), refused)

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans import reports
 from tallyhouse.plans.marts import BY_CUSTOMER, BY_YEAR, MARTS, Mart, mart_from_subtotals, profit_by, subtotals
 from tallyhouse.session import run_together
@@ -69,4 +68,4 @@ def report(warehouse: Warehouse, name: str) -> DataFrame:
 def _with_names(totals: DataFrame, customers: DataFrame | None) -> DataFrame:
     if customers is None:
         return totals.withColumn("customer_name", F.lit(None).cast("string"))
-    return lookup(totals, customers.select("customer_id", "customer_name"), "customer_id")
+    return totals.join(customers.select("customer_id", "customer_name"), "customer_id", "left")

@@ -1,4 +1,4 @@
-"""Keeping a table up to date from new and corrected order lines, without going over the old ones again."""
+"""Keeping profit totals up to date from new and corrected order lines, without summing the old ones again."""
 
 from __future__ import annotations
 
@@ -8,68 +8,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import ORDERS, STAMP
-from tallyhouse.operators.latest import version_of
 from tallyhouse.plans.lines import PRODUCT_ATTRIBUTES, labelled, typed
 from tallyhouse.plans.masters import keyed
-from tallyhouse.plans.totals import updated_totals
-from tallyhouse.storage.table import Marks, Table
+from tallyhouse.plans.totals import as_movements, changed_lines, updated_totals
+from tallyhouse.storage.table import Table
+from tallyhouse.storage.upsert import stored_matches
 from tallyhouse.storage.warehouse import BY_LINE_ID, PROFIT_BY_YEAR_CATEGORY, PROFIT_BY_YEAR_CUSTOMER, Warehouse
 
-REVISION = "ledger_revision"
-RAW_COLUMNS = [*ORDERS.columns, STAMP]
+REVISION, CHANGED_PARTS = "revision", "changed_parts"
 
 
-class LineLedger:
-    """The winning raw row of every line that a table has been given, stored beside that table.
+class RunningTotals:
+    """A table of profit per ``keys``, and beside it a ledger of the line versions that it has counted.
 
-    It tells which arriving rows really change a line, and which row each of them replaces. Repeats and
-    older versions change nothing, so rows may arrive in any order and any number of times.
+    The ledger tells which arriving rows really change a line, and which row each of them replaces.
+    Repeats and older versions change nothing, so rows may arrive in any order and any number of times.
+    Each update appends only its changed lines to the ledger, as a numbered revision, and then books
+    that revision to the totals. ``describe`` adds to typed lines any key that they lack.
     """
 
-    def __init__(self, target: Table):
-        self._target = target
-        self._lines = target.companion("ledger", BY_LINE_ID)
-
-    def apply(self, raw_orders: DataFrame, update: Callable[[DataFrame, Marks], None]) -> None:
-        """Record raw rows, and call ``update`` with the movements that follow from them.
-
-        A movement is a raw row with a ``sign``: 1 for a line's new winner, -1 for the row that it
-        replaces. ``update`` must store the given marks in its one change to the target. If an earlier run
-        stopped between the ledger and the target, its movements are delivered first.
-        """
-        self._deliver(update)
-        self._record(keyed(raw_orders, ORDERS))
-        self._deliver(update)
-
-    def _deliver(self, update: Callable[[DataFrame, Marks], None]) -> None:
-        revision = self._lines.marks.get(REVISION, 0)
-        if revision > self._target.marks.get(REVISION, 0):
-            changed = self._lines.read().where(F.col("changed_in") == revision)
-            both = changed.selectExpr("row_id", "stack(2, 1, winner, -1, replaced) AS (sign, version)")
-            movements = both.where(F.isnotnull("version")).select("row_id", "version.*", "sign")
-            update(movements.select(*RAW_COLUMNS, "sign"), {REVISION: revision})
+    def __init__(self, table: Table, keys: Sequence[str], describe: Callable[[DataFrame], DataFrame]):
+        self._totals = table
+        self._ledger = table.companion("ledger", BY_LINE_ID)
+        self._keys = keys
+        self._describe = describe
+
+    def apply(self, raw_orders: DataFrame) -> None:
+        """Bring the totals up to date with these rows, after finishing an update that was stopped halfway."""
+        self._book_last_revision()
+        self._record(keyed(raw_orders, ORDERS).select(*ORDERS.columns, STAMP))
+        self._book_last_revision()
+        self._ledger.compact()
 
     def _record(self, rows: DataFrame) -> None:
-        revision = self._lines.marks.get(REVISION, 0) + 1
-        version = version_of(RAW_COLUMNS, ORDERS.key)
-        entrants = rows.select("row_id", version.alias("winner"), F.when(F.lit(False), version).alias("holder"))
-        parts = self._lines.parts_of(rows) if self._lines.exists else None
-        if parts:
-            entrants = entrants.union(self._lines.read(parts).select("row_id", "winner", "winner"))
-        contest = entrants.groupBy("row_id").agg(F.max("winner").alias("winner"), F.max("holder").alias("holder"))
-        changed = ~F.equal_null("winner", "holder")
-        lines = contest.select(
-            "row_id",
-            "winner",
-            F.when(changed, F.col("holder")).alias("replaced"),
-            F.when(changed, revision).alias("changed_in"),
-        )
-        self._lines.replace(lines, {REVISION: revision}, parts)
+        revision = self._ledger.marks.get(REVISION, 0) + 1
+        counted = stored_matches(self._ledger, rows, ORDERS.key) if self._ledger.exists else None
+        staged = self._ledger.stage(changed_lines(rows, counted).withColumn(REVISION, F.lit(revision)))
+        self._ledger.publish(self._ledger.contents + staged, {REVISION: revision, CHANGED_PARTS: sorted(staged.parts)})
+
+    def _book_last_revision(self) -> None:
+        revision = self._ledger.marks.get(REVISION, 0)
+        if revision <= self._totals.marks.get(REVISION, 0):
+            return
+        changes = self._ledger.read(self._ledger.marks[CHANGED_PARTS]).where(F.col(REVISION) == revision)
+        movements = self._describe(typed(as_movements(changes)))
+        stored = self._totals.read() if self._totals.exists else None
+        self._totals.replace(updated_totals(stored, movements, self._keys), {REVISION: revision})
 
 
 def refresh_customer_totals(raw_orders: DataFrame, warehouse: Warehouse) -> None:
     """Apply raw order rows to the stored profit per year and customer, taking back what they replace."""
-    _refresh_totals(warehouse.table(PROFIT_BY_YEAR_CUSTOMER), raw_orders, ["year", "customer_id"], lambda lines: lines)
+    RunningTotals(warehouse.table(PROFIT_BY_YEAR_CUSTOMER), ["year", "customer_id"], _with_year).apply(raw_orders)
 
 
 def refresh_category_totals(raw_orders: DataFrame, catalog: DataFrame, warehouse: Warehouse) -> None:
@@ -82,14 +71,9 @@ def refresh_category_totals(raw_orders: DataFrame, catalog: DataFrame, warehouse
     labels = table.companion("catalog")
     if not labels.exists:
         labels.replace(catalog.select("product_id", *PRODUCT_ATTRIBUTES))
-    _refresh_totals(table, raw_orders, ["year", "category"], lambda lines: labelled(lines, labels.read()))
-
+    totals = RunningTotals(table, ["year", "category"], lambda lines: labelled(_with_year(lines), labels.read()))
+    totals.apply(raw_orders)
 
-def _refresh_totals(
-    table: Table, raw_orders: DataFrame, keys: Sequence[str], describe: Callable[[DataFrame], DataFrame]
-) -> None:
-    def update(movements: DataFrame, marks: Marks) -> None:
-        lines = describe(typed(movements).withColumn("year", F.year("order_date")))
-        table.replace(updated_totals(table.read() if table.exists else None, lines, keys), marks)
 
-    LineLedger(table).apply(raw_orders, update)
+def _with_year(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("year", F.year("order_date"))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tallyhouse.plans.lines import current_lines, enrich, stamped
 from tallyhouse.session import run_together
 from tallyhouse.sources.dataset import History
 from tallyhouse.storage.table import Marks
-from tallyhouse.storage.upsert import upsert, upsert_unique
+from tallyhouse.storage.upsert import Upserted, upsert, upsert_unique
 from tallyhouse.storage.warehouse import (
     AMBIGUOUS_ORDER_ROWS,
     CUSTOMERS_MASTER,
@@ -35,10 +36,14 @@ DEFAULT_BATCH_DAY = date(2024, 3, 18)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The table that a job wrote, and how many raw rows it rejected for having no id."""
+    """The table that a job wrote, and how many raw rows it rejected for having no id.
+
+    After an upsert on a unique key, ``upserted`` tells what happened to each row.
+    """
 
     table: str
     null_key_rows: int
+    upserted: Upserted | None = field(default=None, repr=False)
 
 
 def load_customers(
@@ -52,8 +57,8 @@ def load_customers(
     """Clean one batch day's customers and upsert them into the master. Repeating a day only renews the stamps."""
     batch = history.raw(CUSTOMERS, day)
     rows = stamped(masters.customer_master(batch), run_time)
-    table = warehouse.table(CUSTOMERS_MASTER)
-    return _reported(CUSTOMERS_MASTER, CUSTOMERS, batch, lambda: upsert_unique(table, rows, CUSTOMERS.key, marks=marks))
+    store = partial(upsert_unique, warehouse.table(CUSTOMERS_MASTER), rows, CUSTOMERS.key, marks=marks)
+    return _reported(CUSTOMERS_MASTER, CUSTOMERS, batch, store)
 
 
 def load_products(
@@ -72,10 +77,8 @@ def load_products(
     """
     batch = history.raw(PRODUCTS, day)
     rows = stamped(masters.product_master(batch), run_time)
-
-    def store() -> None:
-        upsert_unique(warehouse.table(PRODUCTS_MASTER), rows, PRODUCTS.key, null_safe=null_safe, marks=marks)
-
+    table = warehouse.table(PRODUCTS_MASTER)
+    store = partial(upsert_unique, table, rows, PRODUCTS.key, null_safe=null_safe, marks=marks)
     return _reported(PRODUCTS_MASTER, PRODUCTS, batch, store)
 
 
@@ -103,9 +106,7 @@ def load_orders(
     def quarantine(ambiguous: DataFrame) -> None:
         warehouse.table(AMBIGUOUS_ORDER_ROWS).replace_parts(ambiguous.withColumn("batch_day", F.lit(day)))
 
-    def store() -> None:
-        upsert(warehouse.table(ENRICHED_ORDERS), rows, ["order_id"], set_aside=quarantine)
-
+    store = partial(upsert, warehouse.table(ENRICHED_ORDERS), rows, ["order_id"], set_aside=quarantine)
     return _reported(ENRICHED_ORDERS, ORDERS, batch, store)
 
 
@@ -139,16 +140,27 @@ def full_load(history: History, warehouse: Warehouse, run_time: datetime | None
     return [*reports, rebuild(ENRICHED_ORDERS, ORDERS, lambda raw: enrich(current_lines(raw), customers, products))]
 
 
+def load_lines(
+    history: History, warehouse: Warehouse, day: date = DEFAULT_BATCH_DAY, *, marks: Marks | None = None
+) -> LoadReport:
+    """Run :func:`upsert_lines` for one batch day, with the whole stored masters."""
+    # Rows without a state pile up in the product master, and the newest of them counts.
+    catalog = masters.one_per_product(latest(warehouse.table(PRODUCTS_MASTER).read(), PRODUCTS.key))
+    customers = warehouse.table(CUSTOMERS_MASTER).read()
+    return upsert_lines(history.raw(ORDERS, day), customers, catalog, warehouse, marks=marks)
+
+
 def upsert_lines(
     batch: DataFrame, customers: DataFrame, catalog: DataFrame, warehouse: Warehouse, *, marks: Marks | None = None
 ) -> LoadReport:
     """Upsert a batch of raw order rows into the fact table that holds each line exactly once.
 
     Matching on the line id lets a correction replace its own line and leave the rest of the order alone.
+    If ``customers`` or ``catalog`` repeat an id, and with it a stored line, the batch is refused.
     """
     rows = enrich(current_lines(batch), customers, catalog)
-    table = warehouse.table(ORDER_LINES)
-    return _reported(ORDER_LINES, ORDERS, batch, lambda: upsert(table, rows, ORDERS.key, marks=marks))
+    store = partial(upsert_unique, warehouse.table(ORDER_LINES), rows, ORDERS.key, verify=True, marks=marks)
+    return _reported(ORDER_LINES, ORDERS, batch, store)
 
 
 def seed_customers(history: History, warehouse: Warehouse, before: date) -> None:
@@ -165,14 +177,9 @@ def seed_products(history: History, warehouse: Warehouse, before: date) -> None:
     warehouse.table(PRODUCTS_MASTER).replace(master.withColumn(STAMP, closing_stamp(batch_day())))
 
 
-def stored_catalog(warehouse: Warehouse) -> DataFrame:
-    """One row per product of the stored master, taking the newest where rows without a state have piled up."""
-    return masters.one_per_product(latest(warehouse.table(PRODUCTS_MASTER).read(), PRODUCTS.key))
-
-
-def _reported(table: str, feed: Feed, batch: DataFrame, store: Callable[[], None]) -> LoadReport:
+def _reported(table: str, feed: Feed, batch: DataFrame, store: Callable[[], Upserted | None]) -> LoadReport:
     # The count is a scan of the id column. An observed metric would count the rows of a repeated stage twice.
-    _, null_key_rows = run_together(batch.sparkSession, store, masters.keyless(batch, feed).count)
-    report = LoadReport(table, null_key_rows)
+    upserted, null_key_rows = run_together(batch.sparkSession, store, masters.keyless(batch, feed).count)
+    report = LoadReport(table, null_key_rows, upserted)
     log.info("%s", report)
     return report

@@ -1,16 +1,16 @@
-"""The jobs that store customer versions, and that complete lines whose customer or product came late."""
+"""The jobs that store dated versions, and that complete lines whose customer or product came late."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.feeds import CUSTOMERS, ORDERS, PRODUCTS
-from tallyhouse.plans.history import customer_versions, filled_in, known_by_batch_day, late_arrivals
+from tallyhouse.plans.history import customer_versions, filled_in, known_by_batch_day, late_arrivals, product_versions
 from tallyhouse.plans.lines import current_lines
 from tallyhouse.sources.dataset import History
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.upsert import upsert_unique
-from tallyhouse.storage.warehouse import CUSTOMER_HISTORY, LINES_AS_LOADED, Warehouse
+from tallyhouse.storage.warehouse import CUSTOMER_HISTORY, LINES_AS_LOADED, PRODUCT_HISTORY, Warehouse
 
 
 def store_customer_history(history: History, warehouse: Warehouse) -> None:
@@ -18,6 +18,11 @@ def store_customer_history(history: History, warehouse: Warehouse) -> None:
     warehouse.table(CUSTOMER_HISTORY).replace(customer_versions(history.raw(CUSTOMERS)))
 
 
+def store_product_history(history: History, warehouse: Warehouse) -> None:
+    """Rebuild the table of dated product versions."""
+    warehouse.table(PRODUCT_HISTORY).replace(product_versions(history.raw(PRODUCTS)))
+
+
 def store_lines_as_loaded(history: History, warehouse: Warehouse) -> None:
     """Store all current lines with the attributes that were known by their own batch day."""
     lines = known_by_batch_day(current_lines(history.raw(ORDERS)), history.raw(CUSTOMERS), history.raw(PRODUCTS))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup
+from tallyhouse.session import shuffle_width
 from tallyhouse.storage.scratch import materialize
 
 TILE_SIZE = 64
@@ -79,7 +80,7 @@ def _pairs_in_tiles(contents: DataFrame, tile_size: int) -> DataFrame:
         "basket", "item", F.pmod(F.xxhash64("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
     )
     cell = ["basket", "tile_a", "tile_b"]
-    width = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = shuffle_width(contents.sparkSession)
     firsts = dealt.toDF("basket", "item_a", "tile_a", "tile_b").repartition(width, *cell)
     seconds = dealt.toDF("basket", "item_b", "tile_b", "tile_a").repartition(width, *cell)
     return firsts.join(seconds.hint("merge"), cell).where("item_a < item_b").drop(*cell)

@@ -23,14 +23,19 @@ def lookup(
 
     Descriptions such as customers grow with the data, so there is no broadcast hint. Spark broadcasts
     them while their size is under its threshold. Beyond it both sides are shuffled, and adaptive
-    execution splits the partition of a hot key over many tasks. It does so only if both sides come
-    straight from a shuffle, which is not the case for descriptions that were just grouped by the same
-    key. Joining on a computed copy of their key gives them a shuffle of their own.
+    execution splits the partition of a hot key over many tasks. It declines to do so when the join
+    shares its shuffle with a neighbouring step, such as the grouping that made the descriptions.
+    Joining on computed copies of the keys gives the join shuffles of its own. Where ``rows`` has only
+    a few rows per key, a plain join is the better choice, because it can share them.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    copies = {key: f"looked_up_{key}" for key in keys}
-    right = descriptions.withColumns({copy: F.when(F.isnotnull(key), F.col(key)) for key, copy in copies.items()})
-    conditions = [F.equal_null(key, copy) if null_safe else F.col(key) == F.col(copy) for key, copy in copies.items()]
+    renamed = {key: f"looked_up_{key}" for key in keys}
+    equals = "<=>" if null_safe else "="
+    conditions = [F.expr(f"{_copy_of(key)} {equals} {_copy_of(other)}") for key, other in renamed.items()]
     if where is not None:
         conditions.append(where)
-    return rows.join(right.drop(*keys), conditions, how).drop(*copies.values())
+    return rows.join(descriptions.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
+
+
+def _copy_of(column: str) -> str:
+    return f"CASE WHEN `{column}` IS NOT NULL THEN `{column}` END"

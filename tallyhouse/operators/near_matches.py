@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup
+from tallyhouse.session import shuffle_width
 from tallyhouse.storage.scratch import materialize
 
 TILE_SIZE = 512
@@ -33,9 +34,9 @@ def within_one_edit(records: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame
     firsts = members.select(F.col("spelling").alias("spelling_a"), tile.alias("tile"), F.col("id").alias("one"))
     seconds = members.selectExpr("spelling AS spelling_b", "id AS other")
     tiles = matches.withColumn("tile", F.explode(F.sequence(F.lit(0), F.ceil(F.col("members_a") / tile_size) - 1)))
-    width = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = shuffle_width(records.sparkSession)
     halves = lookup(tiles, seconds, "spelling_b", "inner").repartition(width, "spelling_a", "tile")
-    pairs = lookup(halves, firsts, ["spelling_a", "tile"], "inner", where=F.expr("distance = 1 OR one < other"))
+    pairs = halves.join(firsts, ["spelling_a", "tile"]).where("distance = 1 OR one < other")
     return pairs.selectExpr("least(one, other) AS id_a", "greatest(one, other) AS id_b", "block", "distance")
 
 

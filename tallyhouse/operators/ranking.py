@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import lookup
 from tallyhouse.storage.scratch import materialize
 
 BAND_WIDTH = 4096
@@ -70,7 +69,7 @@ def exact_percentiles(rows: DataFrame, key: str, value: str, percents: Mapping[s
         ~reaches(before, all_rows, percent) & reaches(before + F.col("band_rows"), all_rows, percent)
         for percent in percents.values()
     ]
-    inside = lookup(banded, bands.where(F.array_contains(F.array(*holds), True)), [key, "band"], "inner")
+    inside = banded.join(bands.where(F.array_contains(F.array(*holds), True)), [key, "band"])
 
     placed = inside.withColumn("so_far", before + F.sum("rows").over(Window.partitionBy(key, "band").orderBy(value)))
     return placed.groupBy(key).agg(

@@ -12,17 +12,17 @@ from tallyhouse.functions.days import batch_day, start_of_day
 from tallyhouse.operators.lookup import lookup
 
 
-def dated_versions(daily: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+def dated_versions(daily: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
     """Collapse one row per key and ``batch_day`` into versions that start where an attribute changes.
 
     Adds ``version_number``, ``valid_from`` and the exclusive ``valid_to``, which is null for the last
     version. The windows hold at most one row per calendar day, however often a key was delivered.
     """
-    by_day = Window.partitionBy(key).orderBy("batch_day")
+    by_day = Window.partitionBy(*keys).orderBy("batch_day")
     values = F.struct(*attributes)
     starts = daily.withColumn("unchanged", values.eqNullSafe(F.lag(values).over(by_day))).where("NOT unchanged")
     return starts.select(
-        key,
+        *keys,
         *attributes,
         F.row_number().over(by_day).alias("version_number"),
         F.col("batch_day").alias("valid_from"),
@@ -46,22 +46,21 @@ def as_of(rows: DataFrame, deliveries: DataFrame, key: str, stamp_name: str) ->
     give a hot key's rows to one task. Here a window holds the distinct stamps of one key on one day,
     and starts from what the days before have carried over.
     """
-    versions = deliveries.withColumnRenamed(STAMP, stamp_name)
+    details = [name for name in deliveries.columns if name not in (key, STAMP)]
+    events = deliveries.select(key, STAMP, F.struct(F.col(STAMP).alias(stamp_name), *details).alias("known"))
     moments = rows.where(F.isnotnull(key)).select(key, STAMP).distinct().withColumn("asked", F.lit(True))
-    events = versions.select(key, F.col(stamp_name).alias(STAMP), stamp_name)
     timeline = moments.unionByName(events, allowMissingColumns=True).withColumn("day", batch_day())
 
     earlier_days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     carried_over = (
         timeline.groupBy(key, "day")
-        .agg(F.max(stamp_name).alias(stamp_name))
-        .withColumns({stamp_name: F.max(stamp_name).over(earlier_days), STAMP: start_of_day("day")})
+        .agg(F.max("known").alias("known"))
+        .withColumns({"known": F.max("known").over(earlier_days), STAMP: start_of_day("day")})
     )
     day_so_far = Window.partitionBy(key, "day").orderBy(STAMP)
-    answers = (
+    return (
         timeline.unionByName(carried_over, allowMissingColumns=True)
-        .withColumn(stamp_name, F.max(stamp_name).over(day_so_far))
-        .where("asked")
-        .select(key, STAMP, stamp_name)
+        .withColumn("known", F.max("known").over(day_so_far))
+        .where("asked AND known IS NOT NULL")
+        .select(key, STAMP, "known.*")
     )
-    return lookup(answers, versions, [key, stamp_name], "inner")

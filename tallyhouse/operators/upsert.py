@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.lookup import lookup
 
 
-def merge_unique(stored: DataFrame, batch: DataFrame, keys: Sequence[str], *, null_safe: bool = False) -> DataFrame:
-    """Merge where each matched key has one row on either side. Only the batch's keys enter the join."""
-    return lookup(stored, batch.select(*keys), keys, "left_anti", null_safe=null_safe).unionByName(batch)
+def key_counts(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key of a batch with its number of ``new_rows``."""
+    return batch.groupBy(*keys).agg(F.count("*").alias("new_rows"))
+
+
+def unmatched(stored: DataFrame, batch: DataFrame, keys: Sequence[str], *, null_safe: bool = False) -> DataFrame:
+    """The stored rows that a batch leaves alone. Only the batch's keys enter the join."""
+    return lookup(stored, batch.select(*keys), keys, "left_anti", null_safe=null_safe)
 
 
 def overwrite_matches(
@@ -29,8 +34,8 @@ def overwrite_matches(
     return joined.select(F.coalesce("update", F.struct(*stored.columns)).alias("row")).select("row.*")
 
 
-def with_actions(merged: DataFrame, stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add to the result of a merge on unique keys what happened to each row: 'inserted', 'updated' or 'kept'."""
-    was_stored = stored.select(*keys, F.lit("updated").alias("action"))
-    written = batch.select(*keys).distinct().join(was_stored, list(keys), "left").fillna("inserted", "action")
-    return merged.join(written, list(keys), "left").fillna("kept", "action")
+def with_actions(batch: DataFrame, stored: DataFrame, kept: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The batch's rows as 'updated' where ``stored`` had their key and else 'inserted', and the rest as 'kept'."""
+    known = stored.select(*keys, F.lit("updated").alias("action"))
+    written = lookup(batch, known, keys).fillna("inserted", "action")
+    return written.unionByName(kept.withColumn("action", F.lit("kept")))

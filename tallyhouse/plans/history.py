@@ -1,4 +1,4 @@
-"""The past that the masters overwrite: customer versions, and what was known when a line was loaded."""
+"""The past that the masters overwrite: dated versions, and what was known when a line was loaded."""
 
 from __future__ import annotations
 
@@ -17,7 +17,12 @@ from tallyhouse.plans.masters import clean_customers, clean_products, daily, key
 
 def customer_versions(raw_customers: DataFrame) -> DataFrame:
     """One row per stretch of days over which a customer's cleaned attributes stayed the same."""
-    return dated_versions(clean_customers(daily(raw_customers, CUSTOMERS)), "customer_id", CUSTOMERS.columns[1:])
+    return dated_versions(clean_customers(daily(raw_customers, CUSTOMERS)), CUSTOMERS.key, CUSTOMERS.attributes)
+
+
+def product_versions(raw_products: DataFrame) -> DataFrame:
+    """One row per stretch of days over which a product's name, labels and price stayed the same in one state."""
+    return dated_versions(clean_products(daily(raw_products, PRODUCTS)), PRODUCTS.key, PRODUCTS.attributes)
 
 
 def known_at_load(lines: DataFrame, raw_customers: DataFrame, raw_products: DataFrame) -> DataFrame:
@@ -36,8 +41,8 @@ def known_at_load(lines: DataFrame, raw_customers: DataFrame, raw_products: Data
 
 def known_by_batch_day(lines: DataFrame, raw_customers: DataFrame, raw_products: DataFrame) -> DataFrame:
     """Add each line's ``batch_day``, and its attributes as the masters had them at the end of that day."""
-    customers = dated_versions(clean_customers(daily(raw_customers, CUSTOMERS)), "customer_id", CUSTOMER_ATTRIBUTES)
-    products = dated_versions(clean_products(_daily_catalog(raw_products)), "product_id", PRODUCT_ATTRIBUTES)
+    customers = dated_versions(clean_customers(daily(raw_customers, CUSTOMERS)), ["customer_id"], CUSTOMER_ATTRIBUTES)
+    products = dated_versions(clean_products(_daily_catalog(raw_products)), ["product_id"], PRODUCT_ATTRIBUTES)
     dated = lines.withColumn("batch_day", batch_day())
     return valid_on_batch_day(valid_on_batch_day(dated, customers, "customer_id"), products, "product_id")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import STAMP, Feed
+from tallyhouse.feeds import LINEAGE, STAMP, Feed
 from tallyhouse.functions.cleaning import escape_product_name
 from tallyhouse.functions.days import whole_seconds
 from tallyhouse.functions.headers import standard_name
@@ -19,32 +19,34 @@ HEADER_CLASH = "header_clash"
 UNKNOWN_COLUMN = "unknown_column"
 
 
-def screen(files: DataFrame, feed: Feed, quoting: Quoting = Quoting.DOUBLED) -> DataFrame:
+def screen(files: DataFrame, feed: Feed, quoting: Quoting = Quoting.DOUBLED, *, cells: bool = True) -> DataFrame:
     """Add each file's ``headers``, their standard ``names``, its ``records`` and its ``status``.
 
     A file is refused whole if it cannot be read, if two headers get the same name, or if it has a
     column that the raw table lacks. Loading such a file in part would lose data without anyone noticing.
-    Missing columns are fine and become null.
+    Missing columns are fine and become null. Without ``cells`` the records are only good for counting.
     """
-    decoded = files.withColumn("decoded", _decode(feed, quoting)).select(*files.columns, "decoded.*")
+    # A file with more headers than the table has columns is refused, so further cells are never needed.
+    width = len(feed.columns) if cells else 1
+    decoded = files.withColumn("decoded", _decode(feed, width, quoting)).select(*files.columns, "decoded.*")
     status = (
         F.when(F.isnull("headers"), UNREADABLE)
         .when(F.size(F.array_distinct("names")) < F.size("names"), HEADER_CLASH)
         .when(F.size(F.array_except("names", F.lit(feed.columns))) > 0, UNKNOWN_COLUMN)
         .otherwise(ACCEPTED)
     )
-    names = F.transform("headers", lambda header: standard_name(header))
+    names = F.transform("headers", lambda header: standard_name(header, keep_digits=feed.keep_digits))
     return decoded.withColumn("names", names).withColumn("status", status)
 
 
 def unpack(files: DataFrame, feed: Feed, quoting: Quoting = Quoting.DOUBLED) -> DataFrame:
-    """One row per record of each accepted file, and one row that is no record for every other file.
+    """One row per ``record`` of each accepted file, and one row with a null record for every other file.
 
     Both outcomes of a load come from this one pass; :func:`raw_rows` and :func:`refused_files` part them.
     """
     screened = _with_positions(screen(files, feed, quoting), feed)
     loadable = F.when(F.col("status") == ACCEPTED, F.col("records"))
-    return _as_table_rows(screened.select("*", F.posexplode_outer(loadable).alias("offset", "cells")), feed, quoting)
+    return _as_records(screened.select("*", F.posexplode_outer(loadable).alias("offset", "cells")), feed, quoting)
 
 
 def unpack_split(files: SplitFiles, feed: Feed, quoting: Quoting) -> DataFrame:
@@ -55,12 +57,12 @@ def unpack_split(files: SplitFiles, feed: Feed, quoting: Quoting) -> DataFrame:
     # One short row per large file: less than the file listing, which Spark holds in memory anyway.
     records = files.large_records.join(F.broadcast(verdicts.where(accepted)), "file_path")
     large = records.unionByName(verdicts.where(~accepted), allowMissingColumns=True)
-    return unpack(files.small, feed, quoting).unionByName(_as_table_rows(large, feed, quoting))
+    return unpack(files.small, feed, quoting).unionByName(_as_records(large, feed, quoting))
 
 
 def raw_rows(unpacked: DataFrame) -> DataFrame:
     """The raw table's new rows, each after the ``file_path`` and ``record_number`` that it came from."""
-    return unpacked.where("is_record").drop("status", "is_record")
+    return unpacked.where(F.isnotnull("record")).select(*LINEAGE, "record.*", STAMP)
 
 
 def refused_files(unpacked: DataFrame) -> DataFrame:
@@ -74,24 +76,22 @@ def _with_positions(screened: DataFrame, feed: Feed) -> DataFrame:
     return screened.withColumn("positions", positions)
 
 
-def _as_table_rows(records: DataFrame, feed: Feed, quoting: Quoting) -> DataFrame:
+def _as_records(rows: DataFrame, feed: Feed, quoting: Quoting) -> DataFrame:
     values = [
-        _value(feed, name, F.get("cells", F.get("positions", index)), quoting).alias(name)
+        _value(feed, name, F.expr(f"get(cells, positions[{index}])"), quoting).alias(name)
         for index, name in enumerate(feed.columns)
     ]
-    return records.select(
+    return rows.select(
         "file_path",
         "status",
-        F.isnotnull("cells").alias("is_record"),
         (F.col("offset") + 1).alias("record_number"),
-        *values,
+        F.when(F.isnotnull("cells"), F.struct(*values)).alias("record"),
         whole_seconds("landed_at").alias(STAMP),
     )
 
 
-def _decode(feed: Feed, quoting: Quoting) -> Column:
-    # A file with more headers than the table has columns is refused, so further cells are never needed.
-    content, width = F.col("content"), len(feed.columns)
+def _decode(feed: Feed, width: int, quoting: Quoting) -> Column:
+    content = F.col("content")
     if feed.extension == "csv":
         return csv_files.decode(content, width, quoting)
     return (json_files if feed.extension == "json" else workbooks).decode(content, width)

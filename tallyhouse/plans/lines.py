@@ -16,13 +16,22 @@ from tallyhouse.plans.masters import current
 
 CUSTOMER_ATTRIBUTES = ("customer_name", "country")
 PRODUCT_ATTRIBUTES = ("category", "sub_category")
+PARSERS = {"order_date": parse_date, "ship_date": parse_date, "profit": parse_amount}
+DELIVERED = "delivered_text"
 
 
 def typed(raw_orders: DataFrame) -> DataFrame:
     """Turn the dates and the profit from text into values. A line with an unreadable value stays, with null."""
-    return raw_orders.withColumns(
-        {"order_date": parse_date("order_date"), "ship_date": parse_date("ship_date"), "profit": parse_amount("profit")}
-    )
+    return raw_orders.withColumns({name: parse(name) for name, parse in PARSERS.items()})
+
+
+def typed_reversibly(raw_orders: DataFrame) -> DataFrame:
+    """Like :func:`typed`, but keep the text in one more column, from which :func:`as_delivered` restores it."""
+    return typed(raw_orders.withColumn(DELIVERED, F.struct(*PARSERS)))
+
+
+def as_delivered(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({name: F.col(DELIVERED)[name] for name in PARSERS}).drop(DELIVERED)
 
 
 def current_lines(raw_orders: DataFrame) -> DataFrame:

@@ -7,7 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.feeds import ORDERS
 from tallyhouse.functions.money import from_cents, or_zero, to_cents
+from tallyhouse.operators.latest import version_of
+
+
+def changed_lines(raw_orders: DataFrame, counted: DataFrame | None) -> DataFrame:
+    """The lines that these raw rows add or correct, each with its new ``winner`` and the row that it ``replaced``.
+
+    ``counted`` holds earlier results of this function for the same lines.
+    """
+    version = version_of(raw_orders.columns, ORDERS.key)
+    entrants = raw_orders.select("row_id", version.alias("winner"), F.lit(False).alias("is_counted"))
+    if counted is not None:
+        entrants = entrants.union(counted.select("row_id", "winner", F.lit(True)))
+    contest = entrants.groupBy("row_id").agg(
+        F.max("winner").alias("winner"), F.expr("max(winner) FILTER (WHERE is_counted) AS replaced")
+    )
+    return contest.where("NOT winner <=> replaced")
+
+
+def as_movements(changes: DataFrame) -> DataFrame:
+    """Changed lines as raw rows with a ``sign``: 1 for the new winner, and -1 for the row that it replaced."""
+    both = changes.selectExpr("row_id", "stack(2, 1, winner, -1, replaced) AS (sign, version)")
+    return both.where(F.isnotnull("version")).select("row_id", "version.*", "sign")
 
 
 def updated_totals(stored: DataFrame | None, movements: DataFrame, keys: Sequence[str]) -> DataFrame:

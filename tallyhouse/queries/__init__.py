@@ -1,6 +1,7 @@
-"""Every job and analysis as one call, ``query(spark, folder)``, on a folder of Parquet tables.
+"""Every job and analysis as one call, ``query(spark, folder)``.
 
-The folder's layout is that of :class:`tallyhouse.sources.dataset.Dataset`. Queries that store tables
-run the real jobs in a temporary warehouse and return what was stored, so they can be tried on any
-data without touching the tables in use.
+The folder holds Parquet tables as :class:`tallyhouse.sources.dataset.Dataset` describes them. Queries
+on raw rows also take a warehouse, and queries on landed files a landing folder. Those that store tables
+run the real jobs in a temporary warehouse and return what was stored, so they can be tried on any data
+without touching the tables in use.
 """

@@ -8,8 +8,7 @@ from tallyhouse.analytics import identities, orders, products, profit
 from tallyhouse.analytics.customers import cohorts, concentration, top_per_year
 from tallyhouse.feeds import CUSTOMERS
 from tallyhouse.jobs.identities import store_identities
-from tallyhouse.queries.inputs import catalog, customers, lines, raw
-from tallyhouse.sources.dataset import Dataset
+from tallyhouse.queries.inputs import catalog, customers, history_in, lines, raw
 from tallyhouse.storage.warehouse import CUSTOMER_IDENTITIES, Warehouse
 
 
@@ -61,7 +60,7 @@ def similar_customer_names(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The stored table from each customer id to the master id of the person behind it."""
     warehouse = Warehouse.temporary(spark)
-    store_identities(Dataset(spark, folder), warehouse)
+    store_identities(history_in(spark, folder), warehouse)
     return warehouse.table(CUSTOMER_IDENTITIES).read()
 
 
@@ -85,6 +84,11 @@ def loss_making_products(spark: SparkSession, folder: str) -> DataFrame:
     return products.loss_makers(lines(spark, folder), catalog(spark, folder))
 
 
+def profit_by_discount(spark: SparkSession, folder: str) -> DataFrame:
+    """Profit and margin per sub-category and discount, showing where a discount stops paying."""
+    return products.discount_margins(lines(spark, folder), catalog(spark, folder))
+
+
 def profit_outlier_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines whose profit lies far outside what is usual for their product."""
     return products.outlier_lines(lines(spark, folder))

@@ -4,48 +4,48 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.audits import for_all_feeds, joins, landing, masters, raw_rows, reconciliation
+from tallyhouse.audits import changes, for_all_feeds, joins, landing, masters, raw_rows, reconciliation
 from tallyhouse.feeds import CUSTOMERS, ORDERS, PRODUCTS
 from tallyhouse.jobs.quarantine import quarantine_orders
 from tallyhouse.plans.masters import product_master
-from tallyhouse.queries.inputs import lines, raw
-from tallyhouse.sources.dataset import Dataset
+from tallyhouse.plans.repairs import shifted_rows
+from tallyhouse.queries.inputs import history_in, landing_in, lines, raw
 from tallyhouse.storage.warehouse import FAILED_ORDER_ROWS, Warehouse
 
 
 def standardize_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Every header of the landed files with its standard name, and how often that name clashes."""
-    return for_all_feeds(landing.header_usage, Dataset(spark, folder).files)
+    return for_all_feeds(landing.header_usage, landing_in(spark, folder).files)
 
 
 def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed file with whether it can be loaded, the rows that it brings, and the file that it repeats."""
-    return for_all_feeds(landing.file_statuses, Dataset(spark, folder).files)
+    return for_all_feeds(landing.file_statuses, landing_in(spark, folder).files)
 
 
 def landing_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The columns that each landed file lacks, adds or holds twice."""
-    return for_all_feeds(landing.schema_drift, Dataset(spark, folder).files)
+    return for_all_feeds(landing.schema_drift, landing_in(spark, folder).files)
 
 
 def infer_order_schema(spark: SparkSession, folder: str) -> DataFrame:
     """One schema over all landed order files, showing the fields whose values have mixed types."""
-    return landing.json_schema(Dataset(spark, folder).files(ORDERS))
+    return landing.json_schema(landing_in(spark, folder).files(ORDERS))
 
 
 def batch_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The rejected, repeated, superseded and kept rows of each raw table and batch day."""
-    return for_all_feeds(raw_rows.batch_counts, Dataset(spark, folder).raw)
+    return for_all_feeds(raw_rows.batch_counts, history_in(spark, folder).raw)
 
 
 def bronze_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """A daily profile of every raw text column, in which a broken delivery stands out."""
-    return for_all_feeds(raw_rows.column_profile, Dataset(spark, folder).raw)
+    return for_all_feeds(raw_rows.column_profile, history_in(spark, folder).raw)
 
 
 def conflicting_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that were delivered with different contents on one day."""
-    return for_all_feeds(raw_rows.conflicting_keys, Dataset(spark, folder).raw)
+    return for_all_feeds(raw_rows.conflicting_keys, history_in(spark, folder).raw)
 
 
 def quarantine_order_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +72,22 @@ def product_category_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def repair_shifted_product_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The raw product rows whose name was split at a comma, restored as far as possible."""
-    return masters.repair_shifted_rows(raw(spark, folder, PRODUCTS))
+    return shifted_rows(raw(spark, folder, PRODUCTS))
+
+
+def daily_master_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The new, changed, unchanged and absent customers and products of each batch day."""
+    return changes.master_changes(raw(spark, folder, CUSTOMERS), raw(spark, folder, PRODUCTS))
+
+
+def order_line_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each batch day corrected each column of the lines that were known before."""
+    return changes.line_corrections(raw(spark, folder, ORDERS))
+
+
+def stale_master_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The customers and products that are no longer delivered, with the lines and profit loaded since."""
+    return joins.stale_ids(lines(spark, folder), raw(spark, folder, CUSTOMERS), raw(spark, folder, PRODUCTS))
 
 
 def orphan_order_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,8 +97,8 @@ def orphan_order_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def same_day_lookup_loss(spark: SparkSession, folder: str) -> DataFrame:
     """The lines and profit that lose their attributes when only the same day's master rows are joined."""
-    dataset = Dataset(spark, folder)
-    return joins.same_day_losses(dataset.raw(ORDERS), dataset.raw(CUSTOMERS), dataset.raw(PRODUCTS))
+    history = history_in(spark, folder)
+    return joins.same_day_losses(history.raw(ORDERS), history.raw(CUSTOMERS), history.raw(PRODUCTS))
 
 
 def product_fanout_inflation(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import CUSTOMERS, ORDERS, PRODUCTS, STAMP, Feed
 from tallyhouse.functions.days import batch_day
-from tallyhouse.jobs.bronze import ingest
+from tallyhouse.jobs.bronze import infer_columns, ingest
+from tallyhouse.queries.inputs import landing_in, raw
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_files import Quoting
-from tallyhouse.sources.dataset import Dataset
 from tallyhouse.storage.warehouse import Warehouse
 
 
@@ -36,10 +36,15 @@ def ingest_products_legacy_quoting(spark: SparkSession, folder: str) -> DataFram
     return _first_load(spark, folder, PRODUCTS, Quoting.BACKSLASH)
 
 
+def ingest_orders_inferred_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw order table after a first load that adopts the files' further fields instead of refusing them."""
+    return _first_load(spark, folder, infer_columns(landing_in(spark, folder), ORDERS))
+
+
 def bronze_reload_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The raw orders per batch day after loading the same files twice, by appending and by replacing their days."""
-    dataset = Dataset(spark, folder)
-    appended, replaced = run_together(spark, *(partial(_load_twice, dataset, mode) for mode in ("append", "replace")))
+    loads = (partial(_load_twice, spark, folder, mode) for mode in ("append", "replace"))
+    appended, replaced = run_together(spark, *loads)
     return (
         appended.unionByName(replaced)
         .groupBy("load_mode", batch_day().alias("batch_day"))
@@ -54,13 +59,13 @@ def bronze_reload_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def _first_load(spark: SparkSession, folder: str, feed: Feed, quoting: Quoting = Quoting.DOUBLED) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
-    ingest(Dataset(spark, folder), warehouse, feed, quoting=quoting)
+    ingest(landing_in(spark, folder), warehouse, feed, quoting=quoting)
     return warehouse.raw(feed)
 
 
-def _load_twice(dataset: Dataset, mode: str) -> DataFrame:
-    warehouse = Warehouse.temporary(dataset.spark, prefix=f"{mode}_")
-    warehouse.bronze(ORDERS).append(dataset.raw(ORDERS))
+def _load_twice(spark: SparkSession, folder: str, mode: str) -> DataFrame:
+    warehouse = Warehouse.temporary(spark, prefix=f"{mode}_")
+    warehouse.bronze(ORDERS).append(raw(spark, folder, ORDERS))
     for _ in range(2):
-        ingest(dataset, warehouse, ORDERS, replace_days=mode == "replace")
+        ingest(landing_in(spark, folder), warehouse, ORDERS, replace_days=mode == "replace")
     return warehouse.raw(ORDERS).withColumn("load_mode", F.lit(mode))

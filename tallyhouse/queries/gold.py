@@ -15,8 +15,8 @@ from tallyhouse.jobs.gold import rebuild_marts, refresh_mart, report
 from tallyhouse.jobs.incremental import refresh_customer_totals
 from tallyhouse.jobs.silver import DEFAULT_BATCH_DAY, full_load
 from tallyhouse.plans.marts import BY_CATEGORY, BY_CUSTOMER, BY_SUB_CATEGORY, BY_YEAR, MARTS, Mart
-from tallyhouse.queries.inputs import catalog, fully_loaded, lines, raw
-from tallyhouse.sources.dataset import Dataset, Earlier
+from tallyhouse.queries.inputs import catalog, fully_loaded, history_in, landing_in, lines, raw
+from tallyhouse.sources.dataset import Earlier
 from tallyhouse.storage.warehouse import PROFIT_BY_YEAR_CUSTOMER, Warehouse
 
 
@@ -65,9 +65,9 @@ def gold_customer_rerun_merge(spark: SparkSession, folder: str) -> DataFrame:
 
     Rows with ``run_number`` 1 are the stale and null-key rows that an upsert leaves behind.
     """
-    dataset, warehouse = Dataset(spark, folder), Warehouse.temporary(spark)
-    for run_number, history in enumerate([Earlier(dataset, DEFAULT_BATCH_DAY), dataset], start=1):
-        full_load(history, warehouse)
+    history, warehouse = history_in(spark, folder), Warehouse.temporary(spark)
+    for run_number, seen in enumerate([Earlier(history, DEFAULT_BATCH_DAY), history], start=1):
+        full_load(seen, warehouse)
         refresh_mart(warehouse, BY_CUSTOMER, run_number=run_number)
     return warehouse.table(BY_CUSTOMER.table).read()
 
@@ -91,13 +91,13 @@ def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def landing_to_gold_run(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of all four profit tables after one run from the landed files through every layer."""
     warehouse = Warehouse.temporary(spark)
-    landing_to_gold(Dataset(spark, folder), warehouse)
+    landing_to_gold(landing_in(spark, folder), warehouse)
     return _all_marts(warehouse).select("mart", "group_key", "customer_name", "profit")
 
 
 def backfill_with_restart(spark: SparkSession, folder: str) -> DataFrame:
     """The size and profit of the tables after each day of a restartable replay of the whole history."""
-    return backfill(Dataset(spark, folder), Warehouse.temporary(spark))
+    return backfill(history_in(spark, folder), Warehouse.temporary(spark))
 
 
 def _with_mart(spark: SparkSession, folder: str, mart: Mart) -> Warehouse:

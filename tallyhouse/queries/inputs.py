@@ -6,19 +6,33 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feed
+from tallyhouse.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
 from tallyhouse.functions.days import closing_time
 from tallyhouse.jobs.silver import DEFAULT_BATCH_DAY, full_load
 from tallyhouse.plans.lines import current_lines
 from tallyhouse.plans.masters import customer_master, product_catalog
 from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.landing import LandingFolder
+from tallyhouse.storage.files import Folder
 from tallyhouse.storage.warehouse import Warehouse
 
 FOLLOWING_DAY = DEFAULT_BATCH_DAY + timedelta(days=1)
 
 
+def history_in(spark: SparkSession, folder: str) -> Dataset | Warehouse:
+    """The raw tables in a folder, be it a warehouse or a folder of plain Parquet tables."""
+    return Warehouse(spark, folder) if Folder(spark, folder).has("bronze") else Dataset(spark, folder)
+
+
+def landing_in(spark: SparkSession, folder: str) -> Dataset | LandingFolder:
+    """The landed files in a folder, be they loose or packed into Parquet tables."""
+    found = Folder(spark, folder)
+    is_loose = any(found.has(feed.folder) for feed in FEEDS)
+    return LandingFolder(spark, folder) if is_loose else Dataset(spark, folder)
+
+
 def raw(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    return Dataset(spark, folder).raw(feed)
+    return history_in(spark, folder).raw(feed)
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,5 +50,5 @@ def catalog(spark: SparkSession, folder: str) -> DataFrame:
 def fully_loaded(spark: SparkSession, folder: str) -> Warehouse:
     """A temporary warehouse whose masters and fact table hold the whole raw history."""
     warehouse = Warehouse.temporary(spark)
-    full_load(Dataset(spark, folder), warehouse, closing_time(FOLLOWING_DAY))
+    full_load(history_in(spark, folder), warehouse, closing_time(FOLLOWING_DAY))
     return warehouse

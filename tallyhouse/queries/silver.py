@@ -13,21 +13,21 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import CUSTOMERS, ORDERS, PRODUCTS, STAMP
 from tallyhouse.functions.cleaning import clean_customer_name, clean_phone, clean_product_name
 from tallyhouse.functions.days import batch_day, closing_time, loaded_before
-from tallyhouse.jobs import history, silver
+from tallyhouse.jobs import silver, versions
 from tallyhouse.jobs.backfill import batch_days
 from tallyhouse.jobs.silver import DEFAULT_BATCH_DAY
-from tallyhouse.operators.upsert import with_actions
 from tallyhouse.plans.history import known_at_load
 from tallyhouse.plans.lines import enrich
-from tallyhouse.plans.masters import customer_master, product_catalog
-from tallyhouse.queries.inputs import FOLLOWING_DAY, catalog, customers, fully_loaded, lines, raw
-from tallyhouse.sources.dataset import Dataset, Earlier
+from tallyhouse.plans.masters import customer_master, product_catalog, product_master
+from tallyhouse.plans.repairs import unshifted
+from tallyhouse.queries.inputs import FOLLOWING_DAY, catalog, customers, fully_loaded, history_in, lines, raw
+from tallyhouse.sources.dataset import Earlier
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import (
     CUSTOMER_HISTORY,
     CUSTOMERS_MASTER,
     ENRICHED_ORDERS,
-    ORDER_LINES,
+    PRODUCT_HISTORY,
     PRODUCTS_MASTER,
     Warehouse,
 )
@@ -72,17 +72,17 @@ def enrich_orders_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_customers_master(spark: SparkSession, folder: str) -> DataFrame:
     """The customer master after the daily job has run on top of all earlier days."""
-    dataset, warehouse = Dataset(spark, folder), Warehouse.temporary(spark)
-    silver.seed_customers(dataset, warehouse, before=DEFAULT_BATCH_DAY)
-    silver.load_customers(dataset, warehouse, run_time=closing_time(DEFAULT_BATCH_DAY))
+    history, warehouse = history_in(spark, folder), Warehouse.temporary(spark)
+    silver.seed_customers(history, warehouse, before=DEFAULT_BATCH_DAY)
+    silver.load_customers(history, warehouse, run_time=closing_time(DEFAULT_BATCH_DAY))
     return warehouse.table(CUSTOMERS_MASTER).read()
 
 
 def silver_products_master(spark: SparkSession, folder: str) -> DataFrame:
     """The product master after the daily job has run on top of all earlier days."""
-    dataset, warehouse = Dataset(spark, folder), Warehouse.temporary(spark)
-    silver.seed_products(dataset, warehouse, before=DEFAULT_BATCH_DAY)
-    silver.load_products(dataset, warehouse, run_time=closing_time(DEFAULT_BATCH_DAY))
+    history, warehouse = history_in(spark, folder), Warehouse.temporary(spark)
+    silver.seed_products(history, warehouse, before=DEFAULT_BATCH_DAY)
+    silver.load_products(history, warehouse, run_time=closing_time(DEFAULT_BATCH_DAY))
     return warehouse.table(PRODUCTS_MASTER).read()
 
 
@@ -103,40 +103,51 @@ def silver_enriched_orders_full_load(spark: SparkSession, folder: str) -> DataFr
 
 def upsert_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The order lines after upserting all rows from the default batch day on, with the ``action`` taken on each."""
-    dataset, warehouse = Dataset(spark, folder), Warehouse.temporary(spark)
-    earlier = Earlier(dataset, DEFAULT_BATCH_DAY)
+    history, warehouse = history_in(spark, folder), Warehouse.temporary(spark)
+    earlier = Earlier(history, DEFAULT_BATCH_DAY)
     earlier_masters = customer_master(earlier.raw(CUSTOMERS)), product_catalog(earlier.raw(PRODUCTS))
     silver.upsert_lines(earlier.raw(ORDERS), *earlier_masters, warehouse)
-    stored = warehouse.table(ORDER_LINES).read()
-    batch = dataset.raw(ORDERS).where(~loaded_before(DEFAULT_BATCH_DAY))
-    silver.upsert_lines(batch, customers(spark, folder), catalog(spark, folder), warehouse)
-    return with_actions(warehouse.table(ORDER_LINES).read().drop(STAMP), stored, batch, ORDERS.key)
+    batch = history.raw(ORDERS).where(~loaded_before(DEFAULT_BATCH_DAY))
+    report = silver.upsert_lines(batch, customers(spark, folder), catalog(spark, folder), warehouse)
+    return report.upserted.actions().drop(STAMP)
 
 
 def upsert_products_null_safe(spark: SparkSession, folder: str) -> DataFrame:
     """The product master after every day's run, when a null state matches a null state."""
-    dataset, warehouse = Dataset(spark, folder), Warehouse.temporary(spark)
-    for day in batch_days(dataset, feeds=[PRODUCTS]) or [DEFAULT_BATCH_DAY]:
-        silver.load_products(dataset, warehouse, day, closing_time(day), null_safe=True)
+    history, warehouse = history_in(spark, folder), Warehouse.temporary(spark)
+    for day in batch_days(history, feeds=[PRODUCTS]) or [DEFAULT_BATCH_DAY]:
+        silver.load_products(history, warehouse, day, closing_time(day), null_safe=True)
     return warehouse.table(PRODUCTS_MASTER).read().withColumn("batch_day", batch_day()).drop(STAMP)
 
 
+def repaired_products_master(spark: SparkSession, folder: str) -> DataFrame:
+    """The product master from mended rows, without the false states that split names leave behind."""
+    return product_master(unshifted(raw(spark, folder, PRODUCTS)))
+
+
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     """The stored table of dated customer versions."""
     warehouse = Warehouse.temporary(spark)
-    history.store_customer_history(Dataset(spark, folder), warehouse)
+    versions.store_customer_history(history_in(spark, folder), warehouse)
     return warehouse.table(CUSTOMER_HISTORY).read()
 
 
+def product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table of dated product versions, which keeps past prices and labels."""
+    warehouse = Warehouse.temporary(spark)
+    versions.store_product_history(history_in(spark, folder), warehouse)
+    return warehouse.table(PRODUCT_HISTORY).read()
+
+
 def reenrich_late_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """The attributes filled in on stored lines that were loaded before their customer or product arrived."""
     warehouse = Warehouse.temporary(spark)
-    history.store_lines_as_loaded(Dataset(spark, folder), warehouse)
-    return history.fill_late_attributes(customers(spark, folder), catalog(spark, folder), warehouse)
+    versions.store_lines_as_loaded(history_in(spark, folder), warehouse)
+    return versions.fill_late_attributes(customers(spark, folder), catalog(spark, folder), warehouse)
 
 
 def _after_daily_runs(spark: SparkSession, folder: str, days: list[date]) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     for day in days:
-        silver.load_day(Dataset(spark, folder), warehouse, day, closing_time(day))
+        silver.load_day(history_in(spark, folder), warehouse, day, closing_time(day))
     return warehouse.table(ENRICHED_ORDERS).read()

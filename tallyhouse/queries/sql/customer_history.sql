@@ -1,9 +1,7 @@
 WITH delivered AS (
     SELECT customer_id, clean_name AS customer_name, email, clean_phone AS phone, address, segment, country, city,
         batch_day
-    FROM customer_rows
-    WHERE customer_id IS NOT NULL
-    QUALIFY recency = max(recency) OVER (PARTITION BY customer_id, batch_day)
+    FROM daily_customers
 ), changed AS (
     SELECT * FROM delivered
     QUALIFY [customer_name, email, phone, address, segment, country, city] IS DISTINCT FROM

@@ -2,10 +2,5 @@
 SELECT l.* REPLACE (profit::DOUBLE AS profit), timezone('UTC', l.batch_day + TIME '23:59:59') AS _processing_date,
     c.clean_name AS customer_name, c.country, p.category, p.sub_category
 FROM daily_lines l
-LEFT JOIN (
-    SELECT * FROM customer_rows QUALIFY recency = max(recency) OVER (PARTITION BY customer_id, batch_day)
-) c USING (customer_id, batch_day)
-LEFT JOIN (
-    SELECT product_id, batch_day, coalesce(category, 'NA') AS category, coalesce(sub_category, 'NA') AS sub_category
-    FROM product_rows QUALIFY recency = max(recency) OVER (PARTITION BY product_id, state, batch_day)
-) p USING (product_id, batch_day)
+LEFT JOIN daily_customers c USING (customer_id, batch_day)
+LEFT JOIN daily_products p USING (product_id, batch_day)

@@ -18,6 +18,8 @@ _SHARED = (
     "deliveries",
     "lines",
     "daily_lines",
+    "daily_customers",
+    "daily_products",
     "customers",
     "products",
     "product_catalog",

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.feeds import CUSTOMERS, ORDERS
-from tallyhouse.queries.inputs import catalog, customers
-from tallyhouse.sources.dataset import Dataset
+from tallyhouse.plans.lines import DELIVERED
+from tallyhouse.queries.inputs import catalog, customers, history_in, landing_in
 from tallyhouse.storage.warehouse import (
     ACCEPTED_ORDER_ROWS,
     HOURLY_QUALITY,
@@ -23,47 +23,47 @@ from tallyhouse.streaming import bronze, gold, silver
 def stream_ingest_order_files(spark: SparkSession, folder: str) -> DataFrame:
     """The raw orders loaded from a stream of landed files, each row with its file and position."""
     warehouse = Warehouse.temporary(spark)
-    bronze.ingest_order_files(Dataset(spark, folder).file_stream(ORDERS), warehouse).awaitTermination()
+    bronze.ingest_order_files(landing_in(spark, folder).file_stream(ORDERS), warehouse).awaitTermination()
     return warehouse.table(STREAMED_ORDERS).read()
 
 
 def stream_accepted_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The streamed order rows without null ids and exact repeats."""
     warehouse = Warehouse.temporary(spark)
-    bronze.accept_orders(Dataset(spark, folder).raw_stream(ORDERS), warehouse).awaitTermination()
+    bronze.accept_orders(history_in(spark, folder).raw_stream(ORDERS), warehouse).awaitTermination()
     return warehouse.table(ACCEPTED_ORDER_ROWS).read()
 
 
 def stream_quality_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly counts of the streamed order rows, their null ids and their unreadable values."""
     warehouse = Warehouse.temporary(spark)
-    bronze.watch_order_quality(Dataset(spark, folder).raw_stream(ORDERS), warehouse).awaitTermination()
+    bronze.watch_order_quality(history_in(spark, folder).raw_stream(ORDERS), warehouse).awaitTermination()
     return warehouse.table(HOURLY_QUALITY).read()
 
 
 def stream_customers_master(spark: SparkSession, folder: str) -> DataFrame:
     """The customer master kept from a stream of raw customer rows."""
     warehouse = Warehouse.temporary(spark)
-    silver.maintain_customers(Dataset(spark, folder).raw_stream(CUSTOMERS), warehouse).awaitTermination()
+    silver.maintain_customers(history_in(spark, folder).raw_stream(CUSTOMERS), warehouse).awaitTermination()
     return warehouse.table(LIVE_CUSTOMERS).read()
 
 
 def stream_enriched_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched order lines kept from a stream of raw order rows."""
-    orders, warehouse = Dataset(spark, folder).raw_stream(ORDERS), Warehouse.temporary(spark)
+    orders, warehouse = history_in(spark, folder).raw_stream(ORDERS), Warehouse.temporary(spark)
     silver.maintain_order_lines(orders, customers(spark, folder), catalog(spark, folder), warehouse).awaitTermination()
-    return warehouse.table(LIVE_ORDER_LINES).read()
+    return warehouse.table(LIVE_ORDER_LINES).read().drop(DELIVERED)
 
 
 def stream_same_day_customer_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's order lines joined with that day's customers, both read as streams."""
-    dataset, warehouse = Dataset(spark, folder), Warehouse.temporary(spark)
-    silver.join_same_day(dataset.raw_stream(ORDERS), dataset.raw_stream(CUSTOMERS), warehouse).awaitTermination()
+    history, warehouse = history_in(spark, folder), Warehouse.temporary(spark)
+    silver.join_same_day(history.raw_stream(ORDERS), history.raw_stream(CUSTOMERS), warehouse).awaitTermination()
     return warehouse.table(SAME_DAY_ORDERS).read()
 
 
 def stream_gold_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Profit per year and category kept from the order stream, with corrected lines taken back."""
-    orders, warehouse = Dataset(spark, folder).raw_stream(ORDERS), Warehouse.temporary(spark)
+    orders, warehouse = history_in(spark, folder).raw_stream(ORDERS), Warehouse.temporary(spark)
     gold.maintain_category_profit(orders, catalog(spark, folder), warehouse).awaitTermination()
     return warehouse.table(PROFIT_BY_YEAR_CATEGORY).read().select("year", "category", "line_count", "profit")

@@ -40,7 +40,8 @@ class Dataset:
         return self._read(f"bronze_{feed.name}", feed.schema, streaming=True)
 
     def files(self, feed: Feed) -> DataFrame:
-        return self._files(feed, streaming=False)
+        """The landed files, evenly spread. Packed, they are so small that a scan would get too few tasks."""
+        return self._files(feed, streaming=False).hint("rebalance", "file_path")
 
     def file_stream(self, feed: Feed) -> DataFrame:
         return self._files(feed, streaming=True)

@@ -21,12 +21,15 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
-        path = self._new_path(location)
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        path = self._new_path(str(location))
         self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(path)
         self.uri: str = self._path.toString()
 
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._child(name))
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]
@@ -39,13 +42,13 @@ class Folder:
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:
-            return bytes(self._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
+            return bytes(getattr(self._jvm, "org.apache.commons.io.IOUtils").toByteArray(stream)).decode()
         finally:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a new small file appear complete or not at all."""
-        draft, final = self._child(f".draft-{uuid4().hex}"), self._child(name)
+        draft, final = self._child(f"{name}.draft-{uuid4().hex}"), self._child(name)
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())

@@ -1,8 +1,8 @@
 """Parquet tables whose changes become visible all at once.
 
 Spark cannot overwrite Parquet files that it is reading, and a stopped write leaves some of its files
-behind. So every write goes to a new folder below ``data/``, and a small file in ``versions/`` then
-lists the folders that make up the table. Until that file appears, readers see the table as it was.
+behind. So rows are first staged in a new folder below ``data/``, and then published by a small file in
+``versions/`` that lists the table's folders. Until that file appears, readers see the table as it was.
 Nothing is ever overwritten or deleted.
 """
 
@@ -10,24 +10,24 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.storage.files import STREAM_OPTIONS, Folder, escape_glob
+from tallyhouse.session import shuffle_width
+from tallyhouse.storage.contents import Contents
+from tallyhouse.storage.files import Folder
 
-PART = "part"
+PART, LANE = "table_part", "table_lane"
+LANES = 16
+MAX_FOLDERS_PER_PART = 32
 
 Marks = Mapping[str, Any]
 
 
-class SchemaMismatchError(ValueError):
-    """New rows do not have the columns of the stored rows that they would join."""
-
-
 class ConcurrentWriteError(RuntimeError):
     """Another run changed the table after it was opened."""
 
@@ -37,19 +37,23 @@ class Partitioning:
     """How a large table is split into parts that can be read and replaced on their own.
 
     ``expression`` is SQL that gives a row's part as a non-null date or whole number. Set ``scattered``
-    if each task may hold rows of very many parts; they are then brought together before writing.
+    if each task may hold rows of very many parts, and would therefore write very many small files.
     """
 
     expression: str
     scattered: bool = False
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Add the part column, and gather scattered rows into a few lanes per part.
 
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    types: dict[str, str] = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
-    marks: dict[str, Any] = field(default_factory=dict)
+        Spark splits oversized lanes further. A job with no more tasks than lanes is spared the shuffle,
+        since it cannot write more files than that.
+        """
+        rows = rows.withColumn(PART, F.expr(self.expression))
+        if not self.scattered or shuffle_width(rows.sparkSession) <= LANES:
+            return rows
+        lane = F.pmod(F.hash(rows.columns[0]), F.lit(LANES))
+        return rows.withColumn(LANE, lane).hint("rebalance", PART, LANE).drop(LANE)
 
 
 class Table:
@@ -66,137 +70,105 @@ class Table:
         self.spark = spark
         self.name = name
         self._partitioning = partitioning
-        self._versions = Folder(spark, f"{location}/versions")
-        self.location = self._versions.uri.removesuffix("/versions")
-        newest = self._versions.last_name("[0-9]*.json")
-        self._current = _Version(**json.loads(self._versions.read_text(newest))) if newest else _Version()
+        self._folder = Folder(spark, location)
+        self.location = self._folder.uri
+
+        newest = self._folder.last_name("versions/[0-9]*.json")
+        saved = json.loads(self._folder.read_text(f"versions/{newest}")) if newest else {}
+        self._version: int = saved.get("number", 0)
+        self.marks: Marks = saved.get("marks", {})
+        self.contents = self._contents(saved.get("types", {}).items(), saved.get("folders", []))
 
     @property
     def exists(self) -> bool:
-        return self._current.number > 0
+        return self._version > 0
 
     @property
     def is_partitioned(self) -> bool:
         return self._partitioning is not None
 
-    @property
-    def marks(self) -> Marks:
-        return self._current.marks
-
     @property
     def part(self) -> Column:
         """The part that a row belongs to, as text. A table without partitioning has the one part ''."""
         return F.expr(self._partitioning.expression).cast("string") if self._partitioning else F.lit("")
 
-    def companion(self, name: str, partitioning: Partitioning | None = None) -> Table:
-        """An unregistered table inside this one's folder, for the working state of the job that keeps it."""
-        return Table(self.spark, f"{self.location}/{name}", partitioning=partitioning)
-
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The distinct parts that these rows belong to."""
         return [part for (part,) in rows.select(self.part).distinct().collect()]
 
+    def companion(self, name: str, partitioning: Partitioning | None = None) -> Table:
+        """An unregistered table inside this one's folder, for the working state of the job that keeps it."""
+        return Table(self.spark, f"{self.location}/state/{name}", partitioning=partitioning)
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some parts. Later changes to the table do not affect the DataFrame."""
         self._must_exist()
-        folders = [folder for folder in self._current.folders if parts is None or _part_in(folder) in parts]
-        if not folders:
-            return self.spark.sql(self._select_nothing())
-        return self.spark.read.schema(self._schema()).parquet(*(f"{self._data()}/{folder}" for folder in folders))
-
-    def read_stream(self) -> DataFrame:
-        """The rows of an append-only table as they are written.
-
-        A write that stops between storing its files and publishing them is seen here although the
-        table never shows it, so repeating that write delivers its rows to the stream a second time.
-        """
-        self._must_exist()
-        reader = self.spark.readStream.schema(self._schema()).options(**STREAM_OPTIONS)
-        return reader.parquet(self._data(), recursiveFileLookup=True)
+        return (self.contents if parts is None else self.contents.within(parts)).read()
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows, creating the table if needed."""
-        self._publish(rows, self._current.folders, self._write(rows), marks)
+        self.publish(self.contents + self.stage(rows), marks)
 
-    def replace(self, rows: DataFrame, marks: Marks | None = None, parts: Collection[str] | None = None) -> None:
-        """Put rows in the place of the whole table, or in the place of the given parts."""
-        kept = [] if parts is None else self._folders_outside(parts)
-        self._publish(rows, kept, self._write(rows), marks)
+    def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
+        """Put rows in the place of the whole table."""
+        self.publish(self.stage(rows), marks)
 
     def replace_parts(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Replace exactly the parts in which ``rows`` has rows; the files of other parts are not touched."""
-        written = self._write(rows)
-        self._publish(rows, self._folders_outside({_part_in(folder) for folder in written}), written, marks)
-
-    def register(self) -> None:
-        """Make the table available to SQL under its name, creating the database if it is missing.
-
-        The catalog entry is a view, since only a view can span several folders and switch in one step.
-        """
-        self._must_exist()
-        files = f"{self._data()}/{{{','.join(self._current.folders)}}}"
-        query = f"SELECT * FROM parquet.{_quoted(files)}" if self._current.folders else self._select_nothing()
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name.rpartition('.')[0]}")
-        verb = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
-        self.spark.sql(f"{verb} VIEW {self.name} AS {query}")
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or stopped writes, which may be removed once no job is using the table."""
-        data = Folder(self.spark, f"{self.location}/data")
-        stored = [folder for write in data.names("*") for folder in self._folders_of(write) or [write]]
-        return [f"{data.uri}/{folder}" for folder in sorted(set(stored) - set(self._current.folders))]
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        write = f"{self._current.number + 1:08d}-{uuid4().hex[:8]}"
-        writer = rows.write
-        if self._partitioning:
-            rows = rows.withColumn(PART, F.expr(self._partitioning.expression))
-            if self._partitioning.scattered:
-                # A few lanes per part keep small writes parallel; Spark splits oversized lanes further.
-                rows = rows.withColumn("lane", F.pmod(F.hash(rows.columns[0]), F.lit(16)))
-                rows = rows.hint("rebalance", PART, "lane").drop("lane")
-            writer = rows.write.partitionBy(PART)
+        staged = self.stage(rows)
+        self.publish(self.contents.outside(staged.parts) + staged, marks)
+
+    def compact(self, max_folders: int = MAX_FOLDERS_PER_PART) -> None:
+        """Rewrite the parts that many small appends have spread over more than ``max_folders`` folders."""
+        crowded = [part for part, folders in self.contents.folder_counts().items() if folders > max_folders]
+        if crowded:
+            self.replace_parts(self.read(crowded))
+
+    def stage(self, rows: DataFrame) -> Contents:
+        """Write rows to a new folder of the table, where no reader sees them yet."""
+        write = f"{self._version + 1:08d}-{uuid4().hex[:8]}"
+        writer = self._partitioning.arrange(rows).write.partitionBy(PART) if self._partitioning else rows.write
         writer.parquet(f"{self.location}/data/{write}")
-        return self._folders_of(write)
+        return self._contents(rows.dtypes, self._part_folders(write) if self._partitioning else [write])
 
-    def _publish(self, rows: DataFrame, kept: list[str], written: list[str], marks: Marks | None) -> None:
-        if kept and rows.dtypes != list(self._current.types.items()):
-            raise SchemaMismatchError(f"{self.location} holds ({self._schema()}), but the new rows are {rows.dtypes}")
-        version = _Version(self._current.number + 1, dict(rows.dtypes), kept + written, {**self.marks, **(marks or {})})
+    def publish(self, contents: Contents, marks: Marks | None = None) -> None:
+        """Make these contents the table, in one step."""
+        number, marks = self._version + 1, {**self.marks, **(marks or {})}
+        saved = {"number": number, "types": dict(contents.columns), "folders": contents.folders, "marks": marks}
         try:
-            self._versions.publish_text(f"{version.number:08d}.json", json.dumps(asdict(version)))
+            self._folder.publish_text(f"versions/{number:08d}.json", json.dumps(saved))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.location} was changed by another run; run this one again") from error
-        self._current = version
+        self._version, self.marks, self.contents = number, marks, contents
         if self.name:
             self.register()
 
+    def register(self) -> None:
+        """Make the table available to SQL under its name, creating the database if it is missing.
+
+        The catalog entry is a view, since only a view can span several folders and switch in one step.
+        """
+        self._must_exist()
+        known = self.spark.catalog.tableExists(self.name)
+        if not known:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name.rpartition('.')[0]}")
+        self.spark.sql(f"{'ALTER' if known else 'CREATE'} VIEW {self.name} AS {self.contents.as_query()}")
+
+    def unused_paths(self) -> list[str]:
+        """Old versions and the folders of replaced or stopped writes. They may go once no job uses the table."""
+        written = {folder for write in self._folder.names("data/*") for folder in self._part_folders(write) or [write]}
+        unused = [f"data/{folder}" for folder in sorted(written.difference(self.contents.folders))]
+        current = f"{self._version:08d}.json"
+        unused += [f"versions/{name}" for name in self._folder.names("versions/[0-9]*.json") if name < current]
+        of_companions = [path for name in self._folder.names("state/*") for path in self.companion(name).unused_paths()]
+        return [f"{self.location}/{path}" for path in unused] + of_companions
+
+    def _contents(self, columns: Collection[tuple[str, str]], folders: Collection[str]) -> Contents:
+        return Contents(self.spark, f"{self.location}/data", tuple(columns), tuple(folders))
+
+    def _part_folders(self, write: str) -> list[str]:
+        return [f"{write}/{part}" for part in self._folder.names(f"data/{write}/{PART}=*")]
+
     def _must_exist(self) -> None:
         if not self.exists:
             raise FileNotFoundError(f"no table has been written at {self.location}")
-
-    def _folders_of(self, write: str) -> list[str]:
-        if not self._partitioning:
-            return [write]
-        return [f"{write}/{part}" for part in Folder(self.spark, f"{self.location}/data/{write}").names(f"{PART}=*")]
-
-    def _folders_outside(self, parts: Collection[str]) -> list[str]:
-        return [folder for folder in self._current.folders if _part_in(folder) not in parts]
-
-    def _data(self) -> str:
-        return f"{escape_glob(self.location)}/data"
-
-    def _schema(self) -> str:
-        return ", ".join(f"{_quoted(name)} {kind}" for name, kind in self._current.types.items())
-
-    def _select_nothing(self) -> str:
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in self._current.types.items())
-        return f"SELECT {nulls} WHERE false"
-
-
-def _part_in(folder: str) -> str:
-    return folder.partition("=")[2]
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"

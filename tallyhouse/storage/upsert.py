@@ -1,14 +1,17 @@
-"""Upserting batches into stored tables, rewriting only the parts that hold a matched row."""
+"""Upserting batches into stored tables, rewriting only the parts that can hold a matched row."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.operators.upsert import merge_unique, overwrite_matches
+from tallyhouse.operators.upsert import key_counts, overwrite_matches, unmatched, with_actions
+from tallyhouse.session import run_together
+from tallyhouse.storage.contents import Contents
 from tallyhouse.storage.scratch import materialized
 from tallyhouse.storage.table import Marks, Table
 
@@ -16,6 +19,23 @@ from tallyhouse.storage.table import Marks, Table
 class AmbiguousMatchError(ValueError):
     """Several rows of a batch match the same stored row, so none of them can be said to replace it."""
 
+    def __init__(self, table: Table, keys: Sequence[str]):
+        super().__init__(f"several new rows match one row of {table.location} on {list(keys)}")
+
+
+@dataclass(frozen=True)
+class Upserted:
+    """The outcome of :func:`upsert_unique`: the ``batch``, the stored rows that it ``met``, and those ``kept``."""
+
+    keys: Sequence[str]
+    batch: Contents
+    met: Contents
+    kept: Contents
+
+    def actions(self) -> DataFrame:
+        """The table's rows with the ``action`` taken on each: 'inserted', 'updated' or 'kept'."""
+        return with_actions(self.batch.read(), self.met.read(), self.kept.read(), self.keys)
+
 
 def upsert(
     table: Table,
@@ -35,49 +55,70 @@ def upsert(
     if not table.exists:
         table.replace(rows, marks)
         return
-    with materialized(rows) as batch:
-        matched = _matched_rows(table, batch, keys, null_safe)
-        parts, ambiguous, repeated = matched.agg(
-            F.collect_set("part"), F.max("new_rows") > 1, F.count("*") > F.count_distinct("key")
-        ).first()
+    with materialized(rows) as batch, materialized(_matched_keys(table, batch, keys, null_safe)) as matched:
+        parts, ambiguous = (
+            matched.select("new_rows", F.explode("parts").alias("part"))
+            .agg(F.expr("collect_set(part) FILTER (WHERE new_rows = 1)"), F.max("new_rows") > 1)
+            .first()
+        )
         if ambiguous and set_aside is None:
-            raise AmbiguousMatchError(f"several new rows match one row of {table.location} on {list(keys)}")
+            raise AmbiguousMatchError(table, keys)
 
-        rewritten = parts if table.is_partitioned else None
+        counted = lookup(batch, matched.drop("parts"), keys, null_safe=null_safe)
+        rewritten = parts if table.is_partitioned else table.contents.parts
         stored = table.read(rewritten).select(*batch.columns)
-        if not (ambiguous or repeated):
-            table.replace(merge_unique(stored, batch, keys, null_safe=null_safe), marks, rewritten)
-            return
-        with materialized(matched.select("key", "new_rows").distinct()) as matched_keys:
-            counted = lookup(batch, matched_keys.select("key.*", "new_rows"), keys, null_safe=null_safe)
-            if ambiguous:
-                set_aside(counted.where("new_rows > 1").drop("new_rows"))
-            updated = overwrite_matches(stored, counted.where("new_rows = 1"), keys, null_safe=null_safe)
-            inserted = counted.where("new_rows IS NULL").drop("new_rows")
-            table.replace(updated.unionByName(inserted), marks, rewritten)
+        updated = overwrite_matches(stored, counted.where("new_rows = 1"), keys, null_safe=null_safe)
+        steps = [lambda: table.stage(updated.unionByName(counted.where("new_rows IS NULL").drop("new_rows")))]
+        if ambiguous:
+            steps.append(lambda: set_aside(counted.where("new_rows > 1").drop("new_rows")))
+        staged, *_ = run_together(table.spark, *steps)
+    table.publish(table.contents.outside(rewritten) + staged, marks)
 
 
 def upsert_unique(
-    table: Table, rows: DataFrame, keys: Sequence[str], *, null_safe: bool = False, marks: Marks | None = None
-) -> None:
-    """Upsert a batch that was grouped by ``keys`` into a table that only ever received such batches.
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    *,
+    null_safe: bool = False,
+    verify: bool = False,
+    marks: Marks | None = None,
+) -> Upserted:
+    """Upsert a batch with one row per key into a table like it, whose parts follow from the keys.
 
-    No match can be ambiguous then, which saves the checking pass of :func:`upsert`. The table's
-    partitioning, if it has one, must follow from the keys.
+    The batch is computed once, straight into its final files. These tell which stored parts can hold
+    a match, and those are rewritten without the batch's keys. Set ``verify`` unless the batch was
+    grouped by its keys; it is then refused if several of its rows match one stored row.
     """
-    if not table.exists:
-        table.replace(rows, marks)
-    elif not table.is_partitioned:
-        table.replace(merge_unique(table.read(), rows, keys, null_safe=null_safe), marks)
-    else:
-        with materialized(rows) as batch:
-            parts = table.parts_of(batch)
-            table.replace(merge_unique(table.read(parts), batch, keys, null_safe=null_safe), marks, parts)
-
-
-def _matched_rows(table: Table, batch: DataFrame, keys: Sequence[str], null_safe: bool) -> DataFrame:
-    """Each matched stored row's key and part, and how many batch rows match it. Reads key columns only."""
-    arriving = batch.groupBy(*keys).agg(F.count("*").alias("new_rows"))
-    stored = table.read().select(*keys, table.part.alias("part"))
-    matched = lookup(stored, arriving, keys, "inner", null_safe=null_safe)
-    return matched.select(F.struct(*keys).alias("key"), "part", "new_rows")
+    batch = table.stage(rows)
+    stored = table.contents if table.exists else batch.within([])
+    met, kept = stored.within(batch.parts), stored.outside(batch.parts)
+    if met.folders:
+        old_rows, new_rows = met.read(), batch.read()
+        steps = [lambda: table.stage(unmatched(old_rows, new_rows, keys, null_safe=null_safe))]
+        if verify:
+            steps.append(lambda: _refuse_repeated_matches(table, old_rows, new_rows, keys, null_safe))
+        kept += run_together(table.spark, *steps)[0]
+    table.publish(kept + batch, marks)
+    return Upserted(keys, batch, met, kept)
+
+
+def stored_matches(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that have the key of one of ``rows``, from a table whose parts follow from the keys."""
+    return lookup(table.read(table.parts_of(rows)), rows.select(*keys).distinct(), keys, "left_semi")
+
+
+def _matched_keys(table: Table, batch: DataFrame, keys: Sequence[str], null_safe: bool) -> DataFrame:
+    """The keys on both sides, with their ``new_rows`` and their stored ``parts``. Reads key columns only."""
+    stored = table.read().select(*keys, table.part.alias("parts"))
+    matched = lookup(stored, key_counts(batch, keys), keys, "inner", null_safe=null_safe)
+    return matched.groupBy(*keys, "new_rows").agg(F.collect_set("parts").alias("parts"))
+
+
+def _refuse_repeated_matches(
+    table: Table, stored: DataFrame, batch: DataFrame, keys: Sequence[str], null_safe: bool
+) -> None:
+    # A sound batch repeats no key, and then the stored rows need not be read at all.
+    repeated = key_counts(batch, keys).where("new_rows > 1")
+    if not repeated.isEmpty() and not lookup(stored, repeated, keys, "left_semi", null_safe=null_safe).isEmpty():
+        raise AmbiguousMatchError(table, keys)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.feeds import STAMP, Feed
-from tallyhouse.storage.files import Folder
+from tallyhouse.feeds import LINEAGE, ORDERS, STAMP, Feed
+from tallyhouse.storage.files import STREAM_OPTIONS, Folder, escape_glob
 from tallyhouse.storage.scratch import scratch_folder
 from tallyhouse.storage.table import Partitioning, Table
 
@@ -27,6 +29,7 @@ ACCEPTED_ORDER_ROWS = "silver.accepted_order_rows"
 CUSTOMERS_MASTER = "silver.customers_master"
 PRODUCTS_MASTER = "silver.products_master"
 CUSTOMER_HISTORY = "silver.customer_history"
+PRODUCT_HISTORY = "silver.product_history"
 CUSTOMER_IDENTITIES = "silver.customer_identities"
 ENRICHED_ORDERS = "silver.enriched_orders"
 ORDER_LINES = "silver.order_lines"
@@ -51,7 +54,7 @@ PARTITIONING = {
     ORDER_LINES: BY_LINE_ID,
     LIVE_ORDER_LINES: BY_LINE_ID,
     AMBIGUOUS_ORDER_ROWS: BY_BATCH_DAY,
-    LINES_AS_LOADED: BY_BATCH_DAY,
+    LINES_AS_LOADED: replace(BY_BATCH_DAY, scattered=True),
     SAME_DAY_ORDERS: BY_BATCH_DAY,
 }
 
@@ -92,15 +95,38 @@ class Warehouse:
         found = (self.table(f"{layer}.{name}") for layer in root.names("*") for name in root.names(f"{layer}/*"))
         return [table for table in found if table.exists]
 
+    def compact(self) -> None:
+        """Merge the small files of all tables but the raw ones, whose streams would take them for new rows."""
+        for table in self.tables():
+            if not table.name.startswith(f"{self.prefix}bronze."):
+                table.compact()
+
     def bronze(self, feed: Feed) -> Table:
         return self.table(f"bronze.{feed.name}")
 
     def refused_files(self, feed: Feed) -> Table:
         return self.table(f"quarantine.refused_{feed.folder}_files")
 
+    def as_stored(self, feed: Feed) -> Feed:
+        """The feed with any further columns that its raw table was given on its first load."""
+        return feed.with_columns({name: kind for name, kind in self.bronze(feed).contents.columns if name != STAMP})
+
     def raw(self, feed: Feed, day: date | None = None) -> DataFrame:
-        """The raw rows of a feed, of all batch days or of one."""
-        return self.bronze(feed).read([day.isoformat()] if day else None)
+        """The raw rows of a feed, of all batch days or of one, whether a batch job or a stream loaded them."""
+        tables = [table for table in map(self.table, _raw_tables(feed)) if table.exists] or [self.bronze(feed)]
+        loads = [table.read([day.isoformat()] if day else None).drop(*LINEAGE) for table in tables]
+        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), loads)
 
     def raw_stream(self, feed: Feed) -> DataFrame:
-        return self.bronze(feed).read_stream()
+        """The raw rows of a feed as they are written.
+
+        The stream follows the files and not the published versions. So rows come a second time if
+        their load is run again, be it to replace their day or after a stop just short of publishing.
+        """
+        folders = ",".join(name.replace(".", "/") for name in _raw_tables(feed))
+        reader = self.spark.readStream.schema(self.as_stored(feed).schema).options(**STREAM_OPTIONS)
+        return reader.parquet(f"{escape_glob(self.root)}/{{{folders}}}/data", recursiveFileLookup=True)
+
+
+def _raw_tables(feed: Feed) -> list[str]:
+    return [f"bronze.{feed.name}", *([STREAMED_ORDERS] if feed.name == ORDERS.name else [])]

@@ -10,7 +10,8 @@ from tallyhouse.feeds import ORDERS
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans.ingest import raw_rows, refused_files, unpack
 from tallyhouse.plans.masters import keyed, keyless
-from tallyhouse.storage.scratch import cached, materialized
+from tallyhouse.session import run_together
+from tallyhouse.storage.scratch import cached
 from tallyhouse.storage.upsert import upsert_unique
 from tallyhouse.storage.warehouse import (
     ACCEPTED_ORDER_ROWS,
@@ -29,11 +30,13 @@ def ingest_order_files(files: DataFrame, warehouse: Warehouse, interval: str | N
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        quarantine = warehouse.refused_files(ORDERS)
         with cached(batch):
             append_once(warehouse.table(STREAMED_ORDERS), raw_rows(batch), batch_id)
-            append_once(warehouse.refused_files(ORDERS), refused_files(batch), batch_id)
+            append_once(quarantine, refused_files(batch), batch_id)
+        quarantine.compact()
 
-    return start(unpack(files, ORDERS), warehouse.table(STREAMED_ORDERS), handle, interval)
+    return start(unpack(files, warehouse.as_stored(ORDERS)), warehouse.table(STREAMED_ORDERS), handle, interval)
 
 
 def accept_orders(raw_orders: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -44,12 +47,17 @@ def accept_orders(raw_orders: DataFrame, warehouse: Warehouse, interval: str | N
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        accepted = warehouse.table(ACCEPTED_ORDER_ROWS)
+        accepted, quarantine = warehouse.table(ACCEPTED_ORDER_ROWS), warehouse.table(KEYLESS_ORDER_ROWS)
         fresh = keyed(batch, ORDERS).distinct()
         if accepted.exists:
             fresh = lookup(fresh, accepted.read(accepted.parts_of(batch)), fresh.columns, "left_anti", null_safe=True)
-        append_once(accepted, fresh, batch_id)
-        append_once(warehouse.table(KEYLESS_ORDER_ROWS), keyless(batch, ORDERS), batch_id)
+        run_together(
+            warehouse.spark,
+            lambda: append_once(accepted, fresh, batch_id),
+            lambda: append_once(quarantine, keyless(batch, ORDERS), batch_id),
+        )
+        accepted.compact()
+        quarantine.compact()
 
     return start(raw_orders, warehouse.table(ACCEPTED_ORDER_ROWS), handle, interval)
 
@@ -57,8 +65,7 @@ def accept_orders(raw_orders: DataFrame, warehouse: Warehouse, interval: str | N
 def watch_order_quality(raw_orders: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep hourly counts of order rows and their flaws. The state is one small row per hour."""
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        with materialized(batch) as changed_hours:
-            upsert_unique(warehouse.table(HOURLY_QUALITY), changed_hours, ["window_start"])
+    def handle(changed_hours: DataFrame, _batch_id: int) -> None:
+        upsert_unique(warehouse.table(HOURLY_QUALITY), changed_hours, ["window_start"])
 
     return start(hourly_quality(raw_orders), warehouse.table(HOURLY_QUALITY), handle, interval, "update")

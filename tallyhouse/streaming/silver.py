@@ -8,18 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.feeds import CUSTOMERS, ORDERS, Feed
+from tallyhouse.feeds import CUSTOMERS, ORDERS, STAMP, Feed
 from tallyhouse.functions.cleaning import clean_customer_name
 from tallyhouse.functions.days import batch_day
-from tallyhouse.jobs.incremental import LineLedger
-from tallyhouse.operators.latest import version_of
+from tallyhouse.operators.latest import latest, version_of
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.plans.lines import enrich, typed
+from tallyhouse.plans.lines import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES, as_delivered, enrich, typed_reversibly
 from tallyhouse.plans.masters import clean_customers, daily, keyed, keyless
 from tallyhouse.session import run_together
 from tallyhouse.storage.scratch import materialize, materialized
-from tallyhouse.storage.table import Marks, Table
-from tallyhouse.storage.upsert import upsert_unique
+from tallyhouse.storage.table import Table
+from tallyhouse.storage.upsert import stored_matches, upsert_unique
 from tallyhouse.storage.warehouse import BY_LOAD_DAY, LIVE_CUSTOMERS, LIVE_ORDER_LINES, SAME_DAY_ORDERS, Warehouse
 from tallyhouse.streaming.runner import LAST_BATCH, has_batch, start
 
@@ -54,22 +53,26 @@ def maintain_order_lines(
 ) -> StreamingQuery:
     """Type and enrich each line's latest row against fixed masters, and upsert it by line id.
 
-    Rows without an id are counted as in :func:`maintain_customers`.
+    A stored line keeps the text that it was typed from. So it can compete with a later row for the same
+    line, and the table is all the state there is. Rows without an id are counted as in
+    :func:`maintain_customers`.
     """
-    customers, catalog = run_together(warehouse.spark, lambda: materialize(customers), lambda: materialize(catalog))
+    customers, catalog = run_together(
+        warehouse.spark,
+        lambda: materialize(customers.select("customer_id", *CUSTOMER_ATTRIBUTES)),
+        lambda: materialize(catalog.select("product_id", *PRODUCT_ATTRIBUTES)),
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table = warehouse.table(LIVE_ORDER_LINES)
-        # The ledger takes a replayed batch without harm; only the count must not see it twice.
-        rejected = table.marks.get(NULL_KEY_ROWS, 0)
-        if not has_batch(table, batch_id):
-            rejected += keyless(batch, ORDERS).count()
-
-        def update(movements: DataFrame, marks: Marks) -> None:
-            lines = enrich(typed(movements.where("sign = 1").drop("sign")), customers, catalog)
-            upsert_unique(table, lines, ORDERS.key, marks={**marks, LAST_BATCH: batch_id, NULL_KEY_ROWS: rejected})
-
-        LineLedger(table).apply(batch, update)
+        if has_batch(table, batch_id):
+            return
+        rows = keyed(batch, ORDERS)
+        if table.exists:
+            rows = rows.unionByName(as_delivered(stored_matches(table, rows, ORDERS.key)).select(*rows.columns))
+        lines = enrich(typed_reversibly(latest(rows, ORDERS.key)), customers, catalog)
+        rejected = table.marks.get(NULL_KEY_ROWS, 0) + keyless(batch, ORDERS).count()
+        upsert_unique(table, lines, ORDERS.key, marks={LAST_BATCH: batch_id, NULL_KEY_ROWS: rejected})
         _log_rejected(table)
 
     return start(raw_orders, warehouse.table(LIVE_ORDER_LINES), handle, interval)
@@ -84,8 +87,8 @@ def join_same_day(
     at any time. So the latest rows of each day are stored for both, and a micro-batch joins the days
     that it touches again. Every step can be repeated without effect, which makes restarts safe.
     """
-    orders = raw_orders.select(F.struct("*").alias(ORDERS.name), batch_day().alias("batch_day"))
-    customers = raw_customers.select(F.struct("*").alias(CUSTOMERS.name), batch_day().alias("batch_day"))
+    orders = _one_side(raw_orders, ORDERS, last_needed="customer_id")
+    customers = _one_side(raw_customers, CUSTOMERS, last_needed="country")
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         table = warehouse.table(SAME_DAY_ORDERS)
@@ -99,19 +102,25 @@ def join_same_day(
             "batch_day", "customer_id", clean_customer_name("customer_name").alias("customer_name"), "country"
         )
         lines = day_orders.select("batch_day", "row_id", "order_id", "customer_id")
-        table.replace(lookup(lines, names, ["batch_day", "customer_id"]), parts=days)
+        table.replace_parts(lookup(lines, names, ["batch_day", "customer_id"]))
 
     both = orders.unionByName(customers, allowMissingColumns=True)
     return start(both, warehouse.table(SAME_DAY_ORDERS), handle, interval)
 
 
+def _one_side(raw: DataFrame, feed: Feed, last_needed: str) -> DataFrame:
+    """A feed's rows as one column. Ties go by table order, so columns after the last needed one decide nothing."""
+    needed = feed.columns[: feed.columns.index(last_needed) + 1]
+    return keyed(raw, feed).select(F.struct(*needed, STAMP).alias(feed.name), batch_day().alias("batch_day"))
+
+
 def _latest_of_days(target: Table, feed: Feed, batch: DataFrame, days: list[str]) -> DataFrame:
     """Merge one side of a micro-batch into that side's stored daily rows, and return those of ``days``."""
     stored = target.companion(feed.name, BY_LOAD_DAY)
     rows = batch.select(f"{feed.name}.*")
     if stored.exists:
         rows = rows.unionByName(stored.read(days).drop("batch_day"))
-    stored.replace(daily(rows, feed), parts=days)
+    stored.replace_parts(daily(rows, feed))
     return stored.read(days)
 
 

@@ -12,7 +12,7 @@ from tallyhouse.feeds import FEEDS
 from tallyhouse.queries import statements
 
 # Ratios are not rounded, so their last bits depend on the order of operations. Money must match exactly.
-RATIOS = {"lift", "running_share", "mean_days"}
+RATIOS = {"lift", "running_share", "mean_days", "margin"}
 
 
 def rows(result) -> list[tuple]:

@@ -12,8 +12,9 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyhouse.storage.contents import SchemaMismatchError
 from tallyhouse.storage.scratch import materialized, scratch_folder
-from tallyhouse.storage.table import ConcurrentWriteError, Partitioning, SchemaMismatchError, Table
+from tallyhouse.storage.table import ConcurrentWriteError, Partitioning, Table
 from tallyhouse.storage.upsert import AmbiguousMatchError, upsert, upsert_unique
 from tests.comparing import rows
 
@@ -58,7 +59,8 @@ def test_only_touched_parts_are_rewritten(spark, open_table):
 
     assert rows(table.read()) == [(1, "a", 1), (3, "moved", 45), (4, "again", 35), (5, "e", 16)]
     assert table.read(["0"]).inputFiles() == untouched
-    assert [local(folder).name for folder in table.unused_folders()] == ["part=1", "part=2", "part=3"]
+    unused = [*(f"table_part={part}" for part in (1, 2, 3)), *(f"{version:08d}.json" for version in (1, 2, 3))]
+    assert [local(path).name for path in table.unused_paths()] == unused
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, open_table):
