@@ -31,8 +31,8 @@ def concentration(lines: DataFrame) -> DataFrame:
         "customer_id",
         from_cents("cents").alias("profit"),
         "place",
-        from_cents("running_total").alias("running_profit"),
-        (F.col("running_total") / gains).alias("running_share"),
+        from_cents("running_cents").alias("running_profit"),
+        (F.col("running_cents") / gains).alias("running_share"),
     )
 
 
@@ -44,7 +44,9 @@ def cohorts(lines: DataFrame) -> DataFrame:
         .dropna(subset=["customer_id", "month"])
         .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
     )
-    cells = activity.groupBy("cohort", "month").agg(F.count("*").alias("active_customers"), F.sum("cents").alias("cents"))
+    cells = activity.groupBy("cohort", "month").agg(
+        F.count("*").alias("active_customers"), F.sum("cents").alias("cents")
+    )
     # Every customer is active in their first month, so no later month has more.
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort"))
     return cells.select(

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import CUSTOMERS
-from tallyhouse.functions.cleaning import ascii_lower, clean_phone
+from tallyhouse.feeds import CUSTOMERS, STAMP
+from tallyhouse.functions.cleaning import NOT_AVAILABLE, ascii_lower, clean_phone
 from tallyhouse.functions.money import from_cents, sum_cents
 from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.lookup import lookup
@@ -46,6 +46,25 @@ def profit_per_person(lines: DataFrame, identities: DataFrame) -> DataFrame:
     )
 
 
+def person_records(customers: DataFrame, identities: DataFrame) -> DataFrame:
+    """One record per master id, put together from the master rows of all that person's ids.
+
+    Each attribute is the most recently delivered usable value, the greatest of them on a tie. So an id
+    that was opened with only a phone number does not blank out the address known under another.
+    """
+    usable = {name: F.trim(name) != "" for name in CUSTOMERS.attributes} | {
+        "customer_name": ~F.trim("customer_name").isin("", NOT_AVAILABLE),
+        "email": F.col("email").contains("@"),
+        "phone": F.col("phone").rlike(USABLE_PHONE),
+    }
+
+    def newest(name: str) -> Column:
+        return F.max(F.when(usable[name], F.struct(STAMP, name)))[name].alias(name)
+
+    persons = _with_master_id(customers, identities).groupBy("master_id")
+    return persons.agg(F.count("*").alias("id_count"), *map(newest, CUSTOMERS.attributes))
+
+
 def similar_names(raw_customers: DataFrame) -> DataFrame:
     """Pairs of customers in one city whose names have the same letters, or would after one typing error."""
     letters = ascii_lower(F.regexp_replace("customer_name", "[^A-Za-z]", ""))

@@ -77,6 +77,42 @@ def country_trend(lines: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def yearly_bridge(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Why each category's profit differs from the calendar year before, as four effects that add up to the change.
+
+    For a product sold in both years, ``volume_effect`` is its change in units at the earlier profit per
+    unit, and ``margin_effect`` is the rest. The others make up ``new_products`` and ``dropped_products``.
+    A line counts if it has an order date, a profit and a positive quantity.
+    """
+    units = F.when((F.col("quantity") > 0) & F.isnotnull("profit"), F.col("quantity").cast("double"))
+    sold = lines.groupBy("product_id", F.year("order_date").alias("year")).agg(
+        F.sum(units).alias("units"), sum_cents(F.when(F.col("quantity") > 0, F.col("profit"))).alias("cents")
+    )
+    roles = sold.where("year IS NOT NULL AND units > 0").selectExpr(
+        "product_id",
+        "stack(2, year, units, cents, 0d, 0d, year + 1, 0d, 0d, units, cents) "
+        "AS (year, units, cents, units_before, cents_before)",
+    )
+    measures = ("units", "cents", "units_before", "cents_before")
+    compared = roles.groupBy("product_id", "year").agg(*(F.sum(name).alias(name) for name in measures))
+
+    in_both = F.expr("units > 0 AND units_before > 0")
+    volume = F.expr("rint(cents_before * (units - units_before) / units_before)")
+    amounts = {
+        "previous_profit": F.col("cents_before"),
+        "volume_effect": F.when(in_both, volume),
+        "margin_effect": F.when(in_both, F.expr("cents - cents_before") - volume),
+        "new_products": F.when(F.col("units_before") == 0, F.col("cents")),
+        "dropped_products": F.when(F.col("units") == 0, -F.col("cents_before")),
+        "profit": F.col("cents"),
+    }
+    years = labelled(compared, catalog).groupBy("category", "year").agg(
+        *(from_cents(or_zero(F.sum(cents))).alias(name) for name, cents in amounts.items()),
+        F.expr("max(units) > 0 AND max(units_before) > 0 AS comparable"),
+    )
+    return years.where("comparable").drop("comparable")
+
+
 def monthly_cents(lines: DataFrame, catalog: DataFrame, label: str) -> DataFrame:
     """Profit in ``cents`` per category or sub-category and numbered ``month``, for the months with lines."""
     dated = lines.select("product_id", month_number("order_date").alias("month"), to_cents("profit").alias("cents"))

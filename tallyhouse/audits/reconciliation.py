@@ -1,4 +1,4 @@
-"""Accounting for the profit figures: from layer to layer, and from one batch day to the next."""
+"""Accounting for the profit figures: from layer to layer, from day to day, and against a recomputation."""
 
 from __future__ import annotations
 
@@ -75,6 +75,35 @@ def restatements(raw_orders: DataFrame) -> DataFrame:
     )
 
 
+def mart_drift(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """The groups in which stored profit tables differ from recomputed ones; both are stacked by ``mart``.
+
+    A group is 'stale' if it has no lines any more, 'missing' if it is not stored, 'repeated' if it is
+    stored in several rows, and else 'misstated'. Groups with one row and the right profit are left out.
+    """
+    sides = (
+        totals.select("mart", "group_key", F.lit(1).alias(f"{side}_rows"), to_cents("profit").alias(f"{side}_cents"))
+        for side, totals in (("stored", stored), ("true", recomputed))
+    )
+    measures = ("stored_rows", "stored_cents", "true_rows", "true_cents")
+    both = DataFrame.unionByName(*sides, allowMissingColumns=True)
+    groups = both.groupBy("mart", "group_key").agg(*(F.sum(name).alias(name) for name in measures))
+    finding = (
+        F.when(F.isnull("true_rows"), "stale")
+        .when(F.isnull("stored_rows"), "missing")
+        .when(F.col("stored_rows") > 1, "repeated")
+        .when(~F.equal_null("stored_cents", "true_cents"), "misstated")
+    )
+    return groups.where(finding.isNotNull()).select(
+        "mart",
+        "group_key",
+        finding.alias("finding"),
+        from_cents("stored_cents").alias("stored_profit"),
+        from_cents("true_cents").alias("true_profit"),
+        from_cents(or_zero("stored_cents") - or_zero("true_cents")).alias("difference"),
+    )
+
+
 def _yearly(lines: DataFrame, *within: str) -> DataFrame:
     return lines.groupBy(F.year("order_date").alias("year"), *within).agg(
         F.count("*").alias("rows"), F.count("profit").alias("priced"), F.sum(to_cents("profit")).alias("cents")

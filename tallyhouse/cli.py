@@ -12,7 +12,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS
+from tallyhouse.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
+from tallyhouse.functions.days import run_stamp
 from tallyhouse.jobs import bronze, gold, silver, versions
 from tallyhouse.jobs.backfill import backfill
 from tallyhouse.jobs.end_to_end import landing_to_gold
@@ -28,13 +29,23 @@ from tallyhouse.sources.csv_files import Quoting
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.landing import LandingFolder
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.bronze import accept_orders, ingest_order_files, watch_order_quality
+from tallyhouse.streaming.bronze import accept_orders, ingest_files, watch_order_quality
 from tallyhouse.streaming.gold import maintain_category_profit
 from tallyhouse.streaming.silver import join_same_day, maintain_customers, maintain_order_lines
 
 FEED_NAMES = {feed.name: feed for feed in FEEDS}
 MART_NAMES = {mart.name: mart for mart in MARTS}
 
+
+def instant(text: str) -> datetime:
+    return run_stamp(None if text == "now" else datetime.fromisoformat(text))
+
+
+def setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 OPTIONS = {
     "feed": {"choices": FEED_NAMES},
     "report": {"choices": gold.REPORTS},
@@ -47,8 +58,9 @@ OPTIONS = {
     "--day": {"type": date.fromisoformat, "default": silver.DEFAULT_BATCH_DAY, "help": "batch day (%(default)s)"},
     "--first-day": {"type": date.fromisoformat, "help": "first batch day (the earliest)"},
     "--last-day": {"type": date.fromisoformat, "help": "last batch day (the latest)"},
-    "--run-time": {"type": datetime.fromisoformat, "help": "stamp of the written rows, UTC unless it names a zone"},
+    "--run-time": {"type": instant, "help": "stamp of the written rows: 'now', or an ISO time (UTC by default)"},
     "--mart": {"choices": MART_NAMES, "help": "only this profit table"},
+    "--replace": {"action": "store_true", "help": "replace the stored totals instead of upserting into them"},
     "--replace-days": {"action": "store_true", "help": "replace the load's batch days instead of appending"},
     "--backslash-quoting": {"action": "store_true", "help": "split CSV lines the way the raw history was split"},
     "--infer-columns": {"action": "store_true", "help": "give a new raw table all the columns that the files have"},
@@ -57,6 +69,7 @@ OPTIONS = {
     "--whole-masters": {"action": "store_true", "help": "join all master rows, not only those of the run's day"},
     "--interval": {"help": "keep running with this trigger, such as '1 minute', instead of ending when idle"},
     "--output": {"help": "write the whole result to this new folder as Parquet instead of showing its first rows"},
+    "--conf": {"type": setting, "action": "append", "metavar": "NAME=VALUE", "help": "override a session setting"},
 }
 
 
@@ -79,6 +92,10 @@ class Run:
     def history(self) -> Dataset | Warehouse:
         return Dataset(self.spark, self.arguments.raw) if self.arguments.raw else self.warehouse
 
+    @property
+    def lines(self) -> DataFrame:
+        return current_lines(self.history.raw(ORDERS))
+
     @property
     def customers(self) -> DataFrame:
         return customer_master(self.history.raw(CUSTOMERS))
@@ -93,7 +110,7 @@ class Run:
         else:
             result.show(100, truncate=False)
 
-    def follow(self, job: Callable, *inputs: DataFrame) -> None:
+    def follow(self, job: Callable, *inputs: DataFrame | Feed) -> None:
         job(*inputs, self.warehouse, self.arguments.interval).awaitTermination()
 
 
@@ -173,19 +190,26 @@ def _full_load(run: Run) -> None:
     silver.full_load(run.history, run.warehouse, run.arguments.run_time)
 
 
-@command("profit", *STORED, "--mart")
+@command("profit", *STORED, "--mart", "--replace")
 def _profit(run: Run) -> None:
     """Upsert the fact table's totals into the profit tables."""
-    if run.arguments.mart:
-        gold.refresh_mart(run.warehouse, MART_NAMES[run.arguments.mart])
+    given = run.arguments
+    if given.mart:
+        gold.refresh_mart(run.warehouse, MART_NAMES[given.mart], replace=given.replace)
     else:
-        gold.refresh_marts(run.warehouse)
+        gold.refresh_marts(run.warehouse, replace=given.replace)
 
 
 @command("rebuild-profit", *FROM_RAW)
 def _rebuild_profit(run: Run) -> None:
     """Replace the four profit tables, counting each order line once."""
-    gold.rebuild_marts(current_lines(run.history.raw(ORDERS)), run.catalog, run.warehouse, run.customers)
+    gold.rebuild_marts(run.lines, run.catalog, run.warehouse, run.customers)
+
+
+@command("verify-profit", *FROM_RAW, "--output")
+def _verify_profit(run: Run) -> None:
+    """Show the groups of the stored profit tables that a rebuild would change."""
+    run.deliver(gold.verify_marts(run.lines, run.catalog, run.warehouse))
 
 
 @command("update-profit", *FROM_RAW, "--day")
@@ -242,10 +266,11 @@ def _fill_late(run: Run) -> None:
     run.deliver(versions.fill_late_attributes(run.customers, run.catalog, run.warehouse))
 
 
-@command("stream-files", *STORED, "--landing", "--interval")
+@command("stream-files", "feed", *STORED, "--landing", "--interval")
 def _stream_files(run: Run) -> None:
-    """Load each order file once, as it lands."""
-    run.follow(ingest_order_files, run.landing.file_stream(ORDERS))
+    """Load each of a feed's files once, as it lands."""
+    feed = FEED_NAMES[run.arguments.feed]
+    run.follow(ingest_files, run.landing.file_stream(feed), feed)
 
 
 @command("stream-accepted", *FROM_RAW, "--interval")
@@ -316,7 +341,7 @@ def parser() -> argparse.ArgumentParser:
     commands = top.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (function, options) in COMMANDS.items():
         one = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        for option in options:
+        for option in (*options, "--conf"):
             one.add_argument(option, **OPTIONS[option])
     commands.add_parser("list", help="Show the named queries.")
     return top
@@ -331,4 +356,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     function, _ = COMMANDS[arguments.command]
-    function(Run(SparkSession.getActiveSession() or build_session(), arguments))
+    spark = SparkSession.getActiveSession() or build_session(settings=dict(arguments.conf or ()))
+    function(Run(spark, arguments))

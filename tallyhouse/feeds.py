@@ -30,6 +30,15 @@ class Feed:
     def id_column(self) -> str:
         return self.key[0]
 
+    @property
+    def raw_table(self) -> str:
+        return f"bronze.{self.name}"
+
+    @property
+    def streamed_table(self) -> str:
+        """The raw table that a stream fills. It stands apart because its rows also name their file."""
+        return f"bronze.streamed_{self.name}"
+
     @property
     def columns(self) -> list[str]:
         """The delivered columns in table order, without the load stamp."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, as_column
 
-DAY_MONTH_YEAR = r"\A\d{1,2}/\d{1,2}/(?!0000)\d{4}\z"
+DAY_MONTH_YEAR = r"\A\d\d?/\d\d?/(?!0000)\d\d\d\d\z"
 EVERYDAY_AMOUNT = r"\A-?\d{1,15}+(?:\.\d*+)?\z"
 ANY_AMOUNT = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 

@@ -20,9 +20,10 @@ def landing_to_gold(
     """Load the three feeds, rebuild the masters and the fact table, and refresh the four profit tables.
 
     Each layer reads the stored tables of the one before, so a failed run can be taken up at any layer.
-    Refused files are reported and do not stop the run.
+    Refused files are reported and do not stop the run. Since the fact table is rebuilt whole, its totals
+    replace those of an earlier run, and running again on the same files gives the same profit tables.
     """
     loads = run_together(warehouse.spark, *(partial(ingest, landing, warehouse, feed) for feed in FEEDS))
     cleanups = full_load(warehouse, warehouse, run_time)
-    refresh_marts(warehouse)
+    refresh_marts(warehouse, replace=True)
     return [*loads, *cleanups]

@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.audits.reconciliation import mart_drift
 from tallyhouse.plans import reports
-from tallyhouse.plans.marts import BY_CUSTOMER, BY_YEAR, MARTS, Mart, mart_from_subtotals, profit_by, subtotals
+from tallyhouse.plans.marts import BY_CUSTOMER, BY_YEAR, MARTS, Mart, mart_from_subtotals, profit_by, stacked, subtotals
 from tallyhouse.session import run_together
-from tallyhouse.storage.scratch import materialized
+from tallyhouse.storage.scratch import materialize, materialized
 from tallyhouse.storage.upsert import upsert
 from tallyhouse.storage.warehouse import ENRICHED_ORDERS, Warehouse
 
@@ -23,22 +24,27 @@ REPORTS = {
 }
 
 
-def refresh_mart(warehouse: Warehouse, mart: Mart, *, run_number: int | None = None) -> None:
+def refresh_mart(warehouse: Warehouse, mart: Mart, *, replace: bool = False, run_number: int | None = None) -> None:
     """Sum the whole fact table and upsert the totals into one profit table.
 
     An upsert deletes nothing and matches no null key. So a group that has lost its lines keeps its old
     row, and the null group gains a row in every run; pass ``run_number`` to store which run last wrote
-    each row. Two 'NA' rows that meet a stored one are refused. :func:`rebuild_marts` avoids all three.
+    each row. Two 'NA' rows that meet a stored one are refused. With ``replace``, the totals take the
+    place of the whole table instead, which avoids all three.
     """
     totals = profit_by(mart, warehouse.table(ENRICHED_ORDERS).read())
     if run_number is not None:
         totals = totals.withColumn("run_number", F.lit(run_number))
-    upsert(warehouse.table(mart.table), totals, [mart.key])
+    table = warehouse.table(mart.table)
+    if replace:
+        table.replace(totals)
+    else:
+        upsert(table, totals, [mart.key])
 
 
-def refresh_marts(warehouse: Warehouse) -> None:
+def refresh_marts(warehouse: Warehouse, *, replace: bool = False) -> None:
     """Refresh all four profit tables side by side."""
-    run_together(warehouse.spark, *(partial(refresh_mart, warehouse, mart) for mart in MARTS))
+    run_together(warehouse.spark, *(partial(refresh_mart, warehouse, mart, replace=replace) for mart in MARTS))
 
 
 def rebuild_marts(
@@ -59,10 +65,21 @@ def rebuild_marts(
         run_together(warehouse.spark, *(partial(store, mart, totals) for mart in MARTS))
 
 
+def stored_marts(warehouse: Warehouse) -> DataFrame:
+    """The rows of all four stored profit tables, stacked by ``mart``."""
+    return stacked(lambda mart: warehouse.table(mart.table).read())
+
+
+def verify_marts(lines: DataFrame, catalog: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The groups of the stored profit tables that :func:`rebuild_marts` would change, and by how much."""
+    totals = materialize(subtotals(lines))
+    return mart_drift(stored_marts(warehouse), stacked(lambda mart: mart_from_subtotals(mart, totals, catalog)))
+
+
 def report(warehouse: Warehouse, name: str) -> DataFrame:
     """One of the :data:`REPORTS`, read from the registered tables."""
     table, plan = REPORTS[name]
-    return plan(warehouse.registered(table))
+    return plan(warehouse.table(table).read_registered())
 
 
 def _with_names(totals: DataFrame, customers: DataFrame | None) -> DataFrame:

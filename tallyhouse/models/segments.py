@@ -36,8 +36,8 @@ def customer_segments(lines: DataFrame, segments: int = 5, seed: int = 7) -> Dat
     if not coordinates:
         return traits.withColumn("segment", F.lit(0))
     points = traits.withColumn("point", array_to_vector(F.array(*coordinates)))
-    model = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed, maxIter=60, tol=0.01).fit(points)
-    return model.transform(points).drop("point")
+    k_means = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed, maxIter=60, tol=0.01)
+    return k_means.fit(points).transform(points).drop("point")
 
 
 def _standardized(rows: DataFrame, values: list[Column]) -> list[Column]:

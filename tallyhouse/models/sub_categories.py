@@ -45,6 +45,8 @@ def suggest_sub_categories(catalog: DataFrame) -> Predictions:
 
 def _word_votes(training_words: DataFrame) -> DataFrame:
     sightings = training_words.groupBy("word", "label").agg(F.count("*").alias("seen"))
-    per_word = sightings.groupBy("word").agg(F.max(F.struct("seen", "label")).alias("best"), F.sum("seen").alias("total"))
+    per_word = sightings.groupBy("word").agg(
+        F.max(F.struct("seen", "label")).alias("best"), F.sum("seen").alias("total")
+    )
     reliability = F.when(F.col("word") == "", 0).otherwise(F.col("best.seen") / (F.col("total") + DOUBT))
     return per_word.select("word", F.struct(reliability.alias("reliability"), "best.seen", "best.label").alias("vote"))

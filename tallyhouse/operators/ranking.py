@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,30 +14,24 @@ from tallyhouse.storage.scratch import materialize
 BAND_WIDTH = 4096
 
 
-def ranked(rows: DataFrame, order: Sequence[Column], amount: str) -> DataFrame:
-    """Add each row's ``place`` in a total order, from 1, and the ``running_total`` of ``amount`` up to it.
+def ranked(rows: DataFrame, order: Sequence[Column], *amounts: str) -> DataFrame:
+    """Add each row's ``place`` in a total order, from 1, and for each non-null amount its ``running_<amount>``.
 
     The rows are cut into consecutive slices that are ranked on their own, and each slice is then
     shifted by what lies before it. The slices are stored because their bounds come from a sample and
     could differ if they were computed again.
     """
     sliced = materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+    sums = {"place": F.count("*"), **{f"running_{amount}": F.sum(amount) for amount in amounts}}
     # One row per shuffle partition, which bounds both the collect and the broadcast.
-    slices = sorted(sliced.groupBy("slice").agg(F.count("*"), F.sum(amount).cast("double")).collect())
-    numbers, sizes, totals = zip(*slices) if slices else ((), (), ())
-    offsets = pa.table(
-        {
-            "slice": pa.array(numbers, pa.int32()),
-            "rows_before": pa.array([*accumulate(sizes, initial=0)][:-1], pa.int64()),
-            "total_before": pa.array([*accumulate(totals, initial=0)][:-1], pa.float64()),
-        }
-    )
+    slices = sliced.groupBy("slice").agg(*(total.alias(name) for name, total in sums.items())).toArrow()
+    slices = slices.sort_by("slice")
+    before = {name: pc.subtract(pc.cumulative_sum(slices[name]), slices[name]) for name in sums}
+    offsets = rows.sparkSession.createDataFrame(pa.table({"slice": slices["slice"], **before}))
+
     so_far = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return sliced.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), "slice").select(
-        *rows.columns,
-        (F.col("rows_before") + F.row_number().over(so_far)).alias("place"),
-        (F.col("total_before") + F.sum(amount).over(so_far)).alias("running_total"),
-    )
+    running = ((F.col(name) + total.over(so_far)).alias(name) for name, total in sums.items())
+    return sliced.join(F.broadcast(offsets), "slice").select(*rows.columns, *running)
 
 
 def reaches(rows_so_far: Column, all_rows: Column, percent: int) -> Column:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,8 +60,18 @@ def subtotals(lines: DataFrame) -> DataFrame:
 def mart_from_subtotals(mart: Mart, totals: DataFrame, catalog: DataFrame) -> DataFrame:
     """A mart that counts each line once and has a single 'NA' group, with its ``line_count``."""
     if mart.key in PRODUCT_ATTRIBUTES:
-        per_product = labelled(totals.where("grain = 'product_id'"), catalog)
-        totals = per_product.groupBy(mart.key).agg(F.sum("line_count").alias("line_count"), F.sum("cents").alias("cents"))
+        groups = labelled(totals.where("grain = 'product_id'"), catalog).groupBy(mart.key)
+        totals = groups.agg(F.sum("line_count").alias("line_count"), F.sum("cents").alias("cents"))
     else:
         totals = totals.where(F.col("grain") == mart.key)
     return totals.select(mart.key, from_cents("cents").alias(mart.measure), "line_count")
+
+
+def stacked(rows_of: Callable[[Mart], DataFrame]) -> DataFrame:
+    """The rows of all four marts in one table, with their keys and sums as ``mart``, ``group_key`` and ``profit``."""
+
+    def renamed(mart: Mart) -> DataFrame:
+        shared = {"mart": F.lit(mart.name), "group_key": F.col(mart.key).cast("string"), "profit": F.col(mart.measure)}
+        return rows_of(mart).withColumns(shared).drop(mart.key, mart.measure)
+
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(renamed, MARTS))

@@ -22,6 +22,11 @@ def profit_by_country_year_over_year(spark: SparkSession, folder: str) -> DataFr
     return profit.country_trend(lines(spark, folder), customers(spark, folder))
 
 
+def profit_bridge_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's change in yearly profit, split into volume, margin, new products and dropped products."""
+    return profit.yearly_bridge(lines(spark, folder), catalog(spark, folder))
+
+
 def monthly_running_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Gapless monthly profit per sub-category, with year-to-date and trailing twelve-month totals."""
     return profit.running_monthly(lines(spark, folder), catalog(spark, folder))
@@ -64,6 +69,11 @@ def resolve_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.table(CUSTOMER_IDENTITIES).read()
 
 
+def merged_customer_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per person, with the newest usable value of each attribute among that person's ids."""
+    return identities.person_records(customers(spark, folder), identities.merged_ids(raw(spark, folder, CUSTOMERS)))
+
+
 def profit_by_resolved_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Profit per person, after merging the ids that share phones or emails."""
     return identities.profit_per_person(lines(spark, folder), identities.merged_ids(raw(spark, folder, CUSTOMERS)))

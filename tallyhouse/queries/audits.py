@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.audits import changes, for_all_feeds, joins, landing, masters, raw_rows, reconciliation
+from tallyhouse.audits import changes, completeness, for_all_feeds, joins, landing, masters, raw_rows, reconciliation
 from tallyhouse.feeds import CUSTOMERS, ORDERS, PRODUCTS
 from tallyhouse.jobs.quarantine import quarantine_orders
 from tallyhouse.plans.masters import product_master
+from tallyhouse.plans.recovery import recovered_dates, recovered_profits
 from tallyhouse.plans.repairs import shifted_rows
 from tallyhouse.queries.inputs import history_in, landing_in, lines, raw
 from tallyhouse.storage.warehouse import FAILED_ORDER_ROWS, Warehouse
@@ -20,7 +21,7 @@ def standardize_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed file with whether it can be loaded, the rows that it brings, and the file that it repeats."""
-    return for_all_feeds(landing.file_statuses, landing_in(spark, folder).files)
+    return landing.with_originals(for_all_feeds(landing.file_statuses, landing_in(spark, folder).files))
 
 
 def landing_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,6 +56,26 @@ def quarantine_order_rows(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.table(FAILED_ORDER_ROWS).read()
 
 
+def recover_order_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that belong to no year for want of a readable order date, with the date that they likely have."""
+    return recovered_dates(raw(spark, folder, ORDERS))
+
+
+def recover_line_profits(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that add nothing to any total for want of a readable profit, with their likely profit."""
+    return recovered_profits(raw(spark, folder, ORDERS))
+
+
+def missing_line_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs of line ids that no delivery has brought so far, to ask the sender for."""
+    return completeness.undelivered_ids(raw(spark, folder, ORDERS))
+
+
+def keyless_order_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The order rows rejected for a null id, and whether they repeat a known line or are missing from the totals."""
+    return completeness.keyless_matches(raw(spark, folder, ORDERS))
+
+
 def approx_hot_join_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The ids that hold 1% or more of a day's order rows, such as catch-all accounts."""
     return raw_rows.hot_join_keys(raw(spark, folder, ORDERS))

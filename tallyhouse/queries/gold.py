@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.feeds import ORDERS
 from tallyhouse.functions.days import loaded_before
 from tallyhouse.jobs.backfill import backfill
 from tallyhouse.jobs.end_to_end import landing_to_gold
-from tallyhouse.jobs.gold import rebuild_marts, refresh_mart, report
+from tallyhouse.jobs.gold import rebuild_marts, refresh_mart, refresh_marts, report, stored_marts, verify_marts
 from tallyhouse.jobs.incremental import refresh_customer_totals
 from tallyhouse.jobs.silver import DEFAULT_BATCH_DAY, full_load
-from tallyhouse.plans.marts import BY_CATEGORY, BY_CUSTOMER, BY_SUB_CATEGORY, BY_YEAR, MARTS, Mart
+from tallyhouse.plans.marts import BY_CATEGORY, BY_CUSTOMER, BY_SUB_CATEGORY, BY_YEAR, Mart
 from tallyhouse.queries.inputs import catalog, fully_loaded, history_in, landing_in, lines, raw
 from tallyhouse.sources.dataset import Earlier
 from tallyhouse.storage.warehouse import PROFIT_BY_YEAR_CUSTOMER, Warehouse
@@ -76,7 +73,14 @@ def gold_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of all four profit tables after rebuilding them together, counting each line once."""
     warehouse = Warehouse.temporary(spark)
     rebuild_marts(lines(spark, folder), catalog(spark, folder), warehouse)
-    return _all_marts(warehouse).select("mart", "group_key", "line_count", "profit")
+    return stored_marts(warehouse).select("mart", "group_key", "line_count", "profit")
+
+
+def profit_table_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups whose stored profit, after a full load, is not the sum of their lines counted once."""
+    warehouse = fully_loaded(spark, folder)
+    refresh_marts(warehouse)
+    return verify_marts(lines(spark, folder), catalog(spark, folder), warehouse)
 
 
 def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +96,7 @@ def landing_to_gold_run(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of all four profit tables after one run from the landed files through every layer."""
     warehouse = Warehouse.temporary(spark)
     landing_to_gold(landing_in(spark, folder), warehouse)
-    return _all_marts(warehouse).select("mart", "group_key", "customer_name", "profit")
+    return stored_marts(warehouse).select("mart", "group_key", "customer_name", "profit")
 
 
 def backfill_with_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,11 +108,3 @@ def _with_mart(spark: SparkSession, folder: str, mart: Mart) -> Warehouse:
     warehouse = fully_loaded(spark, folder)
     refresh_mart(warehouse, mart)
     return warehouse
-
-
-def _all_marts(warehouse: Warehouse) -> DataFrame:
-    def rows_of(mart: Mart) -> DataFrame:
-        shared = {"mart": F.lit(mart.name), "group_key": F.col(mart.key).cast("string"), "profit": F.col(mart.measure)}
-        return warehouse.table(mart.table).read().withColumns(shared).drop(mart.key, mart.measure)
-
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), map(rows_of, MARTS))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.feeds import CUSTOMERS, ORDERS
+from tallyhouse.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feed
 from tallyhouse.plans.lines import DELIVERED
 from tallyhouse.queries.inputs import catalog, customers, history_in, landing_in
 from tallyhouse.storage.warehouse import (
@@ -14,7 +14,6 @@ from tallyhouse.storage.warehouse import (
     LIVE_ORDER_LINES,
     PROFIT_BY_YEAR_CATEGORY,
     SAME_DAY_ORDERS,
-    STREAMED_ORDERS,
     Warehouse,
 )
 from tallyhouse.streaming import bronze, gold, silver
@@ -22,9 +21,17 @@ from tallyhouse.streaming import bronze, gold, silver
 
 def stream_ingest_order_files(spark: SparkSession, folder: str) -> DataFrame:
     """The raw orders loaded from a stream of landed files, each row with its file and position."""
-    warehouse = Warehouse.temporary(spark)
-    bronze.ingest_order_files(landing_in(spark, folder).file_stream(ORDERS), warehouse).awaitTermination()
-    return warehouse.table(STREAMED_ORDERS).read()
+    return _streamed_load(spark, folder, ORDERS)
+
+
+def stream_ingest_customer_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw customers loaded from a stream of landed workbooks, each row with its file and position."""
+    return _streamed_load(spark, folder, CUSTOMERS)
+
+
+def stream_ingest_product_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw products loaded from a stream of landed files, each row with its file and position."""
+    return _streamed_load(spark, folder, PRODUCTS)
 
 
 def stream_accepted_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +74,9 @@ def stream_gold_profit(spark: SparkSession, folder: str) -> DataFrame:
     orders, warehouse = history_in(spark, folder).raw_stream(ORDERS), Warehouse.temporary(spark)
     gold.maintain_category_profit(orders, catalog(spark, folder), warehouse).awaitTermination()
     return warehouse.table(PROFIT_BY_YEAR_CATEGORY).read().select("year", "category", "line_count", "profit")
+
+
+def _streamed_load(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    warehouse = Warehouse.temporary(spark)
+    bronze.ingest_files(landing_in(spark, folder).file_stream(feed), feed, warehouse).awaitTermination()
+    return warehouse.table(feed.streamed_table).read()

@@ -7,7 +7,7 @@ from enum import Enum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = r"\A﻿"
+BYTE_ORDER_MARK = r"\A\uFEFF"
 LINE_BREAK = r"\r?\n"
 COMMA_AND_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.session import shuffle_width
+from tallyhouse.storage.catalog import point_view, read_view
 from tallyhouse.storage.contents import Contents
 from tallyhouse.storage.files import Folder
 
@@ -144,15 +145,14 @@ class Table:
             self.register()
 
     def register(self) -> None:
-        """Make the table available to SQL under its name, creating the database if it is missing.
+        """Make the table available to SQL under its name, creating the database if it is missing."""
+        self._must_exist()
+        point_view(self.spark, self.name, self.contents.as_query())
 
-        The catalog entry is a view, since only a view can span several folders and switch in one step.
-        """
+    def read_registered(self) -> DataFrame:
+        """Read the table through the catalog, after bringing its entry up to date."""
         self._must_exist()
-        known = self.spark.catalog.tableExists(self.name)
-        if not known:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name.rpartition('.')[0]}")
-        self.spark.sql(f"{'ALTER' if known else 'CREATE'} VIEW {self.name} AS {self.contents.as_query()}")
+        return read_view(self.spark, self.name, self.contents.as_query())
 
     def unused_paths(self) -> list[str]:
         """Old versions and the folders of replaced or stopped writes. They may go once no job uses the table."""

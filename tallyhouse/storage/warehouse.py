@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.feeds import LINEAGE, ORDERS, STAMP, Feed
+from tallyhouse.feeds import FEEDS, LINEAGE, STAMP, Feed
 from tallyhouse.storage.files import STREAM_OPTIONS, Folder, escape_glob
 from tallyhouse.storage.scratch import scratch_folder
 from tallyhouse.storage.table import Partitioning, Table
@@ -23,7 +23,6 @@ BY_LINE_ID = Partitioning("pmod(shiftright(row_id, 28), 8192)", scattered=True)
 FAILED_ORDER_ROWS = "quarantine.failed_order_rows"
 KEYLESS_ORDER_ROWS = "quarantine.keyless_order_rows"
 AMBIGUOUS_ORDER_ROWS = "quarantine.ambiguous_order_rows"
-STREAMED_ORDERS = "bronze.streamed_orders"
 PASSED_ORDER_ROWS = "silver.passed_order_rows"
 ACCEPTED_ORDER_ROWS = "silver.accepted_order_rows"
 CUSTOMERS_MASTER = "silver.customers_master"
@@ -43,10 +42,7 @@ HOURLY_QUALITY = "monitoring.hourly_order_quality"
 BACKFILLED_DAYS = "monitoring.backfilled_days"
 
 PARTITIONING = {
-    "bronze.orders": BY_LOAD_DAY,
-    "bronze.customers": BY_LOAD_DAY,
-    "bronze.products": BY_LOAD_DAY,
-    STREAMED_ORDERS: BY_LOAD_DAY,
+    **{name: BY_LOAD_DAY for feed in FEEDS for name in (feed.raw_table, feed.streamed_table)},
     FAILED_ORDER_ROWS: BY_LOAD_DAY,
     PASSED_ORDER_ROWS: BY_LOAD_DAY,
     ACCEPTED_ORDER_ROWS: BY_LOAD_DAY,
@@ -83,12 +79,6 @@ class Warehouse:
         """Open the newest version of a table. The table need not exist yet."""
         return Table(self.spark, f"{self.root}/{name.replace('.', '/')}", self.prefix + name, PARTITIONING.get(name))
 
-    def registered(self, name: str) -> DataFrame:
-        """Read a table through the catalog, after bringing its entry up to date."""
-        table = self.table(name)
-        table.register()
-        return self.spark.table(table.name)
-
     def tables(self) -> list[Table]:
         """All tables that have been written."""
         root = Folder(self.spark, self.root)
@@ -102,7 +92,7 @@ class Warehouse:
                 table.compact()
 
     def bronze(self, feed: Feed) -> Table:
-        return self.table(f"bronze.{feed.name}")
+        return self.table(feed.raw_table)
 
     def refused_files(self, feed: Feed) -> Table:
         return self.table(f"quarantine.refused_{feed.folder}_files")
@@ -113,7 +103,8 @@ class Warehouse:
 
     def raw(self, feed: Feed, day: date | None = None) -> DataFrame:
         """The raw rows of a feed, of all batch days or of one, whether a batch job or a stream loaded them."""
-        tables = [table for table in map(self.table, _raw_tables(feed)) if table.exists] or [self.bronze(feed)]
+        loaded, streamed = self.bronze(feed), self.table(feed.streamed_table)
+        tables = [table for table in (loaded, streamed) if table.exists] or [loaded]
         loads = [table.read([day.isoformat()] if day else None).drop(*LINEAGE) for table in tables]
         return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), loads)
 
@@ -123,10 +114,6 @@ class Warehouse:
         The stream follows the files and not the published versions. So rows come a second time if
         their load is run again, be it to replace their day or after a stop just short of publishing.
         """
-        folders = ",".join(name.replace(".", "/") for name in _raw_tables(feed))
+        folders = ",".join(name.replace(".", "/") for name in (feed.raw_table, feed.streamed_table))
         reader = self.spark.readStream.schema(self.as_stored(feed).schema).options(**STREAM_OPTIONS)
         return reader.parquet(f"{escape_glob(self.root)}/{{{folders}}}/data", recursiveFileLookup=True)
-
-
-def _raw_tables(feed: Feed) -> list[str]:
-    return [f"bronze.{feed.name}", *([STREAMED_ORDERS] if feed.name == ORDERS.name else [])]

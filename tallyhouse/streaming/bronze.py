@@ -1,4 +1,4 @@
-"""Streams that load, validate and watch the raw order rows."""
+"""Streams that load landed files, and that validate and watch the raw order rows."""
 
 from __future__ import annotations
 
@@ -6,37 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.audits.raw_rows import hourly_quality
-from tallyhouse.feeds import ORDERS
+from tallyhouse.feeds import ORDERS, Feed
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans.ingest import raw_rows, refused_files, unpack
 from tallyhouse.plans.masters import keyed, keyless
 from tallyhouse.session import run_together
 from tallyhouse.storage.scratch import cached
 from tallyhouse.storage.upsert import upsert_unique
-from tallyhouse.storage.warehouse import (
-    ACCEPTED_ORDER_ROWS,
-    HOURLY_QUALITY,
-    KEYLESS_ORDER_ROWS,
-    STREAMED_ORDERS,
-    Warehouse,
-)
+from tallyhouse.storage.warehouse import ACCEPTED_ORDER_ROWS, HOURLY_QUALITY, KEYLESS_ORDER_ROWS, Warehouse
 from tallyhouse.streaming.runner import append_once, start
 
 
-def ingest_order_files(files: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Append the records of each new order file to the streamed raw table, with the file and position of each.
+def ingest_files(files: DataFrame, feed: Feed, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Append the records of each new file to the feed's streamed raw table, with the file and position of each.
 
     A refused file is listed in the quarantine and does not stop the stream.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        quarantine = warehouse.refused_files(ORDERS)
+        quarantine = warehouse.refused_files(feed)
         with cached(batch):
-            append_once(warehouse.table(STREAMED_ORDERS), raw_rows(batch), batch_id)
+            append_once(warehouse.table(feed.streamed_table), raw_rows(batch), batch_id)
             append_once(quarantine, refused_files(batch), batch_id)
         quarantine.compact()
 
-    return start(unpack(files, warehouse.as_stored(ORDERS)), warehouse.table(STREAMED_ORDERS), handle, interval)
+    return start(unpack(files, warehouse.as_stored(feed)), warehouse.table(feed.streamed_table), handle, interval)
 
 
 def accept_orders(raw_orders: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

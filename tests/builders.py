@@ -23,8 +23,8 @@ def at(day: int, hour: int = 12, minute: int = 0, second: int = 0, microsecond:
 
 
 def order(row_id, stamp=at(18), **values) -> dict:
-    usual = {"order_id": f"O-{row_id}", "order_date": "1/2/2023", "customer_id": "C1", "product_id": "P1", "profit": "1"}
-    return {"row_id": row_id, **usual, **values, STAMP: stamp}
+    usual = {"order_date": "1/2/2023", "customer_id": "C1", "product_id": "P1", "profit": "1"}
+    return {"row_id": row_id, "order_id": f"O-{row_id}", **usual, **values, STAMP: stamp}
 
 
 def customer(customer_id, stamp=at(18), **values) -> dict:
@@ -59,6 +59,14 @@ def write_dataset(folder: Path, orders=(), customers=(), products=(), files=None
     return str(folder)
 
 
+def write_landing_folder(root: Path, files: dict[str, str | bytes]) -> str:
+    """Write files under their paths below a landing folder."""
+    for path, content in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(root)
+
+
 def workbook(table: list[list], shared: bool = True) -> bytes:
     """An xlsx file with one row per list. None leaves a cell out, and text is stored shared or inline."""
     strings: list[str] = []

@@ -21,10 +21,15 @@ def rows(result) -> list[tuple]:
         result = result.toArrow()
     if isinstance(result, pa.Table):
         result = zip(*(_in_utc(column).to_pylist() for column in result.columns))
-    plain = (tuple("NaN" if isinstance(value, float) and math.isnan(value) else value for value in row) for row in result)
+    plain = (tuple(map(_comparable, row)) for row in result)
     return sorted(plain, key=lambda row: [(type(value).__name__, value) for value in row])
 
 
+def stored(warehouse, table: str, *columns: str) -> list[tuple]:
+    """The rows of a stored table, with all its columns or the given ones."""
+    return rows(warehouse.table(table).read().select(*columns or "*"))
+
+
 def run_sql(folder, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
@@ -40,16 +45,16 @@ def stated(folder, name: str) -> pa.Table:
     return run_sql(folder, statements.statement(name))
 
 
-def assert_same(result: DataFrame, expected: pa.Table) -> None:
-    actual = result.toArrow()
+def assert_same(result: DataFrame | pa.Table, expected: pa.Table) -> None:
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert [(name, _in_utc(actual[name]).type) for name in actual.column_names] == [
         (name, _in_utc(expected[name]).type) for name in expected.column_names
     ]
     exact = [name for name in actual.column_names if name not in RATIOS]
     assert rows(actual.select(exact)) == rows(expected.select(exact))
     for name in RATIOS.intersection(actual.column_names):
-        ratios, expected_ratios = ([row[-1] for row in rows(table.select([*exact, name]))] for table in (actual, expected))
-        assert all(one == other or math.isclose(one, other, rel_tol=1e-12) for one, other in zip(ratios, expected_ratios))
+        ratios = ([row[-1] for row in rows(table.select([*exact, name]))] for table in (actual, expected))
+        assert all(one == other or math.isclose(one, other, rel_tol=1e-12) for one, other in zip(*ratios))
 
 
 @contextmanager
@@ -65,5 +70,9 @@ def settings(spark, values: dict[str, str]):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def _comparable(value):
+    return "NaN" if isinstance(value, float) and math.isnan(value) else value
+
+
 def _in_utc(column):
     return column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column

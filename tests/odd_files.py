@@ -19,7 +19,7 @@ GOOD_CUSTOMERS = workbook(
     ]
 )
 GOOD_PRODUCTS = (
-    '﻿Product ID,Category,"Sub-Category",Product Name,State,Unit Price\r\n'
+    '\ufeffProduct ID,Category,"Sub-Category",Product Name,State,Unit Price\r\n'
     'P1,Garden,Pots,"Rack 2"" x 2, wide",East,1.50\r\n'
     "\r\n"
     'P1,Studio,"", Plain ,West,2,surplus\n'
@@ -34,7 +34,8 @@ ODD_FILES = {
     ORDERS: [
         GOOD_ORDERS,
         GOOD_ORDERS,
-        '[{"ROW-ID": "4", "quantity": 2.0, "price": "3", "order_id": 70, "profit": true, "ship.mode": "\\"\\u00e9\\n"}]',
+        '[{"ROW-ID": "4", "quantity": 2.0, "price": "3", "order_id": 70, "profit": true,'
+        ' "ship.mode": "\\"\\u00e9\\n"}]',
         '[{"Row ID": 9223372036854775807, "Quantity": 9223372036854775808, "Price": -0, "Profit": ""}]',
         '[{"Row ID": 5, "Row ID": 6, "Order ID": "null", "Discount": false}]',
         "[]",
@@ -77,7 +78,7 @@ ODD_FILES = {
         ",Product ID,\n1,P8,2\n",
         "Product ID,Category,Sub-Category,Product Name,State,Unit Price,Aisle/Bay\nP9\n",
         "",
-        "﻿",
+        "\ufeff",
         "\r\n\n",
     ],
 }

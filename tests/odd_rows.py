@@ -9,7 +9,10 @@ import random
 from tallyhouse.feeds import STAMP
 from tests.builders import at
 
-STAMPS = [at(14, 23, 59, 59), at(17, 0), at(17, 23, 59, 59, 999_999), at(18, 0), at(18, 9), at(18, 23, 59, 59), at(19, 3)]
+STAMPS = [
+    *(at(14, 23, 59, 59), at(17, 0), at(17, 23, 59, 59, 999_999)),
+    *(at(18, 0), at(18, 9), at(18, 23, 59, 59), at(19, 3)),
+]
 CUSTOMER_IDS = [*(f"C{number}" for number in range(30)), "c1", " C2 ", "", "É", "é", "\U0001f600", "Ａ", None]
 PRODUCT_IDS = [*(f"P{number}" for number in range(16)), "p1", "P2 ", "", None]
 DATES = [

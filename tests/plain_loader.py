@@ -116,7 +116,8 @@ def _read_workbook(content: bytes):
     for row in elements("xl/" + target.removeprefix("/xl/"), "row"):
         table.append({})
         for cell in row.getElementsByTagName("c"):
-            value = strings[int(text(cell, "v"))] if cell.getAttribute("t") == "s" else text(cell, "v") + text(cell, "t")
+            is_shared = cell.getAttribute("t") == "s"
+            value = strings[int(text(cell, "v"))] if is_shared else text(cell, "v") + text(cell, "t")
             if value:
                 table[-1][ord(cell.getAttribute("r")[0]) - ord("A")] = value
     if not table or not table[0]:

@@ -137,8 +137,8 @@ def test_clashing_headers_are_refused_unless_digits_tell_them_apart(spark):
 
 def test_batch_days_are_utc_days(spark):
     before_1970 = datetime(1969, 12, 31, 23, 59, 59, 500_000, timezone.utc)
-    days = {at(18, 0): date(2024, 3, 18), at(18, 23, 59, 59, 999_999): date(2024, 3, 18), before_1970: date(1969, 12, 31)}
-    check(spark, batch_day, days, INSTANT)
+    one_day = dict.fromkeys([at(18, 0), at(18, 23, 59, 59, 999_999)], date(2024, 3, 18))
+    check(spark, batch_day, {**one_day, before_1970: date(1969, 12, 31)}, INSTANT)
     check(spark, lambda stamp: closing_stamp(batch_day(stamp)), {at(18, 0): at(18, 23, 59, 59)}, INSTANT)
     check(spark, whole_seconds, {before_1970: before_1970.replace(microsecond=0)}, INSTANT)
 

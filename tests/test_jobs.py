@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.feeds import CUSTOMERS, ORDERS, PRODUCTS, STAMP
 from tallyhouse.functions.days import loaded_before
-from tallyhouse.jobs import gold, history, silver
+from tallyhouse.jobs import gold, silver, versions
 from tallyhouse.jobs.backfill import backfill
 from tallyhouse.jobs.incremental import refresh_customer_totals
 from tallyhouse.jobs.quarantine import quarantine_orders
@@ -20,7 +20,7 @@ from tallyhouse.storage import warehouse as tables
 from tallyhouse.storage.upsert import AmbiguousMatchError
 from tallyhouse.storage.warehouse import Warehouse
 from tests.builders import at, customer, order, product, raw_table, write_dataset
-from tests.comparing import assert_same, rows, run_sql, stated
+from tests.comparing import assert_same, rows, run_sql, stated, stored
 from tests.stopping import Stopped, run_with_stops, stopped_after
 
 MARCH_17, MARCH_18, MARCH_19 = (date(2024, 3, day) for day in (17, 18, 19))
@@ -31,10 +31,6 @@ def dataset_of(spark, tmp_path):
     return lambda **records: Dataset(spark, write_dataset(tmp_path / "dataset", **records))
 
 
-def stored(warehouse, table, *columns):
-    return rows(warehouse.table(table).read().select(*columns or "*"))
-
-
 def test_daily_jobs_report_null_ids_and_register_their_tables(spark, warehouse, dataset_of):
     dataset = dataset_of(
         orders=[order(1), order(None), order(None), order(None, at(17))],
@@ -93,6 +89,16 @@ def test_ambiguous_order_rows_are_quarantined_once_even_if_the_merge_is_stopped(
     assert stored(warehouse, tables.AMBIGUOUS_ORDER_ROWS, "row_id", "batch_day") == [(5, MARCH_19), (6, MARCH_19)]
 
 
+def test_a_batch_that_repeats_a_stored_line_is_refused(warehouse, dataset_of):
+    dataset = dataset_of(orders=[order(1)], products=[product("P1")])
+    orders, customers = dataset.raw(ORDERS), customer_master(dataset.raw(CUSTOMERS))
+    catalog = product_catalog(dataset.raw(PRODUCTS))
+    silver.upsert_lines(orders, customers, catalog, warehouse)
+    with pytest.raises(AmbiguousMatchError):
+        silver.upsert_lines(orders, customers, catalog.union(catalog), warehouse)
+    assert stored(warehouse, tables.ORDER_LINES, "row_id") == [(1,)]
+
+
 def test_two_not_available_rows_stop_an_upsert_but_not_a_rebuild(warehouse, dataset_of):
     dataset = dataset_of(
         orders=[order(1), order(2, product_id="unknown", profit="2")],
@@ -113,6 +119,23 @@ def test_two_not_available_rows_stop_an_upsert_but_not_a_rebuild(warehouse, data
     assert stored(warehouse, BY_CUSTOMER.table) == [("C1", "Mira Volt", 3.0)]
 
 
+def test_verifying_finds_what_upserts_have_left_behind(spark, warehouse, dataset_of):
+    first = [order(1), order(2, customer_id=None, profit="2"), order(3, customer_id="C3")]
+    dataset = dataset_of(orders=first, products=[product("P1")])
+    silver.full_load(dataset, warehouse)
+    gold.refresh_marts(warehouse)
+    gold.refresh_mart(warehouse, BY_CUSTOMER)
+
+    later = [order(1, at(19), customer_id="C2", profit="0.5"), order(3, at(19), customer_id="C3", profit="1.5")]
+    lines = current_lines(spark.createDataFrame(raw_table(ORDERS, first + later)))
+    assert rows(gold.verify_marts(lines, product_catalog(dataset.raw(PRODUCTS)), warehouse)) == [
+        ("customer", None, "repeated", 4.0, 2.0, 2.0),
+        ("customer", "C1", "stale", 1.0, None, 1.0),
+        ("customer", "C2", "missing", None, 0.5, -0.5),
+        ("customer", "C3", "misstated", 1.0, 1.5, -0.5),
+    ]
+
+
 @pytest.mark.parametrize("name, width", [("year", 1), ("year_category", 2), ("customer", 1), ("year_customer", 2)])
 def test_reports_are_sorted(spark, odd_shop, name, width):
     report = all_queries()[f"report_profit_by_{name}"](spark, odd_shop)
@@ -132,8 +155,9 @@ def test_a_backfill_goes_on_after_its_last_finished_day(spark, odd_shop, warehou
     dataset = Dataset(spark, odd_shop)
     backfill(dataset, warehouse, last_day=MARCH_17)
     assert_same(backfill(dataset, warehouse), stated(odd_shop, "backfill_with_restart"))
-    assert stored(warehouse, tables.ORDER_LINES, *ORDERS.columns, STAMP) == rows(stated(odd_shop, "current_order_lines"))
-    yearly = [(key and int(key), profit) for mart, key, _, profit in rows(stated(odd_shop, "gold_full_refresh")) if mart == "year"]
+    lines, totals = (rows(stated(odd_shop, name)) for name in ("current_order_lines", "gold_full_refresh"))
+    assert stored(warehouse, tables.ORDER_LINES, *ORDERS.columns, STAMP) == lines
+    yearly = [(key and int(key), profit) for mart, key, _, profit in totals if mart == "year"]
     assert stored(warehouse, BY_YEAR.table) == rows(yearly)
     with stopped_after(0):
         backfill(dataset, warehouse)
@@ -170,12 +194,12 @@ def test_late_attributes_are_filled_in_and_known_ones_left_alone(warehouse, data
             product("P1", at(19), state="A", category="Least"),
         ],
     )
-    history.store_lines_as_loaded(dataset, warehouse)
+    versions.store_lines_as_loaded(dataset, warehouse)
     rest = [(2, "Then", "First"), (3, "Then", None), (4, "Now", "Least")]
     assert stored(warehouse, tables.LINES_AS_LOADED, "row_id", "country", "category") == [(1, None, "First"), *rest]
 
     masters = customer_master(dataset.raw(CUSTOMERS)), product_catalog(dataset.raw(PRODUCTS))
-    assert [history.fill_late_attributes(*masters, warehouse).count() for _ in range(2)] == [1, 0]
+    assert [versions.fill_late_attributes(*masters, warehouse).count() for _ in range(2)] == [1, 0]
     assert stored(warehouse, tables.LINES_AS_LOADED, "row_id", "country", "category") == [(1, "Now", "First"), *rest]
 
 

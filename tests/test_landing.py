@@ -21,6 +21,11 @@ INGESTS = {
     CUSTOMERS: bronze.bronze_customers_ingest,
     PRODUCTS: bronze.bronze_products_ingest,
 }
+STREAMED_INGESTS = {
+    ORDERS: streams.stream_ingest_order_files,
+    CUSTOMERS: streams.stream_ingest_customer_files,
+    PRODUCTS: streams.stream_ingest_product_files,
+}
 each_feed = pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 
 
@@ -127,13 +132,28 @@ def test_backslash_quoting_splits_lines_like_the_default_csv_reader(spark, tmp_p
     assert loaded.where(F.col("state").endswith('"')).count() > 0
 
 
-def test_streamed_files_keep_their_path_and_record_numbers(spark, any_shop):
+@each_feed
+def test_streamed_files_keep_their_path_and_record_numbers(spark, any_shop, feed):
     expected = [
         (file.path, number, *row.values())
-        for file in landed_files(any_shop, ORDERS)
+        for file in landed_files(any_shop, feed)
         for number, row in enumerate(file.raw_rows(), start=1)
     ]
-    assert rows(streams.stream_ingest_order_files(spark, any_shop)) == rows(expected)
+    assert rows(STREAMED_INGESTS[feed](spark, any_shop)) == rows(expected)
+
+
+def test_a_first_load_can_adopt_further_columns(spark, tmp_path):
+    files = [
+        '[{"Row ID": 1, "Weight": 2, "Gift Note": 7, "Boxes": 3}]',
+        '[{"Row ID": 2, "weight": 0.5, "Gift-Note": "none"}]',
+        '[{"Row ID": 3, "Größe": 1}]',
+        '[{"Row ID": 4, "File Path": "a"}]',
+        '[{"Row ID": 5, "Cut off":',
+    ]
+    loaded = bronze.ingest_orders_inferred_columns(spark, write_dataset(tmp_path, files={ORDERS: files}))
+    further = [("boxes", "bigint"), ("gift_note", "string"), ("weight", "double")]
+    assert loaded.dtypes == [*ORDERS.types.items(), *further, (STAMP, "timestamp")]
+    assert rows(loaded.select("row_id", *dict(further))) == [(1, 3, "7", 2.0), (2, None, "none", 0.5)]
 
 
 def test_reloading_appends_again_or_replaces_the_same_days(spark, any_shop):
@@ -188,7 +208,7 @@ def test_header_usage(spark, any_shop):
 def test_schema_drift(spark, any_shop):
     expected = []
     for file in all_files(any_shop):
-        for name in {*file.names, *file.feed.columns} if file.headers else ():
+        for name in {*file.names, *file.feed.columns} if file.headers or file.records else ():
             uses = file.names[name]
             if uses != 1 or name not in file.feed.columns:
                 finding = {0: "missing", 1: "unknown"}.get(uses, "clash")

@@ -84,8 +84,11 @@ def test_sub_categories_are_learned_from_training_names_only(spark, tmp_path):
 
 
 def test_profit_is_estimated_for_every_priced_line(spark, any_shop):
+    def use_of(line):
+        return "missing" if line["profit"] is None else "train" if line["row_id"] % 5 else "test"
+
     expected = [
-        (line["row_id"], "missing" if line["profit"] is None else "train" if line["row_id"] % 5 else "test", line["profit"])
+        (line["row_id"], use_of(line), line["profit"])
         for line in lines_of(any_shop)
         if all(line[name] is not None and math.isfinite(line[name]) for name in ("quantity", "price", "discount"))
     ]
@@ -146,13 +149,13 @@ def test_the_forecast_beats_repeating_the_year_before(spark, data_root):
 
 
 def test_the_backtest_does_not_see_the_months_that_it_predicts(spark, tmp_path):
-    def backtest(last_year_profit):
+    def backtest(last_profit):
         months = [(year, month) for year in range(2020, 2024) for month in range(1, 13)]
         orders = [
-            order(number, order_date=f"1/{month}/{year}", profit=last_year_profit if year == 2023 else str(100 + number))
+            order(number, order_date=f"1/{month}/{year}", profit=last_profit if year == 2023 else str(100 + number))
             for number, (year, month) in enumerate(months)
         ]
-        forecast = models.forecast_monthly_profit(spark, write_dataset(tmp_path / last_year_profit, orders))
+        forecast = models.forecast_monthly_profit(spark, write_dataset(tmp_path / last_profit, orders))
         return [row.predicted_profit for row in forecast.where("row_use = 'test'").orderBy("month_start").collect()]
 
     assert backtest("1") == backtest("9999") == pytest.approx(range(136, 148))

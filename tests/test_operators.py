@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, pairwise
 
 import pyarrow as pa
 import pytest
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import STAMP
 from tallyhouse.operators.baskets import frequent_pairs
 from tallyhouse.operators.components import component_roots
+from tallyhouse.operators.gaps import gaps
 from tallyhouse.operators.near_matches import within_one_edit
 from tallyhouse.operators.ranking import exact_percentiles, ranked
 from tallyhouse.operators.temporal import as_of
@@ -37,7 +38,8 @@ def frame(spark, records, *columns):
 
 def test_components_of_long_chains_hubs_and_random_links(spark, draw):
     nodes = [f"n{number:04d}" for number in range(3000)]
-    ordered_chain, scrambled_chain, spokes, rest = nodes[:500], draw.sample(nodes[500:1500], 1000), nodes[1500:2000], nodes[2000:]
+    ordered_chain, scrambled_chain = nodes[:500], draw.sample(nodes[500:1500], 1000)
+    spokes, rest = nodes[1500:2000], nodes[2000:]
     edges = [*zip(ordered_chain, ordered_chain[1:]), *zip(scrambled_chain, scrambled_chain[1:])]
     edges += [(spokes[-1], spoke) for spoke in spokes] + [tuple(draw.choices(rest, k=2)) for _ in range(600)]
     groups = {node: {node} for node in nodes}
@@ -98,10 +100,19 @@ def test_exact_percentiles(spark, draw):
 
 
 def test_ranking_across_slices_and_ties(spark, draw):
-    records = sorted(((number, draw.choice([7, 7, 7, draw.randint(-99, 99)])) for number in range(500)), key=lambda row: -row[1])
+    amounts = [draw.choice([7, 7, 7, draw.randint(-99, 99)]) for _ in range(500)]
+    records = sorted(enumerate(amounts), key=lambda row: -row[1])
     totals = accumulate(amount for _, amount in records)
-    expected = [(*record, place, float(total)) for place, (record, total) in enumerate(zip(records, totals), start=1)]
-    assert rows(ranked(frame(spark, records, "id", "amount"), [F.desc("amount"), F.asc("id")], "amount")) == rows(expected)
+    expected = [(*record, place, total) for place, (record, total) in enumerate(zip(records, totals), start=1)]
+    found = ranked(frame(spark, records, "id", "amount"), [F.desc("amount"), F.asc("id")], "amount")
+    assert rows(found) == rows(expected)
+
+
+def test_gaps_inside_and_across_blocks(spark, draw):
+    numbers = [*draw.choices(range(-150, 150), k=200), -(2**63), 2**63 - 1]
+    expected = [(one + 1, other - 1) for one, other in pairwise(sorted(numbers)) if other - one > 1]
+    records = [(number,) for number in [*numbers, None]]
+    assert rows(gaps(frame(spark, records, "id"), "id", block_bits=2)) == expected
 
 
 def test_as_of(spark, draw):
@@ -118,4 +129,5 @@ def test_as_of(spark, draw):
         if (known := [version for version in delivered[key] if version[0] <= stamp])
     ]
     questions = frame(spark, [*asked, *asked, (None, at(20))], "key", STAMP)
-    assert rows(as_of(questions, frame(spark, deliveries, "key", STAMP, "value"), "key", "known_since")) == rows(expected)
+    found = as_of(questions, frame(spark, deliveries, "key", STAMP, "value"), "key", "known_since")
+    assert rows(found) == rows(expected)

@@ -1,15 +1,38 @@
-"""Every query that SQL can state returns exactly what its statement returns."""
+"""Every query that SQL can state returns exactly what its statement returns, with a plan that scales."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse.queries import statements
 from tallyhouse.queries.index import all_queries
 from tests.comparing import assert_same, stated
+from tests.plans import assert_scales, plan_of
+
+DATASETS = ["shop", "odd_shop", "empty_shop"]
+
+
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """Start all selected queries side by side, since each alone would leave most cores idle."""
+
+    def run(name, folder):
+        result = all_queries()[name](spark, folder)
+        return plan_of(result), result.toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    cases = [(case["name"], case["dataset"]) for case in selected]
+    pool = ThreadPoolExecutor(5)
+    yield {(name, dataset): pool.submit(run, name, request.getfixturevalue(dataset)) for name, dataset in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", statements.names())
-def test_query_matches_its_statement(spark, any_shop, name):
-    assert_same(all_queries()[name](spark, any_shop), stated(any_shop, name))
+def test_query_matches_its_statement(runs, request, name, dataset):
+    plan, result = runs[name, dataset].result()
+    assert_same(result, stated(request.getfixturevalue(dataset), name))
+    assert_scales(plan)
 
 
 @pytest.mark.parametrize("name", statements.names())

@@ -59,10 +59,23 @@ def test_only_touched_parts_are_rewritten(spark, open_table):
 
     assert rows(table.read()) == [(1, "a", 1), (3, "moved", 45), (4, "again", 35), (5, "e", 16)]
     assert table.read(["0"]).inputFiles() == untouched
-    unused = [*(f"table_part={part}" for part in (1, 2, 3)), *(f"{version:08d}.json" for version in (1, 2, 3))]
+    # The last upsert kept no row of its part, which left a folder without rows.
+    (rowless,) = [write.name for write in local(table.location).glob("data/*") if not any(write.glob("table_part=*"))]
+    unused = [*(f"table_part={part}" for part in (1, 2, 3)), rowless, *(f"{number:08d}.json" for number in (1, 2, 3))]
     assert [local(path).name for path in table.unused_paths()] == unused
 
 
+def test_compacting_merges_the_folders_of_crowded_parts_only(spark, open_table):
+    table = open_table()
+    table.append(frame(spark, (0, "a", 15)), {"step": 1})
+    for number in range(3):
+        table.append(frame(spark, (number, "b", number)))
+    before, untouched = rows(table.read()), table.read(["1"]).inputFiles()
+    table.compact(max_folders=2)
+    assert open_table().contents.folder_counts() == {"0": 1, "1": 1}
+    assert (rows(table.read()), table.read(["1"]).inputFiles(), table.marks) == (before, untouched, {"step": 1})
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, open_table):
     open_table().replace(frame(spark, (1, "a", 1)), {"step": 1})
     failing = open_table().read().withColumn("s", F.raise_error("stopped").cast("string"))
@@ -95,7 +108,9 @@ small_tables = st.lists(
 
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)
 @given(small_tables, small_tables, st.sampled_from([1, 2]), st.booleans())
-@example([(1, "a", 10), (3, "c", 30), (None, "d", 4)], [(1, "a", None), (2, "b", 2), (2, "b", 3), (None, "d", 5)], 1, False)
+@example(
+    [(1, "a", 10), (3, "c", 30), (None, "d", 4)], [(1, "a", None), (2, "b", 2), (2, "b", 3), (None, "d", 5)], 1, False
+)
 @example([(4, "e", 1), (4, "f", 12)], [(4, "g", 9)], 1, False)
 @example([(5, "f", 1), (6, "f", 1)], [(5, "f", 2), (5, "f", 3), (6, "g", 1)], 1, False)
 @example([(1, None, 1), (1, "", 2)], [(1, None, 3)], 2, True)
@@ -108,14 +123,14 @@ def test_upsert_agrees_with_a_row_by_row_merge(spark, stored, batch, key_width,
     ambiguous = [row for row in batch if key(row) in stored_keys and arriving[key(row)] > 1]
     expected = [updates.get(key(row), row) for row in stored] + [row for row in batch if key(row) not in stored_keys]
 
-    table, keys, set_aside = Table(spark, scratch_folder(spark).uri, None, BY_TENS), SCHEMA.names[:key_width], []
+    table, keys, aside = Table(spark, scratch_folder(spark).uri, None, BY_TENS), SCHEMA.names[:key_width], []
     upsert(table, frame(spark, *stored), keys)
     if ambiguous:
         with pytest.raises(AmbiguousMatchError):
             upsert(table, frame(spark, *batch), keys, null_safe=null_safe)
         assert rows(table.read()) == rows(stored)
-    upsert(table, frame(spark, *batch), keys, null_safe=null_safe, set_aside=lambda extra: set_aside.extend(rows(extra)))
-    assert (rows(table.read()), set_aside) == (rows(expected), rows(ambiguous))
+    upsert(table, frame(spark, *batch), keys, null_safe=null_safe, set_aside=lambda extra: aside.extend(rows(extra)))
+    assert (rows(table.read()), aside) == (rows(expected), rows(ambiguous))
 
 
 def test_scratch_copies_lie_in_the_shared_folder_until_they_are_done_with(spark):
