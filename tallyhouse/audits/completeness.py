@@ -32,10 +32,9 @@ def keyless_matches(raw_orders: DataFrame) -> DataFrame:
     rejected = distinct_rows.groupBy(*ORDER_AND_PRODUCT).agg(
         F.count("*").alias("row_count"), sum_money("profit").alias("profit")
     )
-    affected_orders = keyless(raw_orders, ORDERS).select("order_id").distinct()
-    siblings = lookup(keyed(raw_orders, ORDERS), affected_orders, "order_id", "left_semi")
-    known_lines = siblings.groupBy(*ORDER_AND_PRODUCT).agg(F.min("row_id").alias("likely_row_id"))
-    known_orders = siblings.select("order_id").distinct().withColumn("order_is_known", F.lit(True))
+    accepted = keyed(raw_orders, ORDERS)
+    known_lines = accepted.groupBy(*ORDER_AND_PRODUCT).agg(F.min("row_id").alias("likely_row_id"))
+    known_orders = accepted.select("order_id").distinct().withColumn("order_is_known", F.lit(True))
 
     outcome = F.when(F.isnotnull("likely_row_id"), "known_line").when(F.col("order_is_known"), "missing_line")
     matched = lookup(rejected.join(known_lines, ORDER_AND_PRODUCT, "left"), known_orders, "order_id")

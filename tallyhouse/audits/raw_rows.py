@@ -11,6 +11,7 @@ from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.parsing import is_bad_amount, is_bad_date
 
 JOIN_KEYS = ("customer_id", "product_id", "order_id")
+SKETCH_MERGERS = 512
 
 
 def batch_counts(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -103,11 +104,17 @@ def hot_join_keys(raw_orders: DataFrame, share: float = 0.01) -> DataFrame:
     Frequent-item sketches replace a shuffle of all distinct ids by a few hundred kilobytes per task.
     Their error stays under 3.5 / size of the rows, and the size is chosen to make that less than a
     quarter of ``share``. Cutting at three quarters then keeps every id with the full share, and none
-    with less than half of it.
+    with less than half of it. The sketches are merged in two steps, so no task gets all those of a day.
     """
     listed, size = int(2 / share), int(32 / share)
-    sketches = (F.expr(f"approx_top_k({name}, {listed}, {size})").alias(name) for name in JOIN_KEYS)
-    days = raw_orders.groupBy(batch_day().alias("batch_day")).agg(F.count("*").alias("day_rows"), *sketches)
+    placed = raw_orders.withColumns({"batch_day": batch_day(), "merger": F.spark_partition_id() % SKETCH_MERGERS})
+    sketches = (F.expr(f"approx_top_k_accumulate({name}, {size})").alias(name) for name in JOIN_KEYS)
+    merged = placed.groupBy("batch_day", "merger").agg(F.count("*").alias("rows"), *sketches)
+    leaders = (
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {size}), {listed})").alias(name)
+        for name in JOIN_KEYS
+    )
+    days = merged.groupBy("batch_day").agg(F.sum("rows").alias("day_rows"), *leaders)
     tops = days.unpivot(["batch_day", "day_rows"], list(JOIN_KEYS), "column_name", "top")
     keys = tops.select("*", F.inline("top").alias("key_value", "row_estimate"))
     hot = keys.where(F.col("row_estimate") >= F.col("day_rows") * (0.75 * share))

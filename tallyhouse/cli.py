@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
-from tallyhouse.functions.days import run_stamp
+from tallyhouse.functions.days import loaded_between, run_stamp
 from tallyhouse.jobs import bronze, gold, silver, versions
 from tallyhouse.jobs.backfill import backfill
 from tallyhouse.jobs.end_to_end import landing_to_gold
@@ -230,22 +230,23 @@ def _backfill(run: Run) -> None:
     run.deliver(backfill(run.history, run.warehouse, run.arguments.first_day, run.arguments.last_day))
 
 
-@command("quarantine", *FROM_RAW)
+@command("quarantine", *FROM_RAW, "--first-day", "--last-day")
 def _quarantine(run: Run) -> None:
     """Part the raw order rows into passing and failing ones."""
-    quarantine_orders(run.history.raw(ORDERS), run.warehouse)
+    in_range = loaded_between(run.arguments.first_day, run.arguments.last_day)
+    quarantine_orders(run.history.raw(ORDERS).where(in_range), run.warehouse)
 
 
-@command("customer-history", *FROM_RAW)
+@command("customer-history", *FROM_RAW, "--first-day")
 def _customer_history(run: Run) -> None:
-    """Rebuild the dated customer versions."""
-    versions.store_customer_history(run.history, run.warehouse)
+    """Build the dated customer versions, or continue them from a day on."""
+    versions.store_customer_history(run.history, run.warehouse, run.arguments.first_day)
 
 
-@command("product-history", *FROM_RAW)
+@command("product-history", *FROM_RAW, "--first-day")
 def _product_history(run: Run) -> None:
-    """Rebuild the dated product versions."""
-    versions.store_product_history(run.history, run.warehouse)
+    """Build the dated product versions, or continue them from a day on."""
+    versions.store_product_history(run.history, run.warehouse, run.arguments.first_day)
 
 
 @command("customer-identities", *FROM_RAW)

@@ -24,9 +24,16 @@ def loaded_before(day: date) -> Column:
     return F.col(STAMP) < F.lit(datetime.combine(day, time.min, timezone.utc))
 
 
+def loaded_between(first_day: date | None, last_day: date | None) -> Column:
+    """True for the rows of a range of batch days, both ends included. None leaves that end open."""
+    not_early = ~loaded_before(first_day) if first_day else F.lit(True)
+    not_late = loaded_before(last_day + timedelta(days=1)) if last_day else F.lit(True)
+    return not_early & not_late
+
+
 def loaded_on(day: date) -> Column:
     """True for the rows of one batch day."""
-    return ~loaded_before(day) & loaded_before(day + timedelta(days=1))
+    return loaded_between(day, day)
 
 
 def whole_seconds(instant: ColumnOrName) -> Column:

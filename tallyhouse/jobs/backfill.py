@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import FEEDS, STAMP, Feed
-from tallyhouse.functions.days import batch_day, closing_time, loaded_before
+from tallyhouse.functions.days import batch_day, closing_time, loaded_between
 from tallyhouse.functions.money import or_zero, sum_money
 from tallyhouse.jobs import silver
 from tallyhouse.plans.marts import BY_YEAR, profit_by
@@ -19,6 +19,13 @@ from tallyhouse.sources.dataset import History
 from tallyhouse.storage.warehouse import BACKFILLED_DAYS, CUSTOMERS_MASTER, ORDER_LINES, PRODUCTS_MASTER, Warehouse
 
 LAST_DAY = "backfilled_through"
+MASTER_JOBS = {CUSTOMERS_MASTER: silver.load_customers, PRODUCTS_MASTER: silver.load_products}
+COUNTED_TABLES = {"customer_rows": CUSTOMERS_MASTER, "product_rows": PRODUCTS_MASTER, "line_count": ORDER_LINES}
+RECORD_TYPES = {"batch_day": "date", **dict.fromkeys(COUNTED_TABLES, "bigint"), "profit": "double"}
+
+
+class OutOfOrderError(ValueError):
+    """A batch day was to be replayed into tables that already hold a later one."""
 
 
 def backfill(
@@ -28,17 +35,14 @@ def backfill(
 
     Returns the lasting record of finished days, with the size of the tables after each. Every table
     saves the last day applied to it together with that day's rows, so a restart repeats no step, not
-    even within a day. Days up to the last finished one are skipped, since replaying them would put
-    older rows over newer ones.
+    even within a day. An unfinished day is refused once a later one has been applied, since replaying
+    it would put older rows over newer ones.
     """
+    finished = {row.batch_day for row in _finished_days(warehouse).collect()}
     for day in batch_days(history, first_day, last_day):
-        if _is_due(warehouse, BACKFILLED_DAYS, day):
+        if day not in finished:
             _replay(history, warehouse, day)
-    record = warehouse.table(BACKFILLED_DAYS)
-    if record.exists:
-        return record.read()
-    schema = "batch_day date, customer_rows bigint, product_rows bigint, line_count bigint, profit double"
-    return warehouse.spark.createDataFrame([], schema)
+    return _finished_days(warehouse)
 
 
 def batch_days(
@@ -46,21 +50,28 @@ def batch_days(
 ) -> list[date]:
     """The days of a range on which any of the feeds delivered, oldest first."""
     stamps = reduce(DataFrame.union, (history.raw(feed).select(STAMP) for feed in feeds))
-    if first_day:
-        stamps = stamps.where(~loaded_before(first_day))
-    if last_day:
-        stamps = stamps.where(loaded_before(last_day + timedelta(days=1)))
-    return sorted(day for (day,) in stamps.select(batch_day()).distinct().collect())
+    days = stamps.where(loaded_between(first_day, last_day)).select(batch_day()).distinct()
+    return sorted(day for (day,) in days.collect())
+
+
+def _finished_days(warehouse: Warehouse) -> DataFrame:
+    record = warehouse.table(BACKFILLED_DAYS)
+    if record.exists:
+        return record.read()
+    nulls = (F.lit(None).cast(kind).alias(name) for name, kind in RECORD_TYPES.items())
+    return warehouse.spark.range(0).select(*nulls)
 
 
 def _is_due(warehouse: Warehouse, table: str, day: date) -> bool:
-    return warehouse.table(table).marks.get(LAST_DAY, "") < day.isoformat()
+    applied = warehouse.table(table).marks.get(LAST_DAY, "")
+    if applied > day.isoformat():
+        raise OutOfOrderError(f"{table} already holds {applied}; replay {day} into a new warehouse")
+    return applied < day.isoformat()
 
 
 def _replay(history: History, warehouse: Warehouse, day: date) -> None:
     marks = {LAST_DAY: day.isoformat()}
-    master_jobs = {CUSTOMERS_MASTER: silver.load_customers, PRODUCTS_MASTER: silver.load_products}
-    due = [job for table, job in master_jobs.items() if _is_due(warehouse, table, day)]
+    due = [job for table, job in MASTER_JOBS.items() if _is_due(warehouse, table, day)]
     run_time = closing_time(day)
     run_together(warehouse.spark, *(partial(job, history, warehouse, day, run_time, marks=marks) for job in due))
 
@@ -72,7 +83,10 @@ def _replay(history: History, warehouse: Warehouse, day: date) -> None:
 
 
 def _table_sizes(warehouse: Warehouse, day: date) -> DataFrame:
-    counted = {"customer_rows": CUSTOMERS_MASTER, "product_rows": PRODUCTS_MASTER, "line_count": ORDER_LINES}
-    counts = [warehouse.table(table).read().agg(F.count("*")).scalar().alias(name) for name, table in counted.items()]
-    profit = warehouse.table(BY_YEAR.table).read().agg(or_zero(sum_money(BY_YEAR.measure)).alias("profit"))
-    return profit.select(F.lit(day).alias("batch_day"), *counts, "profit")
+    yearly = warehouse.table(BY_YEAR.table).read()
+    tagged = (warehouse.table(table).read().select(F.lit(1).alias(name)) for name, table in COUNTED_TABLES.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged, yearly).agg(
+        F.lit(day).alias("batch_day"),
+        *(F.count(name).alias(name) for name in COUNTED_TABLES),
+        or_zero(sum_money(BY_YEAR.measure)).alias("profit"),
+    )

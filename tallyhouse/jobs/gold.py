@@ -11,6 +11,7 @@ from tallyhouse.audits.reconciliation import mart_drift
 from tallyhouse.plans import reports
 from tallyhouse.plans.marts import BY_CUSTOMER, BY_YEAR, MARTS, Mart, mart_from_subtotals, profit_by, stacked, subtotals
 from tallyhouse.session import run_together
+from tallyhouse.storage.contents import Contents
 from tallyhouse.storage.scratch import materialize, materialized
 from tallyhouse.storage.upsert import upsert
 from tallyhouse.storage.warehouse import ENRICHED_ORDERS, Warehouse
@@ -52,17 +53,20 @@ def rebuild_marts(
 ) -> None:
     """Replace all four profit tables from the current lines, so that they agree and hold nothing stale.
 
-    The customer table takes its names from ``customers``, and has null names without it.
+    None is published before all four are written. The customer table takes its names from
+    ``customers``, and has null names without it.
     """
+    tables = {mart: warehouse.table(mart.table) for mart in MARTS}
 
-    def store(mart: Mart, totals: DataFrame) -> None:
+    def stage(mart: Mart, totals: DataFrame) -> Contents:
         rows = mart_from_subtotals(mart, totals, catalog)
         if mart is BY_CUSTOMER:
             rows = _with_names(rows, customers).select(mart.key, "customer_name", mart.measure, "line_count")
-        warehouse.table(mart.table).replace(rows)
+        return tables[mart].stage(rows)
 
     with materialized(subtotals(lines)) as totals:
-        run_together(warehouse.spark, *(partial(store, mart, totals) for mart in MARTS))
+        staged = run_together(warehouse.spark, *(partial(stage, mart, totals) for mart in MARTS))
+    run_together(warehouse.spark, *(partial(tables[mart].publish, rows) for mart, rows in zip(MARTS, staged)))
 
 
 def stored_marts(warehouse: Warehouse) -> DataFrame:

@@ -17,16 +17,21 @@ log = logging.getLogger(__name__)
 def quarantine_orders(raw_orders: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     """Store the failing rows with their reasons and the passing rows apart; returns the rows per reason.
 
-    Each table comes from its own scan of the raw rows, which is cheaper than caching all of them.
+    ``raw_orders`` holds whole batch days. They replace the same days in both tables, and other days
+    stay. Each table comes from its own scan of the raw rows, which is cheaper than caching all of them.
     """
     judged = with_broken_rules(raw_orders)
     failed, passed = warehouse.table(FAILED_ORDER_ROWS), warehouse.table(PASSED_ORDER_ROWS)
-    run_together(
+    failing, passing = run_together(
         warehouse.spark,
-        lambda: failed.replace(judged.where("reasons <> ''")),
-        lambda: passed.replace(judged.where("reasons = ''").drop("reasons")),
+        lambda: failed.stage(judged.where("reasons <> ''")),
+        lambda: passed.stage(judged.where("reasons = ''").drop("reasons")),
     )
-    reasons = failed.read().select(F.explode(F.split("reasons", ",")).alias("reason"))
+    days = failing.parts | passing.parts
+    failed.publish(failed.contents.outside(days) + failing)
+    passed.publish(passed.contents.outside(days) + passing)
+
+    reasons = failing.read().select(F.explode(F.split("reasons", ",")).alias("reason"))
     counts = dict(reasons.groupBy("reason").count().collect())
     log.info("quarantined order rows per reason: %s", counts)
     return counts

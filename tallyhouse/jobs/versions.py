@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.feeds import CUSTOMERS, ORDERS, PRODUCTS
-from tallyhouse.plans.history import customer_versions, filled_in, known_by_batch_day, late_arrivals, product_versions
+from tallyhouse.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feed
+from tallyhouse.functions.days import loaded_before
+from tallyhouse.plans.history import filled_in, known_by_batch_day, late_arrivals, master_versions
 from tallyhouse.plans.lines import current_lines
 from tallyhouse.sources.dataset import History
 from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.table import Table
 from tallyhouse.storage.upsert import upsert_unique
 from tallyhouse.storage.warehouse import CUSTOMER_HISTORY, LINES_AS_LOADED, PRODUCT_HISTORY, Warehouse
 
 
-def store_customer_history(history: History, warehouse: Warehouse) -> None:
-    """Rebuild the table of dated customer versions."""
-    warehouse.table(CUSTOMER_HISTORY).replace(customer_versions(history.raw(CUSTOMERS)))
+def store_customer_history(history: History, warehouse: Warehouse, first_day: date | None = None) -> None:
+    """Write the table of dated customer versions.
+
+    Most customers come again every day, so the raw history is far larger than its versions. If the
+    table covers the days before ``first_day``, pass that day to read only the raw rows from then on.
+    """
+    _store_versions(history, CUSTOMERS, warehouse.table(CUSTOMER_HISTORY), first_day)
 
 
-def store_product_history(history: History, warehouse: Warehouse) -> None:
-    """Rebuild the table of dated product versions."""
-    warehouse.table(PRODUCT_HISTORY).replace(product_versions(history.raw(PRODUCTS)))
+def store_product_history(history: History, warehouse: Warehouse, first_day: date | None = None) -> None:
+    """Like :func:`store_customer_history`, for each product in each of its states."""
+    _store_versions(history, PRODUCTS, warehouse.table(PRODUCT_HISTORY), first_day)
 
 
 def store_lines_as_loaded(history: History, warehouse: Warehouse) -> None:
@@ -38,3 +47,10 @@ def fill_late_attributes(customers: DataFrame, catalog: DataFrame, warehouse: Wa
     late = materialize(late_arrivals(table.read(), customers, catalog))
     upsert_unique(table, filled_in(late), ["batch_day", "row_id"])
     return late.select("row_id", "batch_day", "late_customer.*", "late_product.*")
+
+
+def _store_versions(history: History, feed: Feed, table: Table, first_day: date | None) -> None:
+    raw, earlier = history.raw(feed), None
+    if first_day and table.exists:
+        raw, earlier = raw.where(~loaded_before(first_day)), table.read().where(F.col("valid_from") < first_day)
+    table.replace(master_versions(raw, feed, earlier))

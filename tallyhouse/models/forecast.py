@@ -24,10 +24,11 @@ def forecast_profit(lines: DataFrame, catalog: DataFrame) -> Predictions:
 
     A category's profit is modelled as a linear trend times a seasonal shape. Single categories are
     noisy, so the shape comes from the whole shop, and each trend is averaged with the shop's growth.
-    That makes a forecast a weighted sum of the category's own past months, with the same few hundred
-    weights for all categories. The scores compare it with repeating the year before.
+    That makes a forecast a weighted sum of the category's own past months, with the same weights
+    for all categories. The scores compare it with repeating the year before.
     """
     monthly = materialize(monthly_cents(lines, catalog, "category"))
+    # One number per calendar month comes to this process, and at most 2 * 12 * 60 weights go back.
     shop = dict(monthly.groupBy("month").sum("cents").collect())
     last = max(shop, default=0)
     weights = pa.Table.from_pylist([*_weights(shop, last - YEAR), *_weights(shop, last)], WEIGHTS)

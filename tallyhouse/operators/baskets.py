@@ -57,8 +57,7 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, tile_size: int = TILE_
 
 def frequent_sets(contents: DataFrame, min_share: Fraction, min_baskets: int) -> DataFrame:
     """All sets of ``items`` that lie in enough ``baskets``, for items drawn from a short list such as labels."""
-    baskets = contents.distinct().groupBy("basket").agg(F.collect_set("item").alias("items"))
-    baskets = materialize(baskets.select("items"))
+    baskets = materialize(contents.groupBy("basket").agg(F.collect_set("item").alias("items")).drop("basket"))
     total = baskets.count()
     needed = max(min_baskets, math.ceil(total * min_share))
     if needed > total:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import CUSTOMERS, PRODUCTS, STAMP
+from tallyhouse.feeds import CUSTOMERS, PRODUCTS, STAMP, Feed
 from tallyhouse.functions.cleaning import or_not_available
 from tallyhouse.functions.days import batch_day
 from tallyhouse.operators.latest import latest
@@ -14,15 +14,18 @@ from tallyhouse.operators.temporal import as_of, dated_versions, valid_on_batch_
 from tallyhouse.plans.lines import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES
 from tallyhouse.plans.masters import clean_customers, clean_products, daily, keyed, one_per_product, state_order
 
+CLEANERS = {CUSTOMERS.name: clean_customers, PRODUCTS.name: clean_products}
 
-def customer_versions(raw_customers: DataFrame) -> DataFrame:
-    """One row per stretch of days over which a customer's cleaned attributes stayed the same."""
-    return dated_versions(clean_customers(daily(raw_customers, CUSTOMERS)), CUSTOMERS.key, CUSTOMERS.attributes)
 
+def master_versions(raw: DataFrame, feed: Feed, earlier: DataFrame | None = None) -> DataFrame:
+    """One row per stretch of days over which a customer, or a product in one state, stayed the same once cleaned.
 
-def product_versions(raw_products: DataFrame) -> DataFrame:
-    """One row per stretch of days over which a product's name, labels and price stayed the same in one state."""
-    return dated_versions(clean_products(daily(raw_products, PRODUCTS)), PRODUCTS.key, PRODUCTS.attributes)
+    ``earlier`` holds the versions that began before the first day of ``raw``, which are then continued.
+    """
+    days = CLEANERS[feed.name](daily(raw, feed)).select(*feed.columns, "batch_day")
+    if earlier is not None:
+        days = days.union(earlier.select(*feed.columns, "valid_from"))
+    return dated_versions(days, feed.key, feed.attributes)
 
 
 def known_at_load(lines: DataFrame, raw_customers: DataFrame, raw_products: DataFrame) -> DataFrame:

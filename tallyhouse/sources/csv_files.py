@@ -28,11 +28,11 @@ def decode(content: Column, width: int, quoting: Quoting = Quoting.DOUBLED) -> C
     text = F.make_valid_utf8(content.cast("string"))
     lines = F.array_remove(F.split(text, f"{BYTE_ORDER_MARK}|{LINE_BREAK}"), "")
     records = F.transform(F.slice(lines, 2, F.size(lines)), lambda line: split_record(line, width, quoting))
-    return F.struct(split_header(F.get(lines, 0)).alias("headers"), F.array_compact(records).alias("records"))
+    return F.struct(split_fields(F.get(lines, 0)).alias("headers"), F.array_compact(records).alias("records"))
 
 
-def split_header(line: Column) -> Column:
-    """All fields of a header line, unquoted. Their number is open, so Spark's CSV parser cannot be used."""
+def split_fields(line: Column) -> Column:
+    """All fields of a line, unquoted. Spark's CSV parser is faster, but must be told their number."""
     written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(COMMA_AND_FIELD), 1)
     return F.transform(
         written,
@@ -46,5 +46,9 @@ def split_record(line: Column, width: int, quoting: Quoting) -> Column:
     parsed = F.from_csv(line, ", ".join(f"{name} string" for name in positions), {"escape": quoting.value})
     # Going through a one-element array names the parsed line, so that it is parsed once and not per field.
     cells = F.transform(F.array(parsed), lambda fields: F.array(*(fields[name] for name in positions)))[0]
-    # Spark's file reader, which loaded the history, also skips lines that hold only blanks.
-    return cells if quoting is Quoting.DOUBLED else F.when(line.rlike(r"[^\x00-\x20]"), cells)
+    if quoting is Quoting.BACKSLASH:
+        # Spark's file reader, which loaded the history, also skips lines that hold only blanks.
+        return F.when(line.rlike(r"[^\x00-\x20]"), cells)
+    # Spark's parser loses some NUL characters.
+    exact = F.transform(F.slice(split_fields(line), 1, width), lambda cell: F.when(cell != "", cell))
+    return F.when(line.contains("\x00"), exact).otherwise(cells)

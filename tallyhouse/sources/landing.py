@@ -61,7 +61,8 @@ class LandingFolder:
     def split_files(self, feed: Feed, quoting: Quoting) -> SplitFiles:
         """A CSV feed's files, with the large ones read by many tasks through Spark's own CSV reader.
 
-        That reader also ends a line at a lone carriage return, and skips lines of only white space.
+        That reader also ends a line at a lone carriage return, skips lines of only white space, and
+        may drop NUL characters.
         """
         large = F.col("_metadata.file_size") > self.large_file_bytes
         file_path = self._below_root(_unescaped("_metadata.file_path")).alias("file_path")

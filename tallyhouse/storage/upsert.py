@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,10 +110,17 @@ def stored_matches(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def _matched_keys(table: Table, batch: DataFrame, keys: Sequence[str], null_safe: bool) -> DataFrame:
-    """The keys on both sides, with their ``new_rows`` and their stored ``parts``. Reads key columns only."""
-    stored = table.read().select(*keys, table.part.alias("parts"))
-    matched = lookup(stored, key_counts(batch, keys), keys, "inner", null_safe=null_safe)
-    return matched.groupBy(*keys, "new_rows").agg(F.collect_set("parts").alias("parts"))
+    """The keys on both sides, with their ``new_rows`` and their stored ``parts``.
+
+    Only key columns are read. Both sides meet in an aggregation rather than a join, so each task sends
+    on one row per key, however many rows have it.
+    """
+    stored = table.read().select(*keys, table.part.alias("part"))
+    both = stored.unionByName(batch.select(*keys), allowMissingColumns=True)
+    if not null_safe:
+        both = reduce(DataFrame.where, map(F.isnotnull, keys), both)
+    seen = both.groupBy(*keys).agg(F.count_if(F.isnull("part")).alias("new_rows"), F.collect_set("part").alias("parts"))
+    return seen.where("new_rows > 0 AND size(parts) > 0")
 
 
 def _refuse_repeated_matches(

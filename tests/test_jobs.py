@@ -8,14 +8,14 @@ import pytest
 from tallyhouse.feeds import CUSTOMERS, ORDERS, PRODUCTS, STAMP
 from tallyhouse.functions.days import loaded_before
 from tallyhouse.jobs import gold, silver, versions
-from tallyhouse.jobs.backfill import backfill
+from tallyhouse.jobs.backfill import OutOfOrderError, backfill
 from tallyhouse.jobs.incremental import refresh_customer_totals
 from tallyhouse.jobs.quarantine import quarantine_orders
 from tallyhouse.plans.lines import current_lines
 from tallyhouse.plans.marts import BY_CATEGORY, BY_CUSTOMER, BY_YEAR
 from tallyhouse.plans.masters import customer_master, product_catalog
 from tallyhouse.queries.index import all_queries
-from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.dataset import Dataset, Earlier
 from tallyhouse.storage import warehouse as tables
 from tallyhouse.storage.upsert import AmbiguousMatchError
 from tallyhouse.storage.warehouse import Warehouse
@@ -163,6 +163,26 @@ def test_a_backfill_goes_on_after_its_last_finished_day(spark, odd_shop, warehou
         backfill(dataset, warehouse)
 
 
+def test_a_backfill_refuses_to_put_an_older_day_over_a_newer_one(warehouse, dataset_of):
+    dataset = dataset_of(orders=[order(1, at(17)), order(1, profit="2")])
+    backfill(dataset, warehouse, first_day=MARCH_18)
+    with pytest.raises(OutOfOrderError, match="2024-03-17"):
+        backfill(dataset, warehouse)
+    assert stored(warehouse, tables.BACKFILLED_DAYS) == [(MARCH_18, 0, 0, 1, 2.0)]
+
+
+@pytest.mark.parametrize(
+    "store, name",
+    [(versions.store_customer_history, "customer_history"), (versions.store_product_history, "product_history")],
+)
+def test_continued_versions_equal_those_built_at_once(spark, odd_shop, warehouse, store, name):
+    dataset = Dataset(spark, odd_shop)
+    store(Earlier(dataset, MARCH_18), warehouse)
+    for _ in range(2):
+        store(dataset, warehouse, first_day=MARCH_18)
+        assert_same(warehouse.table(f"silver.{name}").read(), stated(odd_shop, name))
+
+
 @pytest.mark.parametrize("changes", [0, 1])
 def test_incremental_totals_survive_a_stop_and_repeated_rows(spark, odd_shop, warehouse, changes):
     orders, columns = Dataset(spark, odd_shop).raw(ORDERS), ["year", "customer_id", "line_count", "profit"]
@@ -210,3 +230,11 @@ def test_quarantined_and_passing_rows_make_up_the_input(spark, odd_shop, warehou
     assert rows(together) == rows(run_sql(odd_shop, "FROM bronze_orders"))
     rules = ["null_row_id", "bad_order_date", "bad_ship_date", "bad_profit"]
     assert counts == {rule: sum(rule in row[-1] for row in failed) for rule in rules}
+
+
+def test_checking_a_day_again_replaces_only_that_day(spark, warehouse):
+    for batch in ([order(1, at(17), profit="?"), order(2, at(17)), order(3, profit="?")], [order(3)]):
+        counts = quarantine_orders(spark.createDataFrame(raw_table(ORDERS, batch)), warehouse)
+    assert stored(warehouse, tables.FAILED_ORDER_ROWS, "row_id") == [(1,)]
+    assert stored(warehouse, tables.PASSED_ORDER_ROWS, "row_id") == [(2,), (3,)]
+    assert counts == {}
