@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.cleaning import or_not_available
 from tallyhouse.functions.days import month_number, month_start
 from tallyhouse.functions.money import from_cents, or_zero, sum_cents, sum_money, to_cents
-from tallyhouse.plans.lines import labelled
+from tallyhouse.plans.lines import labelled, with_year
 
 PERCENT_POINTS = (1, 25, 50, 75, 99)
 
@@ -141,7 +141,7 @@ def running_monthly(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _dated_and_labelled(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    return labelled(lines.withColumn("year", F.year("order_date")), catalog)
+    return labelled(with_year(lines), catalog)
 
 
 def _depth(levels: Sequence[str]) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
 from tallyhouse.functions.days import loaded_between, run_stamp
 from tallyhouse.jobs import bronze, gold, silver, versions
-from tallyhouse.jobs.backfill import backfill
+from tallyhouse.jobs.backfill import OutOfOrderError, backfill
 from tallyhouse.jobs.end_to_end import landing_to_gold
 from tallyhouse.jobs.identities import store_identities
 from tallyhouse.jobs.incremental import refresh_customer_totals
@@ -28,6 +28,9 @@ from tallyhouse.session import build_session
 from tallyhouse.sources.csv_files import Quoting
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.landing import LandingFolder
+from tallyhouse.storage.contents import SchemaMismatchError
+from tallyhouse.storage.table import ConcurrentWriteError
+from tallyhouse.storage.upsert import AmbiguousMatchError
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.bronze import accept_orders, ingest_files, watch_order_quality
 from tallyhouse.streaming.gold import maintain_category_profit
@@ -35,6 +38,8 @@ from tallyhouse.streaming.silver import join_same_day, maintain_customers, maint
 
 FEED_NAMES = {feed.name: feed for feed in FEEDS}
 MART_NAMES = {mart.name: mart for mart in MARTS}
+# The errors by which a job declines to change a table. Their message is all that an operator needs.
+REFUSALS = (AmbiguousMatchError, ConcurrentWriteError, FileNotFoundError, OutOfOrderError, SchemaMismatchError)
 
 
 def instant(text: str) -> datetime:
@@ -358,4 +363,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     function, _ = COMMANDS[arguments.command]
     spark = SparkSession.getActiveSession() or build_session(settings=dict(arguments.conf or ()))
-    function(Run(spark, arguments))
+    try:
+        function(Run(spark, arguments))
+    except REFUSALS as refusal:
+        raise SystemExit(f"tallyhouse {arguments.command}: {refusal}") from refusal

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import ORDERS, STAMP
-from tallyhouse.plans.lines import PRODUCT_ATTRIBUTES, labelled, typed
+from tallyhouse.plans.lines import PRODUCT_ATTRIBUTES, labelled, typed, with_year
 from tallyhouse.plans.masters import keyed
 from tallyhouse.plans.totals import as_movements, changed_lines, updated_totals
 from tallyhouse.storage.table import Table
@@ -58,7 +58,7 @@ class RunningTotals:
 
 def refresh_customer_totals(raw_orders: DataFrame, warehouse: Warehouse) -> None:
     """Apply raw order rows to the stored profit per year and customer, taking back what they replace."""
-    RunningTotals(warehouse.table(PROFIT_BY_YEAR_CUSTOMER), ["year", "customer_id"], _with_year).apply(raw_orders)
+    RunningTotals(warehouse.table(PROFIT_BY_YEAR_CUSTOMER), ["year", "customer_id"], with_year).apply(raw_orders)
 
 
 def refresh_category_totals(raw_orders: DataFrame, catalog: DataFrame, warehouse: Warehouse) -> None:
@@ -71,9 +71,5 @@ def refresh_category_totals(raw_orders: DataFrame, catalog: DataFrame, warehouse
     labels = table.companion("catalog")
     if not labels.exists:
         labels.replace(catalog.select("product_id", *PRODUCT_ATTRIBUTES))
-    totals = RunningTotals(table, ["year", "category"], lambda lines: labelled(_with_year(lines), labels.read()))
+    totals = RunningTotals(table, ["year", "category"], lambda lines: labelled(with_year(lines), labels.read()))
     totals.apply(raw_orders)
-
-
-def _with_year(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("year", F.year("order_date"))

@@ -55,6 +55,11 @@ def labelled(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     return joined.fillna(NOT_AVAILABLE, PRODUCT_ATTRIBUTES)
 
 
+def with_year(lines: DataFrame) -> DataFrame:
+    """Add the calendar ``year`` of the order date, which is null for a line without one."""
+    return lines.withColumn("year", F.year("order_date"))
+
+
 def stamped(rows: DataFrame, run_time: datetime | None) -> DataFrame:
     """Set the stamp to the time of the run that stores the rows."""
     return rows.withColumn(STAMP, F.lit(run_stamp(run_time)))

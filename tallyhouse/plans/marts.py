@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cleaning import NOT_AVAILABLE
 from tallyhouse.functions.money import from_cents, sum_cents, sum_money
-from tallyhouse.plans.lines import PRODUCT_ATTRIBUTES, labelled
+from tallyhouse.plans.lines import PRODUCT_ATTRIBUTES, labelled, with_year
 
 
 @dataclass(frozen=True)
@@ -40,12 +40,24 @@ def profit_by(mart: Mart, facts: DataFrame) -> DataFrame:
     Lines of unknown products are labelled 'NA' after summing. They therefore stay a row of their own,
     beside the row for known products that lack the label.
     """
-    names = [F.min("customer_name").alias("customer_name")] if mart is BY_CUSTOMER else []
-    groups = facts.withColumn("year", F.year("order_date")).groupBy(mart.key)
-    totals = groups.agg(*names, sum_money("profit").alias(mart.measure))
+    if mart is BY_CUSTOMER:
+        return customer_profit(facts).withColumnRenamed("profit", mart.measure)
+    totals = with_year(facts).groupBy(mart.key).agg(sum_money("profit").alias(mart.measure))
     return totals.fillna(NOT_AVAILABLE, mart.key) if mart.key in PRODUCT_ATTRIBUTES else totals
 
 
+def customer_profit(facts: DataFrame, *within: str) -> DataFrame:
+    """Profit per customer and ``within`` columns, under the least of the names that the lines carry.
+
+    Spark sorts its input to take the minimum of a text. So the lines are first summed per name, which
+    needs no sort, and the least name is chosen among those few sums.
+    """
+    per_name = facts.groupBy(*within, "customer_id", "customer_name").agg(sum_cents("profit").alias("cents"))
+    return per_name.groupBy(*within, "customer_id").agg(
+        F.min("customer_name").alias("customer_name"), from_cents(F.sum("cents")).alias("profit")
+    )
+
+
 def subtotals(lines: DataFrame) -> DataFrame:
     """Lines and cents per year, per customer and per product, in one pass; ``grain`` names a row's key.
 
@@ -53,7 +65,7 @@ def subtotals(lines: DataFrame) -> DataFrame:
     """
     grains = ["year", "customer_id", "product_id"]
     grain = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in grains))
-    groups = lines.withColumn("year", F.year("order_date")).groupingSets([[key] for key in grains], *grains)
+    groups = with_year(lines).groupingSets([[key] for key in grains], *grains)
     return groups.agg(grain.alias("grain"), F.count("*").alias("line_count"), sum_cents("profit").alias("cents"))
 
 

@@ -3,29 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.cleaning import or_not_available
 from tallyhouse.functions.money import sum_money
+from tallyhouse.plans.lines import with_year
+from tallyhouse.plans.marts import customer_profit
 
 
-def by_year(yearly_profit: DataFrame) -> DataFrame:
-    return yearly_profit.select("year", "profit_by_year").orderBy("year")
+def by_year(mart: DataFrame) -> DataFrame:
+    return mart.select("year", "profit_by_year").orderBy("year")
 
 
-def by_customer(customer_profit: DataFrame) -> DataFrame:
-    return customer_profit.select("customer_id", "customer_name", "profit_by_customer").orderBy("customer_id")
+def by_customer(mart: DataFrame) -> DataFrame:
+    return mart.select("customer_id", "customer_name", "profit_by_customer").orderBy("customer_id")
 
 
 def by_year_and_category(facts: DataFrame) -> DataFrame:
     """Unknown products and products without a category both show as 'NA', in rows of their own."""
-    totals = facts.groupBy(F.year("order_date").alias("year"), "category").agg(sum_money("profit").alias("profit"))
+    totals = with_year(facts).groupBy("year", "category").agg(sum_money("profit").alias("profit"))
     shown = totals.select("year", or_not_available("category").alias("product_category"), "profit")
     return shown.orderBy("year", "product_category")
 
 
 def by_year_and_customer(facts: DataFrame) -> DataFrame:
-    totals = facts.groupBy(F.year("order_date").alias("year"), "customer_id").agg(
-        F.min("customer_name").alias("customer_name"), sum_money("profit").alias("profit")
-    )
-    return totals.orderBy("year", "customer_id")
+    return customer_profit(with_year(facts), "year").orderBy("year", "customer_id")

@@ -29,12 +29,16 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# It warns with a stack trace whenever a path is a pattern, as that of a table with several folders is.
+NOISY_LOGGER = "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("tallyhouse").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    getattr(spark._jvm, "org.apache.logging.log4j.core.config.Configurator").setLevel(NOISY_LOGGER, "ERROR")
+    return spark
 
 
 def shuffle_width(spark: SparkSession) -> int:

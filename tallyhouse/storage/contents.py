@@ -59,7 +59,7 @@ class Contents:
         if not self.folders:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in self.columns)
             return f"SELECT {nulls} WHERE false"
-        any_folder = "{" + ",".join(self.folders) + "}"
+        any_folder = "{" + ",".join(self.folders) + "}" if len(self.folders) > 1 else self.folders[0]
         return f"SELECT * FROM parquet.{_quoted(f'{escape_glob(self.root)}/{any_folder}')}"
 
 

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup
@@ -20,8 +19,8 @@ from tallyhouse.storage.table import Marks, Table
 class AmbiguousMatchError(ValueError):
     """Several rows of a batch match the same stored row, so none of them can be said to replace it."""
 
-    def __init__(self, table: Table, keys: Sequence[str]):
-        super().__init__(f"several new rows match one row of {table.location} on {list(keys)}")
+    def __init__(self, table: Table, key: Row):
+        super().__init__(f"several new rows match a stored row of {table.location}, for example on {key.asDict()}")
 
 
 @dataclass(frozen=True)
@@ -63,7 +62,7 @@ def upsert(
             .first()
         )
         if ambiguous and set_aside is None:
-            raise AmbiguousMatchError(table, keys)
+            raise AmbiguousMatchError(table, matched.where("new_rows > 1").select(*keys).first())
 
         counted = lookup(batch, matched.drop("parts"), keys, null_safe=null_safe)
         rewritten = parts if table.is_partitioned else table.contents.parts
@@ -112,15 +111,12 @@ def stored_matches(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFr
 def _matched_keys(table: Table, batch: DataFrame, keys: Sequence[str], null_safe: bool) -> DataFrame:
     """The keys on both sides, with their ``new_rows`` and their stored ``parts``.
 
-    Only key columns are read. Both sides meet in an aggregation rather than a join, so each task sends
-    on one row per key, however many rows have it.
+    Only key columns are read, and both sides are reduced before they meet. The copies of a hot key
+    compress so well that Spark, which judges skew by bytes, would not split them.
     """
-    stored = table.read().select(*keys, table.part.alias("part"))
-    both = stored.unionByName(batch.select(*keys), allowMissingColumns=True)
-    if not null_safe:
-        both = reduce(DataFrame.where, map(F.isnotnull, keys), both)
-    seen = both.groupBy(*keys).agg(F.count_if(F.isnull("part")).alias("new_rows"), F.collect_set("part").alias("parts"))
-    return seen.where("new_rows > 0 AND size(parts) > 0")
+    stored = table.read().select(*keys, table.part.alias("part")).distinct()
+    matched = lookup(stored, key_counts(batch, keys), keys, "inner", null_safe=null_safe)
+    return matched.groupBy(*keys, "new_rows").agg(F.collect_list("part").alias("parts"))
 
 
 def _refuse_repeated_matches(
@@ -128,5 +124,7 @@ def _refuse_repeated_matches(
 ) -> None:
     # A sound batch repeats no key, and then the stored rows need not be read at all.
     repeated = key_counts(batch, keys).where("new_rows > 1")
-    if not repeated.isEmpty() and not lookup(stored, repeated, keys, "left_semi", null_safe=null_safe).isEmpty():
-        raise AmbiguousMatchError(table, keys)
+    if repeated.isEmpty():
+        return
+    if key := lookup(stored.select(*keys), repeated, keys, "left_semi", null_safe=null_safe).first():
+        raise AmbiguousMatchError(table, key)

@@ -23,7 +23,7 @@ def ingest_files(files: DataFrame, feed: Feed, warehouse: Warehouse, interval: s
     A refused file is listed in the quarantine and does not stop the stream.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: str) -> None:
         quarantine = warehouse.refused_files(feed)
         with cached(batch):
             append_once(warehouse.table(feed.streamed_table), raw_rows(batch), batch_id)
@@ -40,7 +40,7 @@ def accept_orders(raw_orders: DataFrame, warehouse: Warehouse, interval: str | N
     among the accepted rows of its own batch day.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: str) -> None:
         accepted, quarantine = warehouse.table(ACCEPTED_ORDER_ROWS), warehouse.table(KEYLESS_ORDER_ROWS)
         fresh = keyed(batch, ORDERS).distinct()
         if accepted.exists:
@@ -59,7 +59,7 @@ def accept_orders(raw_orders: DataFrame, warehouse: Warehouse, interval: str | N
 def watch_order_quality(raw_orders: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep hourly counts of order rows and their flaws. The state is one small row per hour."""
 
-    def handle(changed_hours: DataFrame, _batch_id: int) -> None:
+    def handle(changed_hours: DataFrame, _batch_id: str) -> None:
         upsert_unique(warehouse.table(HOURLY_QUALITY), changed_hours, ["window_start"])
 
     return start(hourly_quality(raw_orders), warehouse.table(HOURLY_QUALITY), handle, interval, "update")

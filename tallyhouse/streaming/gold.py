@@ -18,7 +18,7 @@ def maintain_category_profit(
     A replayed micro-batch changes no line and therefore no total.
     """
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, _batch_id: str) -> None:
         refresh_category_totals(batch, catalog, warehouse)
 
     return start(raw_orders, warehouse.table(PROFIT_BY_YEAR_CATEGORY), handle, interval)

@@ -15,26 +15,32 @@ LAST_BATCH = "last_micro_batch"
 def start(
     stream: DataFrame,
     target: Table,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, str], None],
     interval: str | None = None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Hand the micro-batches of a stream to ``handle``.
+    """Hand each micro-batch of a stream to ``handle``, with an id that it keeps if Spark replays it.
 
     With an ``interval`` such as '1 minute' the query runs until it is stopped; without, it ends after
     the data that is there now. Its checkpoint lies in the target's folder, so the two stay together.
     """
+
+    def handle_numbered(batch: DataFrame, number: int) -> None:
+        # A new checkpoint counts from 0 again, so the number alone could pass for an earlier batch.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(batch, f"{query_id}/{number}")
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_numbered).trigger(**trigger)
     return writer.option("checkpointLocation", f"{target.location}/checkpoint").start()
 
 
-def has_batch(table: Table, batch_id: int) -> bool:
-    """Whether the table was marked with this micro-batch before the stream was stopped."""
-    return table.marks.get(LAST_BATCH, -1) >= batch_id
+def has_batch(table: Table, batch_id: str) -> bool:
+    """Whether the table got this micro-batch before the stream was stopped. Spark replays only the last one."""
+    return table.marks.get(LAST_BATCH) == batch_id
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+def append_once(table: Table, rows: DataFrame, batch_id: str) -> None:
     """Append a micro-batch's rows, unless Spark is replaying a batch whose rows the table already has."""
     if not has_batch(table, batch_id):
         table.append(rows, {LAST_BATCH: batch_id})

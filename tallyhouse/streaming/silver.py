@@ -36,7 +36,7 @@ def maintain_customers(raw_customers: DataFrame, warehouse: Warehouse, interval:
     winner = F.max(version_of(raw_customers.columns, CUSTOMERS.key))
     winners = raw_customers.groupBy(*CUSTOMERS.key).agg(winner.alias("winner"), F.count("*").alias("deliveries"))
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, _batch_id: str) -> None:
         table = warehouse.table(LIVE_CUSTOMERS)
         with materialized(batch) as changed:
             (rejected,) = keyless(changed, CUSTOMERS).agg(F.max("deliveries")).first()
@@ -63,7 +63,7 @@ def maintain_order_lines(
         lambda: materialize(catalog.select("product_id", *PRODUCT_ATTRIBUTES)),
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: str) -> None:
         table = warehouse.table(LIVE_ORDER_LINES)
         if has_batch(table, batch_id):
             return
@@ -90,7 +90,7 @@ def join_same_day(
     orders = _one_side(raw_orders, ORDERS, last_needed="customer_id")
     customers = _one_side(raw_customers, CUSTOMERS, last_needed="country")
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, _batch_id: str) -> None:
         table = warehouse.table(SAME_DAY_ORDERS)
         days = table.parts_of(batch)
         day_orders, day_customers = run_together(

@@ -49,6 +49,8 @@ def test_one_call_fills_every_layer_and_can_be_repeated(spark, call, result_of,
         assert stored(warehouse, BY_CATEGORY.table) == [("Garden", 1.5), ("NA", -100.0), ("NA", 2.01), ("Studio", 1.5)]
     assert result_of("report year") == [(None, -97.99), (2023, 3.0)]
     assert rows(spark.sql(f"SELECT DISTINCT {STAMP} FROM silver.enriched_orders")) == [(at(21),)]
+    with pytest.raises(SystemExit, match="several new rows match.*'category': 'NA'"):
+        call("profit --mart category")
     layers = [table.name.partition(".")[0] for table in warehouse.tables()]
     assert [layers.count(layer) for layer in ("bronze", "silver", "gold")] == [3, 3, 4]
 
@@ -114,6 +116,11 @@ def test_the_options_of_a_load(call, landing, warehouse, tmp_path):
     assert rows(warehouse.raw(ORDERS).select("row_id", "tax_1", "tax_2")) == [(1, 2, 0.5)]
 
 
+def test_a_missing_table_is_named(call):
+    with pytest.raises(SystemExit, match="no table .*gold/profit_by_year"):
+        call("report year")
+
+
 def test_housekeeping(spark, call, warehouse, capsys):
     for number in (1, 2):
         warehouse.table("gold.numbers").replace(spark.range(number))

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import ORDERS, STAMP
 from tallyhouse.operators.latest import latest
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.queries import audits, silver
+from tallyhouse.queries import analytics, audits, silver
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.storage.warehouse import ORDER_LINES
-from tests.comparing import settings
+from tests.comparing import rows, settings
 from tests.plans import assert_scales, plan_of
 
 # Size limits scaled down, so that a few megabytes behave as terabytes do on a cluster.
@@ -78,6 +78,14 @@ def test_scattered_rows_are_written_by_many_tasks_but_not_by_all_into_every_part
     assert stored.count() == 20_000
 
 
+@pytest.mark.parametrize("query", [analytics.customer_profit_concentration, analytics.profit_by_resolved_customer])
+def test_a_result_built_in_steps_survives_the_loss_of_all_shuffle_output(spark, shop, query):
+    result, environment = query(spark, shop), spark._jsc.sc().env()
+    before = rows(result.collect())
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows(result.collect()) == before
+
+
 def test_the_plan_check_notices_what_does_not_scale(spark):
     numbers = spark.range(0, 10, 1, 2)
     for wasteful in (numbers.join(numbers.toDF("other")), numbers.select(F.rank().over(Window.orderBy("id")))):
