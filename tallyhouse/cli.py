@@ -109,6 +109,11 @@ class Run:
     def catalog(self) -> DataFrame:
         return product_catalog(self.history.raw(PRODUCTS))
 
+    def as_landed(self, feed: Feed) -> Feed:
+        """The feed with the header rule and the columns that the options ask for."""
+        feed = replace(feed, keep_digits=self.arguments.keep_digits)
+        return bronze.infer_columns(self.landing, feed) if self.arguments.infer_columns else feed
+
     def deliver(self, result: DataFrame) -> None:
         if self.arguments.output:
             result.write.parquet(self.arguments.output)
@@ -123,7 +128,7 @@ COMMANDS: dict[str, tuple[Callable[[Run], None], tuple[str, ...]]] = {}
 STORED = ("--warehouse", "--prefix")
 FROM_RAW = (*STORED, "--raw")
 DAILY = (*FROM_RAW, "--day", "--run-time")
-LOAD_MODES = ("--replace-days", "--backslash-quoting", "--infer-columns", "--keep-digits")
+FROM_FILES = (*STORED, "--landing", "--run-time", "--infer-columns", "--keep-digits")
 
 
 def command(name: str, *options: str) -> Callable:
@@ -136,21 +141,20 @@ def command(name: str, *options: str) -> Callable:
     return register
 
 
-@command("run", *STORED, "--landing", "--run-time")
+@command("run", *FROM_FILES)
 def _run(run: Run) -> None:
     """Go from the landed files through every layer to the four profit tables."""
-    landing_to_gold(run.landing, run.warehouse, run.arguments.run_time)
+    landing_to_gold(run.landing, run.warehouse, run.arguments.run_time, [run.as_landed(feed) for feed in FEEDS])
 
 
-@command("ingest", "feed", *STORED, "--landing", "--run-time", *LOAD_MODES)
+@command("ingest", "feed", *FROM_FILES, "--replace-days", "--backslash-quoting")
 def _ingest(run: Run) -> None:
     """Load one feed's landed files into its raw table."""
     given = run.arguments
-    feed = replace(FEED_NAMES[given.feed], keep_digits=given.keep_digits)
     bronze.ingest(
         run.landing,
         run.warehouse,
-        bronze.infer_columns(run.landing, feed) if given.infer_columns else feed,
+        run.as_landed(FEED_NAMES[given.feed]),
         run_time=given.run_time,
         replace_days=given.replace_days,
         quoting=Quoting.BACKSLASH if given.backslash_quoting else Quoting.DOUBLED,

@@ -1,5 +1,7 @@
 """Column expressions. All of them are built-in Spark functions, so no value passes through Python."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,3 +10,8 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def once(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(costly)``, with ``costly`` computed once however often it is used. A one-element array names it."""
+    return F.transform(F.array(costly), use)[0]

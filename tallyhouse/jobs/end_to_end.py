@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from tallyhouse.feeds import FEEDS
+from tallyhouse.feeds import FEEDS, Feed
 from tallyhouse.jobs.bronze import IngestReport, ingest
 from tallyhouse.jobs.gold import refresh_marts
 from tallyhouse.jobs.silver import LoadReport, full_load
@@ -15,15 +16,16 @@ from tallyhouse.storage.warehouse import Warehouse
 
 
 def landing_to_gold(
-    landing: Landing, warehouse: Warehouse, run_time: datetime | None = None
+    landing: Landing, warehouse: Warehouse, run_time: datetime | None = None, feeds: Sequence[Feed] = FEEDS
 ) -> list[IngestReport | LoadReport]:
     """Load the three feeds, rebuild the masters and the fact table, and refresh the four profit tables.
 
     Each layer reads the stored tables of the one before, so a failed run can be taken up at any layer.
     Refused files are reported and do not stop the run. Since the fact table is rebuilt whole, its totals
     replace those of an earlier run, and running again on the same files gives the same profit tables.
+    Pass ``feeds`` with further columns to give them to a new warehouse.
     """
-    loads = run_together(warehouse.spark, *(partial(ingest, landing, warehouse, feed) for feed in FEEDS))
+    loads = run_together(warehouse.spark, *(partial(ingest, landing, warehouse, feed) for feed in feeds))
     cleanups = full_load(warehouse, warehouse, run_time)
     refresh_marts(warehouse, replace=True)
     return [*loads, *cleanups]

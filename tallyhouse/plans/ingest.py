@@ -9,9 +9,11 @@ from tallyhouse.feeds import LINEAGE, STAMP, Feed
 from tallyhouse.functions.cleaning import escape_product_name
 from tallyhouse.functions.days import whole_seconds
 from tallyhouse.functions.headers import standard_name
+from tallyhouse.operators.lookup import lookup
 from tallyhouse.sources import csv_files, json_files, workbooks
 from tallyhouse.sources.csv_files import Quoting
 from tallyhouse.sources.landing import SplitFiles
+from tallyhouse.storage.scratch import materialize
 
 ACCEPTED = "accepted"
 UNREADABLE = "unreadable"
@@ -27,7 +29,7 @@ def screen(files: DataFrame, feed: Feed, quoting: Quoting = Quoting.DOUBLED, *,
     Missing columns are fine and become null. Without ``cells`` the records are only good for counting.
     """
     # A file with more headers than the table has columns is refused, so further cells are never needed.
-    width = len(feed.columns) if cells else 1
+    width = len(feed.columns) if cells else 0
     decoded = files.withColumn("decoded", _decode(feed, width, quoting)).select(*files.columns, "decoded.*")
     status = (
         F.when(F.isnull("headers"), UNREADABLE)
@@ -46,16 +48,20 @@ def unpack(files: DataFrame, feed: Feed, quoting: Quoting = Quoting.DOUBLED) ->
     """
     screened = _with_positions(screen(files, feed, quoting), feed)
     loadable = F.when(F.col("status") == ACCEPTED, F.col("records"))
-    return _as_records(screened.select("*", F.posexplode_outer(loadable).alias("offset", "cells")), feed, quoting)
+    rows = screened.select("*", F.posexplode_outer(loadable).alias("offset", "cells"))
+    if feed.extension == "csv":
+        rows = rows.withColumn("cells", csv_files.split_record(F.col("cells"), len(feed.columns), quoting))
+    return _as_records(rows, feed, quoting)
 
 
 def unpack_split(files: SplitFiles, feed: Feed, quoting: Quoting) -> DataFrame:
     """Like :func:`unpack`, for CSV files of any size. The records of the large ones are not numbered."""
     screened = _with_positions(screen(files.large_headers, feed), feed)
-    verdicts = screened.select("file_path", "landed_at", "status", "positions", F.lit(None).cast("int").alias("offset"))
+    # Once the verdicts are stored, Spark knows their size and can spare the records a shuffle.
+    verdicts = materialize(screened.select("file_path", "landed_at", "status", "positions"))
     accepted = F.col("status") == ACCEPTED
-    # One short row per large file: less than the file listing, which Spark holds in memory anyway.
-    records = files.large_records.join(F.broadcast(verdicts.where(accepted)), "file_path")
+    unnumbered = files.large_records.withColumn("offset", F.lit(None).cast("int"))
+    records = lookup(unnumbered, verdicts.where(accepted), "file_path", "inner")
     large = records.unionByName(verdicts.where(~accepted), allowMissingColumns=True)
     return unpack(files.small, feed, quoting).unionByName(_as_records(large, feed, quoting))
 
@@ -93,12 +99,13 @@ def _as_records(rows: DataFrame, feed: Feed, quoting: Quoting) -> DataFrame:
 def _decode(feed: Feed, width: int, quoting: Quoting) -> Column:
     content = F.col("content")
     if feed.extension == "csv":
-        return csv_files.decode(content, width, quoting)
+        return csv_files.decode(content, quoting)
     return (json_files if feed.extension == "json" else workbooks).decode(content, width)
 
 
 def _value(feed: Feed, name: str, cell: Column, quoting: Quoting) -> Column:
     if feed.extension == "json":
         return json_files.typed(cell, feed.types[name])
+    cell = F.when(cell != "", cell)
     # Backslash quoting leaves these names escaped by itself.
     return escape_product_name(cell) if name == "product_name" and quoting is Quoting.DOUBLED else cell

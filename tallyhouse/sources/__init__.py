@@ -1,7 +1,7 @@
 """Reading landed files and raw tables.
 
-Each file format has a ``decode`` function that turns a column of file contents into a column of
-:data:`DECODED_FILE` values. Null headers mean that the file is unreadable.
+Each file format has a ``decode`` function that turns a column of file contents into each file's
+``headers`` and ``records``. Null headers mean that the file is unreadable.
 """
 
 import pyarrow as pa

@@ -7,9 +7,11 @@ from enum import Enum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = r"\A\uFEFF"
-LINE_BREAK = r"\r?\n"
+from tallyhouse.functions import once
+
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 COMMA_AND_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+NOT_BLANK = r"[^\x00-\x20]"
 
 
 class Quoting(Enum):
@@ -23,32 +25,45 @@ class Quoting(Enum):
     BACKSLASH = "\\"
 
 
-def decode(content: Column, width: int, quoting: Quoting = Quoting.DOUBLED) -> Column:
-    """The headers of each file, and the first ``width`` fields of its other lines. Empty lines are skipped."""
-    text = F.make_valid_utf8(content.cast("string"))
-    lines = F.array_remove(F.split(text, f"{BYTE_ORDER_MARK}|{LINE_BREAK}"), "")
-    records = F.transform(F.slice(lines, 2, F.size(lines)), lambda line: split_record(line, width, quoting))
-    return F.struct(split_fields(F.get(lines, 0)).alias("headers"), F.array_compact(records).alias("records"))
+def decode(content: Column, quoting: Quoting = Quoting.DOUBLED) -> Column:
+    """The ``headers`` of each file, and its other non-empty lines as ``records`` for :func:`split_record`."""
+
+    def parted(lines: Column) -> Column:
+        records = F.slice(lines, 2, F.size(lines))
+        if quoting is Quoting.BACKSLASH:
+            # Spark's file reader, which loaded the history, also skips lines that hold only blanks.
+            records = F.filter(records, lambda line: line.rlike(NOT_BLANK))
+        return F.struct(_all_fields(F.get(lines, 0)).alias("headers"), records.alias("records"))
+
+    text = F.ltrim(F.make_valid_utf8(content.cast("string")), F.lit(BYTE_ORDER_MARK))
+    return once(F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), ""), parted)
+
+
+def split_record(line: Column, width: int, quoting: Quoting) -> Column:
+    """The fields of a line, of which only the first ``width`` are sure to be there. Empty ones may be null."""
+    positions = field_names(width)
+    parsed = F.from_csv(line, field_schema(width), {"escape": quoting.value})
+    # Most lines have no quotes, and splitting them is much faster than parsing them.
+    fields = F.when(~line.contains('"'), F.split(line, ","))
+    if quoting is Quoting.DOUBLED:
+        # Spark's parser loses some NUL characters.
+        fields = fields.when(line.contains("\x00"), _all_fields(line))
+    return fields.when(line.isNotNull(), once(parsed, lambda record: F.array(*(record[name] for name in positions))))
+
 
+def field_names(width: int) -> list[str]:
+    """Names for the first fields of a record, whose meaning differs from file to file."""
+    return [f"field_{position}" for position in range(width)]
 
-def split_fields(line: Column) -> Column:
+
+def field_schema(width: int) -> str:
+    return ", ".join(f"{name} string" for name in field_names(width))
+
+
+def _all_fields(line: Column) -> Column:
     """All fields of a line, unquoted. Spark's CSV parser is faster, but must be told their number."""
     written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(COMMA_AND_FIELD), 1)
     return F.transform(
         written,
-        lambda name: F.when(name.like('"%"'), F.regexp_replace(name, r'\A"|"\z|"(")', "$1")).otherwise(name),
+        lambda field: F.when(field.like('"%"'), F.regexp_replace(field, r'\A"|"\z|"(")', "$1")).otherwise(field),
     )
-
-
-def split_record(line: Column, width: int, quoting: Quoting) -> Column:
-    """The first ``width`` fields of a line; absent and empty ones are null."""
-    positions = [f"field_{position}" for position in range(width)]
-    parsed = F.from_csv(line, ", ".join(f"{name} string" for name in positions), {"escape": quoting.value})
-    # Going through a one-element array names the parsed line, so that it is parsed once and not per field.
-    cells = F.transform(F.array(parsed), lambda fields: F.array(*(fields[name] for name in positions)))[0]
-    if quoting is Quoting.BACKSLASH:
-        # Spark's file reader, which loaded the history, also skips lines that hold only blanks.
-        return F.when(line.rlike(r"[^\x00-\x20]"), cells)
-    # Spark's parser loses some NUL characters.
-    exact = F.transform(F.slice(split_fields(line), 1, width), lambda cell: F.when(cell != "", cell))
-    return F.when(line.contains("\x00"), exact).otherwise(cells)

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterable
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -21,6 +23,9 @@ from tallyhouse.sources.per_file import per_file
 NEXT_OBJECT_OR_FIELD = re.compile(r'\{|("(?:[^"\\]|\\.)*")\s*:\s*')
 SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
 
+# A string, null, or any other value as the bytes that it was written with, which sets it apart from strings.
+Value = str | bytes | None
+
 
 def decode(content: Column, width: int) -> Column:
     """The distinct field names of each file, and per object its cells for the first ``width`` of them."""
@@ -39,28 +44,31 @@ def typed(cell: Column, kind: str) -> Column:
     return F.when(cell.rlike(r"\A-?\d+\z" if kind == "bigint" else r"\A-?\d"), cell.try_cast(kind))
 
 
-def _tabulate(content: bytes, width: int) -> tuple[list[str], list[list[str | None]]] | None:
+def _tabulate(content: bytes, width: int) -> tuple[list[str], list[list[Value]]] | None:
     objects = _read_objects(content)
     if objects is None:
         return None
-    headers = list(dict.fromkeys(name for cells in objects for name in cells))
+    headers = list(dict.fromkeys(chain.from_iterable(objects)))
     wanted = headers[:width]
-    return headers, [[cells.get(name) for name in wanted] for cells in objects]
+    return headers, [_cells(map(item.get, wanted)) for item in objects]
 
 
-def _by_field(content: bytes) -> list[tuple[str, list[str | None]]] | None:
+def _by_field(content: bytes) -> list[tuple[str, list[Value]]] | None:
     objects = _read_objects(content)
     if objects is None:
         return None
-    columns: dict[str, list[str | None]] = {}
-    for cells in objects:
-        for name, cell in cells.items():
-            columns.setdefault(name, []).append(cell)
-    return list(columns.items())
+    columns: dict[str, list[Value]] = {}
+    for item in objects:
+        for name, value in item.items():
+            columns.setdefault(name, []).append(value)
+    return [(name, _cells(values)) for name, values in columns.items()]
+
 
+def _cells(values: Iterable[Value]) -> list[Value]:
+    return ['"' + value if type(value) is str else value for value in values]
 
-def _read_objects(content: bytes) -> list[dict[str, str | None]] | None:
-    # Numbers are handed over as bytes, which keeps their spelling and sets them apart from strings.
+
+def _read_objects(content: bytes) -> list[dict[str, Value]] | None:
     decoder = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse_constant)
     try:
         text = content.decode("utf-8-sig", "replace")
@@ -69,18 +77,15 @@ def _read_objects(content: bytes) -> list[dict[str, str | None]] | None:
         return None
     if not isinstance(objects, list) or not all(isinstance(item, dict) for item in objects):
         return None
-    kinds = {type(value) for item in objects for value in item.values()}
+    kinds = set(map(type, chain.from_iterable(map(dict.values, objects))))
     if kinds & {bool, list, dict} or SURROGATE_ESCAPE.search(text):
         return _read_field_by_field(text, decoder)
-    return [
-        {name: '"' + value if type(value) is str else value and value.decode() for name, value in item.items()}
-        for item in objects
-    ]
+    return objects
 
 
-def _read_field_by_field(text: str, decoder: json.JSONDecoder) -> list[dict[str, str | None]]:
+def _read_field_by_field(text: str, decoder: json.JSONDecoder) -> list[dict[str, Value]]:
     """The slower way through a valid file, which keeps nested values as written and mends broken escapes."""
-    objects: list[dict[str, str | None]] = []
+    objects: list[dict[str, Value]] = []
     position = 0
     while found := NEXT_OBJECT_OR_FIELD.search(text, position):
         position = found.end()
@@ -88,8 +93,9 @@ def _read_field_by_field(text: str, decoder: json.JSONDecoder) -> list[dict[str,
             objects.append({})
             continue
         value, position = decoder.raw_decode(text, position)
-        cell = '"' + _encodable(value) if isinstance(value, str) else text[found.end() : position]
-        objects[-1][_encodable(json.loads(found[1]))] = None if value is None else cell
+        if value is not None:
+            value = _encodable(value) if isinstance(value, str) else text[found.end() : position].encode()
+        objects[-1][_encodable(json.loads(found[1]))] = value
     return objects
 
 

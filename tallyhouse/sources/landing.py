@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import Feed
 from tallyhouse.functions import ColumnOrName
-from tallyhouse.sources.csv_files import Quoting
+from tallyhouse.sources.csv_files import Quoting, field_names, field_schema
 from tallyhouse.storage.files import STREAM_OPTIONS, Folder, escape_glob
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
-LARGE_FILE_BYTES = 128 * 2**20
+LARGE_FILE_BYTES = 16 * 2**20
 
 
 class Landing(Protocol):
@@ -74,10 +74,10 @@ class LandingFolder:
             .groupBy("file_path", "landed_at")
             .agg(F.min_by("value", "position").cast("binary").alias("content"))
         )
-        positions = [f"field_{position}" for position in range(len(feed.columns))]
-        reader = self.spark.read.schema(", ".join(f"{name} string" for name in positions))
+        width = len(feed.columns)
+        reader = self.spark.read.schema(field_schema(width))
         fields = reader.load(format="csv", header=True, escape=quoting.value, **self._location(feed))
-        records = fields.where(large).select(file_path, F.array(*positions).alias("cells"))
+        records = fields.where(large).select(file_path, F.array(*field_names(width)).alias("cells"))
         return SplitFiles(self._whole_files(feed, F.col("length") <= self.large_file_bytes), headers, records)
 
     def _whole_files(self, feed: Feed, wanted: Column) -> DataFrame:

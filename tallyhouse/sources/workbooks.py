@@ -70,35 +70,40 @@ def _locate_parts(archive: zipfile.ZipFile) -> tuple[str, str | None]:
 
 
 def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
-    """The elements of one name, each freed after use so that a large sheet is never held as a tree."""
+    """The elements of one name in any namespace, each freed after use so that a sheet is never held as a tree."""
+    qualified = "}" + name
     with archive.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if _local_name(element) == name:
+            if element.tag.endswith(qualified) or element.tag == name:
                 yield element
                 element.clear()
 
 
 def _cells(row: ElementTree.Element, strings: list[str]) -> dict[int, str]:
     """The non-empty cells of a row by column number. A cell without an address follows the one before it."""
+    stored_tag, inline_tag = _namespace(row) + "v", _namespace(row) + "is"
     values, column = {}, -1
     for cell in row:
         letters = COLUMN_LETTERS.match(cell.get("r", ""))
         column = _column_number(letters[0]) if letters else column + 1
-        for child in cell:
-            name = _local_name(child)
-            value = _text(child) if name == "is" else child.text if name == "v" else None
-            if value and name == "v" and cell.get("t") == "s":
-                value = strings[int(value)]
-            if value:
-                values[column] = value
+        inline = cell.find(inline_tag)
+        value = cell.findtext(stored_tag) if inline is None else _text(inline)
+        if value and cell.get("t") == "s":
+            value = strings[int(value)]
+        if value:
+            values[column] = value
     return values
 
 
 def _text(item: ElementTree.Element) -> str:
     """A string's text, joined over its formatted runs and without phonetic guides."""
-    pieces = (piece for child in item for piece in (child if _local_name(child) == "r" else [child]))
-    text = "".join(piece.text or "" for piece in pieces if _local_name(piece) == "t")
-    return ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
+    namespace = _namespace(item)
+    text = "".join([run.findtext(namespace + "t", "") for run in (item, *item.findall(namespace + "r"))])
+    return ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
+
+
+def _namespace(element: ElementTree.Element) -> str:
+    return element.tag[: element.tag.rfind("}") + 1]
 
 
 def _column_number(letters: str) -> int:
@@ -106,7 +111,3 @@ def _column_number(letters: str) -> int:
     for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number - 1
-
-
-def _local_name(element: ElementTree.Element) -> str:
-    return element.tag.rpartition("}")[2]

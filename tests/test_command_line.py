@@ -10,7 +10,7 @@ from tallyhouse.feeds import CUSTOMERS, ORDERS, PRODUCTS, STAMP
 from tallyhouse.plans.marts import BY_CATEGORY, BY_YEAR
 from tallyhouse.queries.index import all_queries
 from tallyhouse.storage import warehouse as tables
-from tests.builders import at, customer, order, product, write_dataset, write_landing_folder
+from tests.builders import at, customer, order, product, workbook, write_dataset, write_landing_folder
 from tests.comparing import rows, stored
 from tests.odd_files import GOOD_CUSTOMERS, GOOD_ORDERS, GOOD_PRODUCTS
 
@@ -116,6 +116,18 @@ def test_the_options_of_a_load(call, landing, warehouse, tmp_path):
     assert rows(warehouse.raw(ORDERS).select("row_id", "tax_1", "tax_2")) == [(1, 2, 0.5)]
 
 
+def test_inferred_columns_reach_the_masters_and_the_fact_table(call, warehouse, tmp_path):
+    files = {
+        "order/a.json": '[{"Row ID": 1, "Customer ID": "C1", "Product ID": "P1", "Profit": 2, "Sales": 9.5}]',
+        "customer/a.xlsx": workbook([["Customer ID", "Postal Code"], ["C1", 1234]]),
+        "product/a.csv": "Product ID,Category,Price per box\nP1,Garden,3",
+    }
+    call(f"run --landing {write_landing_folder(tmp_path / 'wider', files)} --infer-columns")
+    assert stored(warehouse, tables.CUSTOMERS_MASTER, "postal_code") == [("1234",)]
+    assert stored(warehouse, tables.PRODUCTS_MASTER, "price_per_box") == [("3",)]
+    assert stored(warehouse, tables.ENRICHED_ORDERS, "category", "sales") == [("Garden", 9.5)]
+
+
 def test_a_missing_table_is_named(call):
     with pytest.raises(SystemExit, match="no table .*gold/profit_by_year"):
         call("report year")
