@@ -47,11 +47,9 @@ def exact_percentiles(rows: DataFrame, key: str, value: str, percents: Mapping[s
     the bands that hold a wanted position are looked into. A window therefore sees one row per band of a
     key, or at most :data:`BAND_WIDTH` rows of one band.
     """
-    histogram = rows.groupBy(key, value).agg(F.count("*").alias("rows"))
-    banded = histogram.withColumn("band", F.floor(F.col(value) / BAND_WIDTH))
-
+    banded = rows.withColumn("band", F.floor(F.col(value) / BAND_WIDTH))
     of_key = Window.partitionBy(key)
-    bands = banded.groupBy(key, "band").agg(F.sum("rows").alias("band_rows"))
+    bands = banded.groupBy(key, "band").agg(F.count("*").alias("band_rows"))
     bands = bands.withColumns(
         {
             "all_rows": F.sum("band_rows").over(of_key),
@@ -63,7 +61,8 @@ def exact_percentiles(rows: DataFrame, key: str, value: str, percents: Mapping[s
         ~reaches(before, all_rows, percent) & reaches(before + F.col("band_rows"), all_rows, percent)
         for percent in percents.values()
     ]
-    inside = banded.join(bands.where(F.array_contains(F.array(*holds), True)), [key, "band"])
+    histogram = banded.groupBy(key, "band", value).agg(F.count("*").alias("rows"))
+    inside = histogram.join(bands.where(F.array_contains(F.array(*holds), True)), [key, "band"])
 
     placed = inside.withColumn("so_far", before + F.sum("rows").over(Window.partitionBy(key, "band").orderBy(value)))
     return placed.groupBy(key).agg(

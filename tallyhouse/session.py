@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where a master is too large to broadcast but each of its partitions is small, this spares sorting the lines.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Landed files are mostly a few kilobytes. At the default cost of 4 MB each, a task would get only 32.
     "spark.sql.files.openCostInBytes": str(256 * 2**10),
     # The default INT96 timestamps carry no statistics, so filters on the load stamp could skip nothing.

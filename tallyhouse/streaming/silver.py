@@ -92,12 +92,15 @@ def join_same_day(
 
     def handle(batch: DataFrame, _batch_id: str) -> None:
         table = warehouse.table(SAME_DAY_ORDERS)
-        days = table.parts_of(batch)
-        day_orders, day_customers = run_together(
-            warehouse.spark,
-            lambda: _latest_of_days(table, ORDERS, batch, days),
-            lambda: _latest_of_days(table, CUSTOMERS, batch, days),
-        )
+        # At most two rows per calendar day.
+        touched = batch.select("feed", table.part).distinct().collect()
+
+        def merge(feed: Feed) -> DataFrame:
+            side = table.companion(feed.name, BY_LOAD_DAY)
+            _keep_latest(side, feed, batch, [day for name, day in touched if name == feed.name])
+            return side.read({day for _, day in touched})
+
+        day_orders, day_customers = run_together(warehouse.spark, lambda: merge(ORDERS), lambda: merge(CUSTOMERS))
         names = day_customers.select(
             "batch_day", "customer_id", clean_customer_name("customer_name").alias("customer_name"), "country"
         )
@@ -111,17 +114,18 @@ def join_same_day(
 def _one_side(raw: DataFrame, feed: Feed, last_needed: str) -> DataFrame:
     """A feed's rows as one column. Ties go by table order, so columns after the last needed one decide nothing."""
     needed = feed.columns[: feed.columns.index(last_needed) + 1]
-    return keyed(raw, feed).select(F.struct(*needed, STAMP).alias(feed.name), batch_day().alias("batch_day"))
+    return keyed(raw, feed).select(
+        F.lit(feed.name).alias("feed"), batch_day().alias("batch_day"), F.struct(*needed, STAMP).alias(feed.name)
+    )
 
 
-def _latest_of_days(target: Table, feed: Feed, batch: DataFrame, days: list[str]) -> DataFrame:
-    """Merge one side of a micro-batch into that side's stored daily rows, and return those of ``days``."""
-    stored = target.companion(feed.name, BY_LOAD_DAY)
+def _keep_latest(side: Table, feed: Feed, batch: DataFrame, days: list[str]) -> None:
+    """Merge a feed's rows in a micro-batch, which belong to ``days``, into the stored latest rows of each day."""
     rows = batch.select(f"{feed.name}.*")
-    if stored.exists:
-        rows = rows.unionByName(stored.read(days).drop("batch_day"))
-    stored.replace_parts(daily(rows, feed))
-    return stored.read(days)
+    if not side.exists:
+        side.replace(daily(rows, feed))
+    elif days:
+        side.replace_parts(daily(rows.unionByName(side.read(days).drop("batch_day")), feed))
 
 
 def _log_rejected(table: Table) -> None:
