@@ -48,7 +48,7 @@ def backfill(
 def batch_days(
     history: History, first_day: date | None = None, last_day: date | None = None, feeds: Sequence[Feed] = FEEDS
 ) -> list[date]:
-    """The days of a range on which any of the feeds delivered, oldest first."""
+    """The calendar days of a range on which any of the feeds delivered, oldest first. Reads only the stamps."""
     stamps = reduce(DataFrame.union, (history.raw(feed).select(STAMP) for feed in feeds))
     days = stamps.where(loaded_between(first_day, last_day)).select(batch_day()).distinct()
     return sorted(day for (day,) in days.collect())

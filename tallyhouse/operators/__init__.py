@@ -1 +1 @@
-"""General DataFrame operators that know nothing about the shop and stay parallel when one key is hot."""
+"""General DataFrame operators, tied to no particular table, that stay parallel when one key is hot."""

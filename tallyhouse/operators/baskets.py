@@ -33,6 +33,7 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, tile_size: int = TILE_
     in_small = lookup(contents, large_sizes, "basket", "left_anti")
     in_large = lookup(contents, large_sizes, "basket", "inner")
 
+    # Spark keeps only the leading ranks of each task before this window's shuffle, so a hot item is no burden.
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     held_back = in_large.withColumn("rank", F.row_number().over(largest_first)).where(F.col("rank") < min_baskets)
     items = materialize(

@@ -44,7 +44,7 @@ def as_of(rows: DataFrame, deliveries: DataFrame, key: str, stamp_name: str) ->
 
     A range join would compare each row with all deliveries of its key, and a window over the key would
     give a hot key's rows to one task. Here a window holds the distinct stamps of one key on one day,
-    and starts from what the days before have carried over.
+    which loads give in whole seconds, and starts from what the days before have carried over.
     """
     details = [name for name in deliveries.columns if name not in (key, STAMP)]
     events = deliveries.select(key, STAMP, F.struct(F.col(STAMP).alias(stamp_name), *details).alias("known"))

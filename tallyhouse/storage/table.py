@@ -94,7 +94,7 @@ class Table:
         return F.expr(self._partitioning.expression).cast("string") if self._partitioning else F.lit("")
 
     def parts_of(self, rows: DataFrame) -> list[str]:
-        """The distinct parts that these rows belong to."""
+        """The distinct parts that these rows belong to: calendar days, or a fixed number of id ranges."""
         return [part for (part,) in rows.select(self.part).distinct().collect()]
 
     def companion(self, name: str, partitioning: Partitioning | None = None) -> Table:
