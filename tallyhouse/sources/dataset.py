@@ -40,8 +40,9 @@ class Dataset:
         return self._read(f"bronze_{feed.name}", feed.schema, streaming=True)
 
     def files(self, feed: Feed) -> DataFrame:
-        """The landed files, evenly spread. Packed, they are so small that a scan would get too few tasks."""
-        return self._files(feed, streaming=False).hint("rebalance", "file_path")
+        """The landed files. Decoding costs far more than reading, so they are spread if the scan leaves cores idle."""
+        files, cores = self._files(feed, streaming=False), self.spark.sparkContext.defaultParallelism
+        return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_path")
 
     def file_stream(self, feed: Feed) -> DataFrame:
         return self._files(feed, streaming=True)
