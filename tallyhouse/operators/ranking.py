@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.literals import number_array
 from tallyhouse.storage.scratch import materialize
 
 BAND_WIDTH = 4096
@@ -23,15 +23,17 @@ def ranked(rows: DataFrame, order: Sequence[Column], *amounts: str) -> DataFrame
     """
     sliced = materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
     sums = {"place": F.count("*"), **{f"running_{amount}": F.sum(amount) for amount in amounts}}
-    # One row per shuffle partition, which bounds both the collect and the broadcast.
-    slices = sliced.groupBy("slice").agg(*(total.alias(name) for name, total in sums.items())).toArrow()
-    slices = slices.sort_by("slice")
-    before = {name: pc.subtract(pc.cumulative_sum(slices[name]), slices[name]) for name in sums}
-    offsets = rows.sparkSession.createDataFrame(pa.table({"slice": slices["slice"], **before}))
+    totals = sliced.groupBy("slice").agg(*(total.alias(name) for name, total in sums.items()))
+    # One row per shuffle partition, which bounds the collect.
+    slices = {row["slice"]: row for row in totals.collect()}
+
+    def before(name: str) -> Column:
+        sizes = (slices[number][name] if number in slices else 0 for number in range(max(slices, default=0)))
+        return number_array(accumulate(sizes, initial=0), dict(totals.dtypes)[name])[F.col("slice")]
 
     so_far = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = ((F.col(name) + total.over(so_far)).alias(name) for name, total in sums.items())
-    return sliced.join(F.broadcast(offsets), "slice").select(*rows.columns, *running)
+    running = ((before(name) + total.over(so_far)).alias(name) for name, total in sums.items())
+    return sliced.select(*rows.columns, *running)
 
 
 def reaches(rows_so_far: Column, all_rows: Column, percent: int) -> Column:
