@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import as_column, let, lines, spare_names, stripped, text_digest
+from tallyhouse.functions import as_column, once
+from tallyhouse.llm.columns import lines, spare_names, stripped, text_digest
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.storage.scratch import materialize, materialized
 
@@ -48,7 +49,7 @@ def drop_boilerplate(pages: DataFrame, host: Column | str, max_ratio: float = 0.
 
     marked = lookup(pages.withColumn(page, page_key).drop("n_lines_dropped"), losses, page)
     results = {
-        "text": F.when(F.col(dropped).isNull(), F.col("text")).otherwise(let(lines("text"), remaining)),
+        "text": F.when(F.col(dropped).isNull(), F.col("text")).otherwise(once(lines("text"), remaining)),
         "n_lines_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
     }
     return marked.withColumns(results).drop(page, dropped)

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import as_column
+
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
-def as_column(column: Column | str) -> Column:
-    return F.col(column) if isinstance(column, str) else column
-
-
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(as_column(text).cast("string"), F.lit(""))
 
@@ -49,15 +45,6 @@ def text_digest(text: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(or_empty(text), 256), 1, 32))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once a row.
-
-    Spark computes an expression anew each time a lambda reaches it, which would make a lookup in the
-    words or lines of a text cost as much as splitting the text.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def spare_names(frame: DataFrame, *wanted: str) -> list[str]:
     """Names for helper columns that no column of the frame has or ends in."""
     suffix = "_"

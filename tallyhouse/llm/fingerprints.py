@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import as_column, once
 from tallyhouse.llm.arrays import offsets_of, owners, pack_lists, runs, scramble, unpack_lists
-from tallyhouse.llm.columns import as_column, let, or_empty, stripped
+from tallyhouse.llm.columns import or_empty, stripped
 
 ROWS = 3
 WIDTH = 8
@@ -109,7 +110,7 @@ def paragraphs_with_digests(text: Column | str, digests: Column | str, separator
         # Sorting puts each wanted digest just before its paragraph, which spares comparing all with all.
         wanted = F.transform(as_column(digests), lambda digest: entry(digest, F.lit(-1)))
         present = F.transform(all_paragraphs, lambda paragraph, place: entry(F.xxhash64(paragraph), place))
-        matches = let(
+        matches = once(
             F.sort_array(F.concat(wanted, present)),
             lambda merged: F.filter(
                 merged, lambda one, at: (one["place"] >= 0) & (one["digest"] == F.get(merged, at - 1)["digest"])
@@ -117,7 +118,7 @@ def paragraphs_with_digests(text: Column | str, digests: Column | str, separator
         )
         return F.transform(F.sort_array(matches["place"]), lambda place: all_paragraphs[place])
 
-    return let(paragraphs(text, separator), chosen)
+    return once(paragraphs(text, separator), chosen)
 
 
 def _digests(text: Column | str, separator: str) -> Column:

@@ -14,7 +14,8 @@ from math import isfinite
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import as_column, spare_names, word_count
+from tallyhouse.functions import as_column
+from tallyhouse.llm.columns import spare_names, word_count
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.storage.scratch import materialize, materialized
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.llm.columns import as_column
+from tallyhouse.functions import as_column
 from tallyhouse.llm.tokens import ID
 
 _TOKENS_IN_MEMORY = 2**24

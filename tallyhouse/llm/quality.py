@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import WORD, let, lines, or_empty, spare_names, words
+from tallyhouse.functions import once
+from tallyhouse.llm.columns import WORD, lines, or_empty, spare_names, words
 
 MIN_WORDS = 10
 WINDOW_WORDS = 5
@@ -113,25 +114,25 @@ def base_measures(text: Column | str) -> Column:
             "n_words": n_words,
             "word_chars": F.length(F.concat_ws("", all_words)),
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-            "n_dup_lines": let(worded_lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+            "n_dup_lines": once(worded_lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
             "n_repeat_words": repeats,
         }
         failed = (n_words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * n_words)
         return F.struct(*(n.cast("long").alias(name) for name, n in counts.items()), failed.alias("base_failed"))
 
-    return let(words(text), lambda found: let(_repeated_words(found), lambda repeats: measures(found, repeats)))
+    return once(words(text), lambda found: once(_repeated_words(found), lambda repeats: measures(found, repeats)))
 
 
 def line_fault(line: Column, rules: LineRules = LineRules()) -> Column:
     """The name of the first rule that a line fails, or null."""
     length = F.length(line)
     short = length <= rules.max_notice_chars
-    is_menu = let(
+    is_menu = once(
         F.regexp_count(line, F.lit(_MENU_SEPARATOR)).cast("long") + 1,
         lambda items: (items >= 3) & (length <= items * rules.max_menu_item_chars),
     )
     is_label = short & line.rlike(rf"(?iU)\A\W*+{_any_of(rules.menu_labels)}\W*+\z")
-    is_noisy = let(
+    is_noisy = once(
         F.regexp_count(line, F.lit(_NOISE)), lambda noise: (noise >= 2) & (noise > length * rules.max_noise_share)
     )
     return (
@@ -158,7 +159,7 @@ def _cleaning(text: Column | str, rules: LineRules) -> Column:
         )
 
     judged = F.transform(lines(text), lambda line: F.struct(line.alias("line"), line_fault(line, rules).alias("fault")))
-    return let(judged, summary)
+    return once(judged, summary)
 
 
 def _repeated_words(all_words: Column) -> Column:
@@ -187,7 +188,7 @@ def _repeated_words(all_words: Column) -> Column:
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    exact = let(let(F.sort_array(F.transform(starts, entry)), repeated_starts), covered)
+    exact = once(once(F.sort_array(F.transform(starts, entry)), repeated_starts), covered)
     return F.when(n_windows < 2, 0).when(F.size(F.array_distinct(hashes)) == n_windows, 0).otherwise(exact).cast("long")
 
 

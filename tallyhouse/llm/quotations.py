@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import as_column, let, or_empty, stripped
+from tallyhouse.functions import as_column, once
+from tallyhouse.llm.columns import or_empty, stripped
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.ranking import ranked
 from tallyhouse.storage.scratch import materialize, materialized
@@ -40,7 +41,7 @@ def link_conversations(messages: DataFrame, forum: Column | str | None = None, m
     Each quoted passage meets exactly one original, however often it was written, and no step gathers a conversation.
     """
     scope = F.lit(None) if forum is None else as_column(forum)
-    parsed = let(_quote_levels("text"), lambda lines: _message(lines, scope.cast("string"), min_line_chars))
+    parsed = once(_quote_levels("text"), lambda lines: _message(lines, scope.cast("string"), min_line_chars))
     versions = messages.where("message_id IS NOT NULL").select("message_id", parsed.alias("message"))
     chosen = versions.groupBy("message_id").agg(F.min("message").alias("message"))
     posts = materialize(chosen.select("message_id", "message.*"))
@@ -84,7 +85,7 @@ def _quote_levels(text: str) -> Column:
 
         return F.filter(lines, lambda line, place: ~announces_quote(line, place))
 
-    return let(F.transform(F.split(or_empty(text), r"\r?\n"), parse), without_attributions)
+    return once(F.transform(F.split(or_empty(text), r"\r?\n"), parse), without_attributions)
 
 
 def _message(lines: Column, forum: Column, min_line_chars: int) -> Column:
@@ -111,8 +112,8 @@ def _message(lines: Column, forum: Column, min_line_chars: int) -> Column:
         F.filter(paragraphs, lambda one: one["chars"] > 0),
         F.filter(single_lines, lambda one: one["chars"] >= max(min_line_chars, 1)),
     )
-    distinct = let(F.sort_array(passages), without_repeats)
-    own_text = let(F.concat_ws("\n", F.filter(lines, lambda line: line["level"] == 0)["line"]), stripped)
+    distinct = once(F.sort_array(passages), without_repeats)
+    own_text = once(F.concat_ws("\n", F.filter(lines, lambda line: line["level"] == 0)["line"]), stripped)
     return F.struct("sent", "author", own_text.alias("text"), distinct.alias("passages"))
 
 
