@@ -1,8 +1,10 @@
 """Looking at the physical plan of a DataFrame."""
 
 import re
+from contextlib import contextmanager
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 QUADRATIC_OR_ROW_BY_ROW = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 WINDOW_IN_ONE_TASK = r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition"
@@ -12,6 +14,19 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans():
+    """Gather the plans of all that any thread stores during a ``with`` block: tables and scratch copies."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield plans
+
+
 def assert_scales(plan: str) -> None:
     assert not [operator for operator in QUADRATIC_OR_ROW_BY_ROW if operator in plan]
     assert not re.search(WINDOW_IN_ONE_TASK, plan)
