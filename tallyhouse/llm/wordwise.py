@@ -38,6 +38,8 @@ def cut_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     offsets, data = unpack_bytes(texts)
     # Apart from ASCII, all white space in UTF-8 starts with one of the bytes C2 and E1 to E3.
     visible = (data > 0x20) & (data != 0xC2) & (data - np.uint8(0xE1) > 2)
+    # The first byte of a text says nothing about a blank at the end of the text before it.
+    visible[offsets[offsets < len(data)]] = False
     letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
     starts = np.zeros(len(data) + 1, bool)
     starts[:-2] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & visible[1:]
