@@ -17,7 +17,7 @@ import struct
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
+from itertools import chain, count
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -29,9 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.llm.arrays import offsets_of, pack_bytes, runs
+from tallyhouse.llm.arrays import offsets_of, pack_bytes, portions, runs
 from tallyhouse.llm.elias_fano import EliasFano, encode
-from tallyhouse.llm.tokens import ID, greatest_id, token_ids
+from tallyhouse.llm.tokens import ID, Encoder, greatest_id
+from tallyhouse.llm.wordwise import TEXT_BYTES_AT_ONCE, PerWorker, read_vocabulary_file
 from tallyhouse.operators.ranking import ranked
 from tallyhouse.storage.files import Folder, escape_glob
 
@@ -60,15 +61,19 @@ def write_token_files(
     holds a manifest is refused.
 
     The texts are shuffled once, into ranges of ids, and each task streams its range to its own files.
+    One Python process both encodes and writes, since a second one would double the memory outside the JVM.
     """
     spark = documents.sparkSession
     uri = Folder(spark, folder).uri
     width = 2 if max(greatest_id(tokenizer_file), end_id) < 2**16 else 4
     ordered = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    encoded = ordered.select("doc_id", token_ids("text", tokenizer_file, end_id).alias("ids"))
-    write = partial(_write_shards, uri=uri, width=width, shard_tokens=shard_tokens)
-    encoded.mapInArrow(write, from_arrow_schema(_MANIFEST)).write.parquet(f"{uri}/manifest")
+    encoder = PerWorker(Encoder, read_vocabulary_file(tokenizer_file))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _write_shards(_encoded(batches, encoder, end_id), uri, width, shard_tokens)
+
+    ordered.mapInArrow(write, from_arrow_schema(_MANIFEST)).write.parquet(f"{uri}/manifest")
     return _manifest(spark, uri)
 
 
@@ -137,12 +142,20 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
+def _encoded(
+    batches: Iterator[pa.RecordBatch], encoder: PerWorker[Encoder], end_id: int
+) -> Iterator[tuple[int | None, np.ndarray]]:
+    for batch in batches:
+        encodings = chain.from_iterable(map(encoder.get().encode, portions(batch["text"], TEXT_BYTES_AT_ONCE)))
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encodings):
+            yield doc_id, np.append(np.frombuffer(ids.as_buffer(), ID), ID.type(end_id))
+
+
 def _write_shards(
-    batches: Iterator[pa.RecordBatch], uri: str, width: int, shard_tokens: int
+    rows: Iterator[tuple[int | None, np.ndarray]], uri: str, width: int, shard_tokens: int
 ) -> Iterator[pa.RecordBatch]:
     system, folder = _locate(uri)
     task, parts = TaskContext.get().partitionId(), count()
-    rows = ((doc_id.as_py(), ids.as_buffer()) for batch in batches for doc_id, ids in zip(*batch.columns))
     row = next(rows, None)
     while row:
         part, doc_ids, lengths, tokens = next(parts), [], [], 0
@@ -150,9 +163,9 @@ def _write_shards(
         system.create_dir(folder)
         with system.open_output_stream(f"{folder}/{name}.ids", buffer_size=2**22) as file:
             while row and tokens < max(shard_tokens, 1) and len(lengths) < _MAX_SHARD_DOCUMENTS:
-                ids = np.frombuffer(row[1], ID)
+                doc_id, ids = row
                 file.write(ids.astype(f"<u{width}").tobytes())
-                doc_ids += [] if row[0] is None else [row[0]]
+                doc_ids += [] if doc_id is None else [doc_id]
                 lengths.append(len(ids))
                 tokens += len(ids)
                 row = next(rows, None)
