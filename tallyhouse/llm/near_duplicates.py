@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import byte_lengths, pack_lists, runs, scramble
 from tallyhouse.llm.bag_minhash import shingle_bags, signatures, weighted_jaccard
 from tallyhouse.llm.columns import readable, spare_names, text_digest
+from tallyhouse.llm.sieve import sieve
 from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.storage.scratch import materialize, materialized
@@ -71,12 +72,19 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """Keep exactly one row of each class of :func:`duplicate_classes`, with all its columns.
 
     That is the row with the least ``doc_id``; a null id comes last. Of rows that agree in id and text, any one stays.
+    Most rows that are alone in their class pass without a shuffle.
     """
-    _, nodes = _classify(documents, similarity)
+    signed, nodes = _classify(documents, similarity)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest"))
+    classes = materialize(nodes.groupBy("root").agg(first.alias("first"), F.sum("copies").alias("size")))
+    rivals = lookup(nodes, classes.where("size > 1"), "root", "left_semi").select("digest")
+    with materialized(lookup(signed, rivals, "digest", "left_semi").select("doc_id")) as ids:
+        has_rival = sieve(ids)
+
     (address,) = spare_names(documents, "address")
-    keepers = nodes.groupBy("root").agg(_address(first["doc_id"], first["digest"]).alias(address)).drop("root")
-    return _fetch(documents, materialize(keepers), address).drop(address)
+    keepers = classes.select("first.*").where(has_rival).select(_address(F.col("digest")).alias(address))
+    winners = _fetch(documents.where(has_rival), materialize(keepers), address).drop(address)
+    return documents.where(~has_rival).union(winners)
 
 
 def band_keys(text: Column | str, similarity: Similarity = Similarity()) -> Column:
@@ -108,14 +116,14 @@ def shingle_overlap(left: Column | str, right: Column | str, shingle_words: int
     return F.arrow_udf(overlap, "double")(readable(left), readable(right))
 
 
-def _address(doc_id: Column, digest: Column) -> Column:
+def _address(digest: Column) -> Column:
     """What finds a row again. The id spreads the copies of a text, and in a struct a null id equals itself."""
-    return F.struct(doc_id.alias("doc_id"), digest.alias("digest"))
+    return F.struct("doc_id", digest.alias("digest"))
 
 
 def _fetch(documents: DataFrame, wanted: DataFrame, address: str) -> DataFrame:
     """One document for each wanted address. The join and the removal of repeats share a shuffle."""
-    addressed = documents.withColumn(address, _address(F.col("doc_id"), text_digest("text")))
+    addressed = documents.withColumn(address, _address(text_digest("text")))
     return addressed.join(wanted, address).dropDuplicates([address])
 
 
@@ -134,9 +142,10 @@ def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame,
         nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
         crowded = store(_crowded_nodes(nodes))
         seats = store(_seats(crowded))
-        wanted = nodes.join(crowded, "node", "left_semi")
-        wanted = wanted.select("node", _address(F.col("doc_id"), F.col("digest")).alias("address"))
-        texts = store(_fetch(documents, store(wanted), "address").select("node", "text"))
+        wanted = store(nodes.select("node", "doc_id", "digest").join(crowded, "node", "left_semi"))
+        addresses = wanted.select("node", _address(F.col("digest")).alias("address"))
+        sifted = documents.where(sieve(wanted.select("doc_id")))
+        texts = store(_fetch(sifted, addresses, "address").select("node", "text"))
 
         roots = store(component_roots(store(_verified(seats.select("node", "pivot"), texts, similarity))))
         suspects = store(_suspects(seats, roots))
