@@ -14,7 +14,8 @@ from tallyhouse.models import FUTURE, TEST, Predictions, scored
 from tallyhouse.storage.scratch import materialize
 
 YEAR = 12
-HISTORY_MONTHS = 5 * YEAR
+# Every month counts, but one that lies this far back counts half as much as the last.
+HALF_LIFE_MONTHS = 5 * YEAR
 SEASONAL_WAVES = 2
 WEIGHTS = pa.schema([("target", pa.int32()), ("month", pa.int32()), ("weight", pa.float64())])
 
@@ -28,7 +29,7 @@ def forecast_profit(lines: DataFrame, catalog: DataFrame) -> Predictions:
     for all categories. The scores compare it with repeating the year before.
     """
     monthly = materialize(monthly_cents(lines, catalog, "category"))
-    # One number per calendar month comes to this process, and at most 2 * 12 * 60 weights go back.
+    # One number per calendar month comes to this process, and 24 weights for each go back.
     shop = dict(monthly.groupBy("month").sum("cents").collect())
     last = max(shop, default=0)
     weights = pa.Table.from_pylist([*_weights(shop, last - YEAR), *_weights(shop, last)], WEIGHTS)
@@ -65,36 +66,34 @@ def forecast_profit(lines: DataFrame, catalog: DataFrame) -> Predictions:
 
 def _weights(shop: dict[int, float], origin: int) -> list[dict]:
     """How much each month up to ``origin`` counts towards each of the twelve months after it."""
-    known = [month for month in shop if origin - HISTORY_MONTHS < month <= origin]
-    if not known:
+    # A month without lines had no profit, but after a whole year without any the shop counts as closed.
+    past = np.unique([month + later for month in shop for later in range(YEAR + 1) if month + later <= origin])
+    if not len(past):
         return []
-    months = np.arange(min(known), origin + YEAR + 1)
-    past = months <= origin
-    totals = np.array([shop.get(month, 0.0) for month in months[past]])
+    months = np.concatenate([past, np.arange(origin + 1, origin + YEAR + 1)])
+    totals = np.array([shop.get(month, 0.0) for month in past])
+    emphasis = np.sqrt(0.5 ** ((past[-1] - past) / HALF_LIFE_MONTHS))
 
-    def projection(basis: np.ndarray) -> np.ndarray:
-        """The matrix that takes past values to their least-squares fit for all months."""
-        return basis @ np.linalg.pinv(basis[past])
+    def fit(basis: np.ndarray) -> np.ndarray:
+        """The matrix that takes past values to the coefficients of their weighted least-squares fit."""
+        return np.linalg.pinv(basis[: len(past)] * emphasis[:, None]) * emphasis
 
     level = np.ones((len(months), 1))
-    if past.sum() < 2 * YEAR:
+    if np.sum(past > past[-1] - 2 * YEAR) < 2 * YEAR:
         # Trend and season cannot be told apart yet, so the forecast is the mean.
-        blend = projection(level)
+        bases = [level]
     else:
         trend = np.column_stack([level, (months - origin) / YEAR])
-        own = projection(trend * _seasonal_shape(months, past, totals, trend)[:, None])
-        blend = (own + projection((own @ totals)[:, None])) / 2
+        angles = np.outer(months, np.arange(1, SEASONAL_WAVES + 1)) * (2 * np.pi / YEAR)
+        waves = np.column_stack([np.sin(angles), np.cos(angles)])
+        swings = waves @ (fit(np.column_stack([waves, trend])) @ totals)[: waves.shape[1]]
+        (mean,) = fit(level) @ totals
+        # The season is left out if its swings dwarf the profit itself.
+        own = trend * (1 + swings[:, None] / mean) if np.abs(swings).max() < abs(mean) else trend
+        bases = [own, (own @ (fit(own) @ totals))[:, None]]
+    blend = np.mean([basis[len(past) :] @ fit(basis) for basis in bases], axis=0)
     return [
         {"target": target, "month": month, "weight": weight}
-        for target, row in zip(months[~past], blend[~past])
-        for month, weight in zip(months[past], row)
+        for target, row in zip(months[len(past) :], blend)
+        for month, weight in zip(past, row)
     ]
-
-
-def _seasonal_shape(months: np.ndarray, past: np.ndarray, totals: np.ndarray, trend: np.ndarray) -> np.ndarray:
-    """The shop's profit in each month relative to its trend; flat if the swings dwarf the profit itself."""
-    angles = np.outer(months, np.arange(1, SEASONAL_WAVES + 1)) * (2 * np.pi / YEAR)
-    waves = np.column_stack([np.sin(angles), np.cos(angles)])
-    coefficients = np.linalg.lstsq(np.column_stack([waves, trend])[past], totals, rcond=None)[0]
-    swings = waves @ coefficients[: waves.shape[1]]
-    return 1 + swings / totals.mean() if np.abs(swings).max() < abs(totals.mean()) else np.ones(len(months))

@@ -159,3 +159,17 @@ def test_the_backtest_does_not_see_the_months_that_it_predicts(spark, tmp_path):
         return [row.predicted_profit for row in forecast.where("row_use = 'test'").orderBy("month_start").collect()]
 
     assert backtest("1") == backtest("9999") == pytest.approx(range(136, 148))
+
+
+def test_the_forecast_learns_from_all_months(spark, tmp_path):
+    def future(name, early_profit, *strays):
+        months = [(year, month) for year in range(2016, 2024) for month in range(1, 13)]
+        orders = [
+            order(number, order_date=f"1/{month}/{year}", profit=early_profit if year < 2019 else "100")
+            for number, (year, month) in enumerate(months)
+        ]
+        forecast = models.forecast_monthly_profit(spark, write_dataset(tmp_path / name, [*orders, *strays]))
+        return mean(row.predicted_profit for row in forecast.where("row_use = 'future'").collect())
+
+    assert future("steady", "100", order(-1, order_date="1/1/0023")) == pytest.approx(100)
+    assert future("growing", "1") > 110
