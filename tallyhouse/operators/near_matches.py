@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup
@@ -46,19 +46,34 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
     Two such texts agree before and after one spot, where each has one character or none. So each text
     is keyed by what surrounds each of its characters and gaps. The texts under one key differ only in
     that spot, which limits a key to one text per character of the alphabet.
+
+    Each character is hashed with its distance from the start, and again with that from the end. A key is
+    then made of two running XORs, so a long text costs no more for each character than a short one.
     """
-    spots = spellings.selectExpr(
-        "spelling", "block", "binary(text) AS letters", "explode(sequence(0, 2 * length(text))) AS spot"
-    )
-    keys = spots.selectExpr(
-        "spelling", "xxhash64(block, substr(letters, 1, spot div 2), substr(letters, (spot + 1) div 2 + 1)) AS around"
-    )
-    candidates = keys.toDF("spelling_a", "around").join(keys.toDF("spelling_b", "around").hint("merge"), "around")
-    pairs = candidates.where("spelling_a < spelling_b").select("spelling_a", "spelling_b").distinct()
+    sized = spellings.repartition("spelling").withColumns({"block": F.xxhash64("block"), "size": F.length("text")})
+    # An empty last letter gives the gap at the end a row.
+    all_letters = F.array_append(F.split("text", ""), "")
+    letters = sized.select("spelling", "block", "size", F.posexplode(all_letters).alias("place", "letter"))
+    from_start = F.xxhash64("place", "letter")
+    from_end = F.xxhash64(F.col("place") - F.col("size") - 1, "letter")
+    of_text = Window.partitionBy("spelling")
+    before = F.bit_xor(from_start).over(of_text.orderBy("place")).bitwiseXOR(from_start)
+    rest = F.bit_xor(from_end).over(of_text.orderBy(F.desc("place")))
+    sides = letters.withColumns({"before": before, "rest": rest})
+    after_letter = F.when(F.col("letter") != "", F.col("rest").bitwiseXOR(from_end))
+    spots = sides.withColumn("after", F.explode(F.array_compact(F.array("rest", after_letter))))
+    keys = spots.select("spelling", "place", F.xxhash64("block", "before", "after").alias("around"))
+    others = keys.withColumnRenamed("spelling", "spelling_b").hint("merge")
+    candidates = keys.withColumnRenamed("spelling", "spelling_a").join(others, ["around", "place"])
+    pairs = candidates.where("spelling_a < spelling_b").groupBy("spelling_a", "spelling_b")
+    pairs = pairs.agg(F.min("place").alias("place"))
 
-    # The keys are hashes, so the texts themselves have the last word.
-    first = spellings.selectExpr("spelling AS spelling_a", "text AS text_a", "members AS members_a", "block")
-    second = spellings.selectExpr("spelling AS spelling_b", "text AS text_b")
+    # The keys are hashes, so the texts themselves have the last word. Spark's levenshtein would take quadratic time.
+    first = spellings.selectExpr("spelling AS spelling_a", "text AS a", "members AS members_a", "block")
+    second = spellings.selectExpr("spelling AS spelling_b", "text AS b")
     compared = lookup(lookup(pairs, first, "spelling_a", "inner"), second, "spelling_b", "inner")
-    checked = compared.withColumn("distance", F.levenshtein("text_a", "text_b", 1)).where("distance = 1")
-    return checked.drop("text_a", "text_b")
+    checked = compared.where(
+        "left(a, place) = left(b, place) AND "
+        "substr(a, place + 1 + int(length(a) >= length(b))) = substr(b, place + 1 + int(length(b) >= length(a)))"
+    )
+    return checked.select("spelling_a", "spelling_b", "members_a", "block", F.lit(1).alias("distance"))

@@ -131,3 +131,10 @@ def test_as_of(spark, draw):
     questions = frame(spark, [*asked, *asked, (None, at(20))], "key", STAMP)
     found = as_of(questions, frame(spark, deliveries, "key", STAMP, "value"), "key", "known_since")
     assert rows(found) == rows(expected)
+
+
+def test_very_long_texts_are_matched_in_about_linear_time(spark):
+    text = "".join(random.Random(0).choices("abc", k=300_000))
+    texts = [text, text[:1000] + text[1001:], text[:-5] + "z" + text[-4:], text[::-1]]
+    records = spark.createDataFrame(pa.table({"id": range(4), "block": ["one"] * 4, "text": texts}))
+    assert rows(within_one_edit(records)) == [(0, 1, "one", 1), (0, 2, "one", 1)]
