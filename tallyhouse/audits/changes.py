@@ -8,21 +8,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feed
+from tallyhouse.feeds import CUSTOMERS, ORDERS, PRODUCTS, STAMP, Feed
+from tallyhouse.functions.days import batch_day
 from tallyhouse.plans.lines import typed
 from tallyhouse.plans.masters import clean_customers, clean_products, daily
 
 
-def master_changes(raw_customers: DataFrame, raw_products: DataFrame) -> DataFrame:
+def master_changes(raw_orders: DataFrame, raw_customers: DataFrame, raw_products: DataFrame) -> DataFrame:
     """Per master and batch day, the records that are new, changed, unchanged, or known but not delivered.
 
-    Cleaned values are compared, so the same name with other stray characters is no change.
+    Cleaned values are compared, so the same name with other stray characters is no change. Both
+    masters have a row for every day on which any feed delivered, so a feed that sent nothing stands out.
     """
     customers = _daily_changes(clean_customers(daily(raw_customers, CUSTOMERS)), CUSTOMERS)
     products = _daily_changes(clean_products(daily(raw_products, PRODUCTS)), PRODUCTS)
+    all_stamps = raw_orders.select(STAMP).union(raw_customers.select(STAMP)).union(raw_products.select(STAMP))
+    days = all_stamps.select(batch_day().alias("batch_day")).distinct()
+    expected = days.select(F.explode(F.lit([CUSTOMERS.name, PRODUCTS.name])).alias("source"), "batch_day")
+    counts = expected.join(customers.unionByName(products), ["source", "batch_day"], "left").fillna(0)
     known = F.sum("new_records").over(Window.partitionBy("source").orderBy("batch_day"))
     delivered = F.expr("new_records + changed_records + unchanged_records")
-    return customers.unionByName(products).withColumn("absent_records", known - delivered)
+    return counts.withColumn("absent_records", known - delivered)
 
 
 def line_corrections(raw_orders: DataFrame) -> DataFrame:

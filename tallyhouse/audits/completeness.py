@@ -26,16 +26,17 @@ def keyless_matches(raw_orders: DataFrame) -> DataFrame:
 
     The ``outcome`` is 'known_line' if that product also came on that order with an id, the least of
     which is the ``likely_row_id``. Otherwise the rows are a 'missing_line' of a known order, or belong
-    to a 'missing_order'. Rows that differ only in their stamp count once.
+    to a 'missing_order'. Rows that differ only in their stamp count once. A null product matches a null
+    product, but a row without an order id belongs to no known order.
     """
     distinct_rows = typed(keyless(raw_orders, ORDERS).select(*ORDERS.attributes).distinct())
     rejected = distinct_rows.groupBy(*ORDER_AND_PRODUCT).agg(
         F.count("*").alias("row_count"), sum_money("profit").alias("profit")
     )
-    accepted = keyed(raw_orders, ORDERS)
+    accepted = keyed(raw_orders, ORDERS).where(F.isnotnull("order_id"))
     known_lines = accepted.groupBy(*ORDER_AND_PRODUCT).agg(F.min("row_id").alias("likely_row_id"))
     known_orders = accepted.select("order_id").distinct().withColumn("order_is_known", F.lit(True))
 
     outcome = F.when(F.isnotnull("likely_row_id"), "known_line").when(F.col("order_is_known"), "missing_line")
-    matched = lookup(rejected.join(known_lines, ORDER_AND_PRODUCT, "left"), known_orders, "order_id")
+    matched = lookup(lookup(rejected, known_lines, ORDER_AND_PRODUCT, null_safe=True), known_orders, "order_id")
     return matched.select(*rejected.columns, outcome.otherwise("missing_order").alias("outcome"), "likely_row_id")

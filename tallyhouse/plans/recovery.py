@@ -25,6 +25,7 @@ DATE_NOTATIONS = {
     r"\A(\d\d?/\d\d?/\d{4}) \d\d?:\d\d(:\d\d)?\z": "$1",
     r"\A(\d\d?/\d\d?)/(\d\d)\z": "$1/20$2",
 }
+MONTH_FIRST = {r"\A(\d\d?)/(\d\d?)/(\d{4})\z": "$2/$1/$3"}
 AMOUNT_NOTATIONS = {
     r"\A\$": "",
     r"\A\(([\d.,]+)\)\z": "-$1",
@@ -35,8 +36,8 @@ AMOUNT_NOTATIONS = {
 def recovered_dates(raw_orders: DataFrame) -> DataFrame:
     """The current lines without a readable order date, each with the date that it most likely has.
 
-    The date is read in another notation if possible, and else taken from the other lines of the same
-    order, provided that all those with a date agree.
+    The date is read in another notation if possible, then month first if only that gives a day, as with
+    9/25/2023, and else taken from the other lines of the same order, provided that all with a date agree.
     """
     # Ties go by table order, so the columns after the order date cannot change which date wins.
     lines = current(raw_orders.select("row_id", "order_id", "order_date", STAMP), ORDERS)
@@ -44,7 +45,11 @@ def recovered_dates(raw_orders: DataFrame) -> DataFrame:
     agreed = F.when(F.min("day") == F.max("day"), F.min("day"))
     orders = lines.groupBy("order_id").agg(agreed.alias("agreed"), F.bool_or(F.isnull("day")).alias("in_need"))
     undated = lookup(lines.where(F.isnull("day")), orders.where("in_need"), "order_id")
-    methods = {"other_notation": parse_date(_rewritten("raw_date", DATE_NOTATIONS)), "same_order": F.col("agreed")}
+    methods = {
+        "other_notation": parse_date(_rewritten("raw_date", DATE_NOTATIONS)),
+        "month_first": parse_date(_rewritten("raw_date", MONTH_FIRST)),
+        "same_order": F.col("agreed"),
+    }
     return undated.select("row_id", "order_id", "raw_date", *_first_found(methods, "order_date"))
 
 

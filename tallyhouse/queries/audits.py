@@ -98,7 +98,7 @@ def repair_shifted_product_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_master_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The new, changed, unchanged and absent customers and products of each batch day."""
-    return changes.master_changes(raw(spark, folder, CUSTOMERS), raw(spark, folder, PRODUCTS))
+    return changes.master_changes(*(raw(spark, folder, feed) for feed in (ORDERS, CUSTOMERS, PRODUCTS)))
 
 
 def order_line_corrections(spark: SparkSession, folder: str) -> DataFrame:

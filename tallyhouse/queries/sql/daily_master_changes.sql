@@ -5,12 +5,14 @@ WITH versions AS (
     UNION ALL
     SELECT 'products', batch_day, [product_id, state], [category, sub_category, clean_name, unit_price]
     FROM daily_products
+), days AS (
+    SELECT unnest(['customers', 'products']) AS source, batch_day FROM (SELECT DISTINCT batch_day FROM deliveries)
 ), seen AS (
     SELECT source, days.batch_day, record,
         any_value(contents) FILTER (versions.batch_day = days.batch_day) AS today,
         arg_max(contents, versions.batch_day) FILTER (versions.batch_day < days.batch_day) AS before
-    FROM (SELECT DISTINCT source, batch_day FROM versions) days
-    JOIN versions USING (source)
+    FROM days
+    LEFT JOIN versions USING (source)
     GROUP BY ALL
 )
 SELECT source, batch_day,

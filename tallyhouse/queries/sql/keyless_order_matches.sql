@@ -4,7 +4,10 @@ WITH rejected AS (
     GROUP BY ALL
 ), matched AS (
     SELECT *,
-        (SELECT min(row_id) FROM bronze_orders WHERE order_id = r.order_id AND product_id = r.product_id) AS same_line,
+        (
+            SELECT min(row_id) FROM bronze_orders
+            WHERE order_id = r.order_id AND product_id IS NOT DISTINCT FROM r.product_id
+        ) AS same_line,
         (SELECT count(row_id) FROM bronze_orders WHERE order_id = r.order_id) AS siblings
     FROM rejected r
 )
