@@ -12,6 +12,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL. Delivered files can bring columns with any characters in their names."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def once(costly: Column, use: Callable[[Column], Column]) -> Column:
     """``use(costly)``, with ``costly`` computed once however often it is used. A one-element array names it."""
     return F.transform(F.array(costly), use)[0]

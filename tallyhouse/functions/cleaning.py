@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import ColumnOrName
+from tallyhouse.functions import ColumnOrName, quoted
 
 # The label of a missing name or category.
 NOT_AVAILABLE = "NA"
@@ -69,7 +70,26 @@ def clean_product_name(name: ColumnOrName) -> Column:
     return F.replace(F.regexp_replace(name, OUTER_QUOTES, ""), F.lit('""'), F.lit('"'))
 
 
+def with_clean_customer_names(table: DataFrame, column: str) -> DataFrame:
+    """Apply :func:`clean_customer_name` to one column of any table, and leave all others as they are."""
+    return _replaced(table, column, clean_customer_name)
+
+
+def with_clean_phones(table: DataFrame, column: str) -> DataFrame:
+    """Apply :func:`clean_phone` to one column of any table."""
+    return _replaced(table, column, clean_phone)
+
+
+def with_clean_product_names(table: DataFrame, column: str) -> DataFrame:
+    """Apply :func:`clean_product_name` to one column of any table."""
+    return _replaced(table, column, clean_product_name)
+
+
 def escape_product_name(name: Column) -> Column:
     """Quote a name the way the raw table holds it, so that :func:`clean_product_name` gives it back."""
     quote = F.lit('"')
     return F.when(name.contains('"'), F.concat(quote, F.replace(name, quote, F.lit('""')), quote)).otherwise(name)
+
+
+def _replaced(table: DataFrame, column: str, rule: Callable[[Column], Column]) -> DataFrame:
+    return table.withColumn(column, rule(F.col(quoted(column))))

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyhouse.functions import cleaning
 from tallyhouse.functions.cleaning import clean_customer_name, clean_phone, clean_product_name, escape_product_name
 from tallyhouse.functions.days import batch_day, closing_stamp, month_number, month_start, run_stamp, whole_seconds
 from tallyhouse.functions.headers import standard_name, standardize_columns
@@ -151,3 +152,18 @@ def test_run_times_become_whole_utc_seconds():
 def test_month_numbers_lead_back_to_their_month(spark):
     months = {day: day.replace(day=1) for day in (date(2024, 2, 29), date(1969, 12, 31), date.min, date.max)}
     check(spark, lambda day: month_start(month_number(day)), months, pa.date32())
+
+
+@pytest.mark.parametrize(
+    "rule, given, cleaned, nullable",
+    [
+        (cleaning.with_clean_customer_names, "Mi. . ra Vol#t", "Mira Volt", False),
+        (cleaning.with_clean_phones, "(150)234-6789x12", "150-234-6789", True),
+        (cleaning.with_clean_product_names, '"Rasp 4"" x 9"""', 'Rasp 4" x 9"', False),
+    ],
+)
+def test_a_rule_replaces_one_column_of_any_table(spark, rule, given, cleaned, nullable):
+    table = spark.createDataFrame([(1, given, given)], "id int, `a.b c` string not null, other string")
+    result = table.transform(rule, "a.b c")
+    assert result.dtypes == table.dtypes and [field.nullable for field in result.schema] == [True, nullable, True]
+    assert result.collect() == [(1, cleaned, given)]
