@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.functions import as_column
-from tallyhouse.llm.tokens import ID
+from tallyhouse.llm.tokens import ID, token_ids
 
 _TOKENS_IN_MEMORY = 2**24
 _TOKENS_PER_BATCH = 2**20
@@ -93,6 +93,28 @@ def pack(
     return pooled.mapInArrow(work, from_arrow_schema(_SEQUENCES))
 
 
+def chat_examples(
+    turns: DataFrame, tokenizer_file: str, end_id: int, loss_role: str = "assistant", turns_per_example: int = 64
+) -> DataFrame:
+    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into examples with ``ids`` and ``loss_mask``.
+
+    Every turn ends in ``end_id``, and bears loss if it has the ``loss_role``. A conversation gives one example for each
+    ``turns_per_example`` turn numbers. Rows without a number are left out, and of rows with the same one the greatest
+    counts, which bounds an example's turns.
+    """
+    said = turns.where("turn IS NOT NULL").groupBy("conv_id", "turn").agg(F.max(F.struct("text", "role")).alias("said"))
+    encoded = said.withColumn("ids", token_ids("said.text", tokenizer_file, end_id))
+    flag = F.when(F.col("said.role") == loss_role, "\1").otherwise("\0")
+    mask = F.repeat(flag, (F.length("ids") / ID.itemsize).cast("int")).cast("binary").alias("loss_mask")
+    parts = encoded.groupBy("conv_id", F.floor(F.col("turn") / turns_per_example))
+    ordered = parts.agg(F.sort_array(F.collect_list(F.struct("turn", "ids", mask))).alias("turns"))
+
+    def joined(name: str) -> Column:
+        return F.reduce(f"turns.{name}", F.lit(b""), lambda so_far, more: F.concat(so_far, more)).alias(name)
+
+    return ordered.select("conv_id", joined("ids"), joined("loss_mask"))
+
+
 def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> Iterator[list[int]]:
     """The items of each bin, given one row of demands an item.
 

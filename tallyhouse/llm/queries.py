@@ -1,6 +1,7 @@
 """The corpus operators with their production settings, each as ``query(spark, folder)``.
 
-The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars).
+The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars) and, for chats, ``conversations.parquet``
+(conv_id, turn, role, text).
 """
 
 from __future__ import annotations
@@ -15,13 +16,13 @@ from tallyhouse.llm.boilerplate import drop_boilerplate
 from tallyhouse.llm.language import train_language_model
 from tallyhouse.llm.mixing import mix
 from tallyhouse.llm.near_duplicates import duplicate_classes
-from tallyhouse.llm.packing import pack
+from tallyhouse.llm.packing import chat_examples, pack
 from tallyhouse.llm.quality import FAULTS, clean_lines
 from tallyhouse.llm.token_counts import context_limit_totals, length_histogram
 from tallyhouse.llm.token_files import read_token_files, write_token_files
 from tallyhouse.llm.tokens import ID, token_ids
 from tallyhouse.storage.files import escape_glob
-from tallyhouse.storage.scratch import scratch_folder
+from tallyhouse.storage.scratch import materialize, scratch_folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -71,6 +72,13 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pieces_of(pack_documents(read_table(spark, folder))).drop("ids")
 
 
+def packed_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """All conversations as training sequences in which only the assistant's turns bear loss."""
+    turns = read_table(spark, folder, "conversations")
+    examples = chat_examples(turns, settings.TRAINING_TOKENIZER, settings.TRAINING_END_ID)
+    return pack(materialize(examples), "conv_id", "ids", "loss_mask", settings.CHAT_LIMITS)
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of exact and near copies, and whether it is the one to keep."""
     classes = duplicate_classes(read_table(spark, folder))

@@ -13,8 +13,9 @@ TRAINING_TOKENIZER, TRAINING_END_ID = "byte_bpe_50k.json", 0
 EXPORT_TOKENIZER, EXPORT_END_ID = "word_bpe_49k.json", 1
 LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
-# Every token of a document bears loss.
+# Every token of a document bears loss. In a chat only the answers do, and their share of a sequence is limited.
 DOCUMENT_LIMITS = Limits(tokens=1024, segments=32, loss_tokens=1024)
+CHAT_LIMITS = Limits(tokens=4096, segments=8, loss_tokens=3584)
 
 # The domain of each known source. Any other source belongs to "other".
 DOMAINS = {

@@ -1,8 +1,10 @@
-WITH lines AS (
+WITH pages AS (
+    SELECT *, md5(coalesce(text, '')) AS page, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents
+), lines AS (
     SELECT *, regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS bare
     FROM (
         SELECT doc_id, source, page, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
-        FROM (SELECT *, md5(coalesce(text, '')) AS page, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+        FROM pages
     )
 ), judged AS (
     SELECT *,

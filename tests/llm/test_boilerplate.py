@@ -45,4 +45,5 @@ def test_odd_rows_and_other_columns_pass_through(spark):
 
 def test_hosts_come_from_urls(spark):
     urls = F.lit(["https://WWW.Shop.example:8080/a?b=c", "http://blog.shop.example", "no url", None])
-    assert spark.range(1).select(F.transform(urls, host_of)).first()[0] == ["shop.example", "blog.shop.example", None, None]
+    (hosts,) = spark.range(1).select(F.transform(urls, host_of)).first()
+    assert hosts == ["shop.example", "blog.shop.example", None, None]

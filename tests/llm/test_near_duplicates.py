@@ -3,11 +3,12 @@
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import near_duplicates
 from tallyhouse.llm.bag_minhash import Bags, shingle_bags, signatures, weighted_jaccard
@@ -35,7 +36,7 @@ def plain_classes(records):
             for member in merged:
                 classes[member] = merged
     ids = [[records[member][0] for member in members if records[member][0] is not None] for members in classes]
-    return rows([(row[0], min(known, default=None), len(members)) for row, known, members in zip(records, ids, classes)])
+    return rows([(row[0], min(known, default=None), len(one)) for row, known, one in zip(records, ids, classes)])
 
 
 def edited(text: str, changes: int, generator: random.Random) -> str:
@@ -70,14 +71,15 @@ def test_signatures_agree_as_often_as_the_bags_overlap(one, other):
 def test_a_signature_does_not_depend_on_the_other_texts_of_its_batch():
     texts = pa.array(ODD_TEXTS[1:])
     together = signatures(shingle_bags(texts, 5), 64)
-    assert all((signatures(shingle_bags(texts[row : row + 1], 5), 64) == together[row]).all() for row in range(len(texts)))
+    for row in range(len(texts)):
+        assert (signatures(shingle_bags(texts[row : row + 1], 5), 64) == together[row]).all()
 
 
 def test_overlap_counts_repeated_shingles():
     generator = random.Random(0)
     texts = [*ODD_TEXTS[1:], *("".join(generator.choices(["a ", "A\n", "b  "], k=size)) for size in range(150))]
     found = weighted_jaccard(*(shingle_bags(pa.array(side), 5) for side in (texts[:-1], texts[1:])))
-    assert found.tolist() == [plain_similarity(plain_bag(one), plain_bag(other)) for one, other in zip(texts, texts[1:])]
+    assert found.tolist() == [plain_similarity(*pair) for pair in pairwise(map(plain_bag, texts))]
 
 
 def test_classes_equal_those_from_all_pairs_although_few_pairs_are_checked(spark, monkeypatch):
@@ -89,7 +91,7 @@ def test_classes_equal_those_from_all_pairs_although_few_pairs_are_checked(spark
     for _ in range(25):
         chain.append(edited(chain[-1], 2, generator))
     words = prose("threshold", 104).split()
-    borderline = [" ".join(words), " ".join(words[:84]), " ".join(words[21:]), "la la la la la " * 10, "la la la la la " * 30]
+    borderline = [" ".join(words), " ".join(words[:84]), " ".join(words[21:]), "la " * 50, "la " * 150]
     texts = cloud + sharing + twins + chain + borderline + [chain[0].upper()] * 30
     generator.shuffle(texts)
 
@@ -109,7 +111,7 @@ def test_links_that_no_pivot_sees_are_found(spark, monkeypatch):
     generator = random.Random(1)
     originals = [prose(number, 80) for number in range(12)]
     records = list(enumerate(originals + [edited(text, 1 + n % 3, generator) for n, text in enumerate(originals)]))
-    monkeypatch.setattr(near_duplicates, "band_keys", lambda *_: near_duplicates.F.lit([7]))
+    monkeypatch.setattr(near_duplicates, "band_keys", lambda *_: F.lit([7]))
     assert rows(duplicate_classes(documents(spark, records))) == plain_classes(records)
 
 

@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm.packing import Limits, fill_bins, pack
+from tallyhouse.llm.packing import Limits, chat_examples, fill_bins, pack
+from tallyhouse.llm.settings import TRAINING_TOKENIZER
 from tests.comparing import rows, settings
-from tests.llm.corpora import decoded
+from tests.llm.corpora import decoded, plain_ids
 
 EXAMPLES = pa.schema({"id": pa.int64(), "tokens": pa.binary(), "mask": pa.binary(), "pool": pa.string()})
 LIMITS = Limits(tokens=100, segments=4, loss_tokens=60)
@@ -62,13 +63,25 @@ def test_instruction_examples_are_packed_tightly_whatever_the_partitioning(spark
 
 def test_odd_examples(spark):
     long_ones = [example(1, 30_000, 0), example(2, 0, 1000), example(3, 130, 70), example(4, 40, 60)]
-    nulls = [(5, None, None, None), (6, b"", b"", None), (None, *example(7, 3, 4)[1:]), (8, b"\7\0\0\0" * 9, None, None)]
-    masks = [(9, b"\7\0\0\0" * 3, b"\0", None), (10, b"\7\0\0\0", b"\0\1\1", None)]
+    nulls = [(5, None, None, None), (6, b"", b"", None), (None, *example(7, 3, 4)[1:])]
+    masks = [(8, b"\7" * 36, None, None), (9, b"\7\0\0\0" * 3, b"\0", None), (10, b"\7\0\0\0", b"\0\1\1", None)]
     examples = [*long_ones, *nulls, *masks, *[example(11, 1, 1)] * 50]
     assert_sound(packed(spark, examples, pool_examples=4), examples)
     assert packed(spark, []) == []
 
 
+def test_only_the_answers_of_a_chat_bear_loss(spark):
+    # The turns are made up for the test.
+    turns = [(1, 1, "assistant", "Hi there"), (1, 0, "user", "Hello"), (1, 0, "user", "Hello"), (1, 2, None, None)]
+    frame = spark.createDataFrame([*turns, (1, None, "user", "Lost")], ["conv_id", "turn", "role", "text"])
+    question, answer = (plain_ids(text, TRAINING_TOKENIZER) for text in ("Hello", "Hi there"))
+    examples = rows(chat_examples(frame, TRAINING_TOKENIZER, 9, turns_per_example=2))
+    assert [(decoded(ids), list(mask)) for _, ids, mask in examples] == [
+        ([9], [0]),
+        ([*question, 9, *answer, 9], [0, 0, 1, 1, 1]),
+    ]
+
+
 def test_the_dot_product_pairs_opposite_demands():
     demands = np.array([[6, 1], [4, 1], [1, 6], [1, 4], [4, 8], [4, 0]])
     bins = list(fill_bins(demands, np.array([10, 10])))

@@ -56,7 +56,8 @@ def test_each_rule_on_single_lines(spark):
 def test_a_document_is_rejected_only_when_it_loses_too_much(spark):
     body = prose(1, 30)
     half = len(body.replace("\n", ""))
-    texts = [f"Home | News | Contact\n{body}\n\nAll rights reserved.", f"{body}\n{'x' * half}", f"{body}\nx{'x' * half}"]
+    framed = f"Home | News | Contact\n{body}\n\nAll rights reserved."
+    texts = [framed, f"{body}\n{'x' * half}", f"{body}\nx{'x' * half}"]
     corpus = documents(spark, [*enumerate(texts), (3, None)])
     removed = ["n_navigation_lines", "n_boilerplate_lines", "n_punctuation_lines"]
     assert rows(clean_lines(corpus).select("doc_id", "kept", "clean_text", *removed)) == [

@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.settings import EXPORT_TOKENIZER, TRAINING_TOKENIZER
+from tallyhouse.llm.__main__ import main
+from tallyhouse.llm.settings import CHAT_LIMITS, EXPORT_TOKENIZER, TRAINING_TOKENIZER
 from tests.comparing import assert_same, rows
 from tests.llm.corpora import ODD_TEXTS, plain_ids, prose, write_documents
 from tests.llm.native import assert_native
@@ -74,6 +75,17 @@ def test_pieces_cover_every_document_and_fill_their_sequences(spark, corpus):
     assert totals.total_tokens + totals.total_docs == sum(read.values())
 
 
+def test_chats_are_packed_from_the_command_line(spark, corpus, tmp_path):
+    main(["packed_chats", "--data", corpus, "--output", str(tmp_path / "packed")])
+    sequences = pq.read_table(tmp_path / "packed").to_pydict()
+    turns = pq.read_table(f"{corpus}/conversations.parquet").to_pylist()
+    sizes = [(turn["role"], len(plain_ids(turn["text"], TRAINING_TOKENIZER)) + 1) for turn in turns]
+    assert sum(sequences["n_tokens"]) == sum(size for _, size in sizes)
+    assert sum(sequences["n_loss_tokens"]) == sum(size for role, size in sizes if role == "assistant")
+    assert max(sequences["n_loss_tokens"]) <= CHAT_LIMITS.loss_tokens
+    assert np.mean(sequences["n_tokens"]) > 0.9 * CHAT_LIMITS.tokens
+
+
 def test_held_out_languages_are_predicted(spark, corpus):
     truth, predicted = column_of(corpus, "lang"), queries.predicted_languages(spark, corpus).collect()
     assert {row.doc_id: row.held_out for row in predicted} == {n: zlib.crc32(str(n).encode()) % 4 == 2 for n in truth}

@@ -12,9 +12,11 @@ from tests.llm.corpora import prose, with_clashes
 from tests.llm.native import assert_native
 
 MESSAGES = pa.schema({"message_id": pa.int64(), "sent": pa.int64(), "author": pa.string(), "text": pa.string()})
+REWRAPPED = "> How DEEP should tulip\n> bulbs go? And which way\n> up do I plant them"
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 THREAD = [
     (50, 1, "ana", "How deep should tulip bulbs go?\nAnd which way up do I plant them?\n\nThanks!"),
-    (40, 2, "bo", "On Monday, Ana wrote:\n\n> How DEEP should tulip\n> bulbs go? And which way\n> up do I plant them\n\nA hand."),
+    (40, 2, "bo", f"On Monday, Ana wrote:\n\n{REWRAPPED}\n\nA hand."),
     (30, 3, "cy", "> And which way up do I plant them?\r\nPointed end up, if 3 > 2.\r\n"),
     (20, 4, "ana", "Great.\n\nBo wrote:\n> Ana wrote:\n> > How deep should tulip bulbs go?\n>\n> A hand."),
     (10, 5, None, ">> Pointed end up, if 3 > 2.\n> This reply was never archived.\nAs Cy wrote:\nup."),
@@ -54,8 +56,7 @@ def test_random_reply_trees_are_recovered(spark):
         records.append((number, number, "someone", f"{own}\n{quote}"))
         root, depth = (number, 0) if parent is None else (truth[parent][0], truth[parent][3] + 1)
         truth.append((root, number, parent, depth, own, sum(row[0] == root for row in truth)))
-    many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, many_tasks):
+    with settings(spark, MANY_TASKS):
         turns = link_conversations(messages(spark, records))
     assert rows(turns.select("conversation_id", "message_id", "parent_id", "depth", "text", "turn")) == rows(truth)
 

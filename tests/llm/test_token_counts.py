@@ -13,14 +13,16 @@ def test_every_limit_agrees_with_truncating_each_document(spark):
     docs, tokens, expected = len(lengths), sum(lengths), []
     for limit in range(lengths[-1] + 1):
         longer, kept = sum(length > limit for length in lengths), sum(min(length, limit) for length in lengths)
-        expected.append((limit, lengths.count(limit), longer, (docs - longer) / docs, kept, tokens - kept, docs, tokens))
+        fitting = (docs - longer) / docs
+        expected.append((limit, lengths.count(limit), longer, fitting, kept, tokens - kept, docs, tokens))
 
     histogram = length_histogram(with_clashes(documents(spark, odd_documents())), TRAINING_TOKENIZER)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         totals = context_limit_totals(histogram)
     assert rows(totals) == expected
     percents = (1, 50, 90, 100)
-    assert rows(length_percentiles(totals, percents)) == [tuple(lengths[math.ceil(docs * p / 100) - 1] for p in percents)]
+    ranked = tuple(lengths[math.ceil(docs * percent / 100) - 1] for percent in percents)
+    assert rows(length_percentiles(totals, percents)) == [ranked]
 
 
 def test_histograms_can_be_combined(spark):
