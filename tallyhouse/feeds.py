@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
+from tallyhouse.functions import quoted
+
 # The columns that loading adds: the time of the load and, on streamed rows, where each one came from.
 STAMP = "_processing_date"
 LINEAGE = ("file_path", "record_number")
@@ -16,7 +18,8 @@ class Feed:
 
     ``key`` identifies a record across deliveries. Its first column is the id, without which a row is
     rejected; in the other key columns null is an ordinary value. Digits in headers become underscores
-    like punctuation does, unless ``keep_digits`` is set.
+    like punctuation does, unless ``keep_digits`` is set. ``adopted`` names the columns that were
+    added to the feed's own.
     """
 
     name: str
@@ -25,6 +28,7 @@ class Feed:
     key: tuple[str, ...]
     types: Mapping[str, str]
     keep_digits: bool = False
+    adopted: tuple[str, ...] = ()
 
     @property
     def id_column(self) -> str:
@@ -39,6 +43,11 @@ class Feed:
         """The raw table that a stream fills. It stands apart because its rows also name their file."""
         return f"bronze.streamed_{self.name}"
 
+    @property
+    def archive_tables(self) -> dict[str, str]:
+        """For each of the two raw tables, the table that takes its outdated rows."""
+        return {name: name.replace("bronze.", "archive.") for name in (self.raw_table, self.streamed_table)}
+
     @property
     def columns(self) -> list[str]:
         """The delivered columns in table order, without the load stamp."""
@@ -52,11 +61,12 @@ class Feed:
     @property
     def schema(self) -> str:
         """The raw table's schema as DDL."""
-        return ", ".join(f"`{name}` {kind}" for name, kind in {**self.types, STAMP: "timestamp"}.items())
+        return ", ".join(f"{quoted(name)} {kind}" for name, kind in {**self.types, STAMP: "timestamp"}.items())
 
     def with_columns(self, types: Mapping[str, str]) -> Feed:
         """The same feed with further columns after its own."""
-        return replace(self, types={**self.types, **types})
+        further = (name for name in types if name not in self.types)
+        return replace(self, types={**self.types, **types}, adopted=(*self.adopted, *further))
 
 
 ORDERS = Feed(

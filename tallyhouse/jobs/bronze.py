@@ -11,18 +11,21 @@ from pyspark.sql import functions as F
 
 from tallyhouse.audits.landing import delivered_columns
 from tallyhouse.feeds import LINEAGE, STAMP, Feed
-from tallyhouse.plans.ingest import ACCEPTED, raw_rows, refused_files, unpack, unpack_split
+from tallyhouse.functions import quoted
+from tallyhouse.plans.ingest import ACCEPTED, raw_rows, refused_files, unpacked
 from tallyhouse.plans.lines import stamped
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_files import Quoting
-from tallyhouse.sources.landing import Landing, LandingFolder
-from tallyhouse.storage.scratch import cached
+from tallyhouse.sources.landing import Landing
+from tallyhouse.storage.catalog import WRITE
+from tallyhouse.storage.contents import FOLDER, PART, SchemaMismatchError
+from tallyhouse.storage.table import LANE
 from tallyhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-PLAIN_NAME = r"\A\w+\z"
-MAX_INFERRED_COLUMNS = 1000
+# No delivered column can have these names, since loading and storing need them.
+RESERVED_NAMES = ("", *LINEAGE, STAMP, PART, WRITE, FOLDER, LANE, "_metadata")
 
 
 @dataclass(frozen=True)
@@ -50,40 +53,50 @@ def ingest(
     raw table is a log of deliveries, so loading the same files again adds their rows again. With
     ``replace_days``, the load takes the place of the batch days that it has rows for, and can be repeated.
     """
-    table, feed = warehouse.bronze(feed), warehouse.as_stored(feed)
-    if feed.extension == "csv" and isinstance(landing, LandingFolder):
-        unpacked = unpack_split(landing.split_files(feed, quoting), feed, quoting)
-    else:
-        unpacked = unpack(landing.files(feed), feed, quoting)
-    store = table.replace_parts if replace_days else table.append
-    with cached(stamped(unpacked, run_time) if run_time else unpacked) as load:
-        report = _report(table.name, load)
-        run_together(
+    table = warehouse.taken_over(feed.raw_table) if replace_days else warehouse.bronze(feed)
+    feed = warehouse.as_stored(feed)
+    with unpacked(landing.files(feed), feed, quoting) as load:
+        load = stamped(load, run_time) if run_time else load
+        rows = raw_rows(load).drop(*LINEAGE)
+        if warehouse.foreign_raw(feed) is not None:
+            insert_into(table.name, rows)
+        else:
+            (table.replace_parts if replace_days else table.append)(rows)
+        report, _ = run_together(
             warehouse.spark,
-            lambda: store(raw_rows(load).drop(*LINEAGE)),
+            lambda: load_report(table.name, load),
             lambda: warehouse.refused_files(feed).append(refused_files(load)),
         )
     log.info("%s", report)
     return report
 
 
-def infer_columns(landing: Landing, feed: Feed) -> Feed:
+def infer_columns(landing: Landing, feed: Feed, max_columns: int = 1000) -> Feed:
     """The feed with every further column that its landed files have, for a first load that takes them all.
 
-    The further columns pass through to the masters and the fact table. A header whose standard name
-    is not a plain identifier is left out, so its file is still refused.
+    The further columns pass through to the masters and the fact table, whatever characters their names
+    have. Only a file with one of the :data:`RESERVED_NAMES` is still refused. A later file with a value
+    that does not fit an inferred type is refused too, so no value is lost unnoticed. More than
+    ``max_columns`` further columns raise an error, since they mostly come from files without a header row.
     """
     name = F.col("column_name")
-    further = delivered_columns(landing.files(feed), feed).where(
-        name.rlike(PLAIN_NAME) & ~name.isin(*feed.columns, *LINEAGE, STAMP)
-    )
-    types = further.orderBy(name).take(MAX_INFERRED_COLUMNS + 1)
-    if len(types) > MAX_INFERRED_COLUMNS:
-        raise ValueError(f"over {MAX_INFERRED_COLUMNS} unknown headers; do some {feed.name} files lack a header row?")
+    further = delivered_columns(landing.files(feed), feed).where(~name.isin(*feed.columns, *RESERVED_NAMES))
+    types = further.orderBy(name).take(max_columns + 1)
+    if len(types) > max_columns:
+        raise ValueError(f"over {max_columns} unknown headers; do some {feed.name} files lack a header row?")
     return feed.with_columns(dict(types))
 
 
-def _report(table: str, load: DataFrame) -> IngestReport:
-    counts = load.groupBy("status").agg(F.count("*").alias("files"), F.count("record").alias("rows")).collect()
+def insert_into(name: str, rows: DataFrame) -> None:
+    """Append to a catalog table that somebody else created, in its own order of columns."""
+    columns = rows.sparkSession.table(name).columns
+    if lacking := sorted(set(rows.columns).difference(columns)):
+        raise SchemaMismatchError(f"{name} lacks the columns {lacking}")
+    rows.select(*map(quoted, columns)).write.insertInto(name)
+
+
+def load_report(table: str, load: DataFrame) -> IngestReport:
+    """Count the rows and the refused files of a load."""
+    counts = load.groupBy("status").agg(F.count("*").alias("files"), F.count("record_number").alias("rows")).collect()
     refused = {count.status: count.files for count in counts if count.status != ACCEPTED}
     return IngestReport(table, sum(count.rows for count in counts), refused)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,6 @@ from tallyhouse.audits.reconciliation import mart_drift
 from tallyhouse.plans import reports
 from tallyhouse.plans.marts import BY_CUSTOMER, BY_YEAR, MARTS, Mart, mart_from_subtotals, profit_by, stacked, subtotals
 from tallyhouse.session import run_together
-from tallyhouse.storage.contents import Contents
 from tallyhouse.storage.scratch import materialize, materialized
 from tallyhouse.storage.upsert import upsert
 from tallyhouse.storage.warehouse import ENRICHED_ORDERS, Warehouse
@@ -53,19 +53,23 @@ def rebuild_marts(
 ) -> None:
     """Replace all four profit tables from the current lines, so that they agree and hold nothing stale.
 
-    None is published before all four are written. The customer table takes its names from
-    ``customers``, and has null names without it.
+    The customer table takes its names from ``customers``, and has null names without it.
     """
-    tables = {mart: warehouse.table(mart.table) for mart in MARTS}
 
-    def stage(mart: Mart, totals: DataFrame) -> Contents:
+    def rows_of(mart: Mart, totals: DataFrame) -> DataFrame:
         rows = mart_from_subtotals(mart, totals, catalog)
         if mart is BY_CUSTOMER:
             rows = _with_names(rows, customers).select(mart.key, "customer_name", mart.measure, "line_count")
-        return tables[mart].stage(rows)
+        return rows
 
     with materialized(subtotals(lines)) as totals:
-        staged = run_together(warehouse.spark, *(partial(stage, mart, totals) for mart in MARTS))
+        publish_marts(warehouse, partial(rows_of, totals=totals))
+
+
+def publish_marts(warehouse: Warehouse, rows_of: Callable[[Mart], DataFrame]) -> None:
+    """Replace all four profit tables. None is published before all four are written."""
+    tables = {mart: warehouse.table(mart.table) for mart in MARTS}
+    staged = run_together(warehouse.spark, *(partial(tables[mart].stage, rows_of(mart)) for mart in MARTS))
     run_together(warehouse.spark, *(partial(tables[mart].publish, rows) for mart, rows in zip(MARTS, staged)))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import ORDERS, STAMP
 from tallyhouse.plans.lines import PRODUCT_ATTRIBUTES, labelled, typed, with_year
 from tallyhouse.plans.masters import keyed
-from tallyhouse.plans.totals import as_movements, changed_lines, updated_totals
-from tallyhouse.storage.table import Table
-from tallyhouse.storage.upsert import stored_matches
-from tallyhouse.storage.warehouse import BY_LINE_ID, PROFIT_BY_YEAR_CATEGORY, PROFIT_BY_YEAR_CUSTOMER, Warehouse
+from tallyhouse.plans.totals import as_movements, changed_lines, counted_versions, group_changes, updated_totals
+from tallyhouse.storage.scratch import materialized
+from tallyhouse.storage.upsert import stored_matches, upsert_unique
+from tallyhouse.storage.warehouse import PROFIT_BY_YEAR_CATEGORY, PROFIT_BY_YEAR_CUSTOMER, Warehouse
 
 REVISION, CHANGED_PARTS = "revision", "changed_parts"
 
@@ -24,12 +25,14 @@ class RunningTotals:
     The ledger tells which arriving rows really change a line, and which row each of them replaces.
     Repeats and older versions change nothing, so rows may arrive in any order and any number of times.
     Each update appends only its changed lines to the ledger, as a numbered revision, and then books
-    that revision to the totals. ``describe`` adds to typed lines any key that they lack.
+    that revision to the groups that it touches. ``describe`` adds to typed lines any key that they lack.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], describe: Callable[[DataFrame], DataFrame]):
-        self._totals = table
-        self._ledger = table.companion("ledger", BY_LINE_ID)
+    def __init__(
+        self, warehouse: Warehouse, name: str, keys: Sequence[str], describe: Callable[[DataFrame], DataFrame]
+    ):
+        self._totals = warehouse.table(name)
+        self._ledger = self._totals.companion("ledger", warehouse.layout.by_line_id)
         self._keys = keys
         self._describe = describe
 
@@ -38,12 +41,16 @@ class RunningTotals:
         self._book_last_revision()
         self._record(keyed(raw_orders, ORDERS).select(*ORDERS.columns, STAMP))
         self._book_last_revision()
-        self._ledger.compact()
+        self._ledger.compact(reduce=counted_versions)
 
     def _record(self, rows: DataFrame) -> None:
         revision = self._ledger.marks.get(REVISION, 0) + 1
-        counted = stored_matches(self._ledger, rows, ORDERS.key) if self._ledger.exists else None
-        staged = self._ledger.stage(changed_lines(rows, counted).withColumn(REVISION, F.lit(revision)))
+        with ExitStack() as scratch:
+            counted = None
+            if self._ledger.exists:
+                ids = scratch.enter_context(materialized(rows.select("row_id").distinct()))
+                counted = stored_matches(self._ledger, ids, ORDERS.key)
+            staged = self._ledger.stage(changed_lines(rows, counted).withColumn(REVISION, F.lit(revision)))
         self._ledger.publish(self._ledger.contents + staged, {REVISION: revision, CHANGED_PARTS: sorted(staged.parts)})
 
     def _book_last_revision(self) -> None:
@@ -51,14 +58,22 @@ class RunningTotals:
         if revision <= self._totals.marks.get(REVISION, 0):
             return
         changes = self._ledger.read(self._ledger.marks[CHANGED_PARTS]).where(F.col(REVISION) == revision)
-        movements = self._describe(typed(as_movements(changes)))
-        stored = self._totals.read() if self._totals.exists else None
-        self._totals.replace(updated_totals(stored, movements, self._keys), {REVISION: revision})
+        with materialized(group_changes(self._describe(typed(as_movements(changes))), self._keys)) as touched:
+            stored = stored_matches(self._totals, touched, self._keys, null_safe=True) if self._totals.exists else None
+            rows = updated_totals(stored, touched, self._keys).withColumn(REVISION, F.lit(revision))
+            upsert_unique(self._totals, rows, self._keys, null_safe=True, removing=touched, marks={REVISION: revision})
 
 
 def refresh_customer_totals(raw_orders: DataFrame, warehouse: Warehouse) -> None:
     """Apply raw order rows to the stored profit per year and customer, taking back what they replace."""
-    RunningTotals(warehouse.table(PROFIT_BY_YEAR_CUSTOMER), ["year", "customer_id"], with_year).apply(raw_orders)
+    RunningTotals(warehouse, PROFIT_BY_YEAR_CUSTOMER, ["year", "customer_id"], with_year).apply(raw_orders)
+
+
+def customer_totals(warehouse: Warehouse) -> DataFrame:
+    """The stored profit per year and customer, with the ``profit_change`` that the last update brought."""
+    table = warehouse.table(PROFIT_BY_YEAR_CUSTOMER)
+    change = F.when(F.col(REVISION) == table.marks.get(REVISION), F.col("profit_change")).otherwise(0.0)
+    return table.read().select("year", "customer_id", "line_count", "profit", change.alias("profit_change"))
 
 
 def refresh_category_totals(raw_orders: DataFrame, catalog: DataFrame, warehouse: Warehouse) -> None:
@@ -67,9 +82,11 @@ def refresh_category_totals(raw_orders: DataFrame, catalog: DataFrame, warehouse
     A line must be taken back from the category that it was added to. So the first ``catalog`` is stored
     with the totals and holds from then on; to relabel products, build the totals anew.
     """
-    table = warehouse.table(PROFIT_BY_YEAR_CATEGORY)
-    labels = table.companion("catalog")
+    labels = warehouse.table(PROFIT_BY_YEAR_CATEGORY).companion("catalog")
     if not labels.exists:
         labels.replace(catalog.select("product_id", *PRODUCT_ATTRIBUTES))
-    totals = RunningTotals(table, ["year", "category"], lambda lines: labelled(with_year(lines), labels.read()))
-    totals.apply(raw_orders)
+
+    def describe(lines: DataFrame) -> DataFrame:
+        return labelled(with_year(lines), labels.read())
+
+    RunningTotals(warehouse, PROFIT_BY_YEAR_CATEGORY, ["year", "category"], describe).apply(raw_orders)

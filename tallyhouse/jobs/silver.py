@@ -144,10 +144,14 @@ def load_lines(
     history: History, warehouse: Warehouse, day: date = DEFAULT_BATCH_DAY, *, marks: Marks | None = None
 ) -> LoadReport:
     """Run :func:`upsert_lines` for one batch day, with the whole stored masters."""
-    # Rows without a state pile up in the product master, and the newest of them counts.
+    return upsert_lines(history.raw(ORDERS, day), *stored_masters(warehouse), warehouse, marks=marks)
+
+
+def stored_masters(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The stored customer master, and the stored products as a catalog with one row for each."""
+    # Rows without a state can pile up in the product master, and the newest of them counts.
     catalog = masters.one_per_product(latest(warehouse.table(PRODUCTS_MASTER).read(), PRODUCTS.key))
-    customers = warehouse.table(CUSTOMERS_MASTER).read()
-    return upsert_lines(history.raw(ORDERS, day), customers, catalog, warehouse, marks=marks)
+    return warehouse.table(CUSTOMERS_MASTER).read(), catalog
 
 
 def upsert_lines(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.session import portable
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import Passes
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -26,10 +26,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     The roots themselves get no row.
     """
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("parent"))
-    links = links.where("node <> parent")
+    links, passes = links.where("node <> parent"), Passes()
     while True:
         # Rebalancing puts the links to one parent together, but splits them if there are too many.
-        links = materialize(links.hint("rebalance", "parent").mapInArrow(portable(_collapse), links.schema))
+        links = passes.store(links.hint("rebalance", "parent").mapInArrow(portable(_collapse), links.schema))
         if _is_settled(links):
             return links.distinct().withColumnRenamed("parent", "root")
         links = _small_star(_large_star(links))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import STAMP
+from tallyhouse.functions import quoted
 
 
 def version_of(columns: Sequence[str], keys: Sequence[str]) -> Column:
@@ -17,7 +18,7 @@ def version_of(columns: Sequence[str], keys: Sequence[str]) -> Column:
     the winner depends on the rows alone, and not on the order in which they were read.
     """
     stamp_first = [STAMP, *(name for name in columns if name != STAMP)]
-    return F.struct(*(name for name in stamp_first if name not in keys))
+    return F.struct(*(quoted(name) for name in stamp_first if name not in keys))
 
 
 def latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,4 +28,12 @@ def latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     shuffle, so a key with very many versions or copies costs no more than any other.
     """
     winners = rows.groupBy(*keys).agg(F.max(version_of(rows.columns, keys)).alias("winner"))
-    return winners.select(*keys, "winner.*").select(*rows.columns)
+    return winners.select(*keys, "winner.*").select(*map(quoted, rows.columns))
+
+
+def superseding(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The most recent of ``rows`` for each key, unless a ``stored`` row of that key is the same or more recent."""
+    # As the last column, the flag decides only between equal rows.
+    known = stored.select(*map(quoted, rows.columns), F.lit(True))
+    entrants = rows.withColumn("is_stored", F.lit(False)).union(known)
+    return latest(entrants, keys).where("NOT is_stored").drop("is_stored")

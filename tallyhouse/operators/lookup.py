@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import quoted
+
 
 def lookup(
     rows: DataFrame,
@@ -38,4 +40,4 @@ def lookup(
 
 
 def _copy_of(column: str) -> str:
-    return f"CASE WHEN `{column}` IS NOT NULL THEN `{column}` END"
+    return f"CASE WHEN {quoted(column)} IS NOT NULL THEN {quoted(column)} END"

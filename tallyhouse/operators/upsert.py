@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import quoted
 from tallyhouse.operators.lookup import lookup
 
 
@@ -29,9 +30,9 @@ def overwrite_matches(
     stored: DataFrame, updates: DataFrame, keys: Sequence[str], *, null_safe: bool = False
 ) -> DataFrame:
     """Turn every stored row into a copy of the one update with its key, if there is one."""
-    packed = updates.select(*keys, F.struct(*stored.columns).alias("update"))
-    joined = lookup(stored, packed, keys, null_safe=null_safe)
-    return joined.select(F.coalesce("update", F.struct(*stored.columns)).alias("row")).select("row.*")
+    row = F.struct(*map(quoted, stored.columns))
+    joined = lookup(stored, updates.select(*keys, row.alias("update")), keys, null_safe=null_safe)
+    return joined.select(F.coalesce("update", row).alias("row")).select("row.*")
 
 
 def with_actions(batch: DataFrame, stored: DataFrame, kept: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,78 +14,117 @@ from tallyhouse.functions.days import whole_seconds
 from tallyhouse.functions.headers import standard_name
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.sources import csv_files, json_files, workbooks
-from tallyhouse.sources.csv_files import Quoting
-from tallyhouse.sources.landing import SplitFiles
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.sources.csv_files import NumberedLines, Quoting
+from tallyhouse.storage.scratch import cached, materialize, materialized
 
 ACCEPTED = "accepted"
 UNREADABLE = "unreadable"
 HEADER_CLASH = "header_clash"
 UNKNOWN_COLUMN = "unknown_column"
+TYPE_MISMATCH = "type_mismatch"
 
 
-def screen(files: DataFrame, feed: Feed, quoting: Quoting = Quoting.DOUBLED, *, cells: bool = True) -> DataFrame:
-    """Add each file's ``headers``, their standard ``names``, its ``records`` and its ``status``.
+def screen(files: DataFrame, feed: Feed) -> DataFrame:
+    """One row for each file, with its ``headers``, their standard ``names``, ``n_records`` and its ``status``.
 
-    A file is refused whole if it cannot be read, if two headers get the same name, or if it has a
-    column that the raw table lacks. Loading such a file in part would lose data without anyone noticing.
-    Missing columns are fine and become null. Without ``cells`` the records are only good for counting.
+    A file is refused whole if it cannot be read, if two headers get the same name, if it has a column
+    that the raw table lacks, or if a value does not fit the type that was inferred for an adopted column.
+    Loading such a file in part would lose data without anyone noticing. Missing columns become null.
     """
-    # A file with more headers than the table has columns is refused, so further cells are never needed.
-    width = len(feed.columns) if cells else 0
-    decoded = files.withColumn("decoded", _decode(feed, width, quoting)).select(*files.columns, "decoded.*")
-    status = (
-        F.when(F.isnull("headers"), UNREADABLE)
-        .when(F.size(F.array_distinct("names")) < F.size("names"), HEADER_CLASH)
-        .when(F.size(F.array_except("names", F.lit(feed.columns))) > 0, UNKNOWN_COLUMN)
-        .otherwise(ACCEPTED)
-    )
-    names = F.transform("headers", lambda header: standard_name(header, keep_digits=feed.keep_digits))
-    return decoded.withColumn("names", names).withColumn("status", status)
+    if "content" not in files.columns:
+        return _screened_lines(files, feed, materialize).files
+    return _screened_whole(files, feed, cells=bool(feed.adopted)).withColumn("n_records", F.size("records"))
 
 
-def unpack(files: DataFrame, feed: Feed, quoting: Quoting = Quoting.DOUBLED) -> DataFrame:
-    """One row per ``record`` of each accepted file, and one row with a null record for every other file.
+@contextmanager
+def unpacked(files: DataFrame, feed: Feed, quoting: Quoting = Quoting.DOUBLED) -> Iterator[DataFrame]:
+    """One row per ``record`` of each accepted file, and a row with a null record for every file that has none.
 
-    Both outcomes of a load come from this one pass; :func:`raw_rows` and :func:`refused_files` part them.
+    Within the ``with`` block the files are read only once; :func:`raw_rows` and :func:`refused_files` part the two
+    outcomes. A CSV line goes through the same parser however its file was read.
     """
-    screened = _with_positions(screen(files, feed, quoting), feed)
-    loadable = F.when(F.col("status") == ACCEPTED, F.col("records"))
-    rows = screened.select("*", F.posexplode_outer(loadable).alias("offset", "cells"))
+    with ExitStack() as kept:
+        if "content" in files.columns:
+            screened = _with_positions(_screened_whole(files, feed, cells=True), feed)
+            loadable = F.when(F.col("status") == ACCEPTED, F.col("records"))
+            rows = screened.select("*", F.posexplode_outer(loadable).alias("offset", "cells"))
+            yield kept.enter_context(cached(_as_records(rows, feed, quoting)))
+        else:
+            rows = _record_lines(files, feed, lambda frame: kept.enter_context(materialized(frame)))
+            yield _as_records(rows, feed, quoting)
+
+
+def raw_rows(load: DataFrame) -> DataFrame:
+    """The raw table's new rows, each after the ``file_path`` and ``record_number`` that it came from."""
+    return load.where(F.isnotnull("record_number")).select(*LINEAGE, "record.*", STAMP)
+
+
+def refused_files(load: DataFrame) -> DataFrame:
+    """The files that were not loaded, with the reason."""
+    return load.where(F.col("status") != ACCEPTED).select("file_path", F.col("status").alias("reason"), STAMP)
+
+
+def _screened_whole(files: DataFrame, feed: Feed, cells: bool) -> DataFrame:
+    """Without ``cells`` the records are only good for counting."""
+    content = F.col("content")
     if feed.extension == "csv":
-        rows = rows.withColumn("cells", csv_files.split_record(F.col("cells"), len(feed.columns), quoting))
-    return _as_records(rows, feed, quoting)
+        decoded = csv_files.decode(content)
+    else:
+        # A file with more headers than the table has columns is refused, so further cells are never needed.
+        decoded = (json_files if feed.extension == "json" else workbooks).decode(content, len(feed.columns) * cells)
+    return _with_status(files.withColumn("decoded", decoded).select(*files.columns, "decoded.*"), feed)
 
 
-def unpack_split(files: SplitFiles, feed: Feed, quoting: Quoting) -> DataFrame:
-    """Like :func:`unpack`, for CSV files of any size. The records of the large ones are not numbered."""
-    screened = _with_positions(screen(files.large_headers, feed), feed)
-    # Once the verdicts are stored, Spark knows their size and can spare the records a shuffle.
-    verdicts = materialize(screened.select("file_path", "landed_at", "status", "positions"))
-    accepted = F.col("status") == ACCEPTED
-    unnumbered = files.large_records.withColumn("offset", F.lit(None).cast("int"))
-    records = lookup(unnumbered, verdicts.where(accepted), "file_path", "inner")
-    large = records.unionByName(verdicts.where(~accepted), allowMissingColumns=True)
-    return unpack(files.small, feed, quoting).unionByName(_as_records(large, feed, quoting))
+def _screened_lines(files: DataFrame, feed: Feed, store: Callable[[DataFrame], DataFrame]) -> NumberedLines:
+    lines, files = csv_files.numbered(files.withColumn("line", csv_files.line_text(F.col("line"))), store)
+    described = {"headers": csv_files.all_fields(F.col("first_line")), "n_records": F.col("n_lines") - 1}
+    return NumberedLines(lines, _with_status(files.withColumns(described), feed))
 
 
-def raw_rows(unpacked: DataFrame) -> DataFrame:
-    """The raw table's new rows, each after the ``file_path`` and ``record_number`` that it came from."""
-    return unpacked.where(F.isnotnull("record")).select(*LINEAGE, "record.*", STAMP)
+def _record_lines(files: DataFrame, feed: Feed, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    lines, screened = _screened_lines(files, feed, store)
+    # Once the verdicts are stored, Spark knows their size and can spare the lines a shuffle.
+    verdicts = store(_with_positions(screened, feed).drop("first_line", "headers", "names"))
+    has_rows = (F.col("status") == ACCEPTED) & (F.col("n_records") > 0)
+    records = lines.where("number > 0").selectExpr("file_path", "int(number - 1) AS offset", "line AS cells")
+    # As a constant, the status lets a search for refused files skip the records.
+    records = lookup(records, verdicts.where(has_rows), "file_path", "inner").withColumn("status", F.lit(ACCEPTED))
+    return records.unionByName(verdicts.where(~has_rows), allowMissingColumns=True)
 
 
-def refused_files(unpacked: DataFrame) -> DataFrame:
-    """The files that were not loaded, with the reason."""
-    return unpacked.where(F.col("status") != ACCEPTED).select("file_path", F.col("status").alias("reason"), STAMP)
+def _with_status(files: DataFrame, feed: Feed) -> DataFrame:
+    status = (
+        F.when(F.isnull("headers"), UNREADABLE)
+        .when(F.size(F.array_distinct("names")) < F.size("names"), HEADER_CLASH)
+        .when(F.size(F.array_except("names", F.lit(feed.columns))) > 0, UNKNOWN_COLUMN)
+    )
+    for name in feed.adopted:
+        if feed.extension == "json" and feed.types[name] != "string":
+            status = status.when(_has_misfit(name, feed.types[name]), TYPE_MISMATCH)
+    names = F.transform("headers", lambda header: standard_name(header, keep_digits=feed.keep_digits))
+    return files.withColumn("names", names).withColumn("status", status.otherwise(ACCEPTED))
+
+
+def _has_misfit(name: str, kind: str) -> Column:
+    cells = F.transform("records", lambda record: F.get(record, _position_of(F.lit(name))))
+    return F.exists(cells, lambda cell: cell.isNotNull() & json_files.typed(cell, kind).isNull())
+
+
+def _position_of(name: Column) -> Column:
+    """Where a column stands in the file, counted from 0, or -1 if it is missing."""
+    return F.array_position("names", name).cast("int") - 1
 
 
 def _with_positions(screened: DataFrame, feed: Feed) -> DataFrame:
-    """Add where each of the table's columns stands in the file, counted from 0, or -1 if it is missing."""
-    positions = F.transform(F.lit(feed.columns), lambda name: F.array_position("names", name).cast("int") - 1)
-    return screened.withColumn("positions", positions)
+    return screened.withColumn("positions", F.transform(F.lit(feed.columns), _position_of))
 
 
 def _as_records(rows: DataFrame, feed: Feed, quoting: Quoting) -> DataFrame:
+    if feed.extension == "csv":
+        if quoting is Quoting.BACKSLASH:
+            # Spark's file reader, which loaded the history, also skips lines that hold only blanks.
+            rows = rows.withColumn("offset", F.when(F.col("cells").rlike(csv_files.NOT_BLANK), F.col("offset")))
+        rows = rows.withColumn("cells", csv_files.split_record(F.col("cells"), len(feed.columns), quoting))
     values = [
         _value(feed, name, F.expr(f"get(cells, positions[{index}])"), quoting).alias(name)
         for index, name in enumerate(feed.columns)
@@ -91,18 +133,11 @@ def _as_records(rows: DataFrame, feed: Feed, quoting: Quoting) -> DataFrame:
         "file_path",
         "status",
         (F.col("offset") + 1).alias("record_number"),
-        F.when(F.isnotnull("cells"), F.struct(*values)).alias("record"),
+        F.when(F.isnotnull("offset"), F.struct(*values)).alias("record"),
         whole_seconds("landed_at").alias(STAMP),
     )
 
 
-def _decode(feed: Feed, width: int, quoting: Quoting) -> Column:
-    content = F.col("content")
-    if feed.extension == "csv":
-        return csv_files.decode(content, quoting)
-    return (json_files if feed.extension == "json" else workbooks).decode(content, width)
-
-
 def _value(feed: Feed, name: str, cell: Column, quoting: Quoting) -> Column:
     if feed.extension == "json":
         return json_files.typed(cell, feed.types[name])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from tallyhouse.functions.cleaning import NOT_AVAILABLE
 from tallyhouse.functions.days import run_stamp
 from tallyhouse.functions.parsing import parse_amount, parse_date
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.plans.masters import current
+from tallyhouse.plans.masters import current, leading_columns
 
 CUSTOMER_ATTRIBUTES = ("customer_name", "country")
 PRODUCT_ATTRIBUTES = ("category", "sub_category")
@@ -22,21 +23,22 @@ DELIVERED = "delivered_text"
 
 def typed(raw_orders: DataFrame) -> DataFrame:
     """Turn the dates and the profit from text into values. A line with an unreadable value stays, with null."""
-    return raw_orders.withColumns({name: parse(name) for name, parse in PARSERS.items()})
+    return raw_orders.withColumns({name: parse(name) for name, parse in PARSERS.items() if name in raw_orders.columns})
 
 
-def typed_reversibly(raw_orders: DataFrame) -> DataFrame:
-    """Like :func:`typed`, but keep the text in one more column, from which :func:`as_delivered` restores it."""
-    return typed(raw_orders.withColumn(DELIVERED, F.struct(*PARSERS)))
+def keeping_delivered(raw: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Copy columns that will be typed or cleaned into one more, from which :func:`as_delivered` restores them."""
+    return raw.withColumn(DELIVERED, F.struct(*columns))
 
 
-def as_delivered(lines: DataFrame) -> DataFrame:
-    return lines.withColumns({name: F.col(DELIVERED)[name] for name in PARSERS}).drop(DELIVERED)
+def as_delivered(rows: DataFrame) -> DataFrame:
+    names = rows.schema[DELIVERED].dataType.names
+    return rows.withColumns({name: F.col(DELIVERED)[name] for name in names}).drop(DELIVERED)
 
 
-def current_lines(raw_orders: DataFrame) -> DataFrame:
-    """The latest version of every order line, typed."""
-    return typed(current(raw_orders, ORDERS))
+def current_lines(raw_orders: DataFrame, last_needed: str | None = None) -> DataFrame:
+    """The latest version of every order line, typed. With ``last_needed``, later columns are not even read."""
+    return typed(current(leading_columns(raw_orders, ORDERS, last_needed) if last_needed else raw_orders, ORDERS))
 
 
 def enrich(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -79,6 +79,33 @@ def mart_from_subtotals(mart: Mart, totals: DataFrame, catalog: DataFrame) -> Da
     return totals.select(mart.key, from_cents("cents").alias(mart.measure), "line_count")
 
 
+def fact_totals(lines: DataFrame, loaded_ids: DataFrame | None) -> DataFrame:
+    """Like :func:`subtotals`, by the labels that enriched lines carry. ``loaded_lines`` counts ``loaded_ids``."""
+    if loaded_ids is None:
+        lines = lines.withColumn("is_loaded", F.lit(None))
+    else:
+        lines = lines.join(loaded_ids.withColumn("is_loaded", F.lit(True)), "row_id", "left")
+    keys = [mart.key for mart in MARTS]
+    grain = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys))
+    # As in customer_profit, grouping by the name spares the sort that its minimum would need.
+    sets = [[key, "customer_name"] if key == BY_CUSTOMER.key else [key] for key in keys]
+    groups = with_year(lines).fillna(NOT_AVAILABLE, PRODUCT_ATTRIBUTES).groupingSets(sets, *keys, "customer_name")
+    return groups.agg(
+        grain.alias("grain"),
+        F.count("*").alias("line_count"),
+        F.count("is_loaded").alias("loaded_lines"),
+        sum_cents("profit").alias("cents"),
+    )
+
+
+def mart_from_fact_totals(mart: Mart, totals: DataFrame) -> DataFrame:
+    """One mart out of :func:`fact_totals`. A customer goes by the least of the names that their lines carry."""
+    name = [F.min("customer_name").alias("customer_name")] if mart is BY_CUSTOMER else []
+    counts = (F.sum(count).alias(count) for count in ("line_count", "loaded_lines"))
+    groups = totals.where(F.col("grain") == mart.key).groupBy(mart.key)
+    return groups.agg(*name, from_cents(F.sum("cents")).alias(mart.measure), *counts)
+
+
 def stacked(rows_of: Callable[[Mart], DataFrame]) -> DataFrame:
     """The rows of all four marts in one table, with their keys and sums as ``mart``, ``group_key`` and ``profit``."""
 

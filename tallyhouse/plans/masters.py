@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import CUSTOMERS, PRODUCTS, Feed
+from tallyhouse.feeds import CUSTOMERS, PRODUCTS, STAMP, Feed
+from tallyhouse.functions import quoted
 from tallyhouse.functions.cleaning import clean_customer_name, clean_phone, clean_product_name, or_not_available
 from tallyhouse.functions.days import batch_day
 from tallyhouse.operators.latest import latest
@@ -21,6 +22,11 @@ def keyless(raw: DataFrame, feed: Feed) -> DataFrame:
     return raw.where(F.isnull(feed.id_column))
 
 
+def leading_columns(raw: DataFrame, feed: Feed, last_needed: str) -> DataFrame:
+    """The stamp and the columns up to one. Ties go by table order, so later columns cannot change which values win."""
+    return raw.select(*feed.columns[: feed.columns.index(last_needed) + 1], STAMP)
+
+
 def current(raw: DataFrame, feed: Feed) -> DataFrame:
     """The latest raw row of each record. Exact repeats need no step of their own, since only one row wins."""
     return latest(keyed(raw, feed), feed.key)
@@ -65,7 +71,7 @@ def one_per_product(master: DataFrame, *within: str) -> DataFrame:
 
     Order lines name a product but no state, so joining them to the whole master repeats them.
     """
-    least = F.min_by(F.struct(*master.columns), state_order())
+    least = F.min_by(F.struct(*map(quoted, master.columns)), state_order())
     return master.groupBy("product_id", *within).agg(least.alias("row")).select("row.*")
 
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import ORDERS
 from tallyhouse.functions.money import from_cents, or_zero, to_cents
 from tallyhouse.operators.latest import version_of
 
+SUMS = ("line_count", "priced_lines", "cents", "outsized_lines", "outsized")
+
 
 def changed_lines(raw_orders: DataFrame, counted: DataFrame | None) -> DataFrame:
     """The lines that these raw rows add or correct, each with its new ``winner`` and the row that it ``replaced``.
@@ -33,33 +35,36 @@ def as_movements(changes: DataFrame) -> DataFrame:
     return both.where(F.isnotnull("version")).select("row_id", "version.*", "sign")
 
 
-def updated_totals(stored: DataFrame | None, movements: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Apply typed lines with a ``sign`` of 1 (added) or -1 (taken back) to the stored totals per key.
+def counted_versions(ledger: DataFrame) -> DataFrame:
+    """Of several results of :func:`changed_lines`, each with its ``revision``, only the last one for each line."""
+    return ledger.groupBy("row_id").agg(F.max_by(F.struct("*"), "revision").alias("last")).select("last.*")
+
+
+def group_changes(movements: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What typed lines with a ``sign`` of 1 (added) or -1 (taken back) add to each of the :data:`SUMS` per key.
 
-    Beside ``line_count``, ``profit`` and this update's ``profit_change``, the totals carry what the next
-    update needs: the number of lines that have a profit, and their sum in cents. That sum is a decimal,
-    so that a wildly wrong amount (of up to 26 digits) leaves no trace once it has been taken back.
+    Cents are summed as a decimal, so that a wildly wrong amount leaves no trace once it has been taken
+    back. Amounts of over 26 digits do not fit there, and have a sum and a count of their own.
     """
-    cents = or_zero((to_cents("profit") * F.col("sign")).try_cast("decimal(28,0)"))
-    entries = movements.select(
-        *keys,
-        F.col("sign").alias("line_count"),
-        F.when(F.isnotnull("profit"), F.col("sign")).otherwise(0).alias("priced_lines"),
-        cents.alias("cents"),
-        F.lit(True).alias("moved"),
-    )
+    sign, cents = F.col("sign"), (to_cents("profit") * F.col("sign")).try_cast("decimal(28,0)")
+    is_outsized = F.isnotnull("profit") & cents.isNull()
+    entries = (sign, F.when(F.isnotnull("profit"), sign), cents, F.when(is_outsized, sign))
+    sums = (or_zero(F.sum(entry)) for entry in (*entries, F.when(is_outsized, F.col("profit") * sign)))
+    return movements.groupBy(*keys).agg(*(total.alias(name) for name, total in zip(SUMS, sums)))
+
+
+def updated_totals(stored: DataFrame | None, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add :func:`group_changes` to the stored totals of the same groups, leaving out those that become empty.
+
+    Beside ``profit`` and this update's ``profit_change``, the totals carry the sums that the next update needs.
+    """
+    entries = changes.withColumn("profit_change", _profit())
     if stored is not None:
-        kept = stored.select(*keys, "line_count", "priced_lines", "cents", F.lit(False).alias("moved"))
-        entries = entries.unionByName(kept)
-    totals = entries.groupBy(*keys).agg(
-        *(F.sum(name).alias(name) for name in ("line_count", "priced_lines", "cents")),
-        F.sum(F.when(F.col("moved"), F.col("cents"))).alias("moved_cents"),
-    )
-    return totals.where("line_count > 0").select(
-        *keys,
-        "line_count",
-        F.when(F.col("priced_lines") > 0, from_cents(F.col("cents").cast("double"))).alias("profit"),
-        from_cents(or_zero("moved_cents").cast("double")).alias("profit_change"),
-        "priced_lines",
-        "cents",
-    )
+        entries = entries.unionByName(stored.select(*keys, *SUMS), allowMissingColumns=True)
+    totals = entries.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in (*SUMS, "profit_change")))
+    totals = totals.withColumn("outsized", F.when(F.col("outsized_lines") > 0, F.col("outsized")).otherwise(0.0))
+    return totals.where("line_count > 0").withColumn("profit", F.when(F.col("priced_lines") > 0, _profit()))
+
+
+def _profit() -> Column:
+    return from_cents(F.col("cents").cast("double")) + F.col("outsized")

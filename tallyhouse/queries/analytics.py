@@ -34,7 +34,7 @@ def monthly_running_profit(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct customers and orders per year and category, with totals."""
-    return profit.estimated_reach(lines(spark, folder), catalog(spark, folder))
+    return profit.estimated_reach(lines(spark, folder, "product_id"), catalog(spark, folder))
 
 
 def approx_profit_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +86,7 @@ def order_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def shipping_delay_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Days from order to shipment per order year and shipping mode."""
-    return orders.shipping_delays(lines(spark, folder))
+    return orders.shipping_delays(lines(spark, folder, "ship_mode"))
 
 
 def loss_making_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,9 +106,9 @@ def profit_outlier_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of products that share three or more orders, with their lift."""
-    return products.bought_together(lines(spark, folder))
+    return products.bought_together(lines(spark, folder, "product_id"))
 
 
 def frequent_sub_category_sets(spark: SparkSession, folder: str) -> DataFrame:
     """The sets of sub-categories that occur together in at least 0.1% of the orders, and in at least five."""
-    return products.sub_category_sets(lines(spark, folder), catalog(spark, folder))
+    return products.sub_category_sets(lines(spark, folder, "product_id"), catalog(spark, folder))

@@ -9,12 +9,12 @@ from tallyhouse.functions.days import loaded_before
 from tallyhouse.jobs.backfill import backfill
 from tallyhouse.jobs.end_to_end import landing_to_gold
 from tallyhouse.jobs.gold import rebuild_marts, refresh_mart, refresh_marts, report, stored_marts, verify_marts
-from tallyhouse.jobs.incremental import refresh_customer_totals
+from tallyhouse.jobs.incremental import customer_totals, refresh_customer_totals
 from tallyhouse.jobs.silver import DEFAULT_BATCH_DAY, full_load
 from tallyhouse.plans.marts import BY_CATEGORY, BY_CUSTOMER, BY_SUB_CATEGORY, BY_YEAR, Mart
 from tallyhouse.queries.inputs import catalog, fully_loaded, history_in, landing_in, lines, raw
 from tallyhouse.sources.dataset import Earlier
-from tallyhouse.storage.warehouse import PROFIT_BY_YEAR_CUSTOMER, Warehouse
+from tallyhouse.storage.warehouse import Warehouse
 
 
 def gold_profit_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,8 +88,7 @@ def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     orders, warehouse = raw(spark, folder, ORDERS), Warehouse.temporary(spark)
     refresh_customer_totals(orders.where(loaded_before(DEFAULT_BATCH_DAY)), warehouse)
     refresh_customer_totals(orders.where(~loaded_before(DEFAULT_BATCH_DAY)), warehouse)
-    totals = warehouse.table(PROFIT_BY_YEAR_CUSTOMER).read()
-    return totals.select("year", "customer_id", "line_count", "profit", "profit_change")
+    return customer_totals(warehouse)
 
 
 def landing_to_gold_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,7 +52,7 @@ def stream_customers_master(spark: SparkSession, folder: str) -> DataFrame:
     """The customer master kept from a stream of raw customer rows."""
     warehouse = Warehouse.temporary(spark)
     silver.maintain_customers(history_in(spark, folder).raw_stream(CUSTOMERS), warehouse).awaitTermination()
-    return warehouse.table(LIVE_CUSTOMERS).read()
+    return warehouse.table(LIVE_CUSTOMERS).read().drop(DELIVERED)
 
 
 def stream_enriched_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +66,7 @@ def stream_same_day_customer_join(spark: SparkSession, folder: str) -> DataFrame
     """Each day's order lines joined with that day's customers, both read as streams."""
     history, warehouse = history_in(spark, folder), Warehouse.temporary(spark)
     silver.join_same_day(history.raw_stream(ORDERS), history.raw_stream(CUSTOMERS), warehouse).awaitTermination()
-    return warehouse.table(SAME_DAY_ORDERS).read()
+    return warehouse.table(SAME_DAY_ORDERS).read().drop(DELIVERED)
 
 
 def stream_gold_profit(spark: SparkSession, folder: str) -> DataFrame:

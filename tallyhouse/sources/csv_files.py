@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from enum import Enum
+from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import once
+from tallyhouse.operators.lookup import lookup
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 COMMA_AND_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
@@ -25,42 +28,67 @@ class Quoting(Enum):
     BACKSLASH = "\\"
 
 
-def decode(content: Column, quoting: Quoting = Quoting.DOUBLED) -> Column:
-    """The ``headers`` of each file, and its other non-empty lines as ``records`` for :func:`split_record`."""
+class NumberedLines(NamedTuple):
+    """The ``lines``, each with its ``number`` from 0, and their ``files``, with ``first_line`` and ``n_lines``."""
+
+    lines: DataFrame
+    files: DataFrame
+
+
+def decode(content: Column) -> Column:
+    """The ``headers`` of a file that is held whole, and its other non-empty lines as ``records``."""
 
     def parted(lines: Column) -> Column:
-        records = F.slice(lines, 2, F.size(lines))
-        if quoting is Quoting.BACKSLASH:
-            # Spark's file reader, which loaded the history, also skips lines that hold only blanks.
-            records = F.filter(records, lambda line: line.rlike(NOT_BLANK))
-        return F.struct(_all_fields(F.get(lines, 0)).alias("headers"), records.alias("records"))
+        return F.struct(all_fields(F.get(lines, 0)).alias("headers"), F.slice(lines, 2, F.size(lines)).alias("records"))
+
+    text = content.cast("string")
+    text = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return once(F.array_compact(F.transform(F.split(text, "\n"), line_text)), parted)
 
-    text = F.ltrim(F.make_valid_utf8(content.cast("string")), F.lit(BYTE_ORDER_MARK))
-    return once(F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), ""), parted)
+
+def line_text(line: Column) -> Column:
+    """What stands between two line feeds, without the carriage return of a CRLF. Null if that is nothing."""
+    shortened = F.substr(line.cast("binary"), F.lit(1), F.octet_length(line) - 1).cast("string")
+    return F.when(~line.isin("", "\r"), F.make_valid_utf8(F.when(line.endswith("\r"), shortened).otherwise(line)))
+
+
+def numbered(lines: DataFrame, store: Callable[[DataFrame], DataFrame]) -> NumberedLines:
+    """Number the non-null lines of files that many tasks read, each task a ``block`` in order, without sorting them.
+
+    The lines are stored with ids that count up within a block, and each block is shifted by the lines before it.
+    """
+    present = F.when(F.isnotnull("line"), F.monotonically_increasing_id())
+    lines = store(lines.withColumn("line_id", present))
+    blocks = lines.groupBy("file_path", "block", "landed_at", "size_bytes").agg(
+        F.min("line_id").alias("first_id"),
+        F.count("line_id").alias("n_lines"),
+        F.min_by("line", "line_id").alias("top"),
+    )
+    in_order = Window.partitionBy("file_path").orderBy("block")
+    blocks = store(blocks.withColumn("before", F.sum("n_lines").over(in_order) - F.col("n_lines")))
+    files = blocks.groupBy("file_path", "landed_at", "size_bytes").agg(
+        F.max(F.when(F.col("before") == 0, F.col("top"))).alias("first_line"), F.sum("n_lines").alias("n_lines")
+    )
+    shifts = blocks.selectExpr("file_path", "block", "before - first_id AS shift")
+    shifted = lookup(lines.where("line IS NOT NULL"), shifts, ["file_path", "block"], "inner")
+    return NumberedLines(shifted.selectExpr("file_path", "line_id + shift AS number", "line"), files)
 
 
 def split_record(line: Column, width: int, quoting: Quoting) -> Column:
     """The fields of a line, of which only the first ``width`` are sure to be there. Empty ones may be null."""
-    positions = field_names(width)
-    parsed = F.from_csv(line, field_schema(width), {"escape": quoting.value})
+    positions = [f"field_{position}" for position in range(width)]
+    # Otherwise the parser would take a carriage return within the line for its end.
+    options = {"escape": quoting.value, "lineSep": "\n"}
+    parsed = F.from_csv(line, ", ".join(f"{name} string" for name in positions), options)
     # Most lines have no quotes, and splitting them is much faster than parsing them.
     fields = F.when(~line.contains('"'), F.split(line, ","))
     if quoting is Quoting.DOUBLED:
         # Spark's parser loses some NUL characters.
-        fields = fields.when(line.contains("\x00"), _all_fields(line))
+        fields = fields.when(line.contains("\x00"), all_fields(line))
     return fields.when(line.isNotNull(), once(parsed, lambda record: F.array(*(record[name] for name in positions))))
 
 
-def field_names(width: int) -> list[str]:
-    """Names for the first fields of a record, whose meaning differs from file to file."""
-    return [f"field_{position}" for position in range(width)]
-
-
-def field_schema(width: int) -> str:
-    return ", ".join(f"{name} string" for name in field_names(width))
-
-
-def _all_fields(line: Column) -> Column:
+def all_fields(line: Column) -> Column:
     """All fields of a line, unquoted. Spark's CSV parser is faster, but must be told their number."""
     written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(COMMA_AND_FIELD), 1)
     return F.transform(

@@ -5,11 +5,12 @@ from __future__ import annotations
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import Feed
 from tallyhouse.functions.days import loaded_before, loaded_on
+from tallyhouse.sources.arrivals import Arrivals
 from tallyhouse.storage.files import STREAM_OPTIONS, escape_glob
 
 
@@ -28,6 +29,8 @@ class Dataset:
     as ``file_path``, ``landed_at`` and ``file_text`` or, for workbooks, ``file_bytes``.
     """
 
+    path_prefix = ""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._folder = escape_glob(str(folder))
@@ -36,16 +39,21 @@ class Dataset:
         rows = self._read(f"bronze_{feed.name}", feed.schema, streaming=False)
         return rows.where(loaded_on(day)) if day else rows
 
-    def raw_stream(self, feed: Feed) -> DataFrame:
-        return self._read(f"bronze_{feed.name}", feed.schema, streaming=True)
+    def raw_stream(self, feed: Feed) -> Arrivals:
+        return Arrivals(self._read(f"bronze_{feed.name}", feed.schema, streaming=True))
 
-    def files(self, feed: Feed) -> DataFrame:
+    def files(self, feed: Feed, landed_from: Column | None = None) -> DataFrame:
         """The landed files. Decoding costs far more than reading, so they are spread if the scan leaves cores idle."""
         files, cores = self._files(feed, streaming=False), self.spark.sparkContext.defaultParallelism
+        if landed_from is not None:
+            files = files.where(F.col("landed_at") >= landed_from)
         return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_path")
 
-    def file_stream(self, feed: Feed) -> DataFrame:
-        return self._files(feed, streaming=True)
+    def listing(self, feed: Feed) -> DataFrame:
+        return self._files(feed, streaming=False).drop("content")
+
+    def file_stream(self, feed: Feed) -> Arrivals:
+        return Arrivals(self._files(feed, streaming=True))
 
     def _files(self, feed: Feed, streaming: bool) -> DataFrame:
         content, kind = ("file_bytes", "binary") if feed.extension == "xlsx" else ("file_text", "string")

@@ -1,108 +1,148 @@
-"""The landing folder, in which the delivered files wait to be loaded.
+"""The delivered files that wait to be loaded, in a landing folder or named one by one.
 
-Landed files are passed around as a DataFrame with one row per file and the columns ``file_path``,
-``landed_at`` and ``content``.
+Landed files are passed around as a DataFrame with ``file_path`` and ``landed_at``. Files that are held whole
+have one row with their ``content``. CSV files on disk can be of any size, so they have one row for each
+``line``, with the ``block`` of the file that it was read from and the file's ``size_bytes``.
 """
 
 from __future__ import annotations
 
 import re
-from typing import NamedTuple, Protocol
+from collections.abc import Sequence
+from typing import Protocol
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from tallyhouse.feeds import Feed
-from tallyhouse.functions import ColumnOrName
-from tallyhouse.sources.csv_files import Quoting, field_names, field_schema
-from tallyhouse.storage.files import STREAM_OPTIONS, Folder, escape_glob
+from tallyhouse.feeds import FEEDS, Feed
+from tallyhouse.sources.arrivals import Arrivals
+from tallyhouse.sources.csv_files import BYTE_ORDER_MARK
+from tallyhouse.storage.files import STREAM_OPTIONS, Folder, escape_glob, listed_files
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
-LARGE_FILE_BYTES = 16 * 2**20
+
+Reader = DataFrameReader | DataStreamReader
 
 
 class Landing(Protocol):
-    """A place that landed files can be read from."""
+    """A place that landed files can be read from. ``path_prefix`` makes their paths absolute."""
+
+    path_prefix: str
+
+    def files(self, feed: Feed, landed_from: Column | None = None) -> DataFrame:
+        """The files of a feed that have landed so far, or from some time on."""
+
+    def listing(self, feed: Feed) -> DataFrame:
+        """The ``file_path`` and ``landed_at`` of each file, without opening any."""
+
+
+class _FilesOnDisk:
+    """A file landed when it was last modified. JSON arrays and workbooks are read whole, and may hold up to 2 GB."""
+
+    spark: SparkSession
+    path_prefix: str
 
-    def files(self, feed: Feed) -> DataFrame:
-        """The files of a feed that have landed so far."""
+    def files(self, feed: Feed, landed_from: Column | None = None) -> DataFrame:
+        files = self._scan(self.spark.read, feed, self._paths(feed))
+        if landed_from is not None:
+            files = files.where(F.col("landed_at") >= landed_from)
+        return self._with_empty_files(files, feed)
 
+    def listing(self, feed: Feed) -> DataFrame:
+        return self._with_empty_files(self._scan_whole(self.spark.read, feed, self._paths(feed)), feed).drop("content")
 
-class SplitFiles(NamedTuple):
-    """CSV files by size: the small ones whole, and the large ones as their header line and their records."""
+    def _paths(self, feed: Feed) -> list[str]:
+        raise NotImplementedError
+
+    def _scan_whole(self, reader: Reader, feed: Feed, paths: str | list[str]) -> DataFrame:
+        landed_at = F.col("modificationTime").alias("landed_at")
+        return _whole(reader, feed, paths).select(self._relative(F.col("path")), landed_at, "content")
+
+    def _scan(self, reader: Reader, feed: Feed, paths: str | list[str]) -> DataFrame:
+        if feed.extension != "csv":
+            return self._scan_whole(reader, feed, paths)
+        return reader.load(paths, format="text", lineSep="\n", **_options(feed)).select(
+            self._relative(_unescaped(F.col("_metadata.file_path"))),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            F.col("_metadata.file_size").alias("size_bytes"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").alias("line"),
+        )
+
+    def _with_empty_files(self, files: DataFrame, feed: Feed) -> DataFrame:
+        """Add a row without ``landed_at`` for each file that a scan never shows, so that it gets refused.
+
+        Those are the files without bytes and, when reading lines, those with nothing but a byte order mark.
+        """
+        scanned, path = _whole(self.spark.read, feed, self._paths(feed)), self._relative(F.col("path"))
+        listed = listed_files(scanned).select(self._relative(_unescaped(F.col("uri"))))
+        empty = listed.join(scanned.select(path), "file_path", "left_anti").withColumn("content", F.lit(b""))
+        if "line" in files.columns:
+            mark = BYTE_ORDER_MARK.encode()
+            marks = scanned.where((F.col("length") == len(mark)) & (F.col("content") == mark)).select(path, "content")
+            empty = empty.union(marks).select("file_path", F.length("content").alias("size_bytes"))
+        return files.unionByName(empty, allowMissingColumns=True)
 
-    small: DataFrame
-    large_headers: DataFrame
-    large_records: DataFrame
+    def _relative(self, path: Column) -> Column:
+        return F.regexp_replace(path, SCHEME_AND_HOST + re.escape(self.path_prefix), "").alias("file_path")
 
 
-class LandingFolder:
-    """A folder with the subfolders ``order``, ``customer`` and ``product``.
+class LandingFolder(_FilesOnDisk):
+    """A folder with the subfolders ``order``, ``customer`` and ``product``. A feed without one has sent nothing.
 
-    Files count at any depth if they have their feed's extension. A file landed when it was last
-    modified. A file that is read whole, as JSON arrays and workbooks must be, may hold up to 2 GB.
+    Files count at any depth if they have their feed's extension. As everywhere in Spark, a name that starts
+    with ``_`` or ``.`` marks a file that is still being written; it lands when it is renamed.
     """
 
-    def __init__(self, spark: SparkSession, root: str, large_file_bytes: int = LARGE_FILE_BYTES):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = Folder(spark, root).uri.removesuffix("/")
-        self.large_file_bytes = large_file_bytes
+        self._folder = Folder(spark, root)
+        self.root = self._folder.uri.removesuffix("/")
+        self.path_prefix = re.sub(SCHEME_AND_HOST, "", self.root) + "/"
 
-    def files(self, feed: Feed) -> DataFrame:
-        return self._whole_files(feed, F.lit(True))
+    def file_stream(self, feed: Feed) -> Arrivals:
+        """The files as they land. Those without bytes come again with every micro-batch."""
+        reader = self.spark.readStream.options(**STREAM_OPTIONS)
+        stream = self._scan(reader, feed, f"{escape_glob(self.root)}/{feed.folder}")
+        return Arrivals(stream, lambda batch, _: self._with_empty_files(batch, feed))
 
-    def file_stream(self, feed: Feed) -> DataFrame:
-        """The files as they land. Those without bytes do not show here; an audit of :meth:`files` lists them."""
-        reader = self.spark.readStream.schema(BINARY_FILE).options(**STREAM_OPTIONS)
-        return self._as_files(reader.load(format="binaryFile", **self._location(feed)))
+    def _paths(self, feed: Feed) -> list[str]:
+        if not self._folder.has("."):
+            raise FileNotFoundError(f"there is no landing folder {self.root}")
+        return [f"{escape_glob(self.root)}/{feed.folder}"] if self._folder.has(feed.folder) else []
 
-    def split_files(self, feed: Feed, quoting: Quoting) -> SplitFiles:
-        """A CSV feed's files, with the large ones read by many tasks through Spark's own CSV reader.
 
-        That reader also ends a line at a lone carriage return, skips lines of only white space, and
-        may drop NUL characters.
-        """
-        large = F.col("_metadata.file_size") > self.large_file_bytes
-        file_path = self._below_root(_unescaped("_metadata.file_path")).alias("file_path")
-        lines = self.spark.read.load(format="text", **self._location(feed))
-        headers = (
-            lines.where(large & (F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(r"\S"))
-            .select(file_path, F.col("_metadata.file_modification_time").alias("landed_at"), "value")
-            .withColumn("position", F.monotonically_increasing_id())
-            .groupBy("file_path", "landed_at")
-            .agg(F.min_by("value", "position").cast("binary").alias("content"))
-        )
-        width = len(feed.columns)
-        reader = self.spark.read.schema(field_schema(width))
-        fields = reader.load(format="csv", header=True, escape=quoting.value, **self._location(feed))
-        records = fields.where(large).select(file_path, F.array(*field_names(width)).alias("cells"))
-        return SplitFiles(self._whole_files(feed, F.col("length") <= self.large_file_bytes), headers, records)
-
-    def _whole_files(self, feed: Feed, wanted: Column) -> DataFrame:
-        scanned = self.spark.read.load(format="binaryFile", **self._location(feed))
-        # Spark lists files without bytes but never scans them. They must still be seen, to be refused.
-        listed = self.spark.createDataFrame(pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())}))
-        paths = listed.select(self._below_root(_unescaped("uri")).alias("file_path"))
-        empty = paths.join(self._as_files(scanned), "file_path", "left_anti").withColumn("content", F.lit(b""))
-        return self._as_files(scanned.where(wanted)).unionByName(empty, allowMissingColumns=True)
-
-    def _location(self, feed: Feed) -> dict[str, str]:
-        return {
-            "path": f"{escape_glob(self.root)}/{feed.folder}",
-            "pathGlobFilter": "*." + "".join(f"[{letter}{letter.upper()}]" for letter in feed.extension),
-            "recursiveFileLookup": "true",
-        }
-
-    def _as_files(self, scanned: DataFrame) -> DataFrame:
-        landed_at = F.col("modificationTime").alias("landed_at")
-        return scanned.select(self._below_root("path").alias("file_path"), landed_at, "content")
+class NamedFiles(_FilesOnDisk):
+    """Single files, wherever they lie. Each belongs to the feed that its extension stands for."""
+
+    path_prefix = ""
+
+    def __init__(self, spark: SparkSession, paths: Sequence[str]):
+        self.spark = spark
+        self._files = [Folder(spark, path) for path in paths]
+        for file in self._files:
+            name = file.uri.rpartition("/")[2]
+            if not file.has(".") or name[0] in "_." or not any(_belongs(name, feed) for feed in FEEDS):
+                raise FileNotFoundError(f"{file.uri} is not a landed JSON, CSV or xlsx file")
+
+    def _paths(self, feed: Feed) -> list[str]:
+        return sorted({escape_glob(file.uri) for file in self._files if _belongs(file.uri, feed)})
+
+
+def _belongs(name: str, feed: Feed) -> bool:
+    return name.lower().endswith(f".{feed.extension}")
+
+
+def _options(feed: Feed) -> dict[str, str]:
+    any_case = "".join(f"[{letter}{letter.upper()}]" for letter in feed.extension)
+    return {"pathGlobFilter": f"*.{any_case}", "recursiveFileLookup": "true"}
+
 
-    def _below_root(self, path: ColumnOrName) -> Column:
-        root = re.sub(SCHEME_AND_HOST, "", self.root)
-        return F.substr(F.regexp_replace(path, SCHEME_AND_HOST, ""), F.lit(len(root) + 2))
+def _whole(reader: Reader, feed: Feed, paths: str | list[str]) -> DataFrame:
+    return reader.schema(BINARY_FILE).load(paths, format="binaryFile", **_options(feed))
 
 
-def _unescaped(uri: str) -> Column:
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+def _unescaped(uri: Column) -> Column:
+    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)

@@ -1,33 +1,112 @@
-"""Entering stored tables in Spark's catalog, so that SQL can read them by name.
+"""Entering stored tables in Spark's catalog as external Parquet tables, so that SQL can read them by name.
 
-The entries are views, since only a view can span several folders and switch to others in one step.
+A table with parts gets one catalog partition for each of its folders, so a filter on ``table_part`` opens only
+those folders. The comment of an entry tells who keeps it. Dropping such an entry or a partition deletes no file.
 """
 
 from __future__ import annotations
 
+import logging
+import zlib
 from contextlib import AbstractContextManager
 from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.storage.contents import PART, Contents
+from tallyhouse.storage.files import escape_glob
+
+log = logging.getLogger(__name__)
+
+WRITE = "table_write"
+SCRATCH_PREFIX = "scratch_"
+_OURS, _SCRATCH = "Tallyhouse table", "Tallyhouse table (scratch)"
 _LOCKS: dict[str, AbstractContextManager] = {}
 
 
-def point_view(spark: SparkSession, name: str, query: str) -> None:
-    """Let the view ``name`` stand for a query, creating the view and its database if they are missing."""
+def is_foreign(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog has a table or view of this name that was not entered by this library."""
+    comment = _comment_of(spark, name)
+    return comment is not None and not comment.startswith(_OURS)
+
+
+def register(name: str, contents: Contents, *, partitioned: bool, scratch: bool) -> str | None:
+    """Let a catalog table show these contents, and return the name that it got.
+
+    A foreign table keeps its name, and the contents then stay unregistered. A scratch table gives way to every real
+    one, by moving to a database of its own.
+    """
+    spark = contents.spark
     with _lock_of(name):
-        if spark.catalog.tableExists(name):
-            spark.sql(f"ALTER VIEW {name} AS {query}")
-        else:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rpartition('.')[0]}")
-            spark.sql(f"CREATE VIEW {name} AS {query}")
+        comment = _comment_of(spark, name)
+        if comment is not None and not comment.startswith(_SCRATCH if scratch else _OURS):
+            if scratch:
+                return register(SCRATCH_PREFIX + name, contents, partitioned=partitioned, scratch=True)
+            log.warning("%s belongs to somebody else, so %s is not registered", name, contents.root)
+            return None
+        wanted = f"{_SCRATCH if scratch else _OURS} {zlib.crc32(contents.ddl.encode()):08x} in {contents.root}"
+        location = _literal(contents.root if partitioned else _pattern(contents))
+        if comment != wanted:
+            parts = f"PARTITIONED BY ({PART} string, {WRITE} string)" if partitioned else ""
+            spark.sql(f"DROP TABLE {name}" if comment else f"CREATE DATABASE IF NOT EXISTS {name.rpartition('.')[0]}")
+            clauses = f"USING parquet {parts} COMMENT {_literal(wanted)} LOCATION {location}"
+            spark.sql(f"CREATE TABLE {name} ({contents.ddl}) {clauses}")
+        elif not partitioned:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+        if partitioned:
+            _set_partitions(name, contents, _folders_of(spark, name) if comment == wanted else set())
+        return name
 
 
-def read_view(spark: SparkSession, name: str, query: str) -> DataFrame:
-    """Read a view after pointing it at a query, before another thread can point it elsewhere."""
+def read_registered(name: str, contents: Contents, *, partitioned: bool, scratch: bool) -> DataFrame:
+    """Read contents through the catalog, before another thread can point their entry elsewhere."""
     with _lock_of(name):
-        point_view(spark, name, query)
-        return spark.table(name)
+        entry = register(name, contents, partitioned=partitioned, scratch=scratch)
+        # Partitions are looked up when a query runs, by which time the entry may show a later version.
+        return contents.spark.table(entry) if entry and not partitioned else contents.read()
+
+
+def set_aside(spark: SparkSession, name: str) -> str:
+    """Free the name of a foreign table, which keeps its rows under the name returned."""
+    aside = former_name(name)
+    spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
+    return aside
+
+
+def former_name(name: str) -> str:
+    return f"{name}_before_tallyhouse"
+
+
+def _comment_of(spark: SparkSession, name: str) -> str | None:
+    with _lock_of(name):
+        return spark.catalog.getTable(name).description or "" if spark.catalog.tableExists(name) else None
+
+
+def _pattern(contents: Contents) -> str:
+    """The location of a table without parts, which has one folder or, until it is compacted, a few."""
+    folders = contents.folders or ("none",)
+    return f"{escape_glob(contents.root)}/" + ("{" + ",".join(folders) + "}" if len(folders) > 1 else folders[0])
+
+
+def _folders_of(spark: SparkSession, name: str) -> set[str]:
+    listed = (partition.split(f"/{WRITE}=") for (partition,) in spark.sql(f"SHOW PARTITIONS {name}").collect())
+    return {f"{write}/{part}" for part, write in listed}
+
+
+def _set_partitions(name: str, contents: Contents, entered: set[str]) -> None:
+    def partition(folder: str) -> str:
+        write, part = folder.split(f"/{PART}=")
+        return f"PARTITION ({PART} = '{part}', {WRITE} = '{write}')"
+
+    if gone := entered.difference(contents.folders):
+        contents.spark.sql(f"ALTER TABLE {name} DROP " + ", ".join(map(partition, gone)))
+    if new := set(contents.folders) - entered:
+        located = (f"{partition(folder)} LOCATION {_literal(f'{contents.root}/{folder}')}" for folder in new)
+        contents.spark.sql(f"ALTER TABLE {name} ADD " + " ".join(located))
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _lock_of(name: str) -> AbstractContextManager:

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions import quoted
 from tallyhouse.storage.files import escape_glob
 
+PART, FOLDER = "table_part", "table_folder"
+
 
 class SchemaMismatchError(ValueError):
     """New rows do not have the columns of the stored rows that they would join."""
@@ -28,6 +32,10 @@ class Contents:
     columns: tuple[tuple[str, str], ...] = ()
     folders: tuple[str, ...] = ()
 
+    @property
+    def ddl(self) -> str:
+        return ", ".join(f"{quoted(name)} {kind}" for name, kind in self.columns)
+
     @property
     def parts(self) -> set[str]:
         return set(self.folder_counts())
@@ -43,6 +51,19 @@ class Contents:
     def outside(self, parts: Collection[str]) -> Contents:
         return self.within(self.parts.difference(parts))
 
+    def without(self, folders: Collection[str]) -> Contents:
+        unwanted = set(folders)
+        return replace(self, folders=tuple(folder for folder in self.folders if folder not in unwanted))
+
+    def holding(self, choose: Callable[[DataFrame], DataFrame]) -> Contents:
+        """The folders with a row that ``choose`` keeps. Only the columns that it looks at are read."""
+        if not self.folders:
+            return self
+        depth = self.folders[0].count("/") + 1
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -depth - 1), "/", depth)
+        found = choose(self.read().withColumn(FOLDER, folder)).select(FOLDER).distinct()
+        return replace(self, folders=tuple(sorted(name for (name,) in found.collect())))
+
     def __add__(self, more: Contents) -> Contents:
         if self.folders and self.columns != more.columns:
             raise SchemaMismatchError(f"{self.root} holds {self.columns}, but the new rows are {more.columns}")
@@ -50,22 +71,10 @@ class Contents:
 
     def read(self) -> DataFrame:
         if not self.folders:
-            return self.spark.sql(self.as_query())
-        schema = ", ".join(f"{_quoted(name)} {kind}" for name, kind in self.columns)
-        return self.spark.read.schema(schema).parquet(*(f"{escape_glob(self.root)}/{name}" for name in self.folders))
-
-    def as_query(self) -> str:
-        """SQL that reads the same rows."""
-        if not self.folders:
-            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in self.columns)
-            return f"SELECT {nulls} WHERE false"
-        any_folder = "{" + ",".join(self.folders) + "}" if len(self.folders) > 1 else self.folders[0]
-        return f"SELECT * FROM parquet.{_quoted(f'{escape_glob(self.root)}/{any_folder}')}"
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in self.columns)
+            return self.spark.sql(f"SELECT {nulls} WHERE false")
+        return self.spark.read.schema(self.ddl).parquet(*(f"{escape_glob(self.root)}/{name}" for name in self.folders))
 
 
 def _part_in(folder: str) -> str:
     return folder.partition("=")[2]
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"

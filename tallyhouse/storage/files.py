@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Options for all file streams: work off a backlog in bounded steps, and never ignore a file for its age.
 STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 * 2**30), "maxFileAge": "36500d"}
+# The folders that this run has made. No other is ever removed.
+_OWN_FOLDERS: set[str] = set()
 
 
 def escape_glob(path: str) -> str:
@@ -16,6 +18,14 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark listed for a scan. The list stays in the JVM, which holds it anyway."""
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, text).toDF(), spark).toDF("uri")
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
@@ -39,6 +49,9 @@ class Folder:
         entries = self._matches(pattern)
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
+    def bytes_in(self, name: str) -> int:
+        return self._system.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:
@@ -64,14 +77,32 @@ class Folder:
         return self._system.globStatus(self._new_path(f"{escape_glob(self.uri)}/{pattern}")) or []
 
 
-class TemporaryFolder(Folder):
-    """A new, uniquely named folder below ``parent`` that lasts until the application ends at the longest."""
+class NewFolder(Folder):
+    """A folder below ``parent`` whose name nobody has used before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid4().hex[:16]}"
+        super().__init__(spark, f"{parent}/{self.name}")
+        _OWN_FOLDERS.add(self.uri)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that lasts until the application ends at the longest."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/tallyhouse-{uuid4().hex}")
+        super().__init__(spark, parent, "tallyhouse")
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
+        _OWN_FOLDERS.discard(self.uri)
+
+
+def remove_if_own(spark: SparkSession, uri: str) -> bool:
+    """Remove a :class:`NewFolder` of this run, or a folder directly in one. Anything else is left, and gives False."""
+    if _OWN_FOLDERS.isdisjoint({uri, uri.rpartition("/")[0]}):
+        return False
+    folder = Folder(spark, uri)
+    return folder._system.delete(folder._path, True)

@@ -45,6 +45,20 @@ def materialized(frame: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class Passes:
+    """Like :func:`materialize`, for the results of a loop. Storing one removes the one before it."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        previous, self._folder = self._folder, scratch_folder(frame.sparkSession)
+        copy = _copy_into(self._folder, frame)
+        if previous:
+            previous.remove()
+        return copy
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a DataFrame for the actions in a ``with`` block. Spark recomputes blocks that get lost."""

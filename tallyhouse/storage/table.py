@@ -3,26 +3,26 @@
 Spark cannot overwrite Parquet files that it is reading, and a stopped write leaves some of its files
 behind. So rows are first staged in a new folder below ``data/``, and then published by a small file in
 ``versions/`` that lists the table's folders. Until that file appears, readers see the table as it was.
-Nothing is ever overwritten or deleted.
+No file is ever overwritten.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, replace
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import quoted
 from tallyhouse.session import shuffle_width
-from tallyhouse.storage.catalog import point_view, read_view
-from tallyhouse.storage.contents import Contents
-from tallyhouse.storage.files import Folder
+from tallyhouse.storage import catalog
+from tallyhouse.storage.contents import PART, Contents
+from tallyhouse.storage.files import Folder, NewFolder
 
-PART, LANE = "table_part", "table_lane"
+LANE = "table_lane"
 LANES = 16
 MAX_FOLDERS_PER_PART = 32
 
@@ -53,7 +53,7 @@ class Partitioning:
         rows = rows.withColumn(PART, F.expr(self.expression))
         if not self.scattered or shuffle_width(rows.sparkSession) <= LANES:
             return rows
-        lane = F.pmod(F.hash(rows.columns[0]), F.lit(LANES))
+        lane = F.pmod(F.hash(quoted(rows.columns[0])), F.lit(LANES))
         return rows.withColumn(LANE, lane).hint("rebalance", PART, LANE).drop(LANE)
 
 
@@ -66,19 +66,29 @@ class Table:
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, name: str | None = None, partitioning: Partitioning | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        name: str | None = None,
+        partitioning: Partitioning | None = None,
+        *,
+        scratch: bool = False,
     ):
         self.spark = spark
         self.name = name
-        self._partitioning = partitioning
+        self._scratch = scratch
         self._folder = Folder(spark, location)
         self.location = self._folder.uri
 
         newest = self._folder.last_name("versions/[0-9]*.json")
-        saved = json.loads(self._folder.read_text(f"versions/{newest}")) if newest else {}
+        saved = self._saved(int(newest.removesuffix(".json"))) if newest else {}
         self._version: int = saved.get("number", 0)
         self.marks: Marks = saved.get("marks", {})
         self.contents = self._contents(saved.get("types", {}).items(), saved.get("folders", []))
+        # A table keeps the parts that it was created with, since its rows are looked for by them.
+        if "parts" in saved:
+            partitioning = saved["parts"] and Partitioning(*saved["parts"])
+        self._partitioning = partitioning
 
     @property
     def exists(self) -> bool:
@@ -101,6 +111,9 @@ class Table:
         """An unregistered table inside this one's folder, for the working state of the job that keeps it."""
         return Table(self.spark, f"{self.location}/state/{name}", partitioning=partitioning)
 
+    def companions(self) -> list[Table]:
+        return [self.companion(name) for name in self._folder.names("state/*")]
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some parts. Later changes to the table do not affect the DataFrame."""
         self._must_exist()
@@ -108,60 +121,100 @@ class Table:
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows, creating the table if needed."""
-        self.publish(self.contents + self.stage(rows), marks)
+        self._deliver(self.stage(rows), (), marks)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Put rows in the place of the whole table."""
-        self.publish(self.stage(rows), marks)
+        self._deliver(self.stage(rows), self.contents.parts, marks)
 
     def replace_parts(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Replace exactly the parts in which ``rows`` has rows; the files of other parts are not touched."""
         staged = self.stage(rows)
-        self.publish(self.contents.outside(staged.parts) + staged, marks)
+        self._deliver(staged, staged.parts, marks)
+
+    def drop_parts(self, parts: Collection[str]) -> None:
+        if self.contents.parts.intersection(parts):
+            self._deliver(self.contents.within([]), parts, None)
 
-    def compact(self, max_folders: int = MAX_FOLDERS_PER_PART) -> None:
-        """Rewrite the parts that many small appends have spread over more than ``max_folders`` folders."""
-        crowded = [part for part, folders in self.contents.folder_counts().items() if folders > max_folders]
-        if crowded:
-            self.replace_parts(self.read(crowded))
+    def rewrite(self, old: Contents, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put ``change`` of the rows in some of the table's folders in their place. Streams see no new rows in that."""
+        if old.folders:
+            self.publish(self.contents.without(old.folders) + self.stage(change(old.read())))
+
+    def compact(
+        self, max_folders: int = MAX_FOLDERS_PER_PART, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Merge the folders of the parts that many small changes have spread over more than ``max_folders``.
+
+        A folder that outweighs all smaller ones together is left alone, so a row is rewritten only a few times.
+        """
+        merged = []
+        for part in (part for part, folders in self.contents.folder_counts().items() if folders > max_folders):
+            sizes = {name: self._folder.bytes_in(f"data/{name}") for name in self.contents.within([part]).folders}
+            while len(sizes) > 2 and 2 * max(sizes.values()) > sum(sizes.values()):
+                del sizes[max(sizes, key=sizes.get)]
+            merged += sizes
+        self.rewrite(replace(self.contents, folders=tuple(merged)), reduce)
 
     def stage(self, rows: DataFrame) -> Contents:
         """Write rows to a new folder of the table, where no reader sees them yet."""
-        write = f"{self._version + 1:08d}-{uuid4().hex[:8]}"
+        write = NewFolder(self.spark, f"{self.location}/data", f"{self._version + 1:08d}")
         writer = self._partitioning.arrange(rows).write.partitionBy(PART) if self._partitioning else rows.write
-        writer.parquet(f"{self.location}/data/{write}")
-        return self._contents(rows.dtypes, self._part_folders(write) if self._partitioning else [write])
+        writer.parquet(write.uri)
+        return self._contents(rows.dtypes, self._part_folders(write.name) if self._partitioning else [write.name])
 
-    def publish(self, contents: Contents, marks: Marks | None = None) -> None:
+    def publish(self, contents: Contents, marks: Marks | None = None, **delivery: list[str]) -> None:
         """Make these contents the table, in one step."""
         number, marks = self._version + 1, {**self.marks, **(marks or {})}
-        saved = {"number": number, "types": dict(contents.columns), "folders": contents.folders, "marks": marks}
+        parts = self._partitioning and (self._partitioning.expression, self._partitioning.scattered)
+        saved = {"number": number, "types": dict(contents.columns), "parts": parts, "folders": contents.folders}
         try:
-            self._folder.publish_text(f"versions/{number:08d}.json", json.dumps(saved))
+            self._folder.publish_text(f"versions/{number:08d}.json", json.dumps({**saved, **delivery, "marks": marks}))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.location} was changed by another run; run this one again") from error
         self._version, self.marks, self.contents = number, marks, contents
         if self.name:
             self.register()
 
+    def delivered(self, after: int, through: int) -> Contents:
+        """The rows that came with the versions in a range and were not replaced within it.
+
+        After version 0, those are all rows of the table at the end of the range.
+        """
+        last = self._saved(through)
+        rows = self._contents(last["types"].items(), () if after else last["folders"])
+        for saved in map(self._saved, range(after + 1, through + 1) if after else ()):
+            kept = rows.outside(saved.get("cleared", ()))
+            rows = replace(kept, folders=(*kept.folders, *saved.get("added", ())))
+        return rows
+
     def register(self) -> None:
         """Make the table available to SQL under its name, creating the database if it is missing."""
         self._must_exist()
-        point_view(self.spark, self.name, self.contents.as_query())
+        catalog.register(self.name, self.contents, partitioned=self.is_partitioned, scratch=self._scratch)
 
     def read_registered(self) -> DataFrame:
-        """Read the table through the catalog, after bringing its entry up to date."""
+        """Read the table as the catalog shows it, after bringing its entry up to date."""
         self._must_exist()
-        return read_view(self.spark, self.name, self.contents.as_query())
+        return catalog.read_registered(self.name, self.contents, partitioned=self.is_partitioned, scratch=self._scratch)
 
-    def unused_paths(self) -> list[str]:
-        """Old versions and the folders of replaced or stopped writes. They may go once no job uses the table."""
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced or stopped writes."""
         written = {folder for write in self._folder.names("data/*") for folder in self._part_folders(write) or [write]}
-        unused = [f"data/{folder}" for folder in sorted(written.difference(self.contents.folders))]
+        return [f"{self.location}/data/{folder}" for folder in sorted(written.difference(self.contents.folders))]
+
+    def unused_paths(self) -> list[str]:
+        """Unused folders and old versions, of the companions too. They may go once no job or stream needs them."""
         current = f"{self._version:08d}.json"
-        unused += [f"versions/{name}" for name in self._folder.names("versions/[0-9]*.json") if name < current]
-        of_companions = [path for name in self._folder.names("state/*") for path in self.companion(name).unused_paths()]
-        return [f"{self.location}/{path}" for path in unused] + of_companions
+        old = [f"{self.location}/versions/{name}" for name in self._folder.names("versions/*.json") if name < current]
+        of_companions = [path for companion in self.companions() for path in companion.unused_paths()]
+        return self.unused_folders() + old + of_companions
+
+    def _deliver(self, new: Contents, cleared: Collection[str], marks: Marks | None) -> None:
+        self.publish(self.contents.outside(cleared) + new, marks, added=list(new.folders), cleared=sorted(cleared))
+
+    def _saved(self, number: int) -> dict[str, Any]:
+        return json.loads(self._folder.read_text(f"versions/{number:08d}.json"))
 
     def _contents(self, columns: Collection[tuple[str, str]], folders: Collection[str]) -> Contents:
         return Contents(self.spark, f"{self.location}/data", tuple(columns), tuple(folders))

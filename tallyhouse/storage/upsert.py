@@ -1,13 +1,14 @@
-"""Upserting batches into stored tables, rewriting only the parts that can hold a matched row."""
+"""Upserting batches into stored tables, rewriting only the folders that hold a matched row."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import quoted
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.upsert import key_counts, overwrite_matches, unmatched, with_actions
 from tallyhouse.session import run_together
@@ -55,24 +56,22 @@ def upsert(
     if not table.exists:
         table.replace(rows, marks)
         return
-    with materialized(rows) as batch, materialized(_matched_keys(table, batch, keys, null_safe)) as matched:
-        parts, ambiguous = (
-            matched.select("new_rows", F.explode("parts").alias("part"))
-            .agg(F.expr("collect_set(part) FILTER (WHERE new_rows = 1)"), F.max("new_rows") > 1)
-            .first()
-        )
+    with materialized(rows) as batch, materialized(_with_matches(table, batch, keys, null_safe)) as counted:
+        ambiguous = counted.where("new_rows > 1").select(*keys).first()
         if ambiguous and set_aside is None:
-            raise AmbiguousMatchError(table, matched.where("new_rows > 1").select(*keys).first())
+            raise AmbiguousMatchError(table, ambiguous)
 
-        counted = lookup(batch, matched.drop("parts"), keys, null_safe=null_safe)
-        rewritten = parts if table.is_partitioned else table.contents.parts
-        stored = table.read(rewritten).select(*batch.columns)
+        met = _folders_with(table.contents, counted.where("new_rows = 1").select(*keys), null_safe)
+        stored = met.read().select(*map(quoted, batch.columns))
         updated = overwrite_matches(stored, counted.where("new_rows = 1"), keys, null_safe=null_safe)
         steps = [lambda: table.stage(updated.unionByName(counted.where("new_rows IS NULL").drop("new_rows")))]
         if ambiguous:
             steps.append(lambda: set_aside(counted.where("new_rows > 1").drop("new_rows")))
         staged, *_ = run_together(table.spark, *steps)
-    table.publish(table.contents.outside(rewritten) + staged, marks)
+    # The table takes on the batch's columns, so further ones in the folders that stay are no longer read.
+    kept = replace(table.contents.without(met.folders), columns=tuple(stored.dtypes))
+    table.publish(kept + staged, marks)
+    table.compact()
 
 
 def upsert_unique(
@@ -82,41 +81,52 @@ def upsert_unique(
     *,
     null_safe: bool = False,
     verify: bool = False,
+    removing: DataFrame | None = None,
     marks: Marks | None = None,
 ) -> Upserted:
     """Upsert a batch with one row per key into a table like it, whose parts follow from the keys.
 
-    The batch is computed once, straight into its final files. These tell which stored parts can hold
-    a match, and those are rewritten without the batch's keys. Set ``verify`` unless the batch was
-    grouped by its keys; it is then refused if several of its rows match one stored row.
+    The batch is computed once, straight into its final files. A scan of the stored keys in the same
+    parts finds the folders with a match, and only those are rewritten, without the batch's keys. So
+    pure inserts rewrite nothing. Stored rows with a key in ``removing`` go even if the batch lacks it.
+    Set ``verify`` unless the batch was grouped by its keys; it is then refused if several of its rows
+    match one stored row.
     """
     batch = table.stage(rows)
     stored = table.contents if table.exists else batch.within([])
-    met, kept = stored.within(batch.parts), stored.outside(batch.parts)
+    leaving, parts = batch.read().select(*keys), batch.parts
+    if removing is not None and stored.folders:
+        leaving, parts = leaving.union(removing.select(*keys)), parts.union(table.parts_of(removing))
+    met = _folders_with(stored.within(parts), leaving, null_safe)
+    kept = stored.without(met.folders)
     if met.folders:
         old_rows, new_rows = met.read(), batch.read()
-        steps = [lambda: table.stage(unmatched(old_rows, new_rows, keys, null_safe=null_safe))]
+        steps = [lambda: table.stage(unmatched(old_rows, leaving, keys, null_safe=null_safe))]
         if verify:
             steps.append(lambda: _refuse_repeated_matches(table, old_rows, new_rows, keys, null_safe))
         kept += run_together(table.spark, *steps)[0]
     table.publish(kept + batch, marks)
+    table.compact()
     return Upserted(keys, batch, met, kept)
 
 
-def stored_matches(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows that have the key of one of ``rows``, from a table whose parts follow from the keys."""
-    return lookup(table.read(table.parts_of(rows)), rows.select(*keys).distinct(), keys, "left_semi")
+def stored_matches(table: Table, rows: DataFrame, keys: Sequence[str], *, null_safe: bool = False) -> DataFrame:
+    """The stored rows that have the key of one of ``rows``, from a table whose parts follow from the keys.
 
+    ``rows`` should be stored too. Spark then knows their size, and while they are few it shuffles no stored row.
+    """
+    nearby = table.read(table.parts_of(rows))
+    return lookup(nearby, rows.select(*keys).distinct(), keys, "left_semi", null_safe=null_safe)
 
-def _matched_keys(table: Table, batch: DataFrame, keys: Sequence[str], null_safe: bool) -> DataFrame:
-    """The keys on both sides, with their ``new_rows`` and their stored ``parts``.
 
-    Only key columns are read, and both sides are reduced before they meet. The copies of a hot key
-    compress so well that Spark, which judges skew by bytes, would not split them.
-    """
-    stored = table.read().select(*keys, table.part.alias("part")).distinct()
-    matched = lookup(stored, key_counts(batch, keys), keys, "inner", null_safe=null_safe)
-    return matched.groupBy(*keys, "new_rows").agg(F.collect_list("part").alias("parts"))
+def _folders_with(stored: Contents, keys: DataFrame, null_safe: bool) -> Contents:
+    return stored.holding(lambda rows: lookup(rows, keys, keys.columns, "left_semi", null_safe=null_safe))
+
+
+def _with_matches(table: Table, batch: DataFrame, keys: Sequence[str], null_safe: bool) -> DataFrame:
+    """Give the batch rows whose key is stored their number, as ``new_rows``. Only those stored keys are grouped."""
+    matched = lookup(table.read().select(*keys), key_counts(batch, keys), keys, "inner", null_safe=null_safe)
+    return lookup(batch, matched.distinct(), keys, null_safe=null_safe)
 
 
 def _refuse_repeated_matches(

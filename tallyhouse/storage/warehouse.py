@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+import logging
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.feeds import FEEDS, LINEAGE, STAMP, Feed
+from tallyhouse.functions.days import loaded_between
+from tallyhouse.sources.arrivals import Arrivals
+from tallyhouse.storage import catalog
+from tallyhouse.storage.contents import Contents
 from tallyhouse.storage.files import STREAM_OPTIONS, Folder, escape_glob
 from tallyhouse.storage.scratch import scratch_folder
 from tallyhouse.storage.table import Partitioning, Table
 
+log = logging.getLogger(__name__)
+
 # Raw rows are split by the UTC day of their stamp, so a daily job opens the files of one day.
 BY_LOAD_DAY = Partitioning(f"date_from_unix_date(int(floor(unix_seconds({STAMP}) / 86400)))")
 BY_BATCH_DAY = Partitioning("batch_day")
-# Order lines are split into runs of 2**28 ids. Ids grow over time, so new lines and recent corrections
-# touch few parts. The remainder bounds the number of parts should the ids be random.
-BY_LINE_ID = Partitioning("pmod(shiftright(row_id, 28), 8192)", scattered=True)
 
 FAILED_ORDER_ROWS = "quarantine.failed_order_rows"
 KEYLESS_ORDER_ROWS = "quarantine.keyless_order_rows"
@@ -40,44 +46,82 @@ PROFIT_BY_YEAR_CUSTOMER = "gold.profit_by_year_customer"
 PROFIT_BY_YEAR_CATEGORY = "gold.profit_by_year_category"
 HOURLY_QUALITY = "monitoring.hourly_order_quality"
 BACKFILLED_DAYS = "monitoring.backfilled_days"
+SEEN_FILES = "monitoring.seen_files"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How finely new tables are split. An upsert rewrites whole folders, so smaller parts make it cheaper.
+
+    Order lines are split into runs of ``line_ids`` ids. Ids grow over time, so new lines and recent
+    corrections touch few parts. Tables that streams keep by another key have ``key_parts`` parts.
+    """
 
-PARTITIONING = {
-    **{name: BY_LOAD_DAY for feed in FEEDS for name in (feed.raw_table, feed.streamed_table)},
-    FAILED_ORDER_ROWS: BY_LOAD_DAY,
-    PASSED_ORDER_ROWS: BY_LOAD_DAY,
-    ACCEPTED_ORDER_ROWS: BY_LOAD_DAY,
-    ENRICHED_ORDERS: BY_LINE_ID,
-    ORDER_LINES: BY_LINE_ID,
-    LIVE_ORDER_LINES: BY_LINE_ID,
-    AMBIGUOUS_ORDER_ROWS: BY_BATCH_DAY,
-    LINES_AS_LOADED: replace(BY_BATCH_DAY, scattered=True),
-    SAME_DAY_ORDERS: BY_BATCH_DAY,
-}
+    line_ids: int = 2**16
+    key_parts: int = 16
+
+    @property
+    def by_line_id(self) -> Partitioning:
+        # The remainder bounds the number of parts, whatever the ids.
+        return Partitioning(f"pmod(row_id div {self.line_ids}, 8192)", scattered=True)
+
+    @property
+    def by_customer(self) -> Partitioning:
+        return Partitioning(f"pmod(hash(customer_id), {self.key_parts})", scattered=True)
+
+    def of(self, table: str) -> Partitioning | None:
+        raw = [name for feed in FEEDS for name in (*feed.archive_tables, *feed.archive_tables.values())]
+        return {
+            **dict.fromkeys([*raw, FAILED_ORDER_ROWS, PASSED_ORDER_ROWS, ACCEPTED_ORDER_ROWS], BY_LOAD_DAY),
+            **dict.fromkeys([ENRICHED_ORDERS, ORDER_LINES, LIVE_ORDER_LINES, SAME_DAY_ORDERS], self.by_line_id),
+            **dict.fromkeys([LIVE_CUSTOMERS, PROFIT_BY_YEAR_CUSTOMER], self.by_customer),
+            AMBIGUOUS_ORDER_ROWS: BY_BATCH_DAY,
+            LINES_AS_LOADED: replace(BY_BATCH_DAY, scattered=True),
+        }.get(table)
 
 
 class Warehouse:
     """A folder of stored tables: 'silver.order_lines' lies in ``<root>/silver/order_lines``.
 
     ``prefix`` goes before the database names in the catalog, so that several warehouses can share one.
+    ``names`` gives single tables another catalog name. If a raw table's name belongs to a table that
+    somebody else created, the jobs read that table and append to it where it is.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        prefix: str = "",
+        *,
+        names: Mapping[str, str] | None = None,
+        layout: Layout = Layout(),
+        scratch: bool = False,
+    ):
         self.spark = spark
         self.root = root
         self.prefix = prefix
+        self.layout = layout
+        self._names = names or {}
+        self._scratch = scratch
 
     @classmethod
     def temporary(cls, spark: SparkSession, prefix: str = "") -> Warehouse:
         """An empty warehouse in the cluster's shared folder that lasts as long as the application.
 
-        In a catalog that outlives the application, it keeps clear of the real tables' names.
+        It never takes the name of a real table, nor any plain name in a catalog that outlives the application.
         """
-        private_catalog = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        return cls(spark, scratch_folder(spark).uri, prefix if private_catalog else f"scratch_{prefix}")
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            prefix = catalog.SCRATCH_PREFIX + prefix
+        return cls(spark, scratch_folder(spark).uri, prefix, scratch=True)
+
+    def catalog_name(self, name: str) -> str:
+        return self._names.get(name, self.prefix + name)
 
     def table(self, name: str) -> Table:
         """Open the newest version of a table. The table need not exist yet."""
-        return Table(self.spark, f"{self.root}/{name.replace('.', '/')}", self.prefix + name, PARTITIONING.get(name))
+        location = f"{self.root}/{name.replace('.', '/')}"
+        return Table(self.spark, location, self.catalog_name(name), self.layout.of(name), scratch=self._scratch)
 
     def tables(self) -> list[Table]:
         """All tables that have been written."""
@@ -85,35 +129,91 @@ class Warehouse:
         found = (self.table(f"{layer}.{name}") for layer in root.names("*") for name in root.names(f"{layer}/*"))
         return [table for table in found if table.exists]
 
+    def foreign(self, name: str) -> DataFrame | None:
+        """The rows of the table that somebody else keeps under this table's catalog name, if there is one."""
+        entry = self.catalog_name(name)
+        return self.spark.table(entry) if not self._scratch and catalog.is_foreign(self.spark, entry) else None
+
+    def taken_over(self, name: str) -> Table:
+        """Open a table whose rows are to be changed, which a plain Parquet table cannot do safely.
+
+        A foreign table of its name is copied in first, and stays in the catalog under another name.
+        """
+        table, foreign = self.table(name), self.foreign(name)
+        if foreign is not None and not table.exists:
+            table.replace(foreign, {"taken_over": True})
+        if foreign is not None and table.marks.get("taken_over"):
+            aside = catalog.set_aside(self.spark, table.name)
+            log.warning("%s now lies in %s; the table as it was is %s", table.name, table.location, aside)
+        if table.exists:
+            table.register()
+        return table
+
     def compact(self) -> None:
-        """Merge the small files of all tables but the raw ones, whose streams would take them for new rows."""
+        """Merge the small files of all tables."""
         for table in self.tables():
-            if not table.name.startswith(f"{self.prefix}bronze."):
-                table.compact()
+            table.compact()
 
     def bronze(self, feed: Feed) -> Table:
         return self.table(feed.raw_table)
 
+    def raw_tables(self, feed: Feed) -> list[Table]:
+        """The tables that hold a feed's raw rows, ready to have them changed."""
+        return [table for table in (self.taken_over(feed.raw_table), self.table(feed.streamed_table)) if table.exists]
+
     def refused_files(self, feed: Feed) -> Table:
         return self.table(f"quarantine.refused_{feed.folder}_files")
 
+    def foreign_raw(self, feed: Feed) -> DataFrame | None:
+        """The foreign table that serves as a feed's raw table, unless the warehouse has one of its own."""
+        return None if self._scratch or self.bronze(feed).exists else self.foreign(feed.raw_table)
+
     def as_stored(self, feed: Feed) -> Feed:
-        """The feed with any further columns that its raw table was given on its first load."""
-        return feed.with_columns({name: kind for name, kind in self.bronze(feed).contents.columns if name != STAMP})
+        """The feed with any further columns that its raw table has."""
+        foreign = self.foreign_raw(feed)
+        columns = self.bronze(feed).contents.columns if foreign is None else foreign.dtypes
+        return feed.with_columns({name: kind for name, kind in columns if name != STAMP})
 
     def raw(self, feed: Feed, day: date | None = None) -> DataFrame:
         """The raw rows of a feed, of all batch days or of one, whether a batch job or a stream loaded them."""
-        loaded, streamed = self.bronze(feed), self.table(feed.streamed_table)
-        tables = [table for table in (loaded, streamed) if table.exists] or [loaded]
-        loads = [table.read([day.isoformat()] if day else None).drop(*LINEAGE) for table in tables]
-        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), loads)
+        return self.raw_between(feed, day, day)
+
+    def raw_between(self, feed: Feed, first_day: date | None, last_day: date | None) -> DataFrame:
+        """Like :meth:`raw`, for a range of batch days. None leaves that end open."""
+        first, last = (first_day or date.min).isoformat(), (last_day or date.max).isoformat()
+        tables = (self.bronze(feed), self.table(feed.streamed_table))
+        days = {day for table in tables for day in table.contents.parts if first <= day <= last}
+        loads = [table.read(days if first_day or last_day else None) for table in tables if table.exists]
+        if (foreign := self.foreign_raw(feed)) is not None:
+            loads = [self.no_rows(feed), foreign.where(loaded_between(first_day, last_day)), *loads]
+        return _together(loads or [tables[0].read()])
+
+    def raw_stream(self, feed: Feed) -> Arrivals:
+        """The raw rows of a feed as their loads are published. A load that was stopped before that never shows.
+
+        A new stream starts with the tables as they are. From then on it only ever gains rows: those that
+        replace a batch day arrive like any load, and what it had read of that day is not taken back.
+        """
+        feed = self.as_stored(feed)
+        if self.foreign_raw(feed) is not None:
+            stream = self.spark.readStream.options(**STREAM_OPTIONS).table(self.catalog_name(feed.raw_table))
+            return Arrivals(stream, lambda batch, _: _together([self.no_rows(feed), batch]))
+        folders = {name.rpartition(".")[2]: name for name in (feed.raw_table, feed.streamed_table)}
+        reader = self.spark.readStream.schema("number bigint").options(**STREAM_OPTIONS)
+        versions = reader.json(f"{escape_glob(self.root)}/bronze/{{{','.join(folders)}}}/versions/*.json")
 
-    def raw_stream(self, feed: Feed) -> DataFrame:
-        """The raw rows of a feed as they are written.
+        def published_rows(batch: DataFrame, is_first: bool) -> DataFrame:
+            spans = batch.groupBy("folder").agg(F.min("number") - 1, F.max("number")).collect()
+            new = (self.table(folders[name]).delivered(0 if is_first else after, last) for name, after, last in spans)
+            return _together([self.no_rows(feed), *(contents.read() for contents in new)])
 
-        The stream follows the files and not the published versions. So rows come a second time if
-        their load is run again, be it to replace their day or after a stop just short of publishing.
-        """
-        folders = ",".join(name.replace(".", "/") for name in (feed.raw_table, feed.streamed_table))
-        reader = self.spark.readStream.schema(self.as_stored(feed).schema).options(**STREAM_OPTIONS)
-        return reader.parquet(f"{escape_glob(self.root)}/{{{folders}}}/data", recursiveFileLookup=True)
+        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3))
+        return Arrivals(versions.select("number", folder.alias("folder")), published_rows)
+
+    def no_rows(self, feed: Feed) -> DataFrame:
+        """An empty DataFrame with the columns of a feed's raw table."""
+        return Contents(self.spark, self.root, (*feed.types.items(), (STAMP, "timestamp"))).read()
+
+
+def _together(loads: list[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), loads).drop(*LINEAGE)

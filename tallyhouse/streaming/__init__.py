@@ -1,7 +1,7 @@
 """The jobs as Structured Streaming queries.
 
-Rows may arrive arbitrarily late and corrections may reach back years, so no job has a watermark. Where
-that would mean keeping every order line in the state store, the state is a stored table instead, of
-which a micro-batch reads only the parts that it touches. Every job can be stopped and started again
+Rows may arrive arbitrarily late and corrections may reach back years, so no job has a watermark. Their
+state is the stored table itself, of which a micro-batch reads only the parts that it touches, and
+rewrites only the folders with a row that it changes. Every job can be stopped and started again
 without losing or repeating a row.
 """

@@ -3,63 +3,81 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.audits.raw_rows import hourly_quality
-from tallyhouse.feeds import ORDERS, Feed
+from tallyhouse.feeds import ORDERS, STAMP, Feed
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.plans.ingest import raw_rows, refused_files, unpack
+from tallyhouse.plans.ingest import raw_rows, refused_files, unpacked
 from tallyhouse.plans.masters import keyed, keyless
 from tallyhouse.session import run_together
-from tallyhouse.storage.scratch import cached
-from tallyhouse.storage.upsert import upsert_unique
+from tallyhouse.sources.arrivals import Arrivals
+from tallyhouse.storage.scratch import materialized
+from tallyhouse.storage.upsert import stored_matches
 from tallyhouse.storage.warehouse import ACCEPTED_ORDER_ROWS, HOURLY_QUALITY, KEYLESS_ORDER_ROWS, Warehouse
-from tallyhouse.streaming.runner import append_once, start
+from tallyhouse.streaming.runner import LAST_BATCH, append_once, has_batch, start
 
 
-def ingest_files(files: DataFrame, feed: Feed, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def ingest_files(files: Arrivals, feed: Feed, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Append the records of each new file to the feed's streamed raw table, with the file and position of each.
 
-    A refused file is listed in the quarantine and does not stop the stream.
+    A refused file, even one without bytes, is listed once in the quarantine and does not stop the stream.
     """
+    feed = warehouse.as_stored(feed)
 
     def handle(batch: DataFrame, batch_id: str) -> None:
-        quarantine = warehouse.refused_files(feed)
-        with cached(batch):
-            append_once(warehouse.table(feed.streamed_table), raw_rows(batch), batch_id)
-            append_once(quarantine, refused_files(batch), batch_id)
+        table, quarantine = warehouse.table(feed.streamed_table), warehouse.refused_files(feed)
+        with unpacked(batch, feed) as load:
+            refused = refused_files(load)
+            if quarantine.exists:
+                # Files without bytes have no stamp, and come with every micro-batch.
+                listed = quarantine.read().where(F.isnull(STAMP))
+                refused = lookup(refused, listed, refused.columns, "left_anti", null_safe=True)
+            append_once(table, raw_rows(load), batch_id)
+            append_once(quarantine, refused, batch_id)
+        table.compact()
         quarantine.compact()
 
-    return start(unpack(files, warehouse.as_stored(feed)), warehouse.table(feed.streamed_table), handle, interval)
+    return start(files, warehouse.table(feed.streamed_table), handle, interval)
 
 
-def accept_orders(raw_orders: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def accept_orders(raw_orders: Arrivals, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep each distinct order row once, and send rows without an id to the quarantine.
 
     A repeat has the stamp of its first copy. So however late it comes, it is enough to look for it
-    among the accepted rows of its own batch day.
+    among the accepted rows of its own batch day, and only those of the batch's lines are compared.
     """
 
     def handle(batch: DataFrame, batch_id: str) -> None:
         accepted, quarantine = warehouse.table(ACCEPTED_ORDER_ROWS), warehouse.table(KEYLESS_ORDER_ROWS)
         fresh = keyed(batch, ORDERS).distinct()
-        if accepted.exists:
-            fresh = lookup(fresh, accepted.read(accepted.parts_of(batch)), fresh.columns, "left_anti", null_safe=True)
-        run_together(
-            warehouse.spark,
-            lambda: append_once(accepted, fresh, batch_id),
-            lambda: append_once(quarantine, keyless(batch, ORDERS), batch_id),
-        )
+
+        def accept() -> None:
+            if not accepted.exists:
+                append_once(accepted, fresh, batch_id)
+                return
+            with materialized(keyed(batch, ORDERS).select("row_id", STAMP).distinct()) as versions:
+                known = stored_matches(accepted, versions, versions.columns)
+                append_once(accepted, lookup(fresh, known, fresh.columns, "left_anti", null_safe=True), batch_id)
+
+        run_together(warehouse.spark, accept, lambda: append_once(quarantine, keyless(batch, ORDERS), batch_id))
         accepted.compact()
         quarantine.compact()
 
     return start(raw_orders, warehouse.table(ACCEPTED_ORDER_ROWS), handle, interval)
 
 
-def watch_order_quality(raw_orders: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def watch_order_quality(raw_orders: Arrivals, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep hourly counts of order rows and their flaws. The state is one small row per hour."""
 
-    def handle(changed_hours: DataFrame, _batch_id: str) -> None:
-        upsert_unique(warehouse.table(HOURLY_QUALITY), changed_hours, ["window_start"])
-
-    return start(hourly_quality(raw_orders), warehouse.table(HOURLY_QUALITY), handle, interval, "update")
+    def handle(batch: DataFrame, batch_id: str) -> None:
+        table, counts = warehouse.table(HOURLY_QUALITY), hourly_quality(batch)
+        if has_batch(table, batch_id):
+            return
+        if table.exists:
+            hours = counts.unionByName(table.read()).groupBy("window_start")
+            counts = hours.agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
+        table.replace(counts, {LAST_BATCH: batch_id})
+
+    return start(raw_orders, warehouse.table(HOURLY_QUALITY), handle, interval)

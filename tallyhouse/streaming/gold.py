@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.jobs.incremental import refresh_category_totals
+from tallyhouse.sources.arrivals import Arrivals
 from tallyhouse.storage.warehouse import PROFIT_BY_YEAR_CATEGORY, Warehouse
 from tallyhouse.streaming.runner import start
 
 
 def maintain_category_profit(
-    raw_orders: DataFrame, catalog: DataFrame, warehouse: Warehouse, interval: str | None = None
+    raw_orders: Arrivals, catalog: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep profit per year and category current, taking back each line that a later row corrects.
 

@@ -7,31 +7,29 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.sources.arrivals import Arrivals
 from tallyhouse.storage.table import Table
 
 LAST_BATCH = "last_micro_batch"
 
 
 def start(
-    stream: DataFrame,
-    target: Table,
-    handle: Callable[[DataFrame, str], None],
-    interval: str | None = None,
-    mode: str = "append",
+    arrivals: Arrivals | DataFrame, target: Table, handle: Callable[[DataFrame, str], None], interval: str | None = None
 ) -> StreamingQuery:
-    """Hand each micro-batch of a stream to ``handle``, with an id that it keeps if Spark replays it.
+    """Hand the rows of each micro-batch to ``handle``, with an id that it keeps if Spark replays it.
 
     With an ``interval`` such as '1 minute' the query runs until it is stopped; without, it ends after
     the data that is there now. Its checkpoint lies in the target's folder, so the two stay together.
     """
+    arrivals = Arrivals.of(arrivals)
 
     def handle_numbered(batch: DataFrame, number: int) -> None:
         # A new checkpoint counts from 0 again, so the number alone could pass for an earlier batch.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}/{number}")
+        handle(arrivals.rows_of(batch, number == 0), f"{query_id}/{number}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_numbered).trigger(**trigger)
+    writer = arrivals.stream.writeStream.foreachBatch(handle_numbered).trigger(**trigger)
     return writer.option("checkpointLocation", f"{target.location}/checkpoint").start()
 
 

@@ -3,53 +3,61 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.feeds import CUSTOMERS, ORDERS, STAMP, Feed
+from tallyhouse.feeds import CUSTOMERS, ORDERS, Feed
 from tallyhouse.functions.cleaning import clean_customer_name
 from tallyhouse.functions.days import batch_day
-from tallyhouse.operators.latest import latest, version_of
+from tallyhouse.operators.latest import latest, superseding
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.plans.lines import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES, as_delivered, enrich, typed_reversibly
-from tallyhouse.plans.masters import clean_customers, daily, keyed, keyless
+from tallyhouse.plans.lines import (
+    CUSTOMER_ATTRIBUTES,
+    DELIVERED,
+    PARSERS,
+    PRODUCT_ATTRIBUTES,
+    as_delivered,
+    enrich,
+    keeping_delivered,
+    typed,
+)
+from tallyhouse.plans.masters import clean_customers, keyed, keyless, leading_columns
 from tallyhouse.session import run_together
+from tallyhouse.sources.arrivals import Arrivals
 from tallyhouse.storage.scratch import materialize, materialized
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.upsert import stored_matches, upsert_unique
-from tallyhouse.storage.warehouse import BY_LOAD_DAY, LIVE_CUSTOMERS, LIVE_ORDER_LINES, SAME_DAY_ORDERS, Warehouse
+from tallyhouse.storage.warehouse import LIVE_CUSTOMERS, LIVE_ORDER_LINES, SAME_DAY_ORDERS, Warehouse
 from tallyhouse.streaming.runner import LAST_BATCH, has_batch, start
 
 log = logging.getLogger(__name__)
 
 NULL_KEY_ROWS = "null_key_rows"
+DAILY_LINE, DAILY_CUSTOMER = ("batch_day", "row_id"), ("batch_day", "customer_id")
 
 
-def maintain_customers(raw_customers: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def maintain_customers(raw_customers: Arrivals, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Upsert each customer's latest row, cleaned, whatever the order in which the rows arrive.
 
-    The state store holds one raw row per customer, since ties are decided on the values as delivered.
+    Ties are decided on the values as delivered, so a stored row keeps its name and phone as they came.
     The number of rows without an id so far is logged, and kept as the table's mark 'null_key_rows'.
     """
-    winner = F.max(version_of(raw_customers.columns, CUSTOMERS.key))
-    winners = raw_customers.groupBy(*CUSTOMERS.key).agg(winner.alias("winner"), F.count("*").alias("deliveries"))
 
-    def handle(batch: DataFrame, _batch_id: str) -> None:
-        table = warehouse.table(LIVE_CUSTOMERS)
-        with materialized(batch) as changed:
-            (rejected,) = keyless(changed, CUSTOMERS).agg(F.max("deliveries")).first()
-            rows = keyed(changed, CUSTOMERS).select(*CUSTOMERS.key, "winner.*").select(*raw_customers.columns)
-            marks = {NULL_KEY_ROWS: rejected or table.marks.get(NULL_KEY_ROWS, 0)}
-            upsert_unique(table, clean_customers(rows), CUSTOMERS.key, marks=marks)
-        _log_rejected(table)
+    def cleaned(winners: DataFrame) -> DataFrame:
+        return clean_customers(keeping_delivered(winners, ["customer_name", "phone"]))
+
+    def handle(batch: DataFrame, batch_id: str) -> None:
+        _upsert_latest(warehouse.table(LIVE_CUSTOMERS), CUSTOMERS, batch, batch_id, cleaned)
 
-    return start(winners, warehouse.table(LIVE_CUSTOMERS), handle, interval, "update")
+    return start(raw_customers, warehouse.table(LIVE_CUSTOMERS), handle, interval)
 
 
 def maintain_order_lines(
-    raw_orders: DataFrame, customers: DataFrame, catalog: DataFrame, warehouse: Warehouse, interval: str | None = None
+    raw_orders: Arrivals, customers: DataFrame, catalog: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Type and enrich each line's latest row against fixed masters, and upsert it by line id.
 
@@ -63,70 +71,98 @@ def maintain_order_lines(
         lambda: materialize(catalog.select("product_id", *PRODUCT_ATTRIBUTES)),
     )
 
+    def enriched(winners: DataFrame) -> DataFrame:
+        return enrich(typed(keeping_delivered(winners, PARSERS)), customers, catalog)
+
     def handle(batch: DataFrame, batch_id: str) -> None:
-        table = warehouse.table(LIVE_ORDER_LINES)
-        if has_batch(table, batch_id):
-            return
-        rows = keyed(batch, ORDERS)
-        if table.exists:
-            rows = rows.unionByName(as_delivered(stored_matches(table, rows, ORDERS.key)).select(*rows.columns))
-        lines = enrich(typed_reversibly(latest(rows, ORDERS.key)), customers, catalog)
-        rejected = table.marks.get(NULL_KEY_ROWS, 0) + keyless(batch, ORDERS).count()
-        upsert_unique(table, lines, ORDERS.key, marks={LAST_BATCH: batch_id, NULL_KEY_ROWS: rejected})
-        _log_rejected(table)
+        _upsert_latest(warehouse.table(LIVE_ORDER_LINES), ORDERS, batch, batch_id, enriched)
 
     return start(raw_orders, warehouse.table(LIVE_ORDER_LINES), handle, interval)
 
 
 def join_same_day(
-    raw_orders: DataFrame, raw_customers: DataFrame, warehouse: Warehouse, interval: str | None = None
+    raw_orders: Arrivals, raw_customers: Arrivals, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Give each day's order lines the customer delivered on the same day, whichever of the two arrives first.
 
     A stream-stream join cannot revise a row that it has emitted, and here both sides can be corrected
-    at any time. So the latest rows of each day are stored for both, and a micro-batch joins the days
-    that it touches again. Every step can be repeated without effect, which makes restarts safe.
+    at any time. So the joined lines keep their stamp, and each day's latest customers are stored beside
+    them. A micro-batch joins only the lines that it changes and those of the customers that it changes.
+    The customers are stored last, so a replayed batch finds the same changes or none.
     """
-    orders = _one_side(raw_orders, ORDERS, last_needed="customer_id")
-    customers = _one_side(raw_customers, CUSTOMERS, last_needed="country")
+    sources = {ORDERS: Arrivals.of(raw_orders), CUSTOMERS: Arrivals.of(raw_customers)}
+
+    def rows_of(batch: DataFrame, is_first: bool) -> DataFrame:
+        return _side_by_side({feed: source.rows_of(_side(batch, feed), is_first) for feed, source in sources.items()})
 
     def handle(batch: DataFrame, _batch_id: str) -> None:
         table = warehouse.table(SAME_DAY_ORDERS)
-        # At most two rows per calendar day.
-        touched = batch.select("feed", table.part).distinct().collect()
-
-        def merge(feed: Feed) -> DataFrame:
-            side = table.companion(feed.name, BY_LOAD_DAY)
-            _keep_latest(side, feed, batch, [day for name, day in touched if name == feed.name])
-            return side.read({day for _, day in touched})
-
-        day_orders, day_customers = run_together(warehouse.spark, lambda: merge(ORDERS), lambda: merge(CUSTOMERS))
-        names = day_customers.select(
-            "batch_day", "customer_id", clean_customer_name("customer_name").alias("customer_name"), "country"
-        )
-        lines = day_orders.select("batch_day", "row_id", "order_id", "customer_id")
-        table.replace_parts(lookup(lines, names, ["batch_day", "customer_id"]))
-
-    both = orders.unionByName(customers, allowMissingColumns=True)
-    return start(both, warehouse.table(SAME_DAY_ORDERS), handle, interval)
-
-
-def _one_side(raw: DataFrame, feed: Feed, last_needed: str) -> DataFrame:
-    """A feed's rows as one column. Ties go by table order, so columns after the last needed one decide nothing."""
-    needed = feed.columns[: feed.columns.index(last_needed) + 1]
-    return keyed(raw, feed).select(
-        F.lit(feed.name).alias("feed"), batch_day().alias("batch_day"), F.struct(*needed, STAMP).alias(feed.name)
-    )
-
-
-def _keep_latest(side: Table, feed: Feed, batch: DataFrame, days: list[str]) -> None:
-    """Merge a feed's rows in a micro-batch, which belong to ``days``, into the stored latest rows of each day."""
-    rows = batch.select(f"{feed.name}.*")
-    if not side.exists:
-        side.replace(daily(rows, feed))
-    elif days:
-        side.replace_parts(daily(rows.unionByName(side.read(days).drop("batch_day")), feed))
-
-
-def _log_rejected(table: Table) -> None:
-    log.info("%s: %s rows without an id so far", table.name, table.marks[NULL_KEY_ROWS])
+        known = table.companion("daily_customers", warehouse.layout.by_customer)
+        with (
+            _daily_changes(table, batch, ORDERS, last_needed="customer_id") as lines,
+            _daily_changes(known, batch, CUSTOMERS, last_needed="country") as customers,
+        ):
+            _join_changes(table, known, lines, customers)
+            upsert_unique(known, customers, DAILY_CUSTOMER)
+
+    both = _side_by_side({feed: source.stream for feed, source in sources.items()})
+    return start(Arrivals(both, rows_of), warehouse.table(SAME_DAY_ORDERS), handle, interval)
+
+
+def _upsert_latest(
+    table: Table, feed: Feed, batch: DataFrame, batch_id: str, finish: Callable[[DataFrame], DataFrame]
+) -> None:
+    if has_batch(table, batch_id):
+        return
+    rejected = table.marks.get(NULL_KEY_ROWS, 0) + keyless(batch, feed).count()
+    with _changes(table, keyed(batch, feed), feed.key) as winners:
+        upsert_unique(table, finish(winners), feed.key, marks={LAST_BATCH: batch_id, NULL_KEY_ROWS: rejected})
+    log.info("%s: %s rows without an id so far", table.name, rejected)
+
+
+@contextmanager
+def _changes(table: Table, rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """The raw rows that bring a new key or beat its stored row. Repeats and older versions change nothing."""
+    if not table.exists:
+        yield latest(rows, keys)
+        return
+    with materialized(rows.select(*keys).distinct()) as arriving:
+        stored = stored_matches(table, arriving, keys)
+        yield superseding(rows, as_delivered(stored) if DELIVERED in stored.columns else stored, keys)
+
+
+@contextmanager
+def _daily_changes(table: Table, batch: DataFrame, feed: Feed, last_needed: str) -> Iterator[DataFrame]:
+    rows = leading_columns(keyed(_side(batch, feed), feed), feed, last_needed).withColumn("batch_day", batch_day())
+    with _changes(table, rows, ["batch_day", *feed.key]) as changed, materialized(changed) as stored:
+        yield stored
+
+
+def _join_changes(table: Table, known: Table, lines: DataFrame, customers: DataFrame) -> None:
+    """Upsert the changed lines, and the stored lines of the changed customers, with their day's customer."""
+    # One row per calendar day. As a filter, the days let the scans skip the files of all others.
+    days = lines.select("batch_day").union(customers.select("batch_day")).distinct().collect()
+    on_these_days = F.col("batch_day").isin([day for (day,) in days])
+    if table.exists:
+        affected = lookup(table.read().where(on_these_days), customers, DAILY_CUSTOMER, "left_semi")
+        lines = latest(lines.union(as_delivered(affected).select(*lines.columns)), DAILY_LINE)
+    with materialized(lines) as due:
+        if known.exists:
+            wanted = due.select(*DAILY_CUSTOMER).distinct()
+            earlier = lookup(known.read().where(on_these_days), wanted, DAILY_CUSTOMER, "left_semi")
+            customers = latest(customers.unionByName(earlier), DAILY_CUSTOMER)
+        name = clean_customer_name("customer_name").alias("customer_name")
+        names = customers.select(*DAILY_CUSTOMER, name, "country")
+        shown = [*DAILY_LINE, "order_id", "customer_id"]
+        due = keeping_delivered(due, [name for name in due.columns if name not in shown]).select(*shown, DELIVERED)
+        upsert_unique(table, lookup(due, names, DAILY_CUSTOMER), DAILY_LINE)
+
+
+def _side_by_side(sides: dict[Feed, DataFrame]) -> DataFrame:
+    """The rows of two feeds in one DataFrame, each feed in a column of its own."""
+    packed = (rows.select(F.struct("*").alias(feed.name)) for feed, rows in sides.items())
+    return DataFrame.unionByName(*packed, allowMissingColumns=True)
+
+
+def _side(both: DataFrame, feed: Feed) -> DataFrame:
+    return both.where(F.isnotnull(feed.name)).select(f"{feed.name}.*")

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.feeds import FEEDS
 from tallyhouse.queries import statements
+from tallyhouse.storage.catalog import WRITE
+from tallyhouse.storage.contents import PART
 
 # Ratios are not rounded, so their last bits depend on the order of operations. Money must match exactly.
 RATIOS = {"lift", "running_share", "mean_days", "margin"}
@@ -30,6 +32,11 @@ def stored(warehouse, table: str, *columns: str) -> list[tuple]:
     return rows(warehouse.table(table).read().select(*columns or "*"))
 
 
+def registered(spark, name: str) -> DataFrame:
+    """A catalog table without the two columns by which it is partitioned."""
+    return spark.table(name).drop(PART, WRITE)
+
+
 def run_sql(folder, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")

@@ -198,10 +198,12 @@ def test_incremental_totals_survive_a_stop_and_repeated_rows(spark, odd_shop, wa
         assert stored(warehouse, tables.PROFIT_BY_YEAR_CUSTOMER, *columns) == expected
 
 
-def test_a_wild_amount_leaves_no_trace_once_it_is_corrected(spark, warehouse):
-    for batch in ([order(1, profit="0.01"), order(2, profit="1e22")], [order(2, at(19), profit="0.02")]):
+@pytest.mark.parametrize("wild", [1e22, 1e26, -1e300])
+def test_a_wild_amount_counts_and_leaves_no_trace_once_it_is_corrected(spark, warehouse, wild):
+    steps = [([order(1, profit="0.01"), order(2, profit=str(wild))], wild), ([order(2, at(19), profit="0.02")], 0.03)]
+    for batch, total in steps:
         refresh_customer_totals(spark.createDataFrame(raw_table(ORDERS, batch)), warehouse)
-    assert stored(warehouse, tables.PROFIT_BY_YEAR_CUSTOMER, "line_count", "profit") == [(2, 0.03)]
+        assert stored(warehouse, tables.PROFIT_BY_YEAR_CUSTOMER, "line_count", "profit") == [(2, total)]
 
 
 def test_late_attributes_are_filled_in_and_known_ones_left_alone(warehouse, dataset_of):

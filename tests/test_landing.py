@@ -6,14 +6,16 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.audits.landing import file_statuses
 from tallyhouse.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, STAMP
-from tallyhouse.jobs.bronze import ingest
+from tallyhouse.jobs.bronze import infer_columns, ingest
+from tallyhouse.jobs.end_to_end import landing_to_gold
 from tallyhouse.queries import audits, bronze, gold, streams
+from tallyhouse.sources.csv_files import Quoting
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.landing import LandingFolder
-from tests.builders import at, workbook_from_xml, write_dataset
-from tests.comparing import rows, run_sql, settings, stated
+from tallyhouse.sources.landing import LandingFolder, NamedFiles
+from tallyhouse.storage.warehouse import ENRICHED_ORDERS, Warehouse
+from tests.builders import at, workbook_from_xml, write_dataset, write_landing_folder
+from tests.comparing import registered, rows, run_sql, settings, stated
 from tests.plain_loader import Number, landed_files, loaded_rows, standard
 
 INGESTS = {
@@ -65,13 +67,13 @@ def test_ingest_from_a_folder_stores_registers_and_reports(spark, odd_shop, ware
 
     report = ingest(landing, warehouse, feed)
 
-    assert rows(spark.table(f"bronze.{feed.name}")) == as_tuples(expected)
+    assert rows(registered(spark, feed.raw_table)) == as_tuples(expected)
     assert rows(warehouse.refused_files(feed).read().select("file_path", "reason")) == rows(refused)
     assert (report.loaded_rows, report.refused_files) == (len(expected), Counter(reason for _, reason in refused))
 
     ingest(landing, warehouse, feed, run_time=at(25, microsecond=5))
     restamped = [{**row, STAMP: at(25)} for row in expected]
-    assert rows(spark.table(f"bronze.{feed.name}")) == as_tuples(expected + restamped)
+    assert rows(registered(spark, feed.raw_table)) == as_tuples(expected + restamped)
     assert rows(warehouse.raw(feed, at(25).date())) == as_tuples(restamped)
 
 
@@ -79,7 +81,7 @@ def test_large_csv_files_are_read_by_many_tasks(spark, warehouse, tmp_path):
     body = "".join(f'East,"Rack {number}"" x 2, wide",P{number}\r\n\r\n' for number in range(500))
     files = ["\ufeffState,Product Name,Product ID\r\n" + body, "\nState,Aisle\n" + body, "Product ID\nsmall", ""]
     dataset = write_dataset(tmp_path / "packed", files={PRODUCTS: files})
-    landing = LandingFolder(spark, unpack_to_folder(dataset, tmp_path / "landing 1"), large_file_bytes=1000)
+    landing = LandingFolder(spark, unpack_to_folder(dataset, tmp_path / "landing 1"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         report = ingest(landing, warehouse, PRODUCTS)
     assert rows(warehouse.raw(PRODUCTS)) == as_tuples(loaded_rows(dataset, PRODUCTS))
@@ -87,10 +89,45 @@ def test_large_csv_files_are_read_by_many_tasks(spark, warehouse, tmp_path):
     assert len(warehouse.raw(PRODUCTS).inputFiles()) > 5
 
 
-@each_feed
-def test_a_folder_is_audited_like_packed_files(spark, odd_shop, tmp_path, feed):
-    from_folder = LandingFolder(spark, unpack_to_folder(odd_shop, tmp_path)).files(feed)
-    assert rows(file_statuses(from_folder, feed)) == rows(file_statuses(Dataset(spark, odd_shop).files(feed), feed))
+@pytest.mark.parametrize("quoting", Quoting)
+def test_odd_lines_give_the_same_rows_however_their_file_is_read(spark, tmp_path, quoting):
+    odd_lines = 'X1,c,"a\rb"\r\n   \nX2,c,"n\0m"\nX3,c,d\re\r\r\nProduct ID,Category,Product Name\n\n'
+    content = "\ufeff" + "\r\n" * 200 + "Product ID,Category,Product Name\n" + odd_lines * 20 + "X4\r"
+    dataset = write_dataset(tmp_path / "packed", files={PRODUCTS: [content]})
+    folder = write_landing_folder(tmp_path / "landing", {"product/a.csv": content})
+
+    def loaded(landing):
+        ingest(landing, warehouse := Warehouse.temporary(spark), PRODUCTS, quoting=quoting)
+        return rows(warehouse.raw(PRODUCTS).select("product_id", "product_name"))
+
+    in_order = [("X1", "a\rb"), ("   ", None), ("X2", "n\0m"), ("X3", "d\re\r"), ("Product ID", "Product Name")] * 20
+    in_order.append(("X4", None))
+    packed = loaded(Dataset(spark, dataset))
+    assert packed == rows(in_order) if quoting is Quoting.DOUBLED else len(packed) == 81 and ("X1", "a\rb") in packed
+    assert loaded(LandingFolder(spark, folder)) == packed
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        assert loaded(LandingFolder(spark, folder)) == packed
+        if quoting is Quoting.DOUBLED:
+            streamed = streams.stream_ingest_product_files(spark, folder)
+            numbered = [(number, *row) for number, row in enumerate(in_order, start=1)]
+            assert rows(streamed.select("record_number", "product_id", "product_name")) == numbered
+            assert rows(audits.landing_file_audit(spark, folder).select("loaded_rows")) == [(len(in_order),)]
+
+
+@pytest.mark.parametrize("audit", [audits.landing_file_audit, audits.landing_schema_drift, audits.standardize_headers])
+def test_a_folder_is_audited_like_packed_files(spark, odd_shop, tmp_path, audit):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        from_folder = rows(audit(spark, unpack_to_folder(odd_shop, tmp_path)))
+    assert from_folder == rows(audit(spark, odd_shop))
+
+
+def test_single_files_can_be_loaded_without_their_neighbours(spark, warehouse, tmp_path):
+    write_landing_folder(tmp_path, {"new [1].csv": "Product ID\nP1", "old.csv": "Product ID\nP2", "notes.txt": ""})
+    ingest(NamedFiles(spark, [f"{tmp_path}/new [1].csv"]), warehouse, PRODUCTS)
+    assert rows(warehouse.raw(PRODUCTS).select("product_id")) == [("P1",)]
+    for name in ("missing.csv", "notes.txt"):
+        with pytest.raises(FileNotFoundError):
+            NamedFiles(spark, [f"{tmp_path}/{name}"])
 
 
 def test_nested_json_values_and_broken_escapes_are_kept(spark, tmp_path):
@@ -151,9 +188,24 @@ def test_a_first_load_can_adopt_further_columns(spark, tmp_path):
         '[{"Row ID": 5, "Cut off":',
     ]
     loaded = bronze.ingest_orders_inferred_columns(spark, write_dataset(tmp_path, files={ORDERS: files}))
-    further = [("boxes", "bigint"), ("gift_note", "string"), ("weight", "double")]
+    further = [("boxes", "bigint"), ("gift_note", "string"), ("größe", "bigint"), ("weight", "double")]
     assert loaded.dtypes == [*ORDERS.types.items(), *further, (STAMP, "timestamp")]
-    assert rows(loaded.select("row_id", *dict(further))) == [(1, 3, "7", 2.0), (2, None, "none", 0.5)]
+    expected = [(1, 3, "7", None, 2.0), (2, None, "none", None, 0.5), (3, None, None, 1, None)]
+    assert rows(loaded.select("row_id", *dict(further))) == expected
+
+
+def test_adopted_columns_can_have_any_name_and_lose_no_later_value(spark, warehouse, tmp_path):
+    first = {"order/a.json": '[{"Row ID": 1, "Tax %": 7, "a`b": "c", "*": 1.5, "Boxes": 2}]'}
+    landing = LandingFolder(spark, write_landing_folder(tmp_path / "first", first))
+    landing_to_gold(landing, warehouse, feeds=[infer_columns(landing, ORDERS), CUSTOMERS, PRODUCTS])
+    (fact,) = warehouse.table(ENRICHED_ORDERS).read().collect()
+    assert (fact["tax_%"], fact["a`b"], fact["*"]) == (7, "c", 1.5)
+    with pytest.raises(ValueError, match="over 3 unknown headers"):
+        infer_columns(landing, ORDERS, max_columns=3)
+
+    later = {"order/b.json": '[{"Row ID": 2, "Boxes": 3}, {"Boxes": 2.5}]', "order/c.json": '[{"Boxes": null}]'}
+    report = ingest(LandingFolder(spark, write_landing_folder(tmp_path / "later", later)), warehouse, ORDERS)
+    assert (report.loaded_rows, report.refused_files) == (1, {"type_mismatch": 1})
 
 
 def test_reloading_appends_again_or_replaces_the_same_days(spark, any_shop):

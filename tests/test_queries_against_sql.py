@@ -7,13 +7,19 @@ import pytest
 from tallyhouse.queries import statements
 from tallyhouse.queries.index import all_queries
 from tests.comparing import assert_same, stated
-from tests.plans import assert_scales, plan_of
+from tests.plans import assert_scales, plan_of, written_plans
 
 DATASETS = ["shop", "odd_shop", "empty_shop"]
 
 
 @pytest.fixture(scope="module")
-def runs(spark, request):
+def stored_plans():
+    with written_plans() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def runs(spark, request, stored_plans):
     """Start all selected queries side by side, since each alone would leave most cores idle."""
 
     def run(name, folder):
@@ -29,10 +35,12 @@ def runs(spark, request):
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", statements.names())
-def test_query_matches_its_statement(runs, request, name, dataset):
+def test_query_matches_its_statement(runs, stored_plans, request, name, dataset):
     plan, result = runs[name, dataset].result()
     assert_same(result, stated(request.getfixturevalue(dataset), name))
     assert_scales(plan)
+    while stored_plans:
+        assert_scales(stored_plans.pop())
 
 
 @pytest.mark.parametrize("name", statements.names())

@@ -61,6 +61,8 @@ def test_scans_read_only_the_day_and_the_columns_that_are_needed(spark, shop):
     assert "struct<customer_id:string,phone:string>" in plan_of(silver.clean_phone_numbers(spark, shop))
     narrow = f"struct<row_id:bigint,order_id:string,{STAMP}:timestamp>"
     assert narrow in plan_of(audits.merge_conflicts_by_order(spark, shop))
+    assert f"ship_mode:string,{STAMP}:timestamp>" in plan_of(analytics.shipping_delay_stats(spark, shop))
+    assert f"product_id:string,{STAMP}:timestamp>" in plan_of(analytics.approx_distinct_customers(spark, shop))
 
 
 def test_a_daily_job_opens_only_the_files_of_its_day(spark, shop, warehouse):
@@ -71,7 +73,7 @@ def test_a_daily_job_opens_only_the_files_of_its_day(spark, shop, warehouse):
 
 def test_scattered_rows_are_written_by_many_tasks_but_not_by_all_into_every_part(spark, warehouse):
     tasks, parts = 40, 4
-    lines = spark.range(0, 20_000, 1, tasks).selectExpr(f"shiftleft(id % {parts}, 28) + id AS row_id")
+    lines = spark.range(0, 20_000, 1, tasks).selectExpr(f"shiftleft(id % {parts}, 16) + id AS row_id")
     warehouse.table(ORDER_LINES).replace(lines)
     stored = warehouse.table(ORDER_LINES).read()
     assert parts < len(stored.inputFiles()) < tasks * parts / 2

@@ -13,10 +13,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.storage.contents import SchemaMismatchError
-from tallyhouse.storage.scratch import materialized, scratch_folder
+from tallyhouse.storage.files import remove_if_own
+from tallyhouse.storage.scratch import Passes, materialized, scratch_folder
 from tallyhouse.storage.table import ConcurrentWriteError, Partitioning, Table
 from tallyhouse.storage.upsert import AmbiguousMatchError, upsert, upsert_unique
-from tests.comparing import rows
+from tallyhouse.storage.warehouse import ORDER_LINES, Layout, Warehouse
+from tests.comparing import registered, rows
 
 SCHEMA = pa.schema([("k", pa.int32()), ("s", pa.string()), ("v", pa.int32())])
 BY_TENS = Partitioning("coalesce(v, 0) div 10", scattered=True)
@@ -39,12 +41,12 @@ def test_changes_reach_the_catalog_but_not_earlier_readers(spark, open_table):
     open_table().append(frame(spark, (1, "a", 1), (2, "b", 15)))
     earlier = open_table().read()
     open_table().append(frame(spark, (3, "c", 2)))
-    assert rows(spark.table("testing.numbers")) == [(1, "a", 1), (2, "b", 15), (3, "c", 2)]
+    assert rows(registered(spark, "testing.numbers")) == [(1, "a", 1), (2, "b", 15), (3, "c", 2)]
     assert rows(open_table().read(["0"])) == [(1, "a", 1), (3, "c", 2)]
 
     open_table().replace(frame(spark))
-    assert rows(spark.table("testing.numbers")) == rows(open_table().read()) == []
-    assert spark.table("testing.numbers").dtypes == earlier.dtypes
+    assert rows(registered(spark, "testing.numbers")) == rows(open_table().read()) == []
+    assert registered(spark, "testing.numbers").dtypes == earlier.dtypes
     assert rows(earlier) == [(1, "a", 1), (2, "b", 15)]
 
 
@@ -76,6 +78,74 @@ def test_compacting_merges_the_folders_of_crowded_parts_only(spark, open_table):
     assert (rows(table.read()), table.read(["1"]).inputFiles(), table.marks) == (before, untouched, {"step": 1})
 
 
+def test_compacting_leaves_a_large_folder_alone(spark, open_table):
+    table = open_table()
+    table.append(frame(spark, *((number, str(number), 1) for number in range(5000))))
+    large = set(table.read().inputFiles())
+    for number in range(2):
+        table.append(frame(spark, (number, "b", 2)))
+    table.compact(max_folders=2)
+    assert table.contents.folder_counts() == {"0": 2} and large < set(table.read().inputFiles())
+
+
+@pytest.mark.parametrize("merge", [upsert, upsert_unique])
+def test_only_folders_with_a_match_are_rewritten(spark, open_table, merge):
+    table = open_table()
+    table.append(frame(spark, (1, "a", 1), (2, "b", 2)))
+    first = set(table.read().inputFiles())
+    merge(table, frame(spark, (3, "new", 3)), ["v"])
+    merge(table, frame(spark, (3, "corrected", 3)), ["v"])
+    assert first < set(table.read().inputFiles())
+    assert rows(table.read()) == [(1, "a", 1), (2, "b", 2), (3, "corrected", 3)]
+
+
+def test_a_table_keeps_the_parts_that_it_was_created_with(spark, tmp_path):
+    Warehouse(spark, str(tmp_path), layout=Layout(line_ids=2)).table(ORDER_LINES).replace(spark.range(6).toDF("row_id"))
+    table = Warehouse(spark, str(tmp_path)).table(ORDER_LINES)
+    upsert_unique(table, spark.range(5, 7).toDF("row_id"), ["row_id"])
+    assert table.contents.parts == {"0", "1", "2", "3"} and table.read().count() == 7
+
+
+def test_entries_are_tables_that_sql_can_prune(spark, open_table, tmp_path):
+    open_table().replace(frame(spark, (1, "a", 1), (2, "b", 15)))
+    assert spark.catalog.getTable("testing.numbers").tableType == "EXTERNAL"
+    assert rows(spark.sql("SELECT k FROM testing.numbers WHERE table_part = '1'")) == [(2,)]
+    plain = Table(spark, str(tmp_path / "it's [100%] {plain}"), "testing.plain")
+    for number in range(2):
+        plain.append(frame(spark, (number, "a", 1)))
+        assert rows(spark.table("testing.plain")) == rows(plain.read())
+
+
+def test_a_dry_run_leaves_real_entries_alone(spark, warehouse):
+    warehouse.table("gold.totals").replace(spark.range(7, 8))
+    scratch = Warehouse.temporary(spark).table("gold.totals")
+    scratch.replace(spark.range(1000, 1001))
+    assert (rows(scratch.read_registered()), rows(spark.table("gold.totals"))) == ([(1000,)], [(7,)])
+
+
+def test_somebody_elses_table_keeps_its_name_and_rows(spark, warehouse):
+    spark.sql("CREATE DATABASE IF NOT EXISTS testing")
+    spark.range(7, 8).write.saveAsTable("testing.foreign")
+    table = warehouse.table("testing.foreign")
+    table.replace(spark.range(1))
+    assert (rows(table.read_registered()), rows(spark.table("testing.foreign"))) == ([(0,)], [(7,)])
+
+
+def test_only_folders_of_this_run_can_be_removed(spark, open_table):
+    table = open_table()
+    table.stage(frame(spark, (1, "a", 1)))
+    (local(table.location) / "data" / "00000001-earlier").mkdir()
+    assert sorted(remove_if_own(spark, path) for path in table.unused_folders()) == [False, True]
+    assert not remove_if_own(spark, table.location) and (local(table.location) / "data" / "00000001-earlier").exists()
+
+
+def test_a_loop_keeps_only_its_last_pass(spark):
+    passes = Passes()
+    first = passes.store(spark.range(3))
+    file = local(first.inputFiles()[0])
+    assert rows(passes.store(first.where("id > 1"))) == [(2,)] and not file.exists()
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, open_table):
     open_table().replace(frame(spark, (1, "a", 1)), {"step": 1})
     failing = open_table().read().withColumn("s", F.raise_error("stopped").cast("string"))
