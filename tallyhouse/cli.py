@@ -15,23 +15,28 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
 from tallyhouse.functions.days import loaded_between, run_stamp
 from tallyhouse.jobs import bronze, gold, silver, versions
+from tallyhouse.jobs.archive import archive_before, row_counts
 from tallyhouse.jobs.backfill import OutOfOrderError, backfill
 from tallyhouse.jobs.end_to_end import landing_to_gold
+from tallyhouse.jobs.erasure import erase_inactive
 from tallyhouse.jobs.identities import store_identities
 from tallyhouse.jobs.incremental import refresh_customer_totals
+from tallyhouse.jobs.next_day import run_next_day
 from tallyhouse.jobs.quarantine import quarantine_orders
+from tallyhouse.jobs.withdrawal import ArchivedRowsError, withdraw_day
 from tallyhouse.plans.lines import current_lines
 from tallyhouse.plans.marts import MARTS
 from tallyhouse.plans.masters import customer_master, product_catalog
 from tallyhouse.queries.index import all_queries
 from tallyhouse.session import build_session
+from tallyhouse.sources.arrivals import Arrivals
 from tallyhouse.sources.csv_files import Quoting
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.landing import LandingFolder
+from tallyhouse.sources.landing import LandingFolder, NamedFiles
 from tallyhouse.storage.contents import SchemaMismatchError
 from tallyhouse.storage.table import ConcurrentWriteError
 from tallyhouse.storage.upsert import AmbiguousMatchError
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import Layout, Warehouse
 from tallyhouse.streaming.bronze import accept_orders, ingest_files, watch_order_quality
 from tallyhouse.streaming.gold import maintain_category_profit
 from tallyhouse.streaming.silver import join_same_day, maintain_customers, maintain_order_lines
@@ -39,7 +44,14 @@ from tallyhouse.streaming.silver import join_same_day, maintain_customers, maint
 FEED_NAMES = {feed.name: feed for feed in FEEDS}
 MART_NAMES = {mart.name: mart for mart in MARTS}
 # The errors by which a job declines to change a table. Their message is all that an operator needs.
-REFUSALS = (AmbiguousMatchError, ConcurrentWriteError, FileNotFoundError, OutOfOrderError, SchemaMismatchError)
+REFUSALS = (
+    AmbiguousMatchError,
+    ArchivedRowsError,
+    ConcurrentWriteError,
+    FileNotFoundError,
+    OutOfOrderError,
+    SchemaMismatchError,
+)
 
 
 def instant(text: str) -> datetime:
@@ -53,11 +65,22 @@ def setting(text: str) -> tuple[str, str]:
 
 OPTIONS = {
     "feed": {"choices": FEED_NAMES},
+    "day": {"type": date.fromisoformat, "help": "the batch day"},
     "report": {"choices": gold.REPORTS},
     "query": {"choices": all_queries(), "metavar": "QUERY", "help": "one of the names that 'list' shows"},
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
     "--prefix": {"default": "", "help": "put before the database names in the catalog"},
-    "--landing": {"required": True, "help": "folder with the subfolders order, customer and product"},
+    "--table": {
+        "type": setting,
+        "action": "append",
+        "metavar": "TABLE=NAME",
+        "help": "another catalog name for one table, such as bronze.orders=lake.raw_orders",
+    },
+    "--part-ids": {"type": int, "default": Layout.line_ids, "help": "line ids in a part of a new table (%(default)s)"},
+    "--key-parts": {"type": int, "default": Layout.key_parts, "help": "parts of a new table by customer (%(default)s)"},
+    "--landing": {"help": "folder with the subfolders order, customer and product"},
+    "--files": {"nargs": "+", "metavar": "FILE", "help": "single files to load in place of a landing folder"},
+    "--cutoff": {"type": date.fromisoformat, "required": True, "help": "the first day that is left alone"},
     "--data": {"required": True, "help": "a warehouse, a landing folder, or a folder of Parquet tables"},
     "--raw": {"help": "folder of raw Parquet tables to read in place of the warehouse's own"},
     "--day": {"type": date.fromisoformat, "default": silver.DEFAULT_BATCH_DAY, "help": "batch day (%(default)s)"},
@@ -87,11 +110,16 @@ class Run:
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.arguments.warehouse, self.arguments.prefix)
+        given = self.arguments
+        layout = Layout(given.part_ids, given.key_parts)
+        return Warehouse(self.spark, given.warehouse, given.prefix, names=dict(given.table or ()), layout=layout)
 
     @property
-    def landing(self) -> LandingFolder:
-        return LandingFolder(self.spark, self.arguments.landing)
+    def landing(self) -> LandingFolder | NamedFiles:
+        folder, files = self.arguments.landing, getattr(self.arguments, "files", None)
+        if bool(folder) == bool(files):
+            raise FileNotFoundError("name either a landing folder or single files")
+        return LandingFolder(self.spark, folder) if folder else NamedFiles(self.spark, files)
 
     @property
     def history(self) -> Dataset | Warehouse:
@@ -120,15 +148,15 @@ class Run:
         else:
             result.show(100, truncate=False)
 
-    def follow(self, job: Callable, *inputs: DataFrame | Feed) -> None:
+    def follow(self, job: Callable, *inputs: Arrivals | DataFrame | Feed) -> None:
         job(*inputs, self.warehouse, self.arguments.interval).awaitTermination()
 
 
 COMMANDS: dict[str, tuple[Callable[[Run], None], tuple[str, ...]]] = {}
-STORED = ("--warehouse", "--prefix")
+STORED = ("--warehouse", "--prefix", "--table", "--part-ids", "--key-parts")
 FROM_RAW = (*STORED, "--raw")
 DAILY = (*FROM_RAW, "--day", "--run-time")
-FROM_FILES = (*STORED, "--landing", "--run-time", "--infer-columns", "--keep-digits")
+FROM_FILES = (*STORED, "--landing", "--files", "--run-time", "--infer-columns", "--keep-digits")
 
 
 def command(name: str, *options: str) -> Callable:
@@ -161,6 +189,33 @@ def _ingest(run: Run) -> None:
     )
 
 
+@command("next-day", *STORED, "--landing", "--files")
+def _next_day(run: Run) -> None:
+    """Load the files that are new, and update the masters, order lines and profit tables, counting each line once."""
+    run_next_day(run.landing, run.warehouse)
+
+
+@command("withdraw", "day", *STORED, "--output")
+def _withdraw(run: Run) -> None:
+    """Take a batch day back out of every layer, and show the order lines that this changes."""
+    run.deliver(withdraw_day(run.warehouse, run.arguments.day))
+
+
+@command("erase", *STORED, "--cutoff")
+def _erase(run: Run) -> None:
+    """Erase the personal data of customers without orders since a day, and list the older copies to delete."""
+    erasure = erase_inactive(run.warehouse, run.arguments.cutoff)
+    for leftover in (*erasure.folders_to_delete, *erasure.tables_to_drop):
+        print(leftover)
+
+
+@command("archive", *STORED, "--cutoff", "--output")
+def _archive(run: Run) -> None:
+    """Move superseded, repeated and keyless raw rows from before a day to the archive tables."""
+    archive_before(run.warehouse, run.arguments.cutoff)
+    run.deliver(row_counts(run.warehouse))
+
+
 @command("daily", *DAILY)
 def _daily(run: Run) -> None:
     """Take one day's raw rows into both masters and then into the fact table."""

@@ -7,14 +7,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.queries import analytics, audits, bronze, gold, models, silver, streams
+from tallyhouse.queries import analytics, audits, bronze, gold, models, silver, streams, upkeep
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of the query modules."""
     return {
         name: function
-        for module in (bronze, silver, gold, audits, analytics, streams, models)
+        for module in (bronze, silver, gold, upkeep, audits, analytics, streams, models)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -128,6 +128,20 @@ def test_inferred_columns_reach_the_masters_and_the_fact_table(call, warehouse,
     assert stored(warehouse, tables.ENRICHED_ORDERS, "category", "sales") == [("Garden", 9.5)]
 
 
+def test_the_upkeep_of_a_warehouse(call, result_of, landing, warehouse, capsys):
+    call(f"next-day --files {landing}/order/a.json --table silver.order_lines=testing.facts")
+    call(f"next-day --landing {landing}")
+    assert stored(warehouse, tables.ORDER_LINES, "row_id") == [(1,), (2,), (3,)]
+    assert warehouse.spark.table("testing.facts").count() == warehouse.raw(ORDERS).count() - 2 == 3
+
+    call("erase --cutoff 2024-01-01")
+    assert stored(warehouse, tables.CUSTOMERS_MASTER, "customer_id", "customer_name") == [("C1", None), ("C2", "NA")]
+    assert capsys.readouterr().out == ""
+    counts = result_of("archive --cutoff 9999-01-01")
+    assert {row[0]: row[2:] for row in counts} == {"customers": (2, 1), "orders": (3, 2), "products": (5, 2)}
+    assert result_of(f"withdraw {counts[0][1]}") == [(1, "removed"), (2, "removed"), (3, "removed")]
+
+
 def test_a_missing_table_is_named(call):
     with pytest.raises(SystemExit, match="no table .*gold/profit_by_year"):
         call("report year")
