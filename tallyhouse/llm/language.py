@@ -30,6 +30,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 # The share of probability that is spread evenly over the vocabulary, so that no text is impossible.
 SMOOTHING = 1e-3
+# A longer run without a blank is scored as several words, which bounds the lattice however long a text is.
+MAX_WORD_BYTES = 1024
 _LATTICE_CELLS = 2**18
 _PREDICTION = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("nats_per_byte", pa.float64())])
 
@@ -125,7 +127,7 @@ def _word_counts(sample: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, batch in _by_language(batches):
             for texts in portions(batch["text"], TEXT_BYTES_AT_ONCE):
-                _, cut = cut_words(pc.utf8_lower(texts))
+                _, cut = cut_words(pc.utf8_lower(texts), MAX_WORD_BYTES)
                 uses = np.bincount(cut.indices.to_numpy(), minlength=len(cut.dictionary))
                 yield pa.record_batch({"language": np.full(len(uses), language), "word": cut.dictionary, "uses": uses})
 
@@ -186,7 +188,7 @@ class _Scorer:
         return pa.StructArray.from_arrays(columns, fields=list(_PREDICTION))
 
     def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        offsets, words = cut_words(texts)
+        offsets, words = cut_words(texts, MAX_WORD_BYTES)
         table = self._of_words(words.dictionary).flatten().to_numpy().reshape(-1, self._width)
         text_of_word, entries = owners(offsets), words.indices.to_numpy()
         return np.column_stack([np.bincount(text_of_word, column.take(entries), len(texts)) for column in table.T])

@@ -30,10 +30,11 @@ def read_vocabulary_file(path: str) -> bytes:
     return (Path(os.environ.get(VOCABULARY_FOLDER_VARIABLE, ".")) / path).read_bytes()
 
 
-def cut_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+def cut_words(texts: pa.Array, max_bytes: int | None = None) -> tuple[np.ndarray, pa.DictionaryArray]:
     """Cut texts into words, losing no byte; return the offsets of each text's words, and the words.
 
     A word starts with the blank or line break before it, and with a comma or full stop that follows a letter.
+    One of more than ``max_bytes`` goes on as a further word.
     """
     offsets, data = unpack_bytes(texts)
     # Apart from ASCII, all white space in UTF-8 starts with one of the bytes C2 and E1 to E3.
@@ -46,6 +47,10 @@ def cut_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     starts[1:-1] |= letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
     starts[offsets] = True
     word_offsets = np.flatnonzero(starts)
+    if max_bytes and len(overlong := np.flatnonzero(np.diff(word_offsets) > max_bytes)):
+        for word in overlong:
+            starts[word_offsets[word] : word_offsets[word + 1] : max_bytes] = True
+        word_offsets = np.flatnonzero(starts)
     return np.searchsorted(word_offsets, offsets), pack_bytes(word_offsets, data).dictionary_encode()
 
 

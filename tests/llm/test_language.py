@@ -70,6 +70,11 @@ def test_unseen_texts_are_judged_whole(spark, model):
     assert np.allclose(np.exp(model.log_probabilities).sum(axis=0), 1)
 
 
+def test_a_huge_text_without_blanks_is_judged_whole(spark, model):
+    (prediction,) = predictions(spark, model, ["tako" * 100_000 + "wolfbrück" * 1_000_000])
+    assert prediction[:2] == ("bb", 1.0)
+
+
 def test_texts_without_a_letter_are_undetermined(spark, model):
     assert predictions(spark, model, [None, "", " \n", "12 + 3 \U0001f600"]) == [("und", 0.0, None)] * 4
 
