@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.arrays import offsets_of, pack_bytes, portions, runs
+from tallyhouse.llm.columns import or_empty
 from tallyhouse.llm.elias_fano import EliasFano, encode
 from tallyhouse.llm.tokens import ID, Encoder, greatest_id
 from tallyhouse.llm.wordwise import TEXT_BYTES_AT_ONCE, PerWorker, read_vocabulary_file
@@ -57,8 +58,8 @@ def write_token_files(
 
     A shard ends with the document that brings it to ``shard_tokens``; no document is cut, however long. A null or
     empty text is the end id alone. Rows without an id come first. Rows with equal ids are all written, in the
-    order of their texts. Other columns are ignored, and no rows give an empty manifest. A folder that already
-    holds a manifest is refused.
+    order of their texts' CRC-32, so that very many of them spread over tasks too. Other columns are ignored, and no
+    rows give an empty manifest. A folder that already holds a manifest is refused.
 
     The texts are shuffled once, into ranges of ids, and each task streams its range to its own files.
     One Python process both encodes and writes, since a second one would double the memory outside the JVM.
@@ -67,7 +68,8 @@ def write_token_files(
     uri = Folder(spark, folder).uri
     width = 2 if max(greatest_id(tokenizer_file), end_id) < 2**16 else 4
     ordered = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = ordered.withColumn("hash", F.crc32(or_empty("text")))
+    ordered = ordered.repartitionByRange("doc_id", "hash").sortWithinPartitions("doc_id", "hash", "text")
     encoder = PerWorker(Encoder, read_vocabulary_file(tokenizer_file))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """Elias-Fano coding, and the round trip through token files."""
 
 import math
+import zlib
 from itertools import accumulate
 
 import numpy as np
@@ -40,7 +41,7 @@ def test_decreasing_numbers_are_refused():
 
 
 def expected_documents(records, end_id):
-    ordered = sorted(records, key=lambda row: (row[0] is not None, row[0], row[1] or ""))
+    ordered = sorted(records, key=lambda row: (row[0] is not None, row[0], zlib.crc32((row[1] or "").encode())))
     ids = [[*plain_ids(row[1], EXPORT_TOKENIZER), end_id] for row in ordered]
     starts = accumulate(map(len, ids), initial=0)
     return [(row[0], start, len(own), np.array(own, "<u4").tobytes()) for row, start, own in zip(ordered, starts, ids)]
