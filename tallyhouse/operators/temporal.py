@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import STAMP
-from tallyhouse.functions.days import batch_day, start_of_day
 from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.ranking import ranked
 
 
 def dated_versions(daily: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
@@ -43,24 +43,17 @@ def as_of(rows: DataFrame, deliveries: DataFrame, key: str, stamp_name: str) ->
     joins back to ``rows`` by equality.
 
     A range join would compare each row with all deliveries of its key, and a window over the key would
-    give a hot key's rows to one task. Here a window holds the distinct stamps of one key on one day,
-    which loads give in whole seconds, and starts from what the days before have carried over.
+    give a hot key's rows to one task. Here deliveries and moments are put in one order, which is cut into
+    even ranges, and the number of deliveries so far names the last one before each moment.
     """
     details = [name for name in deliveries.columns if name not in (key, STAMP)]
     events = deliveries.select(key, STAMP, F.struct(F.col(STAMP).alias(stamp_name), *details).alias("known"))
-    moments = rows.where(F.isnotnull(key)).select(key, STAMP).distinct().withColumn("asked", F.lit(True))
-    timeline = moments.unionByName(events, allowMissingColumns=True).withColumn("day", batch_day())
-
-    earlier_days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried_over = (
-        timeline.groupBy(key, "day")
-        .agg(F.max("known").alias("known"))
-        .withColumns({"known": F.max("known").over(earlier_days), STAMP: start_of_day("day")})
-    )
-    day_so_far = Window.partitionBy(key, "day").orderBy(STAMP)
-    return (
-        timeline.unionByName(carried_over, allowMissingColumns=True)
-        .withColumn("known", F.max("known").over(day_so_far))
-        .where("asked AND known IS NOT NULL")
-        .select(key, STAMP, "known.*")
-    )
+    moments = rows.where(F.isnotnull(key)).select(key, STAMP).distinct()
+    timeline = moments.unionByName(events, allowMissingColumns=True)
+    timeline = timeline.withColumn("deliveries", F.isnotnull("known").cast("int"))
+    counted = ranked(timeline, [F.col(key), F.col(STAMP), F.desc("deliveries")], "deliveries")
+
+    last_delivery = [key, "running_deliveries"]
+    answers = counted.where("deliveries = 1").select(*last_delivery, "known")
+    asked = counted.where("deliveries = 0").drop("known")
+    return lookup(asked, answers, last_delivery, "inner").select(key, STAMP, "known.*")
