@@ -57,7 +57,7 @@ def erase_inactive(warehouse: Warehouse, cutoff: date) -> Erasure:
     active = materialize(recent.select("customer_id").dropna().distinct())
 
     stored = [one for table in warehouse.tables() for one in (table, *table.companions()) if one.exists]
-    affected = [table for table in stored if _paths_to(PERSONAL_COLUMNS, table.read().schema)]
+    affected = [table for table in stored if _describes_customers(table.read().schema)]
     run_together(spark, *(partial(_erase, table, active) for table in affected))
 
     folders = [path for table in affected for path in table.unused_folders() if not remove_if_own(spark, path)]
@@ -92,6 +92,10 @@ def _erase(table: Table, active: DataFrame) -> None:
     table.rewrite(table.contents.holding(due), erased)
 
 
+def _describes_customers(schema: StructType) -> bool:
+    return bool(_paths_to(("customer_id",), schema) and _paths_to(PERSONAL_COLUMNS, schema))
+
+
 def _paths_to(names: tuple[str, ...], schema: StructType) -> list[str]:
     """The columns with one of these names, also within the structs in which jobs keep delivered values."""
     structs = (field for field in schema if isinstance(field.dataType, StructType))

@@ -48,7 +48,8 @@ def register(name: str, contents: Contents, *, partitioned: bool, scratch: bool)
         location = _literal(contents.root if partitioned else _pattern(contents))
         if comment != wanted:
             parts = f"PARTITIONED BY ({PART} string, {WRITE} string)" if partitioned else ""
-            spark.sql(f"DROP TABLE {name}" if comment else f"CREATE DATABASE IF NOT EXISTS {name.rpartition('.')[0]}")
+            database = name.rpartition(".")[0] or spark.catalog.currentDatabase()
+            spark.sql(f"DROP TABLE {name}" if comment else f"CREATE DATABASE IF NOT EXISTS {database}")
             clauses = f"USING parquet {parts} COMMENT {_literal(wanted)} LOCATION {location}"
             spark.sql(f"CREATE TABLE {name} ({contents.ddl}) {clauses}")
         elif not partitioned:
@@ -68,8 +69,8 @@ def read_registered(name: str, contents: Contents, *, partitioned: bool, scratch
 
 def set_aside(spark: SparkSession, name: str) -> str:
     """Free the name of a foreign table, which keeps its rows under the name returned."""
-    aside = former_name(name)
-    spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
+    aside, kind = former_name(name), "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+    spark.sql(f"ALTER {kind} {name} RENAME TO {aside}")
     return aside
 
 

@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from tallyhouse.functions import quoted
 from tallyhouse.operators.lookup import lookup
