@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.audits.landing import delivered_columns
 from tallyhouse.feeds import LINEAGE, STAMP, Feed
 from tallyhouse.functions import quoted
-from tallyhouse.plans.ingest import ACCEPTED, raw_rows, refused_files, unpacked
+from tallyhouse.plans.ingest import raw_rows, refused_files, unpacked
 from tallyhouse.plans.lines import stamped
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_files import Quoting
@@ -61,12 +61,10 @@ def ingest(
         if warehouse.foreign_raw(feed) is not None:
             insert_into(table.name, rows)
         else:
-            (table.replace_parts if replace_days else table.append)(rows)
-        report, _ = run_together(
-            warehouse.spark,
-            lambda: load_report(table.name, load),
-            lambda: warehouse.refused_files(feed).append(refused_files(load)),
-        )
+            rows = (table.replace_parts if replace_days else table.append)(rows).read()
+        quarantine, refused = warehouse.refused_files(feed), refused_files(load)
+        *counts, _ = run_together(table.spark, rows.count, lambda: reasons(refused), lambda: quarantine.append(refused))
+    report = IngestReport(table.name, *counts)
     log.info("%s", report)
     return report
 
@@ -95,8 +93,6 @@ def insert_into(name: str, rows: DataFrame) -> None:
     rows.select(*map(quoted, columns)).write.insertInto(name)
 
 
-def load_report(table: str, load: DataFrame) -> IngestReport:
-    """Count the rows and the refused files of a load."""
-    counts = load.groupBy("status").agg(F.count("*").alias("files"), F.count("record_number").alias("rows")).collect()
-    refused = {count.status: count.files for count in counts if count.status != ACCEPTED}
-    return IngestReport(table, sum(count.rows for count in counts), refused)
+def reasons(refused: DataFrame) -> dict[str, int]:
+    """How many files were refused for each reason."""
+    return dict(refused.groupBy("reason").count().collect())

@@ -2,7 +2,7 @@
 
 A run first stores what it takes in, under its number. Each later step either can be repeated without effect or
 saves that number with its rows, and the number is marked as finished last. So a stopped run is finished by running
-it again, even if the landed files have gone by then.
+it again, even if the landed files have gone by then. Files that came since may have to wait for the run after.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import FEEDS, LINEAGE, ORDERS, STAMP, Feed
 from tallyhouse.functions import quoted
 from tallyhouse.functions.days import batch_day, whole_seconds
-from tallyhouse.jobs.bronze import insert_into, load_report
+from tallyhouse.jobs.bronze import insert_into, reasons
 from tallyhouse.jobs.current import MASTERS, enriched, establish, restate, sum_profit
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans.ingest import ACCEPTED, raw_rows, refused_files, unpacked
@@ -106,8 +106,7 @@ def _append(warehouse: Warehouse, feed: Feed, load: DataFrame, run: int) -> Feed
     else:
         _insert_once(table, rows, run)
     _append_once(warehouse.refused_files(feed), refused_files(load), run)
-    loaded = load_report(table.name, load)
-    report = FeedReport(table.name, loaded.loaded_rows, keyless(rows, feed).count(), loaded.refused_files)
+    report = FeedReport(table.name, rows.count(), keyless(rows, feed).count(), reasons(refused_files(load)))
     log.info("%s", report)
     return report
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from tallyhouse.functions.days import whole_seconds
 from tallyhouse.functions.headers import standard_name
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.sources import csv_files, json_files, workbooks
-from tallyhouse.sources.csv_files import NumberedLines, Quoting
+from tallyhouse.sources.csv_files import Quoting, Store
 from tallyhouse.storage.scratch import cached, materialize, materialized
 
 ACCEPTED = "accepted"
@@ -32,16 +32,19 @@ def screen(files: DataFrame, feed: Feed) -> DataFrame:
     Loading such a file in part would lose data without anyone noticing. Missing columns become null.
     """
     if "content" not in files.columns:
-        return _screened_lines(files, feed, materialize).files
+        return _screened_lines(_texts(files), feed, materialize)
     return _screened_whole(files, feed, cells=bool(feed.adopted)).withColumn("n_records", F.size("records"))
 
 
 @contextmanager
-def unpacked(files: DataFrame, feed: Feed, quoting: Quoting = Quoting.DOUBLED) -> Iterator[DataFrame]:
+def unpacked(
+    files: DataFrame, feed: Feed, quoting: Quoting = Quoting.DOUBLED, *, numbered: bool = False
+) -> Iterator[DataFrame]:
     """One row per ``record`` of each accepted file, and a row with a null record for every file that has none.
 
-    Within the ``with`` block the files are read only once; :func:`raw_rows` and :func:`refused_files` part the two
-    outcomes. A CSV line goes through the same parser however its file was read.
+    :func:`raw_rows` and :func:`refused_files` part the two outcomes, and within the ``with`` block no file is
+    decoded twice for that. A CSV line goes through the same parser however its file was read. Numbering the
+    records of files that are read by lines takes a copy of them, so all have the number 0 unless ``numbered``.
     """
     with ExitStack() as kept:
         if "content" in files.columns:
@@ -50,7 +53,7 @@ def unpacked(files: DataFrame, feed: Feed, quoting: Quoting = Quoting.DOUBLED) -
             rows = screened.select("*", F.posexplode_outer(loadable).alias("offset", "cells"))
             yield kept.enter_context(cached(_as_records(rows, feed, quoting)))
         else:
-            rows = _record_lines(files, feed, lambda frame: kept.enter_context(materialized(frame)))
+            rows = _record_lines(_texts(files), feed, numbered, lambda frame: kept.enter_context(materialized(frame)))
             yield _as_records(rows, feed, quoting)
 
 
@@ -75,21 +78,30 @@ def _screened_whole(files: DataFrame, feed: Feed, cells: bool) -> DataFrame:
     return _with_status(files.withColumn("decoded", decoded).select(*files.columns, "decoded.*"), feed)
 
 
-def _screened_lines(files: DataFrame, feed: Feed, store: Callable[[DataFrame], DataFrame]) -> NumberedLines:
-    lines, files = csv_files.numbered(files.withColumn("line", csv_files.line_text(F.col("line"))), store)
+def _texts(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line", csv_files.line_text(F.col("line")))
+
+
+def _screened_lines(lines: DataFrame, feed: Feed, store: Store) -> DataFrame:
     described = {"headers": csv_files.all_fields(F.col("first_line")), "n_records": F.col("n_lines") - 1}
-    return NumberedLines(lines, _with_status(files.withColumns(described), feed))
+    return _with_status(csv_files.outlines(lines, store).withColumns(described), feed)
 
 
-def _record_lines(files: DataFrame, feed: Feed, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    lines, screened = _screened_lines(files, feed, store)
+def _record_lines(lines: DataFrame, feed: Feed, numbered: bool, store: Store) -> DataFrame:
     # Once the verdicts are stored, Spark knows their size and can spare the lines a shuffle.
-    verdicts = store(_with_positions(screened, feed).drop("first_line", "headers", "names"))
+    verdicts = store(_with_positions(_screened_lines(lines, feed, store), feed).drop("headers", "names"))
     has_rows = (F.col("status") == ACCEPTED) & (F.col("n_records") > 0)
-    records = lines.where("number > 0").selectExpr("file_path", "int(number - 1) AS offset", "line AS cells")
+    loadable = verdicts.where(has_rows)
+    if numbered:
+        records = lookup(csv_files.numbered(lines, store).where("number > 0"), loadable, "file_path", "inner")
+    else:
+        others = lookup(lines.select("file_path", "line"), loadable, "file_path", "inner")
+        others = others.where("coalesce(line, first_line) <> first_line")
+        repeats = loadable.withColumn("line", F.expr("explode(array_repeat(first_line, int(copies - 1)))"))
+        records = others.unionByName(repeats).withColumn("number", F.lit(0))
     # As a constant, the status lets a search for refused files skip the records.
-    records = lookup(records, verdicts.where(has_rows), "file_path", "inner").withColumn("status", F.lit(ACCEPTED))
-    return records.unionByName(verdicts.where(~has_rows), allowMissingColumns=True)
+    placed = {"status": F.lit(ACCEPTED), "offset": F.expr("int(number - 1)"), "cells": F.col("line")}
+    return records.withColumns(placed).unionByName(verdicts.where(~has_rows), allowMissingColumns=True)
 
 
 def _with_status(files: DataFrame, feed: Feed) -> DataFrame:

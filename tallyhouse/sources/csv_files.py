@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from enum import Enum
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +15,9 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 COMMA_AND_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 NOT_BLANK = r"[^\x00-\x20]"
 
+# Keeps an intermediate result for as long as the caller needs it.
+Store = Callable[[DataFrame], DataFrame]
+
 
 class Quoting(Enum):
     """How a quote inside a quoted field is escaped; the value is the escape character.
@@ -28,13 +30,6 @@ class Quoting(Enum):
     BACKSLASH = "\\"
 
 
-class NumberedLines(NamedTuple):
-    """The ``lines``, each with its ``number`` from 0, and their ``files``, with ``first_line`` and ``n_lines``."""
-
-    lines: DataFrame
-    files: DataFrame
-
-
 def decode(content: Column) -> Column:
     """The ``headers`` of a file that is held whole, and its other non-empty lines as ``records``."""
 
@@ -52,26 +47,35 @@ def line_text(line: Column) -> Column:
     return F.when(~line.isin("", "\r"), F.make_valid_utf8(F.when(line.endswith("\r"), shortened).otherwise(line)))
 
 
-def numbered(lines: DataFrame, store: Callable[[DataFrame], DataFrame]) -> NumberedLines:
-    """Number the non-null lines of files that many tasks read, each task a ``block`` in order, without sorting them.
+def outlines(lines: DataFrame, store: Store) -> DataFrame:
+    """For each file that is read by lines: ``n_lines``, the ``first_line``, and the number of its ``copies``.
 
-    The lines are stored with ids that count up within a block, and each block is shifted by the lines before it.
+    Each task reads a ``block`` in order, and null lines do not count. Spark would sort all lines to pick a text. So
+    one scan picks the hash of the first line, and another fetches the lines with that hash.
     """
-    present = F.when(F.isnotnull("line"), F.monotonically_increasing_id())
-    lines = store(lines.withColumn("line_id", present))
-    blocks = lines.groupBy("file_path", "block", "landed_at", "size_bytes").agg(
-        F.min("line_id").alias("first_id"),
-        F.count("line_id").alias("n_lines"),
-        F.min_by("line", "line_id").alias("top"),
-    )
-    in_order = Window.partitionBy("file_path").orderBy("block")
-    blocks = store(blocks.withColumn("before", F.sum("n_lines").over(in_order) - F.col("n_lines")))
-    files = blocks.groupBy("file_path", "landed_at", "size_bytes").agg(
-        F.max(F.when(F.col("before") == 0, F.col("top"))).alias("first_line"), F.sum("n_lines").alias("n_lines")
-    )
-    shifts = blocks.selectExpr("file_path", "block", "before - first_id AS shift")
-    shifted = lookup(lines.where("line IS NOT NULL"), shifts, ["file_path", "block"], "inner")
-    return NumberedLines(shifted.selectExpr("file_path", "line_id + shift AS number", "line"), files)
+    described = ("file_path", "landed_at", "size_bytes")
+    blocks = lines.withColumn("line_id", _line_id()).groupBy(*described, "block")
+    blocks = blocks.agg(F.count("line").alias("n_lines"), F.min_by(F.xxhash64("line"), "line_id").alias("hash"))
+    first = F.min_by("hash", F.when(F.col("n_lines") > 0, F.col("block")))
+    files = store(blocks.groupBy(*described).agg(F.sum("n_lines").alias("n_lines"), first.alias("hash")))
+
+    hashed = lines.select("file_path", F.col("line").alias("first_line"), F.xxhash64("line").alias("hash"))
+    found = lookup(hashed, files.select("hash").distinct(), "hash", "left_semi")
+    tops = found.groupBy("file_path", "hash", "first_line").agg(F.count("*").alias("copies"))
+    return files.join(tops, ["file_path", "hash"], "left").drop("hash")
+
+
+def numbered(lines: DataFrame, store: Store) -> DataFrame:
+    """The non-null lines with their ``number`` in their file, from 0, without sorting them.
+
+    They are stored with ids that count up within a block, and each block is shifted by the lines before it.
+    """
+    lines = store(lines.select("file_path", "block", "line", _line_id().alias("line_id")).where("line IS NOT NULL"))
+    blocks = lines.groupBy("file_path", "block").agg(F.min("line_id").alias("first_id"), F.count("*").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("file_path").orderBy("block")) - F.col("size")
+    shifts = store(blocks.select("file_path", "block", (before - F.col("first_id")).alias("shift")))
+    shifted = lookup(lines, shifts, ["file_path", "block"], "inner")
+    return shifted.selectExpr("file_path", "line_id + shift AS number", "line")
 
 
 def split_record(line: Column, width: int, quoting: Quoting) -> Column:
@@ -95,3 +99,7 @@ def all_fields(line: Column) -> Column:
         written,
         lambda field: F.when(field.like('"%"'), F.regexp_replace(field, r'\A"|"\z|"(")', "$1")).otherwise(field),
     )
+
+
+def _line_id() -> Column:
+    return F.when(F.isnotnull("line"), F.monotonically_increasing_id())

@@ -7,7 +7,6 @@ have one row with their ``content``. CSV files on disk can be of any size, so th
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from typing import Protocol
 
@@ -21,7 +20,6 @@ from tallyhouse.sources.csv_files import BYTE_ORDER_MARK
 from tallyhouse.storage.files import STREAM_OPTIONS, Folder, escape_glob, listed_files
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -42,7 +40,7 @@ class _FilesOnDisk:
     """A file landed when it was last modified. JSON arrays and workbooks are read whole, and may hold up to 2 GB."""
 
     spark: SparkSession
-    path_prefix: str
+    path_prefix = _escaped_prefix = ""
 
     def files(self, feed: Feed, landed_from: Column | None = None) -> DataFrame:
         files = self._scan(self.spark.read, feed, self._paths(feed))
@@ -58,13 +56,13 @@ class _FilesOnDisk:
 
     def _scan_whole(self, reader: Reader, feed: Feed, paths: str | list[str]) -> DataFrame:
         landed_at = F.col("modificationTime").alias("landed_at")
-        return _whole(reader, feed, paths).select(self._relative(F.col("path")), landed_at, "content")
+        return _whole(reader, feed, paths).select(self._relative("path"), landed_at, "content")
 
     def _scan(self, reader: Reader, feed: Feed, paths: str | list[str]) -> DataFrame:
         if feed.extension != "csv":
             return self._scan_whole(reader, feed, paths)
         return reader.load(paths, format="text", lineSep="\n", **_options(feed)).select(
-            self._relative(_unescaped(F.col("_metadata.file_path"))),
+            self._relative_unescaped(F.col("_metadata.file_path")),
             F.col("_metadata.file_modification_time").alias("landed_at"),
             F.col("_metadata.file_size").alias("size_bytes"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -76,8 +74,8 @@ class _FilesOnDisk:
 
         Those are the files without bytes and, when reading lines, those with nothing but a byte order mark.
         """
-        scanned, path = _whole(self.spark.read, feed, self._paths(feed)), self._relative(F.col("path"))
-        listed = listed_files(scanned).select(self._relative(_unescaped(F.col("uri"))))
+        scanned, path = _whole(self.spark.read, feed, self._paths(feed)), self._relative("path")
+        listed = listed_files(scanned).select(self._relative_unescaped(F.regexp_replace("uri", ":///", ":/")))
         empty = listed.join(scanned.select(path), "file_path", "left_anti").withColumn("content", F.lit(b""))
         if "line" in files.columns:
             mark = BYTE_ORDER_MARK.encode()
@@ -85,8 +83,13 @@ class _FilesOnDisk:
             empty = empty.union(marks).select("file_path", F.length("content").alias("size_bytes"))
         return files.unionByName(empty, allowMissingColumns=True)
 
-    def _relative(self, path: Column) -> Column:
-        return F.regexp_replace(path, SCHEME_AND_HOST + re.escape(self.path_prefix), "").alias("file_path")
+    def _relative(self, path: str) -> Column:
+        return F.substr(F.col(path), F.lit(len(self.path_prefix) + 1)).alias("file_path")
+
+    def _relative_unescaped(self, uri: Column) -> Column:
+        path = F.substr(uri, F.lit(len(self._escaped_prefix) + 1))
+        unescaped = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+        return F.when(path.contains("%"), unescaped).otherwise(path).alias("file_path")
 
 
 class LandingFolder(_FilesOnDisk):
@@ -100,7 +103,8 @@ class LandingFolder(_FilesOnDisk):
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.uri.removesuffix("/")
-        self.path_prefix = re.sub(SCHEME_AND_HOST, "", self.root) + "/"
+        self.path_prefix = f"{self.root}/"
+        self._escaped_prefix = self._folder.escaped_uri.removesuffix("/") + "/"
 
     def file_stream(self, feed: Feed) -> Arrivals:
         """The files as they land. Those without bytes come again with every micro-batch."""
@@ -117,8 +121,6 @@ class LandingFolder(_FilesOnDisk):
 class NamedFiles(_FilesOnDisk):
     """Single files, wherever they lie. Each belongs to the feed that its extension stands for."""
 
-    path_prefix = ""
-
     def __init__(self, spark: SparkSession, paths: Sequence[str]):
         self.spark = spark
         self._files = [Folder(spark, path) for path in paths]
@@ -142,7 +144,3 @@ def _options(feed: Feed) -> dict[str, str]:
 
 def _whole(reader: Reader, feed: Feed, paths: str | list[str]) -> DataFrame:
     return reader.schema(BINARY_FILE).load(paths, format="binaryFile", **_options(feed))
-
-
-def _unescaped(uri: Column) -> Column:
-    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)

@@ -37,6 +37,11 @@ class Folder:
         self._path = self._system.makeQualified(path)
         self.uri: str = self._path.toString()
 
+    @property
+    def escaped_uri(self) -> str:
+        """The URI with ``%`` escapes, as it stands in the ``_metadata`` column of a scan."""
+        return self._new_path(self.uri).toUri().toString()
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 

@@ -119,18 +119,18 @@ class Table:
         self._must_exist()
         return (self.contents if parts is None else self.contents.within(parts)).read()
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add rows, creating the table if needed."""
-        self._deliver(self.stage(rows), (), marks)
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> Contents:
+        """Add rows, creating the table if needed, and return them as they were stored."""
+        return self._deliver(self.stage(rows), (), marks)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Put rows in the place of the whole table."""
         self._deliver(self.stage(rows), self.contents.parts, marks)
 
-    def replace_parts(self, rows: DataFrame, marks: Marks | None = None) -> None:
+    def replace_parts(self, rows: DataFrame, marks: Marks | None = None) -> Contents:
         """Replace exactly the parts in which ``rows`` has rows; the files of other parts are not touched."""
         staged = self.stage(rows)
-        self._deliver(staged, staged.parts, marks)
+        return self._deliver(staged, staged.parts, marks)
 
     def drop_parts(self, parts: Collection[str]) -> None:
         if self.contents.parts.intersection(parts):
@@ -210,8 +210,9 @@ class Table:
         of_companions = [path for companion in self.companions() for path in companion.unused_paths()]
         return self.unused_folders() + old + of_companions
 
-    def _deliver(self, new: Contents, cleared: Collection[str], marks: Marks | None) -> None:
+    def _deliver(self, new: Contents, cleared: Collection[str], marks: Marks | None) -> Contents:
         self.publish(self.contents.outside(cleared) + new, marks, added=list(new.folders), cleared=sorted(cleared))
+        return new
 
     def _saved(self, number: int) -> dict[str, Any]:
         return json.loads(self._folder.read_text(f"versions/{number:08d}.json"))

@@ -28,7 +28,7 @@ def ingest_files(files: Arrivals, feed: Feed, warehouse: Warehouse, interval: st
 
     def handle(batch: DataFrame, batch_id: str) -> None:
         table, quarantine = warehouse.table(feed.streamed_table), warehouse.refused_files(feed)
-        with unpacked(batch, feed) as load:
+        with unpacked(batch, feed, numbered=True) as load:
             refused = refused_files(load)
             if quarantine.exists:
                 # Files without bytes have no stamp, and come with every micro-batch.
