@@ -28,7 +28,8 @@ def drop_boilerplate(pages: DataFrame, host: Column | str, max_ratio: float = 0.
 
     Equal texts of a host are one page, so repeated rows and mass copies are not taken for a template. Every row is
     returned: a null text stays null, and one that loses all lines becomes empty. Rows without a host form one
-    host. Other columns pass through, but one named ``n_lines_dropped`` is replaced.
+    host. All lines of the longest text count, one exactly at the ratio stays, and no rows give no rows. Other columns
+    pass through, but one named ``n_lines_dropped`` is replaced.
 
     Lines are counted as hashes, which each task sums before the shuffle. The texts move once at most, to meet the
     line numbers that they lose, and by their digest, so a large host spreads over all tasks.

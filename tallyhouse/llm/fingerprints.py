@@ -6,7 +6,8 @@ paragraphs, however many they are. A cell left with a single digest gives it awa
 other cells uncovers more ("peeling"). The size needed thus depends on the difference, not on the documents.
 
 Spark hashes the paragraphs, and the tables of a whole batch are built and peeled together. All functions here are
-column expressions: nothing is shuffled, and each row, repeated or not, is handled on its own.
+column expressions: nothing is shuffled, no other column is touched, and each row, repeated or not, is handled on
+its own, so no rows give no rows.
 """
 
 from __future__ import annotations

@@ -91,7 +91,8 @@ def keep_identified(
 ) -> DataFrame:
     """The rows whose ``text`` is one of ``languages`` (by default any learned one) with at least ``min_score``.
 
-    ``lang`` is set to the prediction. Texts that are null or have no letter go; other columns pass through.
+    ``lang`` is set to the prediction. Texts that are null or have no letter go, repeated rows are each judged on
+    their own, and no rows give no rows. Other columns pass through, whatever their names.
     """
     (name,) = spare_names(documents, "prediction")
     prediction = F.col(name)

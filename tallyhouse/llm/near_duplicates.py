@@ -60,7 +60,8 @@ def duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity(
     A class holds all texts that a chain of links connects. Whole texts are compared, without regard to case and
     the kind of white space. A text shorter than a shingle is linked only to texts of the same words, and null, empty
     and blank texts form one class. Null and repeated ids are classed by their texts like any other row; a class
-    without any id has a null ``class_id``. Other columns are ignored.
+    without any id has a null ``class_id``. A pair exactly at the threshold is linked. Other columns are ignored, and
+    no rows give no rows.
     """
     signed, nodes = _classify(documents, similarity)
     classes = nodes.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"))

@@ -76,7 +76,7 @@ def pack(
       and its ``offset`` in the sequence.
 
     Null or empty ids give no piece. A null ``example_id`` is packed and stays null, and a repeated row is packed
-    each time. Other columns are ignored.
+    each time. Equally good pieces go in the order of their hashes. Other columns are ignored, and no rows give none.
 
     Examples are dealt by a seeded hash into pools of about ``pool_examples``, which are packed on their own. That
     bounds time and memory, mixes the sources, and makes the result independent of partitioning and retries.

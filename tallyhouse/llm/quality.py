@@ -86,7 +86,7 @@ def clean_lines(documents: DataFrame, rules: LineRules = LineRules()) -> DataFra
 
     A document is kept unless ``base_failed`` or it loses more than ``rules.max_lost_share``. A null or empty text
     has all counts 0, an empty ``clean_text``, and is rejected. Texts of any length are judged whole, repeated rows
-    each on their own. Other columns pass through, except that those with the name of a result are replaced.
+    each on their own, and no rows give no rows. Other columns pass through, but those named like a result are replaced.
     """
     base, cleaning = spare_names(documents, "base", "cleaning")
     judged = documents.select("*", base_measures("text").alias(base), _cleaning("text", rules).alias(cleaning))

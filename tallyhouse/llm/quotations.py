@@ -36,7 +36,7 @@ def link_conversations(messages: DataFrame, forum: Column | str | None = None, m
     Whole paragraphs are matched, and single lines from ``min_line_chars`` letters and digits on. With ``forum``, only
     messages of the same forum are linked. ``sent`` may have any ordered type; null comes first and ties go by id.
     Rows without an id are left out, and of rows with the same id the first sent is used. A null text counts as
-    empty, and a null author stays null. Other columns are ignored.
+    empty, a long one is read whole, and a null author stays null. Other columns are ignored, and no rows give none.
 
     Each quoted passage meets exactly one original, however often it was written, and no step gathers a conversation.
     """
