@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import as_column
 
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(as_column(text).cast("string"), F.lit(""))
 
 
-def readable(text: Column | str) -> Column:
-    """A text that Python can decode: not null, and with the replacement character for bytes that are not UTF-8."""
+def for_python(text: Column | str) -> Column:
+    """A text that Python can decode: not null, and with the replacement character for bytes that are not UTF-8.
+
+    Spark would send such texts in batches of up to 64 MB, and holds each several times outside its heap. So this
+    also gives the session a limit of :data:`BATCH_BYTES`, unless it has one of its own.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return F.make_valid_utf8(or_empty(text))
 
 

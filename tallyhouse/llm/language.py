@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyhouse.llm.arrays import byte_lengths, owners, portions, runs
-from tallyhouse.llm.columns import readable, spare_names
+from tallyhouse.llm.columns import for_python, spare_names
 from tallyhouse.llm.lattice import Lattice, PieceTrie
 from tallyhouse.llm.wordwise import TEXT_BYTES_AT_ONCE, PerWorker, WordMemo, cut_words, read_vocabulary_file
 from tallyhouse.storage.scratch import materialized
@@ -59,7 +59,7 @@ class LanguageModel:
                 yield from map(scorer.get().predict, portions(batch, TEXT_BYTES_AT_ONCE))
 
         # Marking it non-deterministic stops the optimizer from scoring a text again for a filter on the result.
-        return F.arrow_udf(predict, from_arrow_type(_PREDICTION)).asNondeterministic()(readable(text))
+        return F.arrow_udf(predict, from_arrow_type(_PREDICTION)).asNondeterministic()(for_python(text))
 
 
 def train_language_model(
@@ -115,7 +115,7 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], bound: int, seed: int) -
     rate = F.get(F.lit([bound / size for size in sizes.values()]), F.col("language"))
     thinned = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= rate).distinct()
     numbered = thinned.withColumn("number", F.row_number().over(Window.partitionBy("language").orderBy("draw", "text")))
-    return numbered.where(F.col("number") <= bound).select("language", readable("text").alias("text"))
+    return numbered.where(F.col("number") <= bound).select("language", for_python("text").alias("text"))
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -172,7 +172,7 @@ class _Scorer:
         self._log_priors = log_priors
         self._log_probabilities = log_probabilities
         self._width = max(len(languages), 1)
-        self._of_words = WordMemo(self._score_words, pa.list_(pa.float32(), self._width), _LATTICE_CELLS // self._width)
+        self._memo = WordMemo(pa.list_(pa.float32(), self._width), _LATTICE_CELLS // self._width)
 
     def predict(self, texts: pa.Array) -> pa.Array:
         best = np.full(len(texts), len(self._log_priors))
@@ -190,7 +190,7 @@ class _Scorer:
 
     def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         offsets, words = cut_words(texts, MAX_WORD_BYTES)
-        table = self._of_words(words.dictionary).flatten().to_numpy().reshape(-1, self._width)
+        table = self._memo.get(words.dictionary, self._score_words).flatten().to_numpy().reshape(-1, self._width)
         text_of_word, entries = owners(offsets), words.indices.to_numpy()
         return np.column_stack([np.bincount(text_of_word, column.take(entries), len(texts)) for column in table.T])
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import byte_lengths, pack_lists, runs, scramble
 from tallyhouse.llm.bag_minhash import shingle_bags, signatures, weighted_jaccard
-from tallyhouse.llm.columns import readable, spare_names, text_digest
+from tallyhouse.llm.columns import for_python, spare_names, text_digest
 from tallyhouse.llm.sieve import sieve
 from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.lookup import lookup
@@ -102,7 +102,7 @@ def band_keys(text: Column | str, similarity: Similarity = Similarity()) -> Colu
                     keys = scramble(keys) ^ values[:, place :: similarity.band_width]
                 yield pack_lists(np.arange(len(keys) + 1) * bands, scramble(keys).view(np.int64).ravel())
 
-    return F.arrow_udf(sign, "array<long>")(readable(text))
+    return F.arrow_udf(sign, "array<long>")(for_python(text))
 
 
 def shingle_overlap(left: Column | str, right: Column | str, shingle_words: int = 5) -> Column:
@@ -114,7 +114,7 @@ def shingle_overlap(left: Column | str, right: Column | str, shingle_words: int
             values[run] = weighted_jaccard(*(shingle_bags(texts[run], shingle_words) for texts in (lefts, rights)))
         return pa.array(values)
 
-    return F.arrow_udf(overlap, "double")(readable(left), readable(right))
+    return F.arrow_udf(overlap, "double")(for_python(left), for_python(right))
 
 
 def _address(digest: Column) -> Column:
@@ -205,7 +205,7 @@ def _prefix_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return remaining * (1 + t) + _TOLERANCE >= t * (size + other_size)
 
     schema = "token long, holders array<struct<node: long, root: long, size: long>>"
-    texts = texts.withColumn("text", readable("text"))
+    texts = texts.withColumn("text", for_python("text"))
     with materialized(texts.mapInArrow(partial(_postings, shingle_words=similarity.shingle_words), schema)) as postings:
         # An occurrence within a single class is shared by no pair that matters.
         contested = postings.groupBy("token").agg(

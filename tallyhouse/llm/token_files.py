@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.arrays import offsets_of, pack_bytes, portions, runs
-from tallyhouse.llm.columns import or_empty
+from tallyhouse.llm.columns import for_python
 from tallyhouse.llm.elias_fano import EliasFano, encode
 from tallyhouse.llm.tokens import ID, Encoder, greatest_id
 from tallyhouse.llm.wordwise import TEXT_BYTES_AT_ONCE, PerWorker, read_vocabulary_file
@@ -67,8 +67,8 @@ def write_token_files(
     spark = documents.sparkSession
     uri = Folder(spark, folder).uri
     width = 2 if max(greatest_id(tokenizer_file), end_id) < 2**16 else 4
-    ordered = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    ordered = ordered.withColumn("hash", F.crc32(or_empty("text")))
+    ordered = documents.select(F.col("doc_id").cast("long"), for_python("text").alias("text"))
+    ordered = ordered.withColumn("hash", F.crc32("text"))
     ordered = ordered.repartitionByRange("doc_id", "hash").sortWithinPartitions("doc_id", "hash", "text")
     encoder = PerWorker(Encoder, read_vocabulary_file(tokenizer_file))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import byte_lengths, offsets_of, pack_bytes, portions, unpack_bytes
-from tallyhouse.llm.columns import or_empty
+from tallyhouse.llm.columns import for_python
 from tallyhouse.llm.wordwise import TEXT_BYTES_AT_ONCE, PerWorker, WordMemo, cut_words, read_vocabulary_file
 
 ID = np.dtype("<u4")
@@ -36,7 +36,7 @@ def token_ids(text: Column | str, tokenizer_file: str, end_id: int | None = None
         for batch in batches:
             yield from map(encoder.get().encode, portions(batch, TEXT_BYTES_AT_ONCE))
 
-    ids = F.arrow_udf(encode, "binary")(or_empty(text))
+    ids = F.arrow_udf(encode, "binary")(for_python(text))
     return ids if end_id is None else F.concat(ids, F.lit(np.array(end_id, ID).tobytes()))
 
 
@@ -49,7 +49,7 @@ def token_count(text: Column | str, tokenizer_file: str) -> Column:
             for texts in portions(batch, TEXT_BYTES_AT_ONCE):
                 yield pa.array(byte_lengths(encoder.get().encode(texts)) // ID.itemsize, pa.int64())
 
-    return F.arrow_udf(count, "long")(or_empty(text))
+    return F.arrow_udf(count, "long")(for_python(text))
 
 
 def greatest_id(tokenizer_file: str) -> int:
@@ -69,7 +69,7 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._ids_of = WordMemo(self._encode_each, pa.binary(), _WORD_BYTES_AT_ONCE)
+        self._memo = WordMemo(pa.binary(), _WORD_BYTES_AT_ONCE)
         probe = pa.array([_PROBE])
         self.wordwise = self._encode_wordwise(probe) == self._encode_each(probe)
 
@@ -80,11 +80,11 @@ class Encoder:
 
     def _encode_wordwise(self, texts: pa.Array) -> pa.Array:
         first_words, words = cut_words(texts)
-        offsets, data = unpack_bytes(self._ids_of(words.dictionary).take(words.indices))
+        offsets, data = unpack_bytes(self._memo.get(words.dictionary, self._encode_each).take(words.indices))
         return pack_bytes(offsets[first_words], data)
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
-        strings = [text.decode(errors="replace") for text in texts.cast(pa.binary()).to_numpy(zero_copy_only=False)]
+        strings = [text.decode() for text in texts.cast(pa.binary()).to_numpy(zero_copy_only=False)]
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         ids = np.array([token for encoding in encodings for token in encoding.ids], ID)
         return pack_bytes(offsets_of(np.fromiter(map(len, encodings), np.int64)), ids)

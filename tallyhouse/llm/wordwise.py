@@ -19,8 +19,8 @@ from pyspark.sql import SparkSession
 from tallyhouse.llm.arrays import pack_bytes, portions, unpack_bytes
 
 VOCABULARY_FOLDER_VARIABLE = "TOKENIZER_DIR"
-TEXT_BYTES_AT_ONCE = 8 * 2**20
-MEMO_BYTES = 64 * 2**20
+TEXT_BYTES_AT_ONCE = 5 * 2**20
+MEMO_BYTES = 32 * 2**20
 
 Tool = TypeVar("Tool")
 
@@ -60,13 +60,12 @@ class WordMemo:
     When it is full, it forgets the words that it met last, since frequent words are met early.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], result: pa.DataType, bytes_at_once: int):
-        self._compute = compute
+    def __init__(self, result: pa.DataType, bytes_at_once: int):
         self._bytes_at_once = bytes_at_once
         self._words = pa.array([], pa.binary())
         self._results = pa.array([], result)
 
-    def __call__(self, distinct_words: pa.Array) -> pa.Array:
+    def get(self, distinct_words: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
         while self._words.nbytes + self._results.nbytes > MEMO_BYTES:
             kept = len(self._words) * 3 // 4
             self._words, self._results = self._words[:kept], self._results[:kept]
@@ -77,8 +76,10 @@ class WordMemo:
         slots[asked_at[known]] = known
         new = distinct_words.filter(slots < 0)
         slots[slots < 0] = len(self._words) + np.arange(len(new))
-        results = [self._compute(words) for words in portions(new, self._bytes_at_once)]
+        results = [compute(words) for words in portions(new, self._bytes_at_once)]
         self._words, self._results = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._results, *results])
+        # Arrow would keep the memory of every earlier size of the memo.
+        pa.default_memory_pool().release_unused()
         return self._results.take(slots)
 
 
