@@ -20,8 +20,8 @@ from tallyhouse.operators.lookup import lookup
 from tallyhouse.storage.scratch import materialize, materialized
 
 ANY = "*"
-# The order of an epoch is cut into 2^14 bands by the top bits of its hash.
-_BAND_SHIFT = 50
+# The order of an epoch is cut into 256 bands by the top byte of its hash, and one of them again by the next byte.
+_BAND_SHIFTS = (56, 48)
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,7 @@ def mix(
     default the words of ``text``. A leaf takes the prefix of whole documents that comes nearest to its budget, so it
     misses the budget by half a document at most. The order is a hash of the seed, the epoch, ``doc_id`` and ``text``;
     repeated rows tie and are taken together. Rows without tokens, such as null and empty texts, are never taken.
-    Other columns pass through, but those named ``epoch`` and ``n_tokens`` are replaced.
+    No rows give no rows. Other columns pass through, but those named ``epoch`` and ``n_tokens`` are replaced.
 
     No leaf is sorted. Its tokens are summed in bands of the hash, and only the band in which the budget ends is
     looked into. That gives one cut-off a leaf, so the texts are not shuffled while the leaves fit a broadcast.
@@ -161,17 +161,19 @@ def _reading_plan(sizes: DataFrame, height: int, recipe: Recipe) -> DataFrame:
     budgets = _budgets(sizes, height, recipe).where("budget > 0")
     leaves = materialize(budgets.selectExpr("path", "int(budget div tokens) AS epochs", "budget % tokens AS rest"))
     ordered = lookup(sizes, leaves.where("rest > 0"), "path", "inner").withColumn("rank", _rank("identity", "epochs"))
-    ordered = ordered.withColumn("band", F.shiftright("rank", _BAND_SHIFT))
+    ordered = ordered.selectExpr("path", "rank", "tokens", "rest AS room")
 
     def spent_before(step: str) -> Column:
         return F.sum("tokens").over(Window.partitionBy("path").orderBy(step)) - F.col("tokens")
 
-    bands = ordered.groupBy("path", "rest", "band").agg(F.sum("tokens").alias("tokens"))
-    bands = bands.withColumn("room", F.col("rest") - spent_before("band"))
-    last_bands = materialize(bands.where("room > 0 AND room <= tokens").select("path", "band", "room"))
+    for shift in _BAND_SHIFTS:
+        ordered = ordered.withColumn("band", F.shiftright("rank", shift))
+        bands = ordered.groupBy("path", "room", "band").agg(F.sum("tokens").alias("tokens"))
+        bands = bands.withColumn("room", F.col("room") - spent_before("band"))
+        last_bands = materialize(bands.where("room > 0 AND room <= tokens").select("path", "band", "room"))
+        ordered = lookup(ordered.drop("room"), last_bands, ["path", "band"], "inner")
 
-    inside = ordered.join(last_bands, ["path", "band"])
-    inside = inside.groupBy("path", "room", "rank").agg(F.sum("tokens").alias("tokens"))
+    inside = ordered.groupBy("path", "room", "rank").agg(F.sum("tokens").alias("tokens"))
     inside = inside.withColumn("taken", 2 * spent_before("rank") + F.col("tokens") <= 2 * F.col("room"))
     last_taken, before_first = F.max(F.when(F.col("taken"), F.col("rank"))), F.try_subtract(F.min("rank"), F.lit(1))
     cutoffs = inside.groupBy("path").agg(F.coalesce(last_taken, before_first).alias("cutoff"))

@@ -72,9 +72,9 @@ def test_a_random_tree_agrees_with_repeated_redistribution(spark):
     assert all(abs(found[path] - expected[path]) <= 3 for path in sizes)
 
 
-@pytest.mark.parametrize("band_shift", [50, 62])
-def test_each_leaf_takes_the_prefix_nearest_to_its_budget(spark, monkeypatch, band_shift):
-    monkeypatch.setattr(mixing, "_BAND_SHIFT", band_shift)
+@pytest.mark.parametrize("band_shifts", [mixing._BAND_SHIFTS, (62, 60)])
+def test_each_leaf_takes_the_prefix_nearest_to_its_budget(spark, monkeypatch, band_shifts):
+    monkeypatch.setattr(mixing, "_BAND_SHIFTS", band_shifts)
     generator = random.Random(0)
     sources = ["hot"] * 8 + ["small", None]
     usual = [(1000 + n, "w " * generator.randint(1, 90), "aa", generator.choice(sources)) for n in range(600)]
@@ -95,7 +95,7 @@ def test_each_leaf_takes_the_prefix_nearest_to_its_budget(spark, monkeypatch, ba
         expected += readings[key] if size <= 2 * left[key[0]] else []
         left[key[0]] -= size
 
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1" if band_shift == 62 else "10m"}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1" if 62 in band_shifts else "10m"}):
         mixed = mix(corpus, LEVELS, recipe)
         assert rows(mixed.select("doc_id", "epoch", "n_tokens")) == rows(expected)
     assert max(epoch for _, epoch, _ in expected) > 1
