@@ -21,7 +21,7 @@ FOOTER = prose("footer", 8)
 
 
 def test_every_stage_works_on_what_the_one_before_kept(spark):
-    clean = [(1000 + n, f"{prose(n + 50, 120)}\n{FOOTER}", "aa" if n % 2 else None, "src12") for n in range(30)]
+    clean = [(1000 + n, f"{prose(n + 50, 1200)}\n{FOOTER}", "aa" if n % 2 else None, "src12") for n in range(30)]
     copies = [(2000, clean[0][1], "aa", "src12"), (2001, "tako " + clean[1][1], "aa", "src12")]
     planted = [*clean, *copies, (2002, FOOTER, "aa", "src12"), (2003, "1 2 3", "aa", "src12")]
     docs, seen = with_clashes(documents(spark, [*planted, *odd_documents()])), {}
