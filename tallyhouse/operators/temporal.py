@@ -36,24 +36,24 @@ def valid_on_batch_day(rows: DataFrame, versions: DataFrame, key: str) -> DataFr
     return lookup(rows, versions, key, where=covers).drop("version_number", "valid_from", "valid_to")
 
 
-def as_of(rows: DataFrame, deliveries: DataFrame, key: str, stamp_name: str) -> DataFrame:
+def as_of(rows: DataFrame, deliveries: DataFrame, key: str, stamp_name: str, stamp: str = STAMP) -> DataFrame:
     """For each distinct key and stamp of ``rows``, the key's last delivery stamped at or before then, if any.
 
     ``deliveries`` has one row per key and stamp; its stamp is returned as ``stamp_name``. The result
-    joins back to ``rows`` by equality.
+    joins back to ``rows`` by equality. ``stamp`` may name a column of any ordered type.
 
     A range join would compare each row with all deliveries of its key, and a window over the key would
     give a hot key's rows to one task. Here deliveries and moments are put in one order, which is cut into
     even ranges, and the number of deliveries so far names the last one before each moment.
     """
-    details = [name for name in deliveries.columns if name not in (key, STAMP)]
-    events = deliveries.select(key, STAMP, F.struct(F.col(STAMP).alias(stamp_name), *details).alias("known"))
-    moments = rows.where(F.isnotnull(key)).select(key, STAMP).distinct()
+    details = [name for name in deliveries.columns if name not in (key, stamp)]
+    events = deliveries.select(key, stamp, F.struct(F.col(stamp).alias(stamp_name), *details).alias("known"))
+    moments = rows.where(F.isnotnull(key)).select(key, stamp).distinct()
     timeline = moments.unionByName(events, allowMissingColumns=True)
     timeline = timeline.withColumn("deliveries", F.isnotnull("known").cast("int"))
-    counted = ranked(timeline, [F.col(key), F.col(STAMP), F.desc("deliveries")], "deliveries")
+    counted = ranked(timeline, [F.col(key), F.col(stamp), F.desc("deliveries")], "deliveries")
 
     last_delivery = [key, "running_deliveries"]
     answers = counted.where("deliveries = 1").select(*last_delivery, "known")
     asked = counted.where("deliveries = 0").drop("known")
-    return lookup(asked, answers, last_delivery, "inner").select(key, STAMP, "known.*")
+    return lookup(asked, answers, last_delivery, "inner").select(key, stamp, "known.*")
