@@ -7,6 +7,8 @@ message that a reply quotes most directly is its parent. Only DataFrame function
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +16,14 @@ from tallyhouse.functions import as_column, once
 from tallyhouse.llm.columns import or_empty, stripped
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.ranking import ranked
-from tallyhouse.storage.scratch import materialize, materialized
+from tallyhouse.operators.temporal import as_of
+from tallyhouse.storage.scratch import Passes, materialize, materialized
 
 _QUOTE_MARKS = r"\A {0,3}>[> \t]*+"
 # How mail programs announce a quote in English, German, French and Spanish.
 _ATTRIBUTION = r"(?iU)\b(?:wrote|writes|said|schrieb|a écrit|escribió)\b.{0,120}:\s*+\z"
 _NOT_ALPHANUMERIC = r"[^\p{L}\p{N}]++"
+_PASSAGE = ("hash", "chars")
 
 
 def link_conversations(messages: DataFrame, forum: Column | str | None = None, min_line_chars: int = 20) -> DataFrame:
@@ -39,19 +43,25 @@ def link_conversations(messages: DataFrame, forum: Column | str | None = None, m
     empty, a long one is read whole, and a null author stays null. Other columns are ignored, and no rows give none.
 
     Each quoted passage meets exactly one original, however often it was written, and no step gathers a conversation.
+    Quoted text is never shuffled, and a message's own text once. All other steps work on a few numbers a row.
     """
     scope = F.lit(None) if forum is None else as_column(forum)
     parsed = once(_quote_levels("text"), lambda lines: _message(lines, scope.cast("string"), min_line_chars))
-    versions = messages.where("message_id IS NOT NULL").select("message_id", parsed.alias("message"))
-    chosen = versions.groupBy("message_id").agg(F.min("message").alias("message"))
-    posts = materialize(chosen.select("message_id", "message.*"))
-
-    with materialized(posts.select("message_id", "sent").join(_parents(posts), "message_id", "left")) as replies:
-        rooted = replies.join(_roots(replies), "message_id")
-        placed = ranked(rooted, [F.col("conversation_id"), F.col("sent"), F.col("message_id")])
-    starts = placed.where("depth = 0").selectExpr("conversation_id", "place AS first_place")
-    turns = lookup(placed, starts, "conversation_id", "inner").withColumn("turn", F.expr("place - first_place"))
-    return turns.join(posts.select("message_id", "author", "text"), "message_id").select(
+    posts = messages.where("message_id IS NOT NULL").select("message_id", "sent", "author", F.inline(F.array(parsed)))
+    posts = materialize(posts.withColumn("post", F.monotonically_increasing_id()))
+    timeline = materialize(_timeline(posts))
+    moments = timeline.select("post", "moment")
+
+    with materialized(_known_quotes(posts, moments)) as quotes:
+        parents = _parents(_with_originals(quotes, _originals(posts, moments)))
+        with materialized(moments.join(parents, "moment", "left")) as replies:
+            placed = ranked(replies.join(_roots(replies), "moment"), [F.col("root"), F.col("moment")])
+
+    starts = placed.where("depth = 0").select("moment", "place").join(timeline, "moment")
+    starts = starts.selectExpr("moment AS root", "message_id AS conversation_id", "place AS first_place")
+    turns = lookup(placed, starts, "root", "inner").withColumn("turn", F.expr("place - first_place"))
+    turns = lookup(turns, timeline.selectExpr("moment AS parent", "message_id AS parent_id"), "parent")
+    return turns.join(posts, "post").select(
         "conversation_id", "turn", "message_id", "parent_id", "quote_level", "depth", "sent", "author", "text"
     )
 
@@ -68,12 +78,18 @@ def transcripts(turns: DataFrame, turns_per_part: int = 64, template: str = "<|%
     return parts.agg(F.count("*").alias("n_turns"), F.concat_ws("\n", in_order).alias("chat"))
 
 
+def _without(text: Column, *characters: str) -> Column:
+    return reduce(lambda rest, character: F.replace(rest, F.lit(character)), characters, text)
+
+
 def _quote_levels(text: str) -> Column:
     """For each line but the attributions: the ``line``, its quote ``level``, and its letters and digits as ``gist``."""
 
     def parse(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        gist = F.regexp_replace(F.lower(line), _NOT_ALPHANUMERIC, "")
+        marks = F.regexp_extract(line, _QUOTE_MARKS, 0)
+        level = F.when(line.contains(">"), F.length(_without(marks, " ", "\t"))).otherwise(0)
+        # Blanks are most of what goes, and a plain replacement removes them faster than the pattern does.
+        gist = F.regexp_replace(_without(F.lower(line), " "), _NOT_ALPHANUMERIC, "")
         return F.struct(line.alias("line"), level.alias("level"), gist.alias("gist"))
 
     def without_attributions(lines: Column) -> Column:
@@ -89,7 +105,7 @@ def _quote_levels(text: str) -> Column:
 
 
 def _message(lines: Column, forum: Column, min_line_chars: int) -> Column:
-    """What is kept of a message: its own text, and the hashes of its own and its quoted passages."""
+    """What is kept of a message: its own ``text``, the passages ``written`` and ``quoted``, and a ``digest`` of all."""
 
     def passage(level: Column, gist: Column) -> Column:
         return F.struct(level.alias("level"), F.xxhash64(forum, gist).alias("hash"), F.length(gist).alias("chars"))
@@ -112,40 +128,75 @@ def _message(lines: Column, forum: Column, min_line_chars: int) -> Column:
         F.filter(paragraphs, lambda one: one["chars"] > 0),
         F.filter(single_lines, lambda one: one["chars"] >= max(min_line_chars, 1)),
     )
-    distinct = once(F.sort_array(passages), without_repeats)
     own_text = once(F.concat_ws("\n", F.filter(lines, lambda line: line["level"] == 0)["line"]), stripped)
-    return F.struct("sent", "author", own_text.alias("text"), distinct.alias("passages"))
+    return once(
+        once(F.sort_array(passages), without_repeats),
+        lambda distinct: F.struct(
+            own_text.alias("text"),
+            F.filter(distinct, lambda one: one["level"] == 0).alias("written"),
+            F.filter(distinct, lambda one: one["level"] > 0).alias("quoted"),
+            F.xxhash64(forum, "text").alias("digest"),
+        ),
+    )
+
+
+def _timeline(posts: DataFrame) -> DataFrame:
+    """For each ``message_id``, the ``post`` that counts, and a ``moment``: a number that grows in sending order."""
+    first = F.min(F.struct("sent", "author", "digest", "post"))
+    chosen = posts.groupBy("message_id").agg(first["sent"].alias("sent"), first["post"].alias("post"))
+    ordered = chosen.repartitionByRange("sent", "message_id").sortWithinPartitions("sent", "message_id")
+    return ordered.select("message_id", "post", F.monotonically_increasing_id().alias("moment"))
 
 
-def _parents(posts: DataFrame) -> DataFrame:
-    """The ``parent_id`` and ``quote_level`` of each message that quotes an earlier one.
+def _originals(posts: DataFrame, moments: DataFrame) -> DataFrame:
+    """Each passage with each ``moment`` at which it was written."""
+    return posts.select("post", "written").join(moments, "post").select("moment", F.inline("written")).drop("level")
 
-    In the order of passage and time, the number of originals so far names the last one before a quote. That count
-    runs over ranges of the whole order, so a passage that very many messages hold is split like any other rows.
+
+def _known_quotes(posts: DataFrame, moments: DataFrame) -> DataFrame:
+    """The quotes of passages that had been written by then, with the ``last`` moment at which each was ever written."""
+    spans = _originals(posts, moments).groupBy(*_PASSAGE)
+    spans = spans.agg(F.min("moment").alias("first"), F.max("moment").alias("last"))
+    quotes = lookup(posts.select("post", F.inline("quoted")), spans, _PASSAGE, "inner").join(moments, "post")
+    return quotes.where("first < moment").select("moment", "level", *_PASSAGE, "last")
+
+
+def _with_originals(quotes: DataFrame, originals: DataFrame) -> DataFrame:
+    """Give each quote the last moment before its own at which its passage was written, as ``parent``.
+
+    Mostly that is the last of all. Only a passage that is written again after it was quoted needs a search, which
+    runs over ranges of one order, so a passage that very many messages hold is split like any other rows.
     """
-    found = posts.select("message_id", "sent", F.inline("passages"))
-    found = found.withColumn("originals", (F.col("level") == 0).cast("int"))
-    order = [F.col(name) for name in ("hash", "chars", "sent", "message_id", "originals", "level")]
-    counted = ranked(found, order, "originals")
-    key = ["hash", "chars", "running_originals"]
-    originals = counted.where("level = 0").selectExpr(*key, "message_id AS parent_id", "sent AS parent_sent")
-    quotes = lookup(counted.where("level > 0"), originals, key, "inner")
-    votes = quotes.groupBy("message_id", "level", "parent_sent", "parent_id").agg(F.sum("chars").alias("chars"))
-    best = F.max(F.struct(-F.col("level"), "chars", "parent_sent", "parent_id", "level"))
-    return votes.groupBy("message_id").agg(best["parent_id"].alias("parent_id"), best["level"].alias("quote_level"))
+    settled, unsettled = quotes.where("last < moment"), quotes.where("last >= moment")
+    settled = settled.selectExpr("moment", "level", "chars", "last AS parent")
+    if unsettled.isEmpty():
+        return settled
+    passage = F.struct(*_PASSAGE).alias("passage")
+    asked = unsettled.select("moment", "level", "chars", passage, (F.col("moment") - 1).alias("by"))
+    repeated = lookup(originals, unsettled.select(*_PASSAGE).distinct(), _PASSAGE, "left_semi")
+    found = as_of(asked, repeated.select(passage, F.col("moment").alias("by")), "passage", "parent", stamp="by")
+    return settled.union(lookup(asked, found, ["passage", "by"], "inner").select(*settled.columns))
+
+
+def _parents(quotes: DataFrame) -> DataFrame:
+    """The ``parent`` and ``quote_level`` of each message that quotes an earlier one."""
+    votes = quotes.groupBy("moment", "level", "parent").agg(F.sum("chars").alias("chars"))
+    best = F.max(F.struct(-F.col("level"), "chars", "parent", "level"))
+    return votes.groupBy("moment").agg(best["parent"].alias("parent"), best["level"].alias("quote_level"))
 
 
 def _roots(replies: DataFrame) -> DataFrame:
-    """Each message's ``conversation_id`` and ``depth``. Every pass doubles the distance that a message looks up."""
+    """Each message's ``root`` and ``depth``. Every pass doubles the distance that a message looks up."""
     reached = replies.selectExpr(
-        "message_id",
-        "coalesce(parent_id, message_id) AS ancestor",
-        "bigint(parent_id IS NOT NULL) AS depth",
-        "parent_id IS NULL AS arrived",
+        "moment",
+        "coalesce(parent, moment) AS ancestor",
+        "bigint(parent IS NOT NULL) AS depth",
+        "parent IS NULL AS arrived",
     )
+    passes = Passes()
     while not (climbing := reached.where("NOT arrived")).isEmpty():
         above = reached.toDF("ancestor", "next_ancestor", "further", "next_arrived")
         jumped = lookup(climbing, above, "ancestor", "inner")
-        jumped = jumped.selectExpr("message_id", "next_ancestor", "depth + further", "next_arrived")
-        reached = materialize(reached.where("arrived").union(jumped))
-    return reached.selectExpr("message_id", "ancestor AS conversation_id", "depth")
+        jumped = jumped.selectExpr("moment", "next_ancestor", "depth + further", "next_arrived")
+        reached = passes.store(reached.where("arrived").union(jumped))
+    return reached.selectExpr("moment", "ancestor AS root", "depth")

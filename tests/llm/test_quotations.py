@@ -61,6 +61,18 @@ def test_random_reply_trees_are_recovered(spark):
     assert rows(turns.select("conversation_id", "message_id", "parent_id", "depth", "text", "turn")) == rows(truth)
 
 
+def test_a_passage_that_is_written_again_and_again_links_to_its_last_earlier_writer(spark):
+    generator, records, truth, last_writers = random.Random(1), [], [], {}
+    for sent, message_id in enumerate(generator.sample(range(1000), 200)):
+        quoted, written = (generator.choice(["Thanks", "Thanks", "Agreed", f"Note {sent // 9}"]) for _ in range(2))
+        records.append((message_id, sent, "someone", f"> {quoted}\n{written}"))
+        truth.append((message_id, last_writers.get(quoted)))
+        last_writers[written] = message_id
+    with settings(spark, MANY_TASKS):
+        turns = link_conversations(messages(spark, records))
+    assert rows(turns.select("message_id", "parent_id")) == rows(truth)
+
+
 def test_odd_rows(spark):
     long_text = prose("long", 60_000, line_words=3)
     records = [
@@ -98,5 +110,5 @@ def test_no_messages_give_no_turns(spark):
 
 
 def test_linking_uses_only_built_in_functions(spark):
-    stored = materialize(messages(spark, THREAD))
+    stored = materialize(messages(spark, [*THREAD, (70, 7, "bo", "A hand.")]))
     assert_native(lambda: transcripts(link_conversations(stored)))
