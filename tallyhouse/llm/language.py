@@ -73,7 +73,9 @@ def train_language_model(
     """
     pieces = read_pieces(vocabulary_file)
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", F.col("lang").cast("string"))
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts"))
+    counts = counts.orderBy("lang").take(MAX_LANGUAGES + 1)
+    sizes = {count.lang: count.texts for count in counts}
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     log_probabilities = _smoothed(np.ones((len(pieces), len(sizes))))
@@ -82,7 +84,7 @@ def train_language_model(
         with materialized(_word_counts(_sample(labelled, sizes, texts_per_language, seed))) as words:
             for _ in range(iterations):
                 log_probabilities = _smoothed(_expected_uses(words, trie, log_probabilities))
-    rows = np.array(list(sizes.values()), float)
+    rows = np.array([count.rows for count in counts], float)
     return LanguageModel(list(sizes), pieces, np.log(rows / rows.sum()), log_probabilities)
 
 
@@ -109,10 +111,14 @@ def read_pieces(vocabulary_file: str) -> list[bytes]:
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], bound: int, seed: int) -> DataFrame:
-    """Thin each language out to about the bound while reading, and then hold it to the bound exactly."""
+    """Thin each language out to about the bound while reading, and then hold it to the bound exactly.
+
+    All copies of a text are drawn together, so ``sizes`` counts distinct texts. A rate by rows could leave nothing of
+    a language that consists mostly of copies.
+    """
     place = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
     drawn = labelled.select(place.alias("language"), "text", F.xxhash64(F.lit(seed), "text").alias("draw"))
-    rate = F.get(F.lit([bound / size for size in sizes.values()]), F.col("language"))
+    rate = F.get(F.lit([bound / max(size, 1) for size in sizes.values()]), F.col("language"))
     thinned = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= rate).distinct()
     numbered = thinned.withColumn("number", F.row_number().over(Window.partitionBy("language").orderBy("draw", "text")))
     return numbered.where(F.col("number") <= bound).select("language", for_python("text").alias("text"))

@@ -102,6 +102,13 @@ def test_the_sample_holds_to_its_bound(spark):
     assert 0 < (fitted.log_probabilities > math.log(0.01)).sum() <= 6
 
 
+def test_a_language_that_is_mostly_copies_is_still_learned(spark):
+    texts = [*((prose(n), "aa") for n in range(5)), *[(prose(n, lang="bb"), "bb") for n in range(2)] * 2000]
+    corpus = documents(spark, [(number, *text) for number, text in enumerate(texts)])
+    fitted = train_language_model(corpus, LANGUAGE_VOCABULARY, texts_per_language=5, iterations=1)
+    assert predictions(spark, fitted, [prose("new", lang="bb")])[0][:2] == ("bb", 1.0)
+
+
 @pytest.mark.parametrize("records", [[], [(1, "no label", None), (2, None, "aa")]])
 def test_without_labelled_rows_nothing_is_identified(spark, records):
     empty = train_language_model(documents(spark, records), LANGUAGE_VOCABULARY)
