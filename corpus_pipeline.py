@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import settings
 from tallyhouse.llm.boilerplate import drop_boilerplate
-from tallyhouse.llm.columns import spare_names
+from tallyhouse.llm.columns import WORD, spare_names
 from tallyhouse.llm.language import keep_identified, train_language_model
 from tallyhouse.llm.mixing import mix
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
@@ -34,10 +34,14 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that a source repeats on many pages, and update ``n_chars``. Null and emptied texts go."""
+    """Remove the lines that a source repeats on many pages, and update ``n_chars``.
+
+    Texts that are null or are left without a word go.
+    """
     aside = _names_aside(docs, "n_lines_dropped")
     cleaned = drop_boilerplate(docs.withColumnsRenamed(aside), "source").drop(*aside)
-    return cleaned.where("text <> ''").withColumn("n_chars", F.length("text").cast("long")).toDF(*docs.columns)
+    worded = cleaned.where(F.col("text").rlike(WORD))
+    return worded.withColumn("n_chars", F.length("text").cast("long")).toDF(*docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
