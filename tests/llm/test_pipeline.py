@@ -47,5 +47,11 @@ def test_every_stage_works_on_what_the_one_before_kept(spark):
     assert found == Counter((doc_id, at, token) for doc_id, ids in encoded for at, token in enumerate(ids))
 
 
+def test_a_page_of_nothing_but_boilerplate_and_blank_lines_goes(spark):
+    pages = [(n, f"{prose(n)}\n\n{FOOTER}") for n in range(6)] + [(6, f"{FOOTER}\n \n\n{FOOTER}")]
+    kept = corpus_pipeline.remove_boilerplate(spark, documents(spark, pages), "unused")
+    assert rows(kept.select("doc_id", "text")) == [(n, f"{prose(n)}\n") for n in range(6)]
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_documents(tmp_path, []))) == []
