@@ -18,6 +18,7 @@ from tallyhouse.sources.csv_files import Quoting, Store
 from tallyhouse.storage.scratch import cached, materialize, materialized
 
 ACCEPTED = "accepted"
+HIDDEN_NAME = "hidden_name"
 UNREADABLE = "unreadable"
 HEADER_CLASH = "header_clash"
 UNKNOWN_COLUMN = "unknown_column"
@@ -106,7 +107,8 @@ def _record_lines(lines: DataFrame, feed: Feed, numbered: bool, store: Store) ->
 
 def _with_status(files: DataFrame, feed: Feed) -> DataFrame:
     status = (
-        F.when(F.isnull("headers"), UNREADABLE)
+        F.when(F.isnull("content" if "content" in files.columns else "size_bytes"), HIDDEN_NAME)
+        .when(F.isnull("headers"), UNREADABLE)
         .when(F.size(F.array_distinct("names")) < F.size("names"), HEADER_CLASH)
         .when(F.size(F.array_except("names", F.lit(feed.columns))) > 0, UNKNOWN_COLUMN)
     )

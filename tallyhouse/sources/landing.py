@@ -2,7 +2,8 @@
 
 Landed files are passed around as a DataFrame with ``file_path`` and ``landed_at``. Files that are held whole
 have one row with their ``content``. CSV files on disk can be of any size, so they have one row for each
-``line``, with the ``block`` of the file that it was read from and the file's ``size_bytes``.
+``line``, with the ``block`` of the file that it was read from and the file's ``size_bytes``. A file that
+Spark will not open because of its name has neither content nor size.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -46,14 +48,17 @@ class _FilesOnDisk:
         files = self._scan(self.spark.read, feed, self._paths(feed))
         if landed_from is not None:
             files = files.where(F.col("landed_at") >= landed_from)
-        return self._with_empty_files(files, feed)
+        return self._with_unscanned(files, feed)
 
     def listing(self, feed: Feed) -> DataFrame:
-        return self._with_empty_files(self._scan_whole(self.spark.read, feed, self._paths(feed)), feed).drop("content")
+        return self._with_unscanned(self._scan_whole(self.spark.read, feed, self._paths(feed)), feed).drop("content")
 
     def _paths(self, feed: Feed) -> list[str]:
         raise NotImplementedError
 
+    def _hidden(self, feed: Feed) -> list[str]:
+        return []
+
     def _scan_whole(self, reader: Reader, feed: Feed, paths: str | list[str]) -> DataFrame:
         landed_at = F.col("modificationTime").alias("landed_at")
         return _whole(reader, feed, paths).select(self._relative("path"), landed_at, "content")
@@ -69,10 +74,11 @@ class _FilesOnDisk:
             F.col("value").alias("line"),
         )
 
-    def _with_empty_files(self, files: DataFrame, feed: Feed) -> DataFrame:
+    def _with_unscanned(self, files: DataFrame, feed: Feed) -> DataFrame:
         """Add a row without ``landed_at`` for each file that a scan never shows, so that it gets refused.
 
-        Those are the files without bytes and, when reading lines, those with nothing but a byte order mark.
+        Those are the files with a hidden name or without bytes and, when reading lines, those with nothing but a byte
+        order mark.
         """
         scanned, path = _whole(self.spark.read, feed, self._paths(feed)), self._relative("path")
         listed = listed_files(scanned).select(self._relative_unescaped(F.regexp_replace("uri", ":///", ":/")))
@@ -81,6 +87,9 @@ class _FilesOnDisk:
             mark = BYTE_ORDER_MARK.encode()
             marks = scanned.where((F.col("length") == len(mark)) & (F.col("content") == mark)).select(path, "content")
             empty = empty.union(marks).select("file_path", F.length("content").alias("size_bytes"))
+        if hidden := self._hidden(feed):
+            skipped = self.spark.createDataFrame(pa.table({"file_path": hidden})).join(listed, "file_path", "left_anti")
+            empty = empty.unionByName(skipped, allowMissingColumns=True)
         return files.unionByName(empty, allowMissingColumns=True)
 
     def _relative(self, path: str) -> Column:
@@ -95,8 +104,8 @@ class _FilesOnDisk:
 class LandingFolder(_FilesOnDisk):
     """A folder with the subfolders ``order``, ``customer`` and ``product``. A feed without one has sent nothing.
 
-    Files count at any depth if they have their feed's extension. As everywhere in Spark, a name that starts
-    with ``_`` or ``.`` marks a file that is still being written; it lands when it is renamed.
+    Files count at any depth if they have their feed's extension. Spark takes a name that starts with ``_`` or ``.``
+    for work in progress. Such a file is refused until it is renamed, and such a subfolder is passed over.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -107,16 +116,20 @@ class LandingFolder(_FilesOnDisk):
         self._escaped_prefix = self._folder.escaped_uri.removesuffix("/") + "/"
 
     def file_stream(self, feed: Feed) -> Arrivals:
-        """The files as they land. Those without bytes come again with every micro-batch."""
+        """The files as they land. Hidden and empty ones come again with every micro-batch."""
         reader = self.spark.readStream.options(**STREAM_OPTIONS)
         stream = self._scan(reader, feed, f"{escape_glob(self.root)}/{feed.folder}")
-        return Arrivals(stream, lambda batch, _: self._with_empty_files(batch, feed))
+        return Arrivals(stream, lambda batch, _: self._with_unscanned(batch, feed))
 
     def _paths(self, feed: Feed) -> list[str]:
         if not self._folder.has("."):
             raise FileNotFoundError(f"there is no landing folder {self.root}")
         return [f"{escape_glob(self.root)}/{feed.folder}"] if self._folder.has(feed.folder) else []
 
+    def _hidden(self, feed: Feed) -> list[str]:
+        found = Folder(self.spark, f"{self.root}/{feed.folder}").find(f"[_.]{_name_pattern(feed)}")
+        return [uri.removeprefix(self.path_prefix) for uri in found]
+
 
 class NamedFiles(_FilesOnDisk):
     """Single files, wherever they lie. Each belongs to the feed that its extension stands for."""
@@ -137,9 +150,12 @@ def _belongs(name: str, feed: Feed) -> bool:
     return name.lower().endswith(f".{feed.extension}")
 
 
+def _name_pattern(feed: Feed) -> str:
+    return "*." + "".join(f"[{letter}{letter.upper()}]" for letter in feed.extension)
+
+
 def _options(feed: Feed) -> dict[str, str]:
-    any_case = "".join(f"[{letter}{letter.upper()}]" for letter in feed.extension)
-    return {"pathGlobFilter": f"*.{any_case}", "recursiveFileLookup": "true"}
+    return {"pathGlobFilter": _name_pattern(feed), "recursiveFileLookup": "true"}
 
 
 def _whole(reader: Reader, feed: Feed, paths: str | list[str]) -> DataFrame:

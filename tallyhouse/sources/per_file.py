@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 from typing import Any
 
@@ -14,11 +15,19 @@ from tallyhouse.session import portable
 
 
 def per_file(read: Callable[..., Any], result: pa.DataType, content: Column, *arguments: Any) -> Column:
-    """The column of ``read(content, *arguments)``, computed over Arrow batches of files."""
+    """The column of ``read(content, *arguments)``, computed over Arrow batches of files. Null counts as empty."""
     read = portable(read)
 
+    def read_file(data: bytes) -> pa.Array:
+        # A large file becomes millions of small objects, which the cycle collector would search again and again.
+        gc.disable()
+        try:
+            return pa.array([read(data, *arguments)], result)
+        finally:
+            gc.enable()
+
     def read_batch(contents):
-        return pa.concat_arrays([pa.array([read(one.as_py(), *arguments)], result) for one in contents])
+        return pa.concat_arrays([read_file(one.as_py() or b"") for one in contents])
 
     # Marking it non-deterministic stops the optimizer from decoding a file again for each filter on the result.
     return F.arrow_udf(read_batch, from_arrow_type(result)).asNondeterministic()(content)

@@ -49,6 +49,14 @@ class Folder:
         """The sorted names of the entries that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]
 
+    def find(self, pattern: str) -> list[str]:
+        """The URIs of the files at any depth whose name matches a glob pattern. Only those leave the JVM."""
+        found, above = [], ""
+        while self._matches(f"{above}*"):
+            found += [entry.getPath().toString() for entry in self._matches(above + pattern) if entry.isFile()]
+            above += "*/"
+        return found
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern."""
         entries = self._matches(pattern)

@@ -31,7 +31,7 @@ def ingest_files(files: Arrivals, feed: Feed, warehouse: Warehouse, interval: st
         with unpacked(batch, feed, numbered=True) as load:
             refused = refused_files(load)
             if quarantine.exists:
-                # Files without bytes have no stamp, and come with every micro-batch.
+                # Hidden and empty files have no stamp, and come with every micro-batch.
                 listed = quarantine.read().where(F.isnull(STAMP))
                 refused = lookup(refused, listed, refused.columns, "left_anti", null_safe=True)
             append_once(table, raw_rows(load), batch_id)

@@ -121,6 +121,27 @@ def test_a_folder_is_audited_like_packed_files(spark, odd_shop, tmp_path, audit)
     assert from_folder == rows(audit(spark, odd_shop))
 
 
+@pytest.mark.parametrize(
+    "feed, content", [(ORDERS, '[{"Row ID": 1}]'), (PRODUCTS, "Product ID\nP1")], ids=["whole", "by lines"]
+)
+def test_files_with_hidden_names_are_refused_until_they_are_renamed(spark, warehouse, tmp_path, feed, content):
+    names = ("_c", "late/day 2/.d", "a", "_day=2")
+    paths = [f"{feed.folder}/{name}.{feed.extension}" for name in names]
+    root = tmp_path / "landing [1]"
+    folder = write_landing_folder(root, {**dict.fromkeys(paths, content), f"{feed.folder}/_SUCCESS": ""})
+    refused = [(path, "hidden_name") for path in paths[:2]]
+
+    report = ingest(LandingFolder(spark, folder), warehouse, feed)
+    assert (report.loaded_rows, report.refused_files) == (2, {"hidden_name": 2})
+    assert rows(warehouse.refused_files(feed).read().select("file_path", "reason")) == refused
+    audited = audits.landing_file_audit(spark, folder).where("loaded_rows = 0 AND copy_of IS NULL")
+    assert rows(audited.select("file_path", "status")) == refused
+
+    (root / paths[0]).rename(root / paths[0].replace("_", ""))
+    report = ingest(LandingFolder(spark, folder), warehouse, feed)
+    assert (report.loaded_rows, report.refused_files) == (3, {"hidden_name": 1})
+
+
 def test_single_files_can_be_loaded_without_their_neighbours(spark, warehouse, tmp_path):
     write_landing_folder(tmp_path, {"new [1].csv": "Product ID\nP1", "old.csv": "Product ID\nP2", "notes.txt": ""})
     ingest(NamedFiles(spark, [f"{tmp_path}/new [1].csv"]), warehouse, PRODUCTS)
