@@ -4,6 +4,7 @@ from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tallyhouse.feeds import CUSTOMERS, ORDERS
 from tallyhouse.jobs import silver as jobs
@@ -46,6 +47,14 @@ def assert_cheap(spark, tmp_path, batches):
     def written_rows():
         return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*.parquet"))
 
+    def shuffled_by(stage):
+        try:
+            return spark._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+        except Py4JJavaError as error:
+            # In a long session Spark forgets skipped stages first, however new they are. They shuffled nothing.
+            assert "No stage with id" in str(error)
+            return 0
+
     @contextmanager
     def shuffled_rows():
         context, counts = spark._jsc.sc(), []
@@ -54,7 +63,7 @@ def assert_cheap(spark, tmp_path, batches):
         context.listenerBus().waitUntilEmpty()
         infos = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().nextJobId()))
         stages = {stage for info in infos for stage in info.stageIds}
-        counts += [context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+        counts += map(shuffled_by, stages)
 
     def check(apply):
         apply(batches[0])
