@@ -33,7 +33,7 @@ SMOOTHING = 1e-3
 # A longer run without a blank is scored as several words, which bounds the lattice however long a text is.
 MAX_WORD_BYTES = 1024
 _LATTICE_CELLS = 2**18
-_PREDICTION = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("nats_per_byte", pa.float64())])
+_PREDICTION = pa.struct({"lang": pa.string()} | dict.fromkeys(("score", "nats_per_byte", "familiarity"), pa.float64()))
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,11 +46,14 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
     def predict(self, text: Column | str) -> Column:
-        """A struct of the likeliest ``lang`` of each whole text, its posterior ``score``, and ``nats_per_byte``.
+        """A struct of the likeliest ``lang`` of each whole text, its posterior ``score``, and how well it fits.
+
+        ``nats_per_byte`` is the cost of the text under that language. ``familiarity`` is what the language saves on
+        each byte against taking all pieces for equally likely. It is negative for text unlike any learned language,
+        which the score cannot show: that only compares the learned languages with one another.
 
-        The last is the cost of the text under that language, which is high for languages that were never learned.
         Case is ignored, and a tie goes to the first language by name. A text that is null or has no letter, and any
-        text under a model without languages, gets ``und``, a score of 0 and no cost.
+        text under a model without languages, gets ``und``, a score of 0, and null for the other two.
         """
         scorer = PerWorker(_Scorer, self.languages, self.pieces, self.log_priors, self.log_probabilities)
 
@@ -89,17 +92,25 @@ def train_language_model(
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, min_score: float = 0.65, languages: Sequence[str] | None = None
+    documents: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.65,
+    languages: Sequence[str] | None = None,
+    min_familiarity: float = -0.5,
 ) -> DataFrame:
     """The rows whose ``text`` is one of ``languages`` (by default any learned one) with at least ``min_score``.
 
+    Gibberish and languages that were never learned can get any score, and go by ``min_familiarity`` instead. That
+    lies a little below 0, to keep a learned language on a subject whose words the model has not seen.
+
     ``lang`` is set to the prediction. Texts that are null or have no letter go, repeated rows are each judged on
     their own, and no rows give no rows. Other columns pass through, whatever their names.
     """
     (name,) = spare_names(documents, "prediction")
     prediction = F.col(name)
     wanted = prediction["lang"].isin(list(model.languages if languages is None else languages))
-    accepted = wanted & (prediction["lang"] != UNDETERMINED) & (prediction["score"] >= min_score)
+    clear = (prediction["score"] >= min_score) & (prediction["familiarity"] >= min_familiarity)
+    accepted = wanted & (prediction["lang"] != UNDETERMINED) & clear
     scored = documents.withColumn(name, model.predict("text"))
     return scored.where(accepted).withColumn("lang", prediction["lang"]).drop(name)
 
@@ -176,23 +187,25 @@ class _Scorer:
         self._names = pa.array([*languages, UNDETERMINED], pa.string())
         self._trie = PieceTrie(pieces)
         self._log_priors = log_priors
-        self._log_probabilities = log_probabilities
-        self._width = max(len(languages), 1)
+        # The last column stands for no language at all.
+        self._log_probabilities = np.column_stack([log_probabilities, np.full(len(pieces), -np.log(len(pieces)))])
+        self._width = len(languages) + 1
         self._memo = WordMemo(pa.list_(pa.float32(), self._width), _LATTICE_CELLS // self._width)
 
     def predict(self, texts: pa.Array) -> pa.Array:
         best = np.full(len(texts), len(self._log_priors))
-        scores, costs = np.zeros(len(texts)), np.full(len(texts), np.nan)
+        scores, (costs, savings) = np.zeros(len(texts)), np.full((2, len(texts)), np.nan)
         known = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False))
         if len(known) and len(self._log_priors):
             lowered = pc.utf8_lower(texts.take(known))
             likelihoods = self._log_likelihoods(lowered)
-            joint = likelihoods + self._log_priors
+            joint = likelihoods[:, :-1] + self._log_priors
             best[known] = joint.argmax(axis=1)
             scores[known] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
             costs[known] = -likelihoods[np.arange(len(known)), best[known]] / byte_lengths(lowered)
-        columns = [self._names.take(best), pa.array(scores), pa.array(costs, mask=np.isnan(costs))]
-        return pa.StructArray.from_arrays(columns, fields=list(_PREDICTION))
+            savings[known] = -likelihoods[:, -1] / byte_lengths(lowered) - costs[known]
+        figures = [pa.array(values, mask=np.isnan(values)) for values in (scores, costs, savings)]
+        return pa.StructArray.from_arrays([self._names.take(best), *figures], fields=list(_PREDICTION))
 
     def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         offsets, words = cut_words(texts, MAX_WORD_BYTES)

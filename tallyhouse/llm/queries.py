@@ -59,7 +59,7 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder)
     model = train_language_model(documents.where(~held_out), settings.LANGUAGE_VOCABULARY)
     scored = documents.select("doc_id", held_out.alias("held_out"), model.predict("text").alias("best"))
-    return scored.selectExpr("doc_id", "held_out", "best.lang AS lang_pred", "best.score", "best.nats_per_byte")
+    return scored.select("doc_id", "held_out", "best.*").withColumnRenamed("lang", "lang_pred")
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

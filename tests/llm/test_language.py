@@ -17,6 +17,7 @@ from tests.llm.corpora import CLASHING_NAMES, SCHEMA, documents, odd_documents,
 
 PIECES = [b"a", b"b", b"c", b"ab", b"ba", b"aa", b"abab", b"bcab", b"aaaaa"]
 LOG_PROBABILITIES = np.log(np.random.default_rng(0).dirichlet(np.ones(len(PIECES)), 3).T)
+NO_PREDICTION = ("und", 0.0, None, None)
 
 
 def segmentations(word: bytes):
@@ -76,7 +77,7 @@ def test_a_huge_text_without_blanks_is_judged_whole(spark, model):
 
 
 def test_texts_without_a_letter_are_undetermined(spark, model):
-    assert predictions(spark, model, [None, "", " \n", "12 + 3 \U0001f600"]) == [("und", 0.0, None)] * 4
+    assert predictions(spark, model, [None, "", " \n", "12 + 3 \U0001f600"]) == [NO_PREDICTION] * 4
 
 
 def test_filtering_keeps_identified_rows_and_other_columns(spark, model):
@@ -88,6 +89,16 @@ def test_filtering_keeps_identified_rows_and_other_columns(spark, model):
     assert rows(keep_identified(corpus, model, languages=["bb"]).select("doc_id")) == [(1,), (1,)]
 
 
+def test_unlearned_languages_and_gibberish_go_however_sure_their_score(spark, model):
+    # These texts are made up for the test.
+    strange = ["Wczoraj wieczorem szczególnie długo chodziliśmy", "xkq7zj9vbw qzx81kfj wvq0zzk", "Сегодня тепло"]
+    usual = [prose("new", 5), prose("new", 5, "bb"), f"{prose('quoting')}\n{strange[0]}"]
+    assert predictions(spark, model, strange)[0][1] > 0.99
+    corpus = documents(spark, enumerate([*strange, *usual]))
+    assert {row.text for row in keep_identified(corpus, model).collect()} == set(usual)
+    assert keep_identified(corpus, model, min_score=0, min_familiarity=-math.inf).count() == 6
+
+
 def test_a_tie_goes_to_the_first_language_and_is_filtered_out(spark):
     corpus = documents(spark, [(1, "same words", "zz"), (2, "same words", "yy")])
     tied = train_language_model(corpus, LANGUAGE_VOCABULARY, iterations=1)
@@ -112,5 +123,5 @@ def test_a_language_that_is_mostly_copies_is_still_learned(spark):
 @pytest.mark.parametrize("records", [[], [(1, "no label", None), (2, None, "aa")]])
 def test_without_labelled_rows_nothing_is_identified(spark, records):
     empty = train_language_model(documents(spark, records), LANGUAGE_VOCABULARY)
-    assert predictions(spark, empty, ["some words"]) == [("und", 0.0, None)]
+    assert predictions(spark, empty, ["some words"]) == [NO_PREDICTION]
     assert keep_identified(documents(spark, records), empty).isEmpty()
