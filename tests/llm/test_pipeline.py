@@ -47,6 +47,27 @@ def test_every_stage_works_on_what_the_one_before_kept(spark):
     assert found == Counter((doc_id, at, token) for doc_id, ids in encoded for at, token in enumerate(ids))
 
 
+def test_later_stages_take_odd_rows_that_no_stage_has_filtered(spark):
+    given = odd_documents()
+    docs = with_clashes(documents(spark, given))
+
+    def kept_by(stage):
+        result = stage(spark, docs, "unused")
+        assert result.dtypes == docs.dtypes
+        return Counter(rows(result.select("doc_id", "text")))
+
+    worded = Counter(row[:2] for row in given if (row[1] or "").strip())
+    assert kept_by(corpus_pipeline.remove_boilerplate) == worded
+    assert kept_by(corpus_pipeline.remove_near_duplicates) == Counter({*worded, (0, None)})
+    # The leaf of the longest text holds over nine tenths of all words, so every other leaf runs dry.
+    of_dry_leaves = worded & Counter(row[:2] for row in given if row[2:] != (None, "src0"))
+    assert of_dry_leaves < kept_by(corpus_pipeline.mix_sources) <= worded
+
+    first_pieces = corpus_pipeline.pack_sequences(spark, docs, "unused").where("start = 0")
+    sizes = [(row[0], len(plain_ids(row[1], TRAINING_TOKENIZER)) + 1) for row in given]
+    assert rows(first_pieces.select("doc_id", "doc_tokens")) == rows(sizes)
+
+
 def test_a_page_of_nothing_but_boilerplate_and_blank_lines_goes(spark):
     pages = [(n, f"{prose(n)}\n\n{FOOTER}") for n in range(6)] + [(6, f"{FOOTER}\n \n\n{FOOTER}")]
     kept = corpus_pipeline.remove_boilerplate(spark, documents(spark, pages), "unused")
