@@ -28,7 +28,8 @@ SINGLE_EPOCH_MIXTURE = replace(settings.MIXTURE, max_epochs=1, corpus_share=0.7)
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled rows, and keep the rows that are clearly in one, with it as ``lang``.
 
-    A null ``lang`` is filled in. Texts that are null or have no letter go, as do all rows if none has a label.
+    A null ``lang`` is filled in. Texts that are null, have no letter or are unlike every learned language go, as do
+    all rows if none has a label.
     """
     return keep_identified(docs, train_language_model(docs, settings.LANGUAGE_VOCABULARY))
 
