@@ -22,6 +22,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.functions import as_column
 from tallyhouse.llm.tokens import ID, token_ids
+from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.ranking import ranked
 
 _TOKENS_IN_MEMORY = 2**24
 _TOKENS_PER_BATCH = 2**20
@@ -98,16 +100,20 @@ def chat_examples(
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into examples with ``ids`` and ``loss_mask``.
 
-    Every turn ends in ``end_id``, and bears loss if it has the ``loss_role``. A conversation gives one example for each
-    ``turns_per_example`` turn numbers. Rows without a number are left out, and of rows with the same one the greatest
-    counts, which bounds an example's turns.
+    Every turn ends in ``end_id``, and bears loss if it has the ``loss_role``. Only rows that repeat another in all four
+    columns are left out. A conversation's rows go by ``turn`` with null last, then by role and text, and every
+    ``turns_per_example`` of them give one example. That bounds an example however many rows share a number, and no
+    task gathers a whole conversation.
     """
-    said = turns.where("turn IS NOT NULL").groupBy("conv_id", "turn").agg(F.max(F.struct("text", "role")).alias("said"))
-    encoded = said.withColumn("ids", token_ids("said.text", tokenizer_file, end_id))
-    flag = F.when(F.col("said.role") == loss_role, "\1").otherwise("\0")
+    said = turns.select("conv_id", "turn", "role", "text").distinct()
+    placed = ranked(said, [F.col("conv_id"), F.asc_nulls_last("turn"), F.col("role"), F.col("text")])
+    starts = placed.groupBy("conv_id").agg(F.min("place").alias("first_place"))
+    numbered = lookup(placed, starts, "conv_id", "inner", null_safe=True)
+    encoded = numbered.withColumn("ids", token_ids("text", tokenizer_file, end_id))
+    flag = F.when(F.col("role") == loss_role, "\1").otherwise("\0")
     mask = F.repeat(flag, (F.length("ids") / ID.itemsize).cast("int")).cast("binary").alias("loss_mask")
-    parts = encoded.groupBy("conv_id", F.floor(F.col("turn") / turns_per_example))
-    ordered = parts.agg(F.sort_array(F.collect_list(F.struct("turn", "ids", mask))).alias("turns"))
+    parts = encoded.groupBy("conv_id", F.floor((F.col("place") - F.col("first_place")) / turns_per_example))
+    ordered = parts.agg(F.sort_array(F.collect_list(F.struct("place", "ids", mask))).alias("turns"))
 
     def joined(name: str) -> Column:
         return F.reduce(f"turns.{name}", F.lit(b""), lambda so_far, more: F.concat(so_far, more)).alias(name)

@@ -74,14 +74,36 @@ def test_only_the_answers_of_a_chat_bear_loss(spark):
     # The turns are made up for the test.
     turns = [(1, 1, "assistant", "Hi there"), (1, 0, "user", "Hello"), (1, 0, "user", "Hello"), (1, 2, None, None)]
     frame = spark.createDataFrame([*turns, (1, None, "user", "Lost")], ["conv_id", "turn", "role", "text"])
-    question, answer = (plain_ids(text, TRAINING_TOKENIZER) for text in ("Hello", "Hi there"))
+    question, answer, unnumbered = (plain_ids(text, TRAINING_TOKENIZER) for text in ("Hello", "Hi there", "Lost"))
     examples = rows(chat_examples(frame, TRAINING_TOKENIZER, 9, turns_per_example=2))
     assert [(decoded(ids), list(mask)) for _, ids, mask in examples] == [
-        ([9], [0]),
+        ([9, *unnumbered, 9], [0] * (len(unnumbered) + 2)),
         ([*question, 9, *answer, 9], [0, 0, 1, 1, 1]),
     ]
 
 
+def test_messages_that_share_a_turn_or_have_none_all_reach_bounded_examples(spark):
+    # The turns are made up for the test. Each chat is listed in the order in which it must come out.
+    answers = [(1, "assistant", f"Answer {number:02d}") for number in range(20)]
+    chats = {
+        1: [(0, "user", "Hello"), *answers, (1, "user", "Answer 00"), (900, "user", "Bye"), (None, "user", "More")],
+        2: [(None, "assistant", "No"), (None, "assistant", "Yes")],
+        None: [(-1, "user", "Hello"), (0, "user", "Hello")],
+    }
+    turns = [(conv_id, *turn) for conv_id, chat in chats.items() for turn in chat]
+    expected = []
+    for conv_id, chat in chats.items():
+        encoded = [([*plain_ids(text, TRAINING_TOKENIZER), 9], int(role == "assistant")) for _, role, text in chat]
+        for start in range(0, len(chat), 3):
+            ids, mask = zip(*((token, flag) for tokens, flag in encoded[start : start + 3] for token in tokens))
+            expected.append((conv_id, ids, mask))
+    frame = spark.createDataFrame(turns[::-1] * 2, ["conv_id", "turn", "role", "text"])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        examples = chat_examples(frame, TRAINING_TOKENIZER, 9, turns_per_example=3).collect()
+    assert Counter((conv_id, tuple(decoded(ids)), tuple(mask)) for conv_id, ids, mask in examples) == Counter(expected)
+    assert chat_examples(frame.limit(0), TRAINING_TOKENIZER, 9).isEmpty()
+
+
 def test_the_dot_product_pairs_opposite_demands():
     demands = np.array([[6, 1], [4, 1], [1, 6], [1, 4], [4, 8], [4, 0]])
     bins = list(fill_bins(demands, np.array([10, 10])))
