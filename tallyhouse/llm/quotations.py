@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import as_column, once
@@ -23,7 +23,7 @@ _QUOTE_MARKS = r"\A {0,3}>[> \t]*+"
 # How mail programs announce a quote in English, German, French and Spanish.
 _ATTRIBUTION = r"(?iU)\b(?:wrote|writes|said|schrieb|a écrit|escribió)\b.{0,120}:\s*+\z"
 _NOT_ALPHANUMERIC = r"[^\p{L}\p{N}]++"
-_PASSAGE = ("hash", "chars")
+_PASSAGE = ("hash", "chars", "weak")
 
 
 def link_conversations(messages: DataFrame, forum: Column | str | None = None, min_line_chars: int = 20) -> DataFrame:
@@ -37,7 +37,8 @@ def link_conversations(messages: DataFrame, forum: Column | str | None = None, m
     - ``conversation_id``: the id of that start, and ``depth``: the number of replies that lead from there.
     - ``turn``: its place in the conversation from 0, in the order of sending, so after the message that it answers.
 
-    Whole paragraphs are matched, and single lines from ``min_line_chars`` letters and digits on. With ``forum``, only
+    Whole paragraphs and single lines are matched. Unrelated messages often share a line of under ``min_line_chars``
+    letters and digits, so such lines decide only for a reply that has no other known quote. With ``forum``, only
     messages of the same forum are linked. ``sent`` may have any ordered type; null comes first and ties go by id.
     Rows without an id are left out, and of rows with the same id the first sent is used. A null text counts as
     empty, a long one is read whole, and a null author stays null. Other columns are ignored, and no rows give none.
@@ -115,6 +116,15 @@ def _message(lines: Column, forum: Column, min_line_chars: int) -> Column:
         continues = (before["level"] == line["level"]) & (before["gist"] != "")
         return F.when(continues, line["gist"]).otherwise(F.concat(F.lit("\n"), line["level"], F.lit(" "), line["gist"]))
 
+    def graded(paragraphs: Column) -> Column:
+        # A paragraph of a quote may be a single line of the original, so a short one counts as weak as well.
+        single_lines = F.transform(lines, lambda line: passage(line["level"], line["gist"]))
+        pieces = F.concat(paragraphs, single_lines)
+        return F.concat(
+            F.transform(paragraphs, lambda one: one.withField("weak", F.lit(False))),
+            F.transform(pieces, lambda one: one.withField("weak", one["chars"] < min_line_chars)),
+        )
+
     def without_repeats(ordered: Column) -> Column:
         return F.filter(ordered, lambda one, place: ~one.eqNullSafe(F.get(ordered, place - 1)))
 
@@ -123,11 +133,7 @@ def _message(lines: Column, forum: Column, min_line_chars: int) -> Column:
     paragraphs = F.transform(
         marked, lambda one: passage(F.substring_index(one, " ", 1).cast("int"), F.substring_index(one, " ", -1))
     )
-    single_lines = F.transform(lines, lambda line: passage(line["level"], line["gist"]))
-    passages = F.concat(
-        F.filter(paragraphs, lambda one: one["chars"] > 0),
-        F.filter(single_lines, lambda one: one["chars"] >= max(min_line_chars, 1)),
-    )
+    passages = F.filter(once(paragraphs, graded), lambda one: one["chars"] > 0)
     own_text = once(F.concat_ws("\n", F.filter(lines, lambda line: line["level"] == 0)["line"]), stripped)
     return once(
         once(F.sort_array(passages), without_repeats),
@@ -154,11 +160,15 @@ def _originals(posts: DataFrame, moments: DataFrame) -> DataFrame:
 
 
 def _known_quotes(posts: DataFrame, moments: DataFrame) -> DataFrame:
-    """The quotes of passages that had been written by then, with the ``last`` moment at which each was ever written."""
+    """The quotes of passages that had been written by then, with the ``last`` moment at which each was ever written.
+
+    The ``weak`` ones count only for a message that has no others.
+    """
     spans = _originals(posts, moments).groupBy(*_PASSAGE)
     spans = spans.agg(F.min("moment").alias("first"), F.max("moment").alias("last"))
     quotes = lookup(posts.select("post", F.inline("quoted")), spans, _PASSAGE, "inner").join(moments, "post")
-    return quotes.where("first < moment").select("moment", "level", *_PASSAGE, "last")
+    known = quotes.where("first < moment").withColumn("all_weak", F.min("weak").over(Window.partitionBy("post")))
+    return known.where("all_weak OR NOT weak").select("moment", "level", *_PASSAGE, "last")
 
 
 def _with_originals(quotes: DataFrame, originals: DataFrame) -> DataFrame:

@@ -45,6 +45,22 @@ def test_a_thread_with_nested_rewrapped_and_partial_quotes(spark):
     ]
 
 
+def test_short_lines_link_a_reply_that_has_no_other_known_quote(spark):
+    records = [
+        (1, 1, "ana", "We could plant the bulbs together.\nOn Friday?\nAt ten?\nBring gloves."),
+        (2, 2, "bo", "Does anybody have a ladder to lend?\nBring gloves."),
+        (3, 3, "cy", "> On Friday?\nFine."),
+        (4, 4, "dee", "> On Friday?\n> At ten?\nToo early."),
+        (5, 5, "eve", "> On\n> Friday?\nI am away."),
+        (6, 6, "cy", ">> We could plant the bulbs together.\n> This was never archived.\n> Bring gloves.\nI will."),
+        (7, 7, "bo", "The ladder has to go back.\nOn Friday?"),
+        (8, 8, "dee", "> On Friday?\nAny day."),
+    ]
+    turns = link_conversations(messages(spark, records))
+    parents = {1: None, 2: None, 3: 1, 4: 1, 5: 1, 6: 1, 7: None, 8: 7}
+    assert dict(rows(turns.select("message_id", "parent_id"))) == parents
+
+
 def test_random_reply_trees_are_recovered(spark):
     generator, records, truth = random.Random(0), [], []
     for number in range(300):
