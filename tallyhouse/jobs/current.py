@@ -14,7 +14,7 @@ from tallyhouse.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
 from tallyhouse.functions import quoted
 from tallyhouse.jobs.gold import publish_marts
 from tallyhouse.jobs.silver import stored_masters
-from tallyhouse.plans.lines import current_lines, enrich
+from tallyhouse.plans.lines import enriched_lines
 from tallyhouse.plans.marts import MARTS, fact_totals, mart_from_fact_totals
 from tallyhouse.plans.masters import customer_master, product_master
 from tallyhouse.session import run_together
@@ -43,14 +43,14 @@ def establish(warehouse: Warehouse) -> None:
 
     run_together(warehouse.spark, *(partial(establish_master, feed) for feed in MASTERS))
     if not (lines := warehouse.taken_over(ORDER_LINES)).exists:
-        lines.replace(enriched(warehouse.raw(ORDERS), warehouse))
+        lines.replace(enriched(warehouse.raw(ORDERS), warehouse), gathered=True)
     if [mart for mart in MARTS if not warehouse.taken_over(mart.table).exists]:
         sum_profit(warehouse)
 
 
 def enriched(raw_orders: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The latest version of each line in some raw rows, with the attributes that the stored masters give it now."""
-    return enrich(current_lines(raw_orders), *stored_masters(warehouse))
+    return enriched_lines(raw_orders, *stored_masters(warehouse), warehouse.table(ORDER_LINES).part)
 
 
 def restate(warehouse: Warehouse, name: str, feed: Feed, rows: DataFrame, removing: DataFrame | None = None) -> None:

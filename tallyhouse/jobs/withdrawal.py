@@ -13,6 +13,7 @@ from tallyhouse.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
 from tallyhouse.functions.days import batch_day, loaded_before
 from tallyhouse.jobs.current import MASTERS, enriched, establish, restate, sum_profit
 from tallyhouse.jobs.silver import stored_masters
+from tallyhouse.operators.key_sets import KeySet, Sieve
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans.lines import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES
 from tallyhouse.plans.masters import keyed
@@ -44,7 +45,7 @@ def withdraw_day(warehouse: Warehouse, day: date) -> DataFrame:
 
     def earlier_rows(feed: Feed) -> DataFrame:
         earlier = warehouse.raw_between(feed, None, day - timedelta(days=1))
-        return lookup(earlier, undone[feed], feed.key, "left_semi", null_safe=True)
+        return KeySet(undone[feed], feed.key, null_safe=True).among(earlier)
 
     for feed in FEEDS:
         _refuse_archived(warehouse, feed, undone[feed], day)
@@ -54,7 +55,7 @@ def withdraw_day(warehouse: Warehouse, day: date) -> DataFrame:
         restate(warehouse, name, feed, plan(earlier_rows(feed)), removing=undone[feed])
 
     run_together(spark, *(partial(restore_master, feed) for feed in MASTERS))
-    reverted = enriched(earlier_rows(ORDERS), warehouse).withColumn("action", F.lit("reverted"))
+    reverted = enriched(materialize(earlier_rows(ORDERS)), warehouse).withColumn("action", F.lit("reverted"))
     relabelled = _relabelled_lines(warehouse, undone).withColumn("action", F.lit("relabelled"))
     changed = materialize(reverted.unionByName(relabelled, allowMissingColumns=True))
     restate(warehouse, ORDER_LINES, ORDERS, changed, removing=undone[ORDERS])
@@ -65,6 +66,16 @@ def withdraw_day(warehouse: Warehouse, day: date) -> DataFrame:
     return undone[ORDERS].join(changed.select("row_id", "action"), "row_id", "full").fillna("removed", "action")
 
 
+def with_withdrawal_actions(lines: DataFrame, actions: DataFrame) -> DataFrame:
+    """The ``lines`` left by :func:`withdraw_day` with its ``actions`` or else 'kept', and the ids of removed lines."""
+    actions = materialize(actions)
+    for action in ("reverted", "relabelled"):
+        lines = KeySet(actions.where(F.col("action") == action), ORDERS.key).flagged(lines, f"is_{action}")
+    taken = F.when(F.col("is_reverted"), "reverted").when(F.col("is_relabelled"), "relabelled").otherwise("kept")
+    stored = lines.withColumn("action", taken).drop("is_reverted", "is_relabelled")
+    return stored.unionByName(actions.where("action = 'removed'"), allowMissingColumns=True)
+
+
 def _last_delivered_on(warehouse: Warehouse, feed: Feed, day: date) -> DataFrame:
     """The keys that came on a day and not since."""
     since = keyed(warehouse.raw_between(feed, day, None), feed)
@@ -82,16 +93,31 @@ def _refuse_archived(warehouse: Warehouse, feed: Feed, keys: DataFrame, day: dat
 
 def _relabelled_lines(warehouse: Warehouse, undone: dict[Feed, DataFrame]) -> DataFrame:
     """The lines that keep their version but whose restored customer or product gives them other attributes."""
-    attributes = F.struct(*CUSTOMER_ATTRIBUTES, *PRODUCT_ATTRIBUTES)
-    customers, catalog = stored_masters(warehouse)
-    lines = warehouse.table(ORDER_LINES).read().withColumn("attributes_before", attributes)
-    lines = _with_restored(lines, undone[CUSTOMERS], customers, "customer_id", CUSTOMER_ATTRIBUTES)
-    lines = _with_restored(lines, undone[PRODUCTS], catalog, "product_id", PRODUCT_ATTRIBUTES)
-    differing = lines.where(attributes != F.col("attributes_before")).drop("attributes_before")
-    return lookup(differing, undone[ORDERS], ORDERS.key, "left_anti")
+    attributes = {CUSTOMERS: CUSTOMER_ATTRIBUTES, PRODUCTS: PRODUCT_ATTRIBUTES}
+    sides = [
+        (_restored(undone[feed], master, feed.id_column, names), feed.id_column, names)
+        for (feed, names), master in zip(attributes.items(), stored_masters(warehouse))
+    ]
+    lines = warehouse.table(ORDER_LINES).read()
+    differing = DataFrame.union(*(_differing_ids(lines, *side) for side in sides))
+    lines = KeySet(lookup(differing, undone[ORDERS], ORDERS.key, "left_anti"), ORDERS.key).among(lines)
+    for side in sides:
+        lines = _with_restored(lines, *side)
+    return lines
+
+
+def _restored(undone: DataFrame, master: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+    known = undone.select(key).distinct().join(master, key, "left")
+    return materialize(known.select(key, F.struct(*names).alias("restored")))
+
+
+def _differing_ids(lines: DataFrame, restored: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+    """Only the id and one side's attributes are compared, and only for lines that may have a restored key."""
+    differs = F.struct(*names) != F.col("restored")
+    suspects = Sieve(restored.select(key)).passing(lines, key)
+    return lookup(suspects, restored, key, "left_semi", where=differs).select(*ORDERS.key)
 
 
-def _with_restored(lines: DataFrame, undone: DataFrame, master: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
-    restored = undone.select(key).distinct().join(master, key, "left").select(key, F.struct(*names).alias("restored"))
+def _with_restored(lines: DataFrame, restored: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
     values = F.coalesce("restored", F.struct(*names))
     return lookup(lines, restored, key).withColumns({name: values[name] for name in names}).drop("restored")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import STAMP
 from tallyhouse.functions import quoted
+from tallyhouse.operators.key_sets import KeySet
 
 
 def version_of(columns: Sequence[str], keys: Sequence[str]) -> Column:
@@ -31,6 +32,15 @@ def latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return winners.select(*keys, "winner.*").select(*map(quoted, rows.columns))
 
 
+def latest_in_place(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`latest`, for many wide rows that are cheap to read again. Only those of repeated keys are moved."""
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("versions"))
+    repeated = KeySet(counts.where("versions > 1"), keys, null_safe=True)
+    if not repeated.in_place:
+        return latest(rows, keys)
+    return repeated.outside(rows).unionByName(latest(repeated.among(rows), keys))
+
+
 def superseding(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The most recent of ``rows`` for each key, unless a ``stored`` row of that key is the same or more recent."""
     # As the last column, the flag decides only between equal rows.

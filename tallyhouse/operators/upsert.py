@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import quoted
+from tallyhouse.operators.key_sets import KeySet
 from tallyhouse.operators.lookup import lookup
 
 
@@ -21,9 +22,9 @@ def key_counts(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     return batch.groupBy(*keys).agg(F.count("*").alias("new_rows"))
 
 
-def unmatched(stored: DataFrame, batch: DataFrame, keys: Sequence[str], *, null_safe: bool = False) -> DataFrame:
+def unmatched(stored: DataFrame, batch_keys: KeySet) -> DataFrame:
     """The stored rows that a batch leaves alone. Only the batch's keys enter the join."""
-    return lookup(stored, batch.select(*keys), keys, "left_anti", null_safe=null_safe)
+    return batch_keys.outside(stored)
 
 
 def overwrite_matches(

@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import ORDERS, STAMP
 from tallyhouse.functions.cleaning import NOT_AVAILABLE
 from tallyhouse.functions.days import run_stamp
 from tallyhouse.functions.parsing import parse_amount, parse_date
+from tallyhouse.operators.lanes import Describe, Join, Lanes
+from tallyhouse.operators.latest import latest_in_place
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.plans.masters import current, leading_columns
+from tallyhouse.plans.masters import current, keyed, leading_columns
 
 CUSTOMER_ATTRIBUTES = ("customer_name", "country")
 PRODUCT_ATTRIBUTES = ("category", "sub_category")
@@ -36,19 +38,34 @@ def as_delivered(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(DELIVERED)[name] for name in names}).drop(DELIVERED)
 
 
-def current_lines(raw_orders: DataFrame, last_needed: str | None = None) -> DataFrame:
-    """The latest version of every order line, typed. With ``last_needed``, later columns are not even read."""
-    return typed(current(leading_columns(raw_orders, ORDERS, last_needed) if last_needed else raw_orders, ORDERS))
+def current_lines(raw_orders: DataFrame, last_needed: str | None = None, *, in_place: bool = False) -> DataFrame:
+    """The latest version of every order line, typed. With ``last_needed``, later columns are not even read.
+
+    With ``in_place``, the repeated ids are looked for at once, so that no other line need be shuffled.
+    """
+    rows = leading_columns(raw_orders, ORDERS, last_needed) if last_needed else raw_orders
+    return typed(latest_in_place(keyed(rows, ORDERS), ORDERS.key) if in_place else current(rows, ORDERS))
+
+
+def described_lines(raw_orders: DataFrame, part: Column, describe: Describe) -> DataFrame:
+    """``describe`` of the :func:`current_lines`, gathered by a table's ``part``; see :class:`Lanes`."""
+    lanes = Lanes(keyed(raw_orders, ORDERS), ORDERS.id_column, part)
+    return lanes.described(current_lines(raw_orders, in_place=lanes.are_needed), describe)
+
+
+def enriched_lines(raw_orders: DataFrame, customers: DataFrame, products: DataFrame, part: Column) -> DataFrame:
+    """:func:`enrich` of the :func:`current_lines`, gathered by a table's ``part``."""
+    return described_lines(raw_orders, part, lambda lines, join: enrich(lines, customers, products, join))
 
 
-def enrich(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def enrich(lines: DataFrame, customers: DataFrame, products: DataFrame, join: Join = lookup) -> DataFrame:
     """Add the customer's name and country and the product's labels; they are null for an unknown id.
 
     A line appears once per matching row of ``products``: once with a product catalog, and once per
     state with a product master.
     """
-    with_customer = lookup(lines, customers.select("customer_id", *CUSTOMER_ATTRIBUTES), "customer_id")
-    return lookup(with_customer, products.select("product_id", *PRODUCT_ATTRIBUTES), "product_id")
+    with_customer = join(lines, customers.select("customer_id", *CUSTOMER_ATTRIBUTES), "customer_id")
+    return join(with_customer, products.select("product_id", *PRODUCT_ATTRIBUTES), "product_id")
 
 
 def labelled(rows: DataFrame, catalog: DataFrame) -> DataFrame:

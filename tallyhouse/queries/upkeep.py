@@ -14,7 +14,7 @@ from tallyhouse.jobs.erasure import erase_inactive, with_erased_flag
 from tallyhouse.jobs.gold import stored_marts
 from tallyhouse.jobs.next_day import run_next_day
 from tallyhouse.jobs.silver import DEFAULT_BATCH_DAY
-from tallyhouse.jobs.withdrawal import withdraw_day
+from tallyhouse.jobs.withdrawal import with_withdrawal_actions, withdraw_day
 from tallyhouse.queries.inputs import landing_in, raw
 from tallyhouse.session import run_together
 from tallyhouse.storage.warehouse import ORDER_LINES, Warehouse
@@ -34,7 +34,7 @@ def withdraw_batch_day(spark: SparkSession, folder: str) -> DataFrame:
     """Every order line after the default batch day was withdrawn, with the ``action`` taken on it."""
     warehouse = _established(spark, folder)
     actions = withdraw_day(warehouse, DEFAULT_BATCH_DAY)
-    return warehouse.table(ORDER_LINES).read().drop(STAMP).join(actions, "row_id", "full").fillna("kept", "action")
+    return with_withdrawal_actions(warehouse.table(ORDER_LINES).read().drop(STAMP), actions)
 
 
 def erase_inactive_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,9 @@ from tallyhouse.storage.files import Folder, NewFolder
 LANE = "table_lane"
 LANES = 16
 MAX_FOLDERS_PER_PART = 32
+MAX_FILES_PER_PART = 2 * LANES
+# A row group is the least that a task can read, and what a writer holds in memory for each open file.
+FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 * 2**20)}
 
 Marks = Mapping[str, Any]
 
@@ -44,14 +47,14 @@ class Partitioning:
     expression: str
     scattered: bool = False
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Add the part column, and gather scattered rows into a few lanes per part.
+    def arrange(self, rows: DataFrame, gathered: bool = False) -> DataFrame:
+        """Add the part column, and gather scattered rows into a few lanes per part unless they are ``gathered``.
 
         Spark splits oversized lanes further. A job with no more tasks than lanes is spared the shuffle,
         since it cannot write more files than that.
         """
         rows = rows.withColumn(PART, F.expr(self.expression))
-        if not self.scattered or shuffle_width(rows.sparkSession) <= LANES:
+        if gathered or not self.scattered or shuffle_width(rows.sparkSession) <= LANES:
             return rows
         lane = F.pmod(F.hash(quoted(rows.columns[0])), F.lit(LANES))
         return rows.withColumn(LANE, lane).hint("rebalance", PART, LANE).drop(LANE)
@@ -107,6 +110,10 @@ class Table:
         """The distinct parts that these rows belong to: calendar days, or a fixed number of id ranges."""
         return [part for (part,) in rows.select(self.part).distinct().collect()]
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each part together in a few tasks."""
+        return self._partitioning.arrange(rows).drop(PART) if self._partitioning else rows
+
     def companion(self, name: str, partitioning: Partitioning | None = None) -> Table:
         """An unregistered table inside this one's folder, for the working state of the job that keeps it."""
         return Table(self.spark, f"{self.location}/state/{name}", partitioning=partitioning)
@@ -123,9 +130,9 @@ class Table:
         """Add rows, creating the table if needed, and return them as they were stored."""
         return self._deliver(self.stage(rows), (), marks)
 
-    def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
+    def replace(self, rows: DataFrame, marks: Marks | None = None, *, gathered: bool = False) -> None:
         """Put rows in the place of the whole table."""
-        self._deliver(self.stage(rows), self.contents.parts, marks)
+        self._deliver(self.stage(rows, gathered=gathered), self.contents.parts, marks)
 
     def replace_parts(self, rows: DataFrame, marks: Marks | None = None) -> Contents:
         """Replace exactly the parts in which ``rows`` has rows; the files of other parts are not touched."""
@@ -156,11 +163,20 @@ class Table:
             merged += sizes
         self.rewrite(replace(self.contents, folders=tuple(merged)), reduce)
 
-    def stage(self, rows: DataFrame) -> Contents:
-        """Write rows to a new folder of the table, where no reader sees them yet."""
+    def restage(self, old: Contents, rows: DataFrame, *, in_place: bool) -> Contents:
+        """Stage rows read from ``old``. If they are still ``in_place``, they move only to merge many small files."""
+        few_files = len(old.read().inputFiles()) <= MAX_FILES_PER_PART * len(old.parts)
+        return self.stage(rows, gathered=in_place and few_files)
+
+    def stage(self, rows: DataFrame, *, gathered: bool = False) -> Contents:
+        """Write rows to a new folder of the table, where no reader sees them yet.
+
+        Set ``gathered`` if each task holds rows of only a few parts, which spares them a shuffle.
+        """
         write = NewFolder(self.spark, f"{self.location}/data", f"{self._version + 1:08d}")
-        writer = self._partitioning.arrange(rows).write.partitionBy(PART) if self._partitioning else rows.write
-        writer.parquet(write.uri)
+        parts = self._partitioning
+        writer = parts.arrange(rows, gathered).write.partitionBy(PART) if parts else rows.write
+        writer.options(**FILE_OPTIONS).parquet(write.uri)
         return self._contents(rows.dtypes, self._part_folders(write.name) if self._partitioning else [write.name])
 
     def publish(self, contents: Contents, marks: Marks | None = None, **delivery: list[str]) -> None:

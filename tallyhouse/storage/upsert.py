@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Row
 
 from tallyhouse.functions import quoted
+from tallyhouse.operators.key_sets import KeySet
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.upsert import key_counts, overwrite_matches, unmatched, with_actions
 from tallyhouse.session import run_together
@@ -80,6 +81,7 @@ def upsert_unique(
     *,
     null_safe: bool = False,
     verify: bool = False,
+    gathered: bool = False,
     removing: DataFrame | None = None,
     marks: Marks | None = None,
 ) -> Upserted:
@@ -89,18 +91,21 @@ def upsert_unique(
     parts finds the folders with a match, and only those are rewritten, without the batch's keys. So
     pure inserts rewrite nothing. Stored rows with a key in ``removing`` go even if the batch lacks it.
     Set ``verify`` unless the batch was grouped by its keys; it is then refused if several of its rows
-    match one stored row.
+    match one stored row. ``gathered`` is as in :meth:`Table.stage`.
     """
-    batch = table.stage(rows)
+    batch = table.stage(rows, gathered=gathered)
     stored = table.contents if table.exists else batch.within([])
     leaving, parts = batch.read().select(*keys), batch.parts
     if removing is not None and stored.folders:
         leaving, parts = leaving.union(removing.select(*keys)), parts.union(table.parts_of(removing))
-    met = _folders_with(stored.within(parts), leaving, null_safe)
+    met = stored.within(parts)
+    if met.folders:
+        replaced = KeySet(leaving, keys, null_safe=null_safe)
+        met = met.holding(replaced.among)
     kept = stored.without(met.folders)
     if met.folders:
         old_rows, new_rows = met.read(), batch.read()
-        steps = [lambda: table.stage(unmatched(old_rows, leaving, keys, null_safe=null_safe))]
+        steps = [lambda: table.restage(met, unmatched(old_rows, replaced), in_place=replaced.in_place)]
         if verify:
             steps.append(lambda: _refuse_repeated_matches(table, old_rows, new_rows, keys, null_safe))
         kept += run_together(table.spark, *steps)[0]
