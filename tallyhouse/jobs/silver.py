@@ -15,7 +15,7 @@ from tallyhouse.feeds import CUSTOMERS, ORDERS, PRODUCTS, STAMP, Feed
 from tallyhouse.functions.days import batch_day, closing_stamp, loaded_before, loaded_on, run_stamp
 from tallyhouse.operators.latest import latest
 from tallyhouse.plans import masters
-from tallyhouse.plans.lines import current_lines, enrich, stamped
+from tallyhouse.plans.lines import current_lines, enrich, enriched_lines, stamped
 from tallyhouse.session import run_together
 from tallyhouse.sources.dataset import History
 from tallyhouse.storage.table import Marks
@@ -162,8 +162,9 @@ def upsert_lines(
     Matching on the line id lets a correction replace its own line and leave the rest of the order alone.
     If ``customers`` or ``catalog`` repeat an id, and with it a stored line, the batch is refused.
     """
-    rows = enrich(current_lines(batch), customers, catalog)
-    store = partial(upsert_unique, warehouse.table(ORDER_LINES), rows, ORDERS.key, verify=True, marks=marks)
+    table = warehouse.table(ORDER_LINES)
+    rows = enriched_lines(batch, customers, catalog, table.part)
+    store = partial(upsert_unique, table, rows, ORDERS.key, verify=True, gathered=True, marks=marks)
     return _reported(ORDER_LINES, ORDERS, batch, store)
 
 
