@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feed
-from tallyhouse.functions.days import loaded_before
+from tallyhouse.functions.days import batch_day, loaded_before
 from tallyhouse.plans.history import filled_in, known_by_batch_day, late_arrivals, master_versions
-from tallyhouse.plans.lines import current_lines
+from tallyhouse.plans.lines import described_lines
 from tallyhouse.sources.dataset import History
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.table import Table
@@ -34,8 +34,9 @@ def store_product_history(history: History, warehouse: Warehouse, first_day: dat
 
 def store_lines_as_loaded(history: History, warehouse: Warehouse) -> None:
     """Store all current lines with the attributes that were known by their own batch day."""
-    lines = known_by_batch_day(current_lines(history.raw(ORDERS)), history.raw(CUSTOMERS), history.raw(PRODUCTS))
-    warehouse.table(LINES_AS_LOADED).replace(lines)
+    orders, *masters = (history.raw(feed) for feed in (ORDERS, CUSTOMERS, PRODUCTS))
+    known = described_lines(orders, batch_day(), lambda lines, join: known_by_batch_day(lines, *masters, join))
+    warehouse.table(LINES_AS_LOADED).replace(known, gathered=True)
 
 
 def fill_late_attributes(customers: DataFrame, catalog: DataFrame, warehouse: Warehouse) -> DataFrame:

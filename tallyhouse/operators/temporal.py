@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import STAMP
+from tallyhouse.operators.lanes import Join
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.ranking import ranked
 
@@ -30,10 +31,10 @@ def dated_versions(daily: DataFrame, keys: Sequence[str], attributes: Sequence[s
     )
 
 
-def valid_on_batch_day(rows: DataFrame, versions: DataFrame, key: str) -> DataFrame:
+def valid_on_batch_day(rows: DataFrame, versions: DataFrame, key: str, join: Join = lookup) -> DataFrame:
     """Add the attributes of the :func:`dated_versions` row that covers each row's ``batch_day``."""
     covers = F.expr("valid_from <= batch_day AND (valid_to IS NULL OR batch_day < valid_to)")
-    return lookup(rows, versions, key, where=covers).drop("version_number", "valid_from", "valid_to")
+    return join(rows, versions, key, where=covers).drop("version_number", "valid_from", "valid_to")
 
 
 def as_of(rows: DataFrame, deliveries: DataFrame, key: str, stamp_name: str, stamp: str = STAMP) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import CUSTOMERS, PRODUCTS, STAMP, Feed
 from tallyhouse.functions.cleaning import or_not_available
 from tallyhouse.functions.days import batch_day
+from tallyhouse.operators.lanes import Join
 from tallyhouse.operators.latest import latest
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.temporal import as_of, dated_versions, valid_on_batch_day
@@ -42,12 +43,14 @@ def known_at_load(lines: DataFrame, raw_customers: DataFrame, raw_products: Data
     return with_both.select(*lines.columns, "country", "customer_stamp", "category", "product_stamp")
 
 
-def known_by_batch_day(lines: DataFrame, raw_customers: DataFrame, raw_products: DataFrame) -> DataFrame:
+def known_by_batch_day(
+    lines: DataFrame, raw_customers: DataFrame, raw_products: DataFrame, join: Join = lookup
+) -> DataFrame:
     """Add each line's ``batch_day``, and its attributes as the masters had them at the end of that day."""
     customers = dated_versions(clean_customers(daily(raw_customers, CUSTOMERS)), ["customer_id"], CUSTOMER_ATTRIBUTES)
     products = dated_versions(clean_products(_daily_catalog(raw_products)), ["product_id"], PRODUCT_ATTRIBUTES)
     dated = lines.withColumn("batch_day", batch_day())
-    return valid_on_batch_day(valid_on_batch_day(dated, customers, "customer_id"), products, "product_id")
+    return valid_on_batch_day(valid_on_batch_day(dated, customers, "customer_id", join), products, "product_id", join)
 
 
 def late_arrivals(lines: DataFrame, customers: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ NO_BROADCASTS = {"spark.sql.shuffle.partitions": "17", "spark.sql.autoBroadcastJ
 ALLOWED_SHUFFLES = {
     "withdraw_batch_day": 2,
     "backfill_with_restart": 2,
+    "reenrich_late_dimensions": 2,
 }
 
 
