@@ -38,6 +38,6 @@ def overwrite_matches(
 
 def with_actions(batch: DataFrame, stored: DataFrame, kept: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch's rows as 'updated' where ``stored`` had their key and else 'inserted', and the rest as 'kept'."""
-    known = stored.select(*keys, F.lit("updated").alias("action"))
-    written = lookup(batch, known, keys).fillna("inserted", "action")
+    written = KeySet(stored, keys).flagged(batch, "action")
+    written = written.withColumn("action", F.when(F.col("action"), "updated").otherwise("inserted"))
     return written.unionByName(kept.withColumn("action", F.lit("kept")))
