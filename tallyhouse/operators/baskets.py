@@ -6,7 +6,7 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup
@@ -26,6 +26,10 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, tile_size: int = TILE_
     recur. But a frequent pair must also meet outside each item's ``min_baskets - 1`` largest baskets.
     So where those exceed ``tile_size`` items they are held back, and afterwards only asked about the
     pairs that were found elsewhere. Large baskets that remain are paired in tiles, by many tasks.
+
+    Most pairs meet just once. So each item carries a ``mark`` with a hashed bit for each of its large
+    baskets, and in its upper half for each held-back one. A rare pair whose marks show that no held-back
+    basket holds both items is dropped as soon as it is counted, before any further join.
     """
     contents = materialize(contents.select("basket", "item").distinct())
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
@@ -36,19 +40,27 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, tile_size: int = TILE_
     # Spark keeps only the leading ranks of each task before this window's shuffle, so a hot item is no burden.
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     held_back = in_large.withColumn("rank", F.row_number().over(largest_first)).where(F.col("rank") < min_baskets)
+    bits = F.bit_or(_bit_of(F.col("basket")))
+    held = held_back.groupBy("item").agg(F.collect_list("basket").alias("held"), bits.alias("held_bits"))
     items = materialize(
         contents.groupBy("item")
         .agg(F.count("*").alias("own"))
-        .join(held_back.groupBy("item").agg(F.collect_list("basket").alias("held")), "item", "left")
+        .join(held, "item", "left")
+        .join(in_large.groupBy("item").agg(bits.alias("large_bits")), "item", "left")
         .withColumn("held", F.coalesce("held", F.array()))
         .where(F.col("own") >= min_baskets)
+        .selectExpr("item", "own", "held", "shiftleft(coalesce(held_bits, 0), 32) | coalesce(large_bits, 0) AS mark")
     )
-    in_large_open = lookup(in_large, items, "item", "left_semi", where=~F.array_contains("held", F.col("basket")))
+    in_small = lookup(in_small, items.where("mark <> 0").select("item", "mark"), "item").fillna(0, "mark")
+    in_large_open = lookup(in_large, items, "item", "inner", where=~F.array_contains("held", F.col("basket")))
 
     meetings = _pairs_in_small(in_small).unionByName(_pairs_in_tiles(in_large_open, tile_size))
-    seen = meetings.groupBy("item_a", "item_b").agg(F.count("*").alias("seen"))
+    seen = meetings.groupBy("item_a", "mark_a", "item_b", "mark_b").agg(F.count("*").alias("seen"))
+    may_gain = F.expr("(shiftrightunsigned(mark_a, 32) & mark_b) | (shiftrightunsigned(mark_b, 32) & mark_a)") != 0
+    seen = seen.where((F.col("seen") >= min_baskets) | may_gain)
     for side in "ab":
-        seen = lookup(seen, items.toDF(f"item_{side}", f"own_{side}", f"held_{side}"), f"item_{side}", "inner")
+        details = items.drop("mark").toDF(f"item_{side}", f"own_{side}", f"held_{side}")
+        seen = lookup(seen, details, f"item_{side}", "inner")
     pairs = _add_held_back(seen, in_large, min_baskets).where(F.col("baskets") >= min_baskets)
 
     all_baskets = sizes.agg(F.count("size")).scalar()
@@ -68,9 +80,14 @@ def frequent_sets(contents: DataFrame, min_share: Fraction, min_baskets: int) ->
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("baskets"))
 
 
+def _bit_of(basket: Column) -> Column:
+    """The bit that stands for a basket in the lower half of a mark."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(basket), F.lit(32)))
+
+
 def _pairs_in_small(contents: DataFrame) -> DataFrame:
-    firsts = contents.select("basket", F.col("item").alias("item_a"))
-    seconds = contents.select("basket", F.col("item").alias("item_b"))
+    firsts = contents.selectExpr("basket", "item AS item_a", "mark AS mark_a")
+    seconds = contents.selectExpr("basket", "item AS item_b", "mark AS mark_b")
     return firsts.join(seconds.hint("merge"), "basket").where("item_a < item_b").drop("basket")
 
 
@@ -78,18 +95,20 @@ def _pairs_in_tiles(contents: DataFrame, tile_size: int) -> DataFrame:
     """Items are dealt into tiles, and each pair of tiles is a join key with about ``tile_size`` rows a side."""
     tiles = F.ceil(F.col("size") / tile_size)
     dealt = contents.select(
-        "basket", "item", F.pmod(F.xxhash64("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+        "basket", "item", "mark", F.pmod(F.xxhash64("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
     )
     cell = ["basket", "tile_a", "tile_b"]
     width = shuffle_width(contents.sparkSession)
-    firsts = dealt.toDF("basket", "item_a", "tile_a", "tile_b").repartition(width, *cell)
-    seconds = dealt.toDF("basket", "item_b", "tile_b", "tile_a").repartition(width, *cell)
+    firsts = dealt.toDF("basket", "item_a", "mark_a", "tile_a", "tile_b").repartition(width, *cell)
+    seconds = dealt.toDF("basket", "item_b", "mark_b", "tile_b", "tile_a").repartition(width, *cell)
     return firsts.join(seconds.hint("merge"), cell).where("item_a < item_b").drop(*cell)
 
 
 def _add_held_back(seen: DataFrame, in_large: DataFrame, min_baskets: int) -> DataFrame:
     """Complete each pair's count with the held-back baskets of either item that also hold the other."""
-    hopeful = seen.withColumn("held", F.array_union("held_a", "held_b"))
+    shared = F.expr("mark_a & mark_b")
+    possible = F.filter(F.array_union("held_a", "held_b"), lambda basket: _bit_of(basket).bitwiseAND(shared) != 0)
+    hopeful = seen.withColumn("held", possible)
     questions = (
         hopeful.where(F.col("seen") + F.size("held") >= min_baskets)
         .withColumn("basket", F.explode_outer("held"))

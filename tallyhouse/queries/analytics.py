@@ -106,7 +106,7 @@ def profit_outlier_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of products that share three or more orders, with their lift."""
-    return products.bought_together(lines(spark, folder, "product_id"))
+    return products.bought_together(lines(spark, folder, "product_id", in_place=True))
 
 
 def frequent_sub_category_sets(spark: SparkSession, folder: str) -> DataFrame:

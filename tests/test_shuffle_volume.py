@@ -61,3 +61,14 @@ def test_lines_are_rarely_shuffled(spark, wide_shop, name):
     assert sum(stage.shuffleWriteBytes() for stage in stages) / (LINES * WIDTH) < ALLOWED_SHUFFLES[name]
     if name in statements.names():
         assert_same(result, stated(wide_shop, name))
+
+
+def test_pairs_that_meet_once_are_shuffled_once(spark):
+    # Straight lines through a grid of prime size: every item lies in many baskets, but two share at most one.
+    size = 31
+    grid = [[x * size + (a * x + b) % size for x in range(size)] for a in range(6) for b in range(size)]
+    contents = [{"basket": number, "item": item} for number, basket in enumerate(grid) for item in basket]
+    with finished_stages(spark) as stages:
+        assert not frequent_pairs(spark.createDataFrame(pa.Table.from_pylist(contents)), 3).collect()
+    pairs = sum(len(list(combinations(basket, 2))) for basket in grid)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2 * pairs
