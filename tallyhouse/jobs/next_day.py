@@ -19,6 +19,7 @@ from tallyhouse.functions import quoted
 from tallyhouse.functions.days import batch_day, whole_seconds
 from tallyhouse.jobs.bronze import insert_into, reasons
 from tallyhouse.jobs.current import MASTERS, enriched, establish, restate, sum_profit
+from tallyhouse.operators.key_sets import KeySet
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans.ingest import ACCEPTED, raw_rows, refused_files, unpacked
 from tallyhouse.plans.masters import keyed, keyless
@@ -65,7 +66,8 @@ def run_next_day(landing: Landing, warehouse: Warehouse) -> list[FeedReport]:
 
     run_together(spark, *(partial(restate_master, feed) for feed in MASTERS if feed in loads))
     if ORDERS in loads:
-        restate(warehouse, ORDER_LINES, ORDERS, enriched(_contenders(warehouse, ORDERS, loads[ORDERS]), warehouse))
+        with materialized(_contenders(warehouse, ORDERS, loads[ORDERS])) as contenders:
+            restate(warehouse, ORDER_LINES, ORDERS, enriched(contenders, warehouse))
     sum_profit(warehouse, _keys(ORDERS, loads[ORDERS]) if ORDERS in loads else None)
     files = (load.select("location", "status", STAMP).distinct() for load in loads.values())
     seen.append(reduce(DataFrame.union, files), {RUN: run})
@@ -145,4 +147,4 @@ def _contenders(warehouse: Warehouse, feed: Feed, load: DataFrame) -> DataFrame:
     """The raw rows of the loaded records that can be their latest. No day before the load's first needs reading."""
     (first_day,) = raw_rows(load).agg(F.min(batch_day())).first()
     recent = warehouse.raw_between(feed, first_day, None).where(F.lit(first_day is not None))
-    return lookup(recent, _keys(feed, load), feed.key, "left_semi", null_safe=True)
+    return KeySet(_keys(feed, load), feed.key, null_safe=True).among(recent)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cleaning import NOT_AVAILABLE
 from tallyhouse.functions.money import from_cents, sum_cents, sum_money
+from tallyhouse.operators.key_sets import KeySet
 from tallyhouse.plans.lines import PRODUCT_ATTRIBUTES, labelled, with_year
 
 
@@ -82,9 +83,9 @@ def mart_from_subtotals(mart: Mart, totals: DataFrame, catalog: DataFrame) -> Da
 def fact_totals(lines: DataFrame, loaded_ids: DataFrame | None) -> DataFrame:
     """Like :func:`subtotals`, by the labels that enriched lines carry. ``loaded_lines`` counts ``loaded_ids``."""
     if loaded_ids is None:
-        lines = lines.withColumn("is_loaded", F.lit(None))
+        lines = lines.withColumn("is_loaded", F.lit(False))
     else:
-        lines = lines.join(loaded_ids.withColumn("is_loaded", F.lit(True)), "row_id", "left")
+        lines = KeySet(loaded_ids, ["row_id"]).flagged(lines, "is_loaded")
     keys = [mart.key for mart in MARTS]
     grain = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys))
     # As in customer_profit, grouping by the name spares the sort that its minimum would need.
@@ -93,7 +94,7 @@ def fact_totals(lines: DataFrame, loaded_ids: DataFrame | None) -> DataFrame:
     return groups.agg(
         grain.alias("grain"),
         F.count("*").alias("line_count"),
-        F.count("is_loaded").alias("loaded_lines"),
+        F.count_if("is_loaded").alias("loaded_lines"),
         sum_cents("profit").alias("cents"),
     )
 

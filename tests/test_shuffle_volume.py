@@ -24,6 +24,7 @@ ALLOWED_SHUFFLES = {
     "backfill_with_restart": 2,
     "reenrich_late_dimensions": 2,
     "upsert_order_lines": 1.5,
+    "daily_run_on_history": 1.5,
 }
 
 
