@@ -127,9 +127,9 @@ def full_load(history: History, warehouse: Warehouse, run_time: datetime | None
     """Rebuild both masters and the fact table from the whole raw history, taken as one batch."""
     run_time = run_stamp(run_time)
 
-    def rebuild(name: str, feed: Feed, plan: Callable[[DataFrame], DataFrame]) -> LoadReport:
-        raw = history.raw(feed)
-        return _reported(name, feed, raw, lambda: warehouse.table(name).replace(stamped(plan(raw), run_time)))
+    def rebuild(name: str, feed: Feed, plan: Callable[[DataFrame], DataFrame], gathered: bool = False) -> LoadReport:
+        raw, table = history.raw(feed), warehouse.table(name)
+        return _reported(name, feed, raw, lambda: table.replace(stamped(plan(raw), run_time), gathered=gathered))
 
     reports = run_together(
         warehouse.spark,
@@ -137,7 +137,8 @@ def full_load(history: History, warehouse: Warehouse, run_time: datetime | None
         lambda: rebuild(PRODUCTS_MASTER, PRODUCTS, masters.product_master),
     )
     customers, products = (warehouse.table(name).read() for name in (CUSTOMERS_MASTER, PRODUCTS_MASTER))
-    return [*reports, rebuild(ENRICHED_ORDERS, ORDERS, lambda raw: enrich(current_lines(raw), customers, products))]
+    facts = partial(enriched_lines, customers=customers, products=products, part=warehouse.table(ENRICHED_ORDERS).part)
+    return [*reports, rebuild(ENRICHED_ORDERS, ORDERS, facts, gathered=True)]
 
 
 def load_lines(

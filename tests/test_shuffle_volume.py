@@ -25,6 +25,7 @@ ALLOWED_SHUFFLES = {
     "reenrich_late_dimensions": 2,
     "upsert_order_lines": 1.5,
     "daily_run_on_history": 1.5,
+    "gold_customer_rerun_merge": 2.5,
 }
 
 
