@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.feeds import CUSTOMERS
 from tallyhouse.jobs.current import establish
+from tallyhouse.operators.key_sets import Sieve
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans.marts import BY_CUSTOMER
 from tallyhouse.session import run_together
@@ -75,11 +76,15 @@ def with_erased_flag(rows: DataFrame, active: DataFrame, customer_id: str = "cus
 
 
 def _erase(table: Table, active: DataFrame) -> None:
+    """Rows that surely have nothing to erase are copied where they are read; only the others are looked up."""
     schema = table.read().schema
     personal, (owner, *_) = _paths_to(PERSONAL_COLUMNS, schema), _paths_to(("customer_id",), schema)
+    is_personal = F.coalesce(*personal).isNotNull()
+    owners = table.read().where(is_personal).select(F.col(owner).alias("customer_id")).distinct()
+    inactive = Sieve(with_erased_flag(owners, active).where("erased").select("customer_id"))
 
     def due(rows: DataFrame) -> DataFrame:
-        return with_erased_flag(rows.where(F.coalesce(*personal).isNotNull()), active, owner).where("erased")
+        return with_erased_flag(inactive.passing(rows.where(is_personal), owner), active, owner).where("erased")
 
     def erased(rows: DataFrame) -> DataFrame:
         rows = with_erased_flag(rows, active, owner)
@@ -89,7 +94,11 @@ def _erase(table: Table, active: DataFrame) -> None:
             rows = rows.withColumn(column, F.col(column).withField(field, value) if field else value)
         return rows.drop("erased")
 
-    table.rewrite(table.contents.holding(due), erased)
+    old = table.contents.holding(due)
+    if old.folders:
+        changed = table.gather(erased(inactive.passing(old.read(), owner)))
+        rows = inactive.ruled_out(old.read(), owner).unionByName(changed)
+        table.publish(table.contents.without(old.folders) + table.restage(old, rows, in_place=True))
 
 
 def _describes_customers(schema: StructType) -> bool:
