@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.feeds import CUSTOMERS, ORDERS, Feed
 from tallyhouse.functions.cleaning import clean_customer_name
 from tallyhouse.functions.days import batch_day
-from tallyhouse.operators.latest import latest, superseding
+from tallyhouse.operators.lanes import Lanes
+from tallyhouse.operators.latest import latest, latest_in_place, superseding
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans.lines import (
     CUSTOMER_ATTRIBUTES,
@@ -71,11 +72,15 @@ def maintain_order_lines(
         lambda: materialize(catalog.select("product_id", *PRODUCT_ATTRIBUTES)),
     )
 
-    def enriched(winners: DataFrame) -> DataFrame:
-        return enrich(typed(keeping_delivered(winners, PARSERS)), customers, catalog)
-
     def handle(batch: DataFrame, batch_id: str) -> None:
-        _upsert_latest(warehouse.table(LIVE_ORDER_LINES), ORDERS, batch, batch_id, enriched)
+        table = warehouse.table(LIVE_ORDER_LINES)
+
+        def enriched(winners: DataFrame) -> DataFrame:
+            lanes = Lanes(keyed(batch, ORDERS), ORDERS.id_column, table.part)
+            lines = typed(keeping_delivered(winners, PARSERS))
+            return lanes.described(lines, lambda dealt, join: enrich(dealt, customers, catalog, join))
+
+        _upsert_latest(table, ORDERS, batch, batch_id, enriched, gathered=True)
 
     return start(raw_orders, warehouse.table(LIVE_ORDER_LINES), handle, interval)
 
@@ -110,13 +115,20 @@ def join_same_day(
 
 
 def _upsert_latest(
-    table: Table, feed: Feed, batch: DataFrame, batch_id: str, finish: Callable[[DataFrame], DataFrame]
+    table: Table,
+    feed: Feed,
+    batch: DataFrame,
+    batch_id: str,
+    finish: Callable[[DataFrame], DataFrame],
+    *,
+    gathered: bool = False,
 ) -> None:
     if has_batch(table, batch_id):
         return
     rejected = table.marks.get(NULL_KEY_ROWS, 0) + keyless(batch, feed).count()
     with _changes(table, keyed(batch, feed), feed.key) as winners:
-        upsert_unique(table, finish(winners), feed.key, marks={LAST_BATCH: batch_id, NULL_KEY_ROWS: rejected})
+        marks = {LAST_BATCH: batch_id, NULL_KEY_ROWS: rejected}
+        upsert_unique(table, finish(winners), feed.key, gathered=gathered, marks=marks)
     log.info("%s: %s rows without an id so far", table.name, rejected)
 
 
@@ -124,7 +136,7 @@ def _upsert_latest(
 def _changes(table: Table, rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
     """The raw rows that bring a new key or beat its stored row. Repeats and older versions change nothing."""
     if not table.exists:
-        yield latest(rows, keys)
+        yield latest_in_place(rows, keys)
         return
     with materialized(rows.select(*keys).distinct()) as arriving:
         stored = stored_matches(table, arriving, keys)

@@ -27,6 +27,7 @@ ALLOWED_SHUFFLES = {
     "daily_run_on_history": 1.5,
     "gold_customer_rerun_merge": 2.5,
     "erase_inactive_customers": 1.6,
+    "stream_enriched_orders": 1.5,
 }
 
 
