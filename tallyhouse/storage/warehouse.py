@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import FEEDS, LINEAGE, STAMP, Feed
 from tallyhouse.functions.days import loaded_between
+from tallyhouse.session import TASK_SIZES, set_defaults
 from tallyhouse.sources.arrivals import Arrivals
 from tallyhouse.storage import catalog
 from tallyhouse.storage.contents import Contents
@@ -98,6 +99,7 @@ class Warehouse:
         layout: Layout = Layout(),
         scratch: bool = False,
     ):
+        set_defaults(spark, TASK_SIZES)
         self.spark = spark
         self.root = root
         self.prefix = prefix
