@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import FEEDS, LINEAGE, Feed
 from tallyhouse.functions.days import batch_day
+from tallyhouse.operators.key_sets import KeySet
 from tallyhouse.operators.latest import version_of
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans.masters import keyed
@@ -19,7 +20,8 @@ from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
 
 MOVE, LAST_MOVED = "archive_move", "last_moved_folders"
-PLACE = "table_place"
+# A row's file below the table's data folder, and its number there.
+PLACE = {"table_file": "substring_index(_metadata.file_path, '/', -3)", "table_row": "_metadata.row_index"}
 
 
 def archive_before(warehouse: Warehouse, cutoff: date) -> None:
@@ -65,17 +67,18 @@ def _move(raw: Table, archive: Table, feed: Feed, cutoff: date) -> None:
         return
 
     def placed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn(PLACE, F.struct("_metadata.file_path", "_metadata.row_index"))
+        return rows.withColumns({name: F.expr(source) for name, source in PLACE.items()})
 
     version = version_of([name for name, _ in old.columns if name not in LINEAGE], feed.key)
-    winners = keyed(placed(old.read()), feed).groupBy(*feed.key).agg(F.max_by(PLACE, version).alias(PLACE))
+    winners = keyed(placed(old.read()), feed).groupBy(*feed.key).agg(F.max_by(F.struct(*PLACE), version).alias("at"))
     renewed = raw.contents.outside(old.parts).read().select(*feed.key).distinct()
-    with materialized(lookup(winners, renewed, feed.key, "left_anti", null_safe=True).select(PLACE)) as current:
-        moved = archive.stage(placed(old.read()).join(current, PLACE, "left_anti").drop(PLACE))
+    with materialized(lookup(winners, renewed, feed.key, "left_anti", null_safe=True).select("at.*")) as places:
+        current = KeySet(places, list(PLACE))
+        moved = archive.stage(current.outside(placed(old.read())).drop(*PLACE))
         if not moved.folders:
             if not archive.exists:
                 archive.publish(moved)
             return
-        kept = raw.stage(placed(old.within(moved.parts).read()).join(current, PLACE, "left_semi").drop(PLACE))
+        kept = raw.stage(current.among(placed(old.within(moved.parts).read())).drop(*PLACE))
     archive.publish(archive.contents + moved, {MOVE: done + 1, LAST_MOVED: moved.folders})
     raw.publish(raw.contents.outside(moved.parts) + kept, {MOVE: done + 1})

@@ -28,6 +28,7 @@ ALLOWED_SHUFFLES = {
     "gold_customer_rerun_merge": 2.5,
     "erase_inactive_customers": 1.6,
     "stream_enriched_orders": 1.5,
+    "archive_raw_history": 1,
 }
 
 
