@@ -30,6 +30,7 @@ ALLOWED_SHUFFLES = {
     "stream_enriched_orders": 1.5,
     "archive_raw_history": 1,
     "gold_profit_by_customer": 1.5,
+    "report_profit_by_customer": 1.5,
 }
 
 
