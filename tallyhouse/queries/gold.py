@@ -80,7 +80,7 @@ def profit_table_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The groups whose stored profit, after a full load, is not the sum of their lines counted once."""
     warehouse = fully_loaded(spark, folder)
     refresh_marts(warehouse)
-    return verify_marts(lines(spark, folder), catalog(spark, folder), warehouse)
+    return verify_marts(lines(spark, folder, in_place=True), catalog(spark, folder), warehouse)
 
 
 def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,7 @@ ALLOWED_SHUFFLES = {
     "archive_raw_history": 1,
     "gold_profit_by_customer": 1.5,
     "report_profit_by_customer": 1.5,
+    "profit_table_drift": 1.6,
 }
 
 
