@@ -117,10 +117,10 @@ def upsert_unique(
 def stored_matches(table: Table, rows: DataFrame, keys: Sequence[str], *, null_safe: bool = False) -> DataFrame:
     """The stored rows that have the key of one of ``rows``, from a table whose parts follow from the keys.
 
-    ``rows`` should be stored too. Spark then knows their size, and while they are few it shuffles no stored row.
+    ``rows`` should be stored too. No stored row is shuffled while they are few, or fit a :class:`KeySet`'s bitmaps.
     """
     nearby = table.read(table.parts_of(rows))
-    return lookup(nearby, rows.select(*keys).distinct(), keys, "left_semi", null_safe=null_safe)
+    return KeySet(rows.select(*keys).distinct(), keys, null_safe=null_safe).among(nearby)
 
 
 def _folders_with(stored: Contents, keys: DataFrame, null_safe: bool) -> Contents:

@@ -44,3 +44,8 @@ def test_sizes_that_the_owner_of_a_session_chose_stay(plain, tmp_path):
     plain.conf.set(SPLIT_SIZE, "1g")
     Warehouse(plain, str(tmp_path))
     assert plain.conf.get(SPLIT_SIZE) == "1g"
+
+
+def test_a_warehouse_bounds_what_a_task_reads_from_files_and_shuffles(plain, tmp_path):
+    Warehouse(plain, str(tmp_path))
+    assert (plain.conf.get(SPLIT_SIZE), plain.conf.get(SHUFFLE_SIZE)) == ("16m", "16m")
