@@ -17,7 +17,7 @@ from tallyhouse.jobs import silver, versions
 from tallyhouse.jobs.backfill import batch_days
 from tallyhouse.jobs.silver import DEFAULT_BATCH_DAY
 from tallyhouse.plans.history import known_at_load
-from tallyhouse.plans.lines import enrich
+from tallyhouse.plans.lines import enriched_lines
 from tallyhouse.plans.masters import customer_master, product_catalog, product_master
 from tallyhouse.plans.repairs import unshifted
 from tallyhouse.queries.inputs import FOLLOWING_DAY, catalog, customers, fully_loaded, history_in, lines, raw
@@ -29,6 +29,7 @@ from tallyhouse.storage.warehouse import (
     ENRICHED_ORDERS,
     PRODUCT_HISTORY,
     PRODUCTS_MASTER,
+    Layout,
     Warehouse,
 )
 
@@ -61,7 +62,8 @@ def current_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every current line exactly once, with the attributes of its customer and its product."""
-    return enrich(lines(spark, folder), customers(spark, folder), catalog(spark, folder)).drop(STAMP)
+    masters, id_range = (customers(spark, folder), catalog(spark, folder)), F.expr(Layout().by_line_id.expression)
+    return enriched_lines(raw(spark, folder, ORDERS), *masters, id_range).drop(STAMP)
 
 
 def enrich_orders_as_of(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,6 +32,7 @@ ALLOWED_SHUFFLES = {
     "gold_profit_by_customer": 1.5,
     "report_profit_by_customer": 1.5,
     "profit_table_drift": 1.6,
+    "enrich_order_lines": 1.5,
 }
 
 
