@@ -49,3 +49,10 @@ def test_sizes_that_the_owner_of_a_session_chose_stay(plain, tmp_path):
 def test_a_warehouse_bounds_what_a_task_reads_from_files_and_shuffles(plain, tmp_path):
     Warehouse(plain, str(tmp_path))
     assert (plain.conf.get(SPLIT_SIZE), plain.conf.get(SHUFFLE_SIZE)) == ("16m", "16m")
+
+
+def test_a_large_history_is_read_in_small_shares_however_few_the_cores(plain, tmp_path):
+    plain.conf.set("spark.sql.files.minPartitionNum", "1")
+    lines = plain.range(0, 40_000, 1, 4).selectExpr("id AS row_id", "repeat(md5(string(id)), 32) AS ship_mode")
+    lines.write.parquet(str(tmp_path / "bronze_orders.parquet"), compression="none")
+    assert Dataset(plain, str(tmp_path)).raw(ORDERS).rdd.getNumPartitions() == 4
