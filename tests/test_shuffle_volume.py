@@ -33,6 +33,7 @@ ALLOWED_SHUFFLES = {
     "report_profit_by_customer": 1.5,
     "profit_table_drift": 1.6,
     "enrich_order_lines": 1.5,
+    "silver_enriched_orders_full_load": 1.5,
 }
 
 
@@ -81,3 +82,8 @@ def test_pairs_that_meet_once_are_shuffled_once(spark):
         assert not frequent_pairs(spark.createDataFrame(pa.Table.from_pylist(contents)), 3).collect()
     pairs = sum(len(list(combinations(basket, 2))) for basket in grid)
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 2 * pairs
+
+
+def test_odd_rows_are_enriched_in_lanes_as_their_statement_says(spark, odd_shop):
+    name = "silver_enriched_orders_full_load"
+    assert_same(all_queries()[name](spark, odd_shop), stated(odd_shop, name))
