@@ -56,3 +56,14 @@ def test_a_large_history_is_read_in_small_shares_however_few_the_cores(plain, tm
     lines = plain.range(0, 40_000, 1, 4).selectExpr("id AS row_id", "repeat(md5(string(id)), 32) AS ship_mode")
     lines.write.parquet(str(tmp_path / "bronze_orders.parquet"), compression="none")
     assert Dataset(plain, str(tmp_path)).raw(ORDERS).rdd.getNumPartitions() == 4
+
+
+def test_a_worker_holds_only_a_few_decoded_files_at_once(spark):
+    def echo(content):
+        return content, pa.total_allocated_bytes()
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    files = spark.range(0, 60, 1, 1).selectExpr("binary(repeat(md5(string(id)), 32768)) AS content")
+    decoded = per_file(echo, pa.struct([("cells", pa.binary()), ("held", pa.int64())]), F.col("content"))
+    (growth,) = files.select(decoded.alias("file")).agg(F.max("file.held") - F.min("file.held")).first()
+    assert growth < 30 * 2**20
