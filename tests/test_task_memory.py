@@ -58,6 +58,14 @@ def test_a_large_history_is_read_in_small_shares_however_few_the_cores(plain, tm
     assert Dataset(plain, str(tmp_path)).raw(ORDERS).rdd.getNumPartitions() == 4
 
 
+def test_raw_days_are_appended_and_replaced_without_sorting(plain, orders, tmp_path):
+    table = Warehouse(plain, str(tmp_path / "tables")).bronze(ORDERS)
+    with finished_stages(plain) as stages:
+        table.append(orders)
+        table.replace_parts(orders)
+    assert memory_of_writers(stages) == {0} and table.read().count() == 70
+
+
 def test_a_worker_holds_only_a_few_decoded_files_at_once(spark):
     def echo(content):
         return content, pa.total_allocated_bytes()
