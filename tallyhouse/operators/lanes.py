@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import fits_a_broadcast, lookup
 from tallyhouse.session import shuffle_width
 from tallyhouse.storage.table import LANE, LANES
 
@@ -28,7 +28,8 @@ class Lanes:
     Looking up two masters that are too large to broadcast, and then gathering the rows by part, shuffles
     them three times. Here they go to their lane once. Each lane asks for the distinct keys that it holds,
     and only those keys and their descriptions travel. A hot key is asked for once per lane, and a large
-    part is cut into runs of ids, so neither burdens a single task.
+    part is cut into runs of ids, so neither burdens a single task. A master that Spark would broadcast anyway
+    reaches every lane as it is, and nothing is asked of it.
     """
 
     def __init__(self, candidates: DataFrame, id_column: str, part: Column):
@@ -53,6 +54,8 @@ class Lanes:
         lane = self._lane(width)
 
         def join(dealt: DataFrame, descriptions: DataFrame, key: str, where: Column | None = None) -> DataFrame:
+            if fits_a_broadcast(descriptions):
+                return lookup(dealt, F.broadcast(descriptions), key, where=where)
             # A key has at most one row per lane by now, so the join may share the descriptions' own shuffle.
             asked = self._candidates.select(lane.alias(LANE), key).distinct()
             answers = asked.join(descriptions, key).repartitionById(width, LANE)

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.feeds import ORDERS
 from tallyhouse.operators import lanes
@@ -13,10 +14,11 @@ from tallyhouse.operators.baskets import frequent_pairs
 from tallyhouse.queries import statements
 from tallyhouse.queries.index import all_queries
 from tests.builders import at, customer, order, product, write_dataset
-from tests.comparing import assert_same, settings, stated
+from tests.comparing import assert_same, rows, settings, stated
 from tests.stages import finished_stages
 
 LINES, WIDTH = 1000, 6000
+NARROW_LINES, KEYS = 20_000, 500
 NO_BROADCASTS = {"spark.sql.shuffle.partitions": "17", "spark.sql.autoBroadcastJoinThreshold": "1"}
 # How often each query may shuffle the text of all lines.
 ALLOWED_SHUFFLES = {
@@ -87,3 +89,23 @@ def test_pairs_that_meet_once_are_shuffled_once(spark):
 def test_odd_rows_are_enriched_in_lanes_as_their_statement_says(spark, odd_shop):
     name = "silver_enriched_orders_full_load"
     assert_same(all_queries()[name](spark, odd_shop), stated(odd_shop, name))
+
+
+def rows_shuffled_for_a_lookup(spark):
+    """Label lines whose keys recur in every lane, check the labels, and count what was shuffled besides the lines."""
+    lines = spark.range(0, NARROW_LINES, 1, 1).selectExpr("id", f"nullif(id % {KEYS}, 0) AS key")
+    labels = spark.range(KEYS - 1).selectExpr("id AS key", "id * 2 AS label")
+    with finished_stages(spark) as stages:
+        dealt = lanes.Lanes(lines, "id", F.expr(f"id div {KEYS}"))
+        labelled = dealt.described(lines, lambda some, join: join(some, labels, "key", where=F.col("label") != 14))
+        result = rows(labelled.select("id", "label", F.spark_partition_id()))
+    expected = [None if number % KEYS in (0, 7, KEYS - 1) else number % KEYS * 2 for number in range(NARROW_LINES)]
+    assert [(number, label) for number, label, _ in result] == list(enumerate(expected))
+    used_lanes = len({task for *_, task in result})
+    return sum(stage.shuffleWriteRecords() for stage in stages) - NARROW_LINES, used_lanes
+
+
+def test_lanes_ask_nothing_of_a_master_that_is_broadcast(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        shuffled, _ = rows_shuffled_for_a_lookup(spark)
+    assert shuffled < KEYS / 5
