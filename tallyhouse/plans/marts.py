@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -14,6 +15,9 @@ from tallyhouse.functions.money import from_cents, sum_cents, sum_money
 from tallyhouse.operators.key_sets import KeySet
 from tallyhouse.plans.lines import PRODUCT_ATTRIBUTES, labelled, with_year
 
+# This bounds the sums that one task holds, at a few hundred megabytes if every line has a customer of its own.
+LINES_PER_TASK = 4_000_000
+
 
 @dataclass(frozen=True)
 class Mart:
@@ -52,8 +56,14 @@ def customer_profit(facts: DataFrame, *within: str) -> DataFrame:
 
     Spark sorts its input to take the minimum of a text. So the lines are first summed per name, which
     needs no sort, and the least name is chosen among those few sums.
+
+    A customer's lines lie all over the table, so a task that reads only a few files would pass on a sum and
+    a name for nearly every order. Each core therefore takes one long share, of up to :data:`LINES_PER_TASK`
+    lines on average. They are counted at once for that, so ``facts`` should be stored.
     """
-    per_name = facts.groupBy(*within, "customer_id", "customer_name").agg(sum_cents("profit").alias("cents"))
+    cores = facts.sparkSession.sparkContext.defaultParallelism
+    shares = facts.coalesce(max(math.ceil(facts.count() / LINES_PER_TASK), cores))
+    per_name = shares.groupBy(*within, "customer_id", "customer_name").agg(sum_cents("profit").alias("cents"))
     return per_name.groupBy(*within, "customer_id").agg(
         F.min("customer_name").alias("customer_name"), from_cents(F.sum("cents")).alias("profit")
     )

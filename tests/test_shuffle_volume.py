@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import ORDERS
 from tallyhouse.operators import lanes
 from tallyhouse.operators.baskets import frequent_pairs
+from tallyhouse.plans import marts
 from tallyhouse.queries import statements
 from tallyhouse.queries.index import all_queries
 from tests.builders import at, customer, order, product, write_dataset
@@ -109,3 +110,16 @@ def test_lanes_ask_nothing_of_a_master_that_is_broadcast(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         shuffled, _ = rows_shuffled_for_a_lookup(spark)
     assert shuffled < KEYS / 5
+
+
+@pytest.mark.parametrize("shares_per_core", [1, 2])
+def test_customers_are_summed_in_long_but_bounded_shares(spark, monkeypatch, shares_per_core):
+    cores, pieces_per_core = spark.sparkContext.defaultParallelism, 10
+    if shares_per_core > 1:
+        monkeypatch.setattr(marts, "LINES_PER_TASK", KEYS * pieces_per_core // shares_per_core)
+    pieces = cores * pieces_per_core
+    columns = f"string(id % {KEYS}) AS customer_id", "'Mira Volt' AS customer_name", "0.25D AS profit"
+    with finished_stages(spark) as stages:
+        totals = rows(marts.customer_profit(spark.range(0, KEYS * pieces, 1, pieces).selectExpr(*columns)))
+    assert totals == rows([(str(number), "Mira Volt", pieces / 4) for number in range(KEYS)])
+    assert max(stage.shuffleWriteRecords() for stage in stages) == KEYS * cores * shares_per_core
