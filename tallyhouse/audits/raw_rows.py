@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,34 @@ from tallyhouse.feeds import STAMP, Feed
 from tallyhouse.functions.days import batch_day, start_of_hour
 from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.parsing import is_bad_amount, is_bad_date
+from tallyhouse.session import shuffle_width
 
 JOIN_KEYS = ("customer_id", "product_id", "order_id")
 SKETCH_MERGERS = 512
+RUNS_PER_TASK = 1_000_000
+
+
+def lines_per_day(raw_orders: DataFrame) -> DataFrame:
+    """Per batch day of a stored table, its rows, those without an id, its exact number of ids and its last stamp.
+
+    A plain distinct count holds every id in the memory of some task. Here a run of 64 neighbouring ids is
+    one word of bits. The runs are estimated at once, and where they are too many for the session's shuffle
+    partitions, as when ids lie far apart, they are dealt to as many tasks as they need.
+    """
+    run, bit = F.shiftright("row_id", 6), F.expr("shiftleft(1L, int(row_id & 63))")
+    bits = raw_orders.select(batch_day().alias("batch_day"), run.alias("run"), bit.alias("bit"), STAMP)
+    (runs,) = bits.agg(F.approx_count_distinct(F.xxhash64("batch_day", "run"))).first()
+    if (width := math.ceil(runs / RUNS_PER_TASK)) > shuffle_width(raw_orders.sparkSession):
+        bits = bits.repartition(width, "batch_day", "run")
+    per_run = bits.groupBy("batch_day", "run").agg(
+        F.count("*").alias("rows"), F.bit_or("bit").alias("word"), F.max(STAMP).alias(STAMP)
+    )
+    return per_run.groupBy("batch_day").agg(
+        F.sum("rows").alias("row_count"),
+        F.expr("sum(if(run IS NULL, rows, 0))").alias("null_id_rows"),
+        or_zero(F.sum(F.bit_count("word"))).alias("line_count"),
+        F.max(STAMP).alias("last_stamp"),
+    )
 
 
 def batch_counts(raw: DataFrame, feed: Feed) -> DataFrame:

@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import CUSTOMERS, ORDERS, PRODUCTS, STAMP, Feed
-from tallyhouse.functions.days import batch_day
+from tallyhouse.audits.raw_rows import lines_per_day
+from tallyhouse.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feed
 from tallyhouse.jobs.bronze import infer_columns, ingest
 from tallyhouse.queries.inputs import landing_in, raw
 from tallyhouse.session import run_together
@@ -45,16 +45,7 @@ def bronze_reload_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The raw orders per batch day after loading the same files twice, by appending and by replacing their days."""
     loads = (partial(_load_twice, spark, folder, mode) for mode in ("append", "replace"))
     appended, replaced = run_together(spark, *loads)
-    return (
-        appended.unionByName(replaced)
-        .groupBy("load_mode", batch_day().alias("batch_day"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull("row_id")).alias("null_id_rows"),
-            F.count_distinct("row_id").alias("line_count"),
-            F.max(STAMP).alias("last_stamp"),
-        )
-    )
+    return appended.unionByName(replaced)
 
 
 def _first_load(spark: SparkSession, folder: str, feed: Feed, quoting: Quoting = Quoting.DOUBLED) -> DataFrame:
@@ -68,4 +59,4 @@ def _load_twice(spark: SparkSession, folder: str, mode: str) -> DataFrame:
     warehouse.bronze(ORDERS).append(raw(spark, folder, ORDERS))
     for _ in range(2):
         ingest(landing_in(spark, folder), warehouse, ORDERS, replace_days=mode == "replace")
-    return warehouse.raw(ORDERS).withColumn("load_mode", F.lit(mode))
+    return lines_per_day(warehouse.raw(ORDERS)).select(F.lit(mode).alias("load_mode"), "*")

@@ -4,12 +4,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.audits import raw_rows
 from tallyhouse.feeds import ORDERS
 from tallyhouse.jobs.quarantine import quarantine_orders
+from tallyhouse.queries.bronze import bronze_reload_batch
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.per_file import per_file
 from tallyhouse.storage.warehouse import Warehouse
 from tests.builders import at, order, write_dataset
+from tests.comparing import rows
 from tests.stages import finished_stages
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -66,6 +69,31 @@ def test_raw_days_are_appended_and_replaced_without_sorting(plain, orders, tmp_p
     assert memory_of_writers(stages) == {0} and table.read().count() == 70
 
 
+def test_reloaded_lines_are_counted_without_holding_each_id(spark, tmp_path):
+    lines = 12_800
+    shop = write_dataset(tmp_path, [order(number) for number in range(lines)])
+    with finished_stages(spark) as stages:
+        counted = rows(bronze_reload_batch(spark, shop).select("load_mode", "line_count"))
+    assert counted == [("append", lines), ("replace", lines)]
+    assert sum(stage.shuffleReadRecords() for stage in stages) < lines / 10
+
+
+@pytest.mark.parametrize("runs_per_task", [10, 1000])
+def test_ids_far_apart_are_counted_exactly_by_enough_tasks(spark, monkeypatch, tmp_path, runs_per_task):
+    monkeypatch.setattr(raw_rows, "RUNS_PER_TASK", runs_per_task)
+    ids = [-(2**63), 2**63 - 1, *range(-65, 66), *(number * 2**32 for number in range(1, 300))]
+    records = [order(number, at(18, hour)) for number in [*ids, None] for hour in (0, 23)]
+    records += [order(None, at(17)), order(63, at(19))]
+    with finished_stages(spark) as stages:
+        counted = rows(raw_rows.lines_per_day(Dataset(spark, write_dataset(tmp_path, records)).raw(ORDERS)))
+    assert counted == [
+        (at(17).date(), 1, 1, 0, at(17)),
+        (at(18).date(), 2 * len(ids) + 2, 2, len(ids), at(18, 23)),
+        (at(19).date(), 1, 0, 1, at(19)),
+    ]
+    assert max(stage.numTasks() for stage in stages) * runs_per_task > 250
+
+
 def test_a_worker_holds_only_a_few_decoded_files_at_once(spark):
     def echo(content):
         return content, pa.total_allocated_bytes()
