@@ -17,6 +17,8 @@ MIN_ROWS = 500_000
 ROWS_PER_LANE = 500_000
 PIECES_PER_LANE = 4
 RUN_BITS = 10
+LANES_PER_BITMAP = 1024
+BITMAP, WORDS, PLACE, WORD, BIT = (f"asked_{name}" for name in ("bitmap", "words", "place", "word", "bit"))
 
 Join = Callable[..., DataFrame]
 Describe = Callable[[DataFrame, Join], DataFrame]
@@ -56,9 +58,8 @@ class Lanes:
         def join(dealt: DataFrame, descriptions: DataFrame, key: str, where: Column | None = None) -> DataFrame:
             if fits_a_broadcast(descriptions):
                 return lookup(dealt, F.broadcast(descriptions), key, where=where)
-            # A key has at most one row per lane by now, so the join may share the descriptions' own shuffle.
-            asked = self._candidates.select(lane.alias(LANE), key).distinct()
-            answers = asked.join(descriptions, key).repartitionById(width, LANE)
+            asked = _packed(self._candidates.select(lane.alias(LANE), key), key, width)
+            answers = _unpacked(asked.join(descriptions, key)).repartitionById(width, LANE)
             renamed = {name: f"looked_up_{name}" for name in (LANE, key)}
             conditions = [F.col(name) == F.col(other) for name, other in renamed.items()]
             if where is not None:
@@ -75,3 +76,19 @@ class Lanes:
         pieces = math.ceil(largest * width * PIECES_PER_LANE / self._rows)
         run = F.shiftright(F.col(self._id_column).try_cast("bigint"), RUN_BITS)
         return F.pmod(F.hash(self._part, F.pmod(F.hash(run), F.lit(pieces))), F.lit(width))
+
+
+def _packed(asked: DataFrame, key: str, width: int) -> DataFrame:
+    """Each key with the lanes that ask for it, as bitmaps, so that it does not travel once for each of them."""
+    bitmap = F.expr(f"int({LANE} div {LANES_PER_BITMAP})") if width > LANES_PER_BITMAP else F.lit(0)
+    offset, places = f"({LANE} % {LANES_PER_BITMAP})", range(math.ceil(min(width, LANES_PER_BITMAP) / 64))
+    words = (F.expr(f"bit_or(if({offset} div 64 = {place}, shiftleft(1L, {offset} % 64), 0L))") for place in places)
+    return asked.withColumn(BITMAP, bitmap).groupBy(key, BITMAP).agg(F.array(*words).alias(WORDS))
+
+
+def _unpacked(packed: DataFrame) -> DataFrame:
+    """Each row once for every lane in its bitmap."""
+    words = packed.select("*", F.posexplode(WORDS).alias(PLACE, WORD)).where(F.col(WORD) != 0)
+    bits = words.withColumn(BIT, F.expr("explode(sequence(0, 63))")).where(F.getbit(WORD, BIT) == 1)
+    lane = F.col(BITMAP) * LANES_PER_BITMAP + F.col(PLACE) * 64 + F.col(BIT)
+    return bits.withColumn(LANE, lane).drop(BITMAP, WORDS, PLACE, WORD, BIT)

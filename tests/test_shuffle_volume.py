@@ -123,3 +123,17 @@ def test_customers_are_summed_in_long_but_bounded_shares(spark, monkeypatch, sha
         totals = rows(marts.customer_profit(spark.range(0, KEYS * pieces, 1, pieces).selectExpr(*columns)))
     assert totals == rows([(str(number), "Mira Volt", pieces / 4) for number in range(KEYS)])
     assert max(stage.shuffleWriteRecords() for stage in stages) == KEYS * cores * shares_per_core
+
+
+def test_a_key_is_asked_for_once_however_many_lanes_hold_it(spark, monkeypatch):
+    monkeypatch.setattr(lanes, "ROWS_PER_LANE", NARROW_LINES // 80)
+    shuffled, used_lanes = rows_shuffled_for_a_lookup(spark)
+    questions, master, answers = KEYS, KEYS, min(KEYS * used_lanes, NARROW_LINES)
+    assert used_lanes > 2 and shuffled < questions + master + answers + KEYS / 5
+
+
+def test_lanes_beyond_the_first_bitmap_get_their_answers(spark, monkeypatch):
+    monkeypatch.setattr(lanes, "ROWS_PER_LANE", NARROW_LINES // 160)
+    monkeypatch.setattr(lanes, "LANES_PER_BITMAP", 70)
+    _, used_lanes = rows_shuffled_for_a_lookup(spark)
+    assert used_lanes > 20
